@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from enum import StrEnum
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,12 @@ class DateRange:
         """Whether a date column lies in the range; false, not null, for a null date."""
         return day.isNotNull() & day.between(self.first, self.last)
 
+    def in_utc(self, zone: str) -> DateRange:
+        """The UTC dates that these days touch when they are read in ``zone``."""
+        begins = datetime.combine(self.first, time.min, ZoneInfo(zone))
+        ends = datetime.combine(self.last, time.max, ZoneInfo(zone))
+        return DateRange(begins.astimezone(UTC).date(), ends.astimezone(UTC).date())
+
     def calendar(self, spark: SparkSession, name: str) -> DataFrame:
         """One row for each date of the range, in a column called ``name``."""
         offsets = spark.range(0, len(self), numPartitions=1)

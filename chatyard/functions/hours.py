@@ -21,7 +21,7 @@ _MONDAY_BEFORE_EPOCH_MS = -3 * DAY_MS
 
 @dataclass(frozen=True)
 class OpeningHours:
-    """Open on the first ``workdays`` days of the week, from hour ``opens`` to just before ``closes``.
+    """Open on the week's first ``workdays`` days, from hour ``opens`` to just before ``closes``.
 
     Hours are those of the local clock in ``zone``, so they follow daylight saving. There are no
     holidays. Every method gives null for a null instant.
@@ -73,8 +73,8 @@ class OpeningHours:
         past_shifts = F.floor(clock / _WEEK_MS) * self.workdays
         past_shifts += F.least(weekday - 1, F.lit(self.workdays))
         since_opening = F.greatest(F.pmod(clock, DAY_MS) - self.opens * HOUR_MS, F.lit(0))
-        today = F.when(weekday > self.workdays, 0).otherwise(F.least(since_opening, F.lit(shift_ms)))
-        return past_shifts * shift_ms + today
+        today = F.least(since_opening, F.lit(shift_ms))
+        return past_shifts * shift_ms + F.when(weekday > self.workdays, 0).otherwise(today)
 
 
 #: Monday to Friday, 09:00 to 17:00 in New York.

@@ -38,7 +38,7 @@ def visitor_text() -> Column:
 
 
 def first_exchange(start: Column, until: datetime | None = None) -> Column:
-    """When a chat's first question came and was answered: ``asked_ms`` and ``replied_ms``.
+    """When a chat began, was asked and was answered: ``start_ms``, ``asked_ms``, ``replied_ms``.
 
     The question is the earliest visitor message at or after ``start``, the reply the earliest agent
     message at or after the question. These floors keep out the zeros and second counts that some
@@ -53,10 +53,13 @@ def first_exchange(start: Column, until: datetime | None = None) -> Column:
 
         return F.array_min(F.filter(sent_by(sender, "timestamp"), counts))
 
-    question = _once(F.unix_millis(start), lambda floor: earliest(VISITOR, floor))
+    def times(started: Column, asked: Column) -> Column:
+        replied = earliest(AGENT, asked).alias("replied_ms")
+        return F.struct(started.alias("start_ms"), asked.alias("asked_ms"), replied)
+
     return _once(
-        question,
-        lambda asked: F.struct(asked.alias("asked_ms"), earliest(AGENT, asked).alias("replied_ms")),
+        F.unix_millis(start),
+        lambda started: _once(earliest(VISITOR, started), lambda asked: times(started, asked)),
     )
 
 

@@ -10,7 +10,8 @@ _MIN_PHONE_DIGITS = 7
 _NOT_IN_WORD = r"[^\p{L}\p{Nd}]"
 
 # 13 to 19 digits with at most one space or hyphen between neighbours, not part of a longer run.
-_CARD_SHAPED = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}(?![ -]?[0-9])"
+# It looks behind only once it has found a digit, which lets the matcher hurry over plain prose.
+_CARD_SHAPED = r"[0-9](?<![0-9]{2})(?<![0-9][ -][0-9])(?:[ -]?[0-9]){12,18}(?![ -]?[0-9])"
 
 
 def non_empty(text: Column) -> Column:
@@ -59,7 +60,9 @@ def words(text: Column) -> Column:
 def has_any_word(text: Column, *wanted: str) -> Column:
     """Whether one of the words occurs with no letter or digit next to it, in any ASCII case."""
     choices = "|".join(re.escape(word) for word in wanted)
-    return text.rlike(rf"(?:\A|{_NOT_IN_WORD})(?i:{choices})(?:\z|{_NOT_IN_WORD})")
+    whole_word = rf"(?:\A|{_NOT_IN_WORD})(?i:{choices})(?:\z|{_NOT_IN_WORD})"
+    # The first test is the cheaper one, and rules out most texts.
+    return text.rlike(f"(?i:{choices})") & text.rlike(whole_word)
 
 
 def card_number_count(text: Column) -> Column:
@@ -68,6 +71,17 @@ def card_number_count(text: Column) -> Column:
     return F.array_size(F.filter(runs, _passes_luhn))
 
 
+def mask_card_numbers(text: Column) -> Column:
+    """Text with ``*`` for every digit of its payment card numbers, and otherwise unchanged."""
+
+    def rejoined(before: Column, run: Column) -> Column:
+        masked = F.when(_passes_luhn(run), F.regexp_replace(run, "[0-9]", "*")).otherwise(run)
+        return F.concat_ws("", before, masked)
+
+    runs = F.regexp_extract_all(text, F.lit(_CARD_SHAPED), 0)
+    return F.array_join(F.zip_with(F.split(text, _CARD_SHAPED), runs, rejoined), "")
+
+
 def _passes_luhn(run: Column) -> Column:
     def weighted(digit: Column, place: Column) -> Column:
         value = digit.cast("int") * (place % 2 + 1)

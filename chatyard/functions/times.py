@@ -1,4 +1,4 @@
-"""Instants and dates, independent of the session time zone. Bad input gives null, never an error."""
+"""Instants and dates, the same in any session time zone. Bad input gives null, not an error."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

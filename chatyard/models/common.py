@@ -21,7 +21,7 @@ OTHER = "other"
 
 @dataclass(frozen=True)
 class ModelRun:
-    """A model's predictions, and its ``score`` on held-out chats beside that of a naive ``baseline``.
+    """A model's predictions, and its ``score`` on held-out chats beside a naive ``baseline``.
 
     Both are ``None`` when there was nothing to learn from or to judge on.
     """
@@ -36,7 +36,7 @@ class ModelRun:
 
 
 def with_label(chats: DataFrame, reviews: DataFrame, verdict: str) -> DataFrame:
-    """Add as ``label`` what each chat's latest review that states a ``verdict`` says; null if none."""
+    """Add as ``label`` the ``verdict`` of each chat's latest review that has one; null if none."""
     latest = F.max_by(verdict, F.struct("reviewed_at", "review_id")).alias("label")
     labels = reviews.dropna(subset=[verdict]).groupBy(F.col("chat_id").alias("id")).agg(latest)
     return chats.join(labels, "id", "left")

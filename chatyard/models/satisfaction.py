@@ -51,7 +51,9 @@ def score_satisfaction(
 
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
     # The L1 part zeroes the weights of typos and other words too rare to learn from.
-    regression = LogisticRegression(labelCol="target", regParam=0.03, elasticNetParam=0.5, maxIter=15)
+    regression = LogisticRegression(
+        labelCol="target", regParam=0.03, elasticNetParam=0.5, maxIter=15
+    )
     model = save_and_reload(Pipeline(stages=[hashing, regression]).fit(training), model_folder)
 
     score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS).alias("score")

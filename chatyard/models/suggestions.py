@@ -1,9 +1,9 @@
 """Suggest replies to unanswered chats from what agents answered to similar questions.
 
-Questions are never compared in pairs, which a popular question would make quadratic. Each is
-filed under a few keys that similar questions tend to share, and the agents' replies are counted
-per key. The keys are prefixes of MinHash signatures, as in the LSH forest of Bawa, Condie and
-Ganesan (2005): the longer the shared prefix, the more alike the questions.
+Questions are never compared in pairs, which a popular question would make quadratic. Instead the
+agents' replies are counted per *phrase*, two neighbouring words of the question. A telling phrase
+such as "charged twice" has few replies with large shares; "is there" has many with small ones, and
+so hardly ever decides a suggestion.
 """
 
 from __future__ import annotations
@@ -16,43 +16,41 @@ from chatyard.functions.text import words
 from chatyard.operators.chats import current_chats
 from chatyard.staging import materialize
 
-_SIGNATURES = 4
-_PREFIX_LENGTHS = (2, 5)
-_SAME_WORDS = max(_PREFIX_LENGTHS) + 1
+# Added to the questions of every phrase, so that one seen once does not look certain.
+_UNSEEN_QUESTIONS = 5
 
 
 def suggest_replies(records: DataFrame, count: int = 3) -> DataFrame:
     """Up to ``count`` ranked replies for each chat in which no agent has answered the visitor.
 
-    Replies to more closely matching questions come first, and among them the more often given
-    (``times_given``). ``similar_question`` is one question that got the reply, and ``similarity``
-    the Jaccard index of its words and the chat's. Numbers and addresses from other chats are
-    masked. A chat that resembles no answered one has a single row without a suggestion.
+    A reply's ``confidence`` is its smoothed share of the answers to questions with the
+    ``matched_phrase``, the one among the chat's phrases that speaks most for it. Numbers and
+    addresses from other chats are masked. A chat that has no phrase in common with an answered one
+    gets a single row without a suggestion.
     """
     exchanges = materialize(opening_exchanges(records), "exchanges")
-    waiting = exchanges.where(F.col("reply").isNull()).drop("reply")
-    answers = (
-        exchanges.where(F.col("reply").isNotNull())
-        .groupBy("words", _masked("reply").alias("reply"))
-        .agg(F.count("*").alias("times_given"), F.min("question").alias("example"))
+    waiting = exchanges.where(F.col("reply").isNull()).select("id", "question")
+    evidence = F.max(F.struct("confidence", "times_given", "phrase")).alias("evidence")
+    candidates = (
+        _per_phrase(waiting, "id")
+        .join(_usual_replies(exchanges.dropna(subset=["reply"]), count), "phrase")
+        .groupBy("id", "reply")
+        .agg(evidence)
+        .select("id", "reply", "evidence.*")
     )
-    ranked = _best_replies(waiting.select("words").distinct(), answers, count)
-
-    own, other = F.col("words"), words(F.col("example"))
-    overlap = F.array_size(F.array_intersect(own, other)) / F.array_size(F.array_union(own, other))
-    return waiting.join(ranked, "words", "left").select(
+    return waiting.join(_first(count, candidates, "id", "confidence"), "id", "left").select(
         "id",
         "question",
         "rank",
         F.col("reply").alias("suggested_reply"),
+        F.col("phrase").alias("matched_phrase"),
         "times_given",
-        _masked("example").alias("similar_question"),
-        F.when(F.col("rank").isNotNull(), overlap).alias("similarity"),
+        "confidence",
     )
 
 
 def opening_exchanges(records: DataFrame) -> DataFrame:
-    """Each chat's ``question``, its sorted distinct ``words``, and the ``reply`` if it has one.
+    """Each chat's ``question``, and its masked ``reply`` if it has one.
 
     The reply is the first agent message after the visitor's first, and the question all that the
     visitor wrote until then. Blank messages do not count.
@@ -61,8 +59,9 @@ def opening_exchanges(records: DataFrame) -> DataFrame:
     after_question = F.slice(said["type"], asked + 1, F.size(said))
     before_reply = F.slice(said, 1, F.coalesce(replied, F.size(said)))
     question = F.filter(before_reply, lambda message: message["type"] == VISITOR)["body"]
+    not_blank = F.filter("messages", lambda message: message["body"].rlike(r"\S"))
     marked = (
-        records.withColumn("said", F.filter("messages", lambda message: message["body"].rlike(r"\S")))
+        records.withColumn("said", not_blank)
         .withColumn("asked", F.array_position(said["type"], VISITOR))
         .withColumn("replied", asked + F.nullifzero(F.array_position(after_question, AGENT)))
     )
@@ -71,60 +70,38 @@ def opening_exchanges(records: DataFrame) -> DataFrame:
         F.array_join(question, "\n").alias("question"),
         F.element_at(said["body"], replied.cast("int")).alias("reply"),
     )
-    distinct_words = F.sort_array(F.array_distinct(words(F.col("question"))))
-    return chats.where(F.col("question") != "").withColumn("words", distinct_words)
+    return chats.where(F.col("question") != "").withColumn("reply", _masked(F.col("reply")))
 
 
-def _best_replies(questions: DataFrame, answers: DataFrame, count: int) -> DataFrame:
-    """The ``count`` best replies for each distinct set of ``words``.
+def _usual_replies(answered: DataFrame, count: int) -> DataFrame:
+    """The ``count`` commonest replies to each ``phrase``, with ``times_given`` and ``confidence``.
 
-    A reply is ranked by the best key it is found under. One that is not among a key's first
-    ``count`` cannot be among a question's first ``count`` through that key, so cutting each key's
-    replies first loses nothing.
+    A reply that ``count`` others beat under a phrase cannot become one of a chat's best ``count``
+    through that phrase, so this cut loses nothing. The result is stored so that Spark may split its
+    join with the very many chats that use one popular phrase.
     """
-    per_key = (
-        answers.select("*", F.inline(_keys()))
-        .groupBy("key", "reply")
-        .agg(
-            F.sum("times_given").alias("times_given"),
-            F.max(F.struct("times_given", "example"))["example"].alias("example"),
-        )
-    )
-    leading = _first(count, per_key, "key", F.col("times_given")).drop("rank")
-    found = (
-        questions.select("words", F.inline(_keys()))
-        .join(leading, "key")
-        .groupBy("words", "reply")
-        .agg(F.max(F.struct("closeness", "times_given", "example")).alias("best"))
-        .select("words", "reply", "best.*")
-    )
-    # Stored, so that Spark may split the join with the many chats that ask one popular question.
-    return materialize(_first(count, found, "words", F.struct("closeness", "times_given")), "replies")
-
-
-def _first(count: int, replies: DataFrame, group: str, merit: Column) -> DataFrame:
-    best_first = Window.partitionBy(group).orderBy(merit.desc(), "reply")
-    return replies.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= count)
-
+    given = F.count("*").alias("times_given")
+    replies = _per_phrase(answered, "reply").groupBy("phrase", "reply").agg(given)
+    questions = replies.groupBy("phrase").agg(F.sum("times_given").alias("questions"))
+    confidence = F.col("times_given") / (F.col("questions") + _UNSEEN_QUESTIONS)
+    usual = _first(count, replies, "phrase", "times_given").join(questions, "phrase")
+    return materialize(usual.select(*replies.columns, confidence.alias("confidence")), "replies")
 
-def _keys() -> Column:
-    """The ``key`` and ``closeness`` under which a question's ``words`` are filed; none without words."""
 
-    def filed(closeness: int, *parts: Column) -> Column:
-        return F.struct(F.lit(closeness).alias("closeness"), F.xxhash64(*parts).alias("key"))
+def _per_phrase(exchanges: DataFrame, column: str) -> DataFrame:
+    """A column with each distinct ``phrase`` of its question. A lone word is a phrase too."""
+    said = F.col("words")
+    leading = F.slice(said, 1, F.greatest(F.size(said) - 1, F.lit(1)))
+    pairs = F.transform(leading, lambda word, place: F.concat_ws(" ", word, F.get(said, place + 1)))
+    worded = exchanges.withColumn("words", words(F.col("question")))
+    return worded.select(column, F.explode(F.array_distinct(pairs)).alias("phrase"))
 
-    def min_hash(signature: int, place: int) -> Column:
-        seed = F.lit(f"{signature}.{place}")
-        return F.array_min(F.transform("words", lambda word: F.xxhash64(seed, word)))
 
-    prefixes = [
-        filed(length, *(min_hash(signature, place) for place in range(length)))
-        for signature in range(_SIGNATURES)
-        for length in _PREFIX_LENGTHS
-    ]
-    return F.when(F.size("words") > 0, F.array(filed(_SAME_WORDS, F.col("words")), *prefixes))
+def _first(count: int, replies: DataFrame, group: str, merit: str) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(group).orderBy(F.desc(merit), "reply"))
+    return replies.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
-def _masked(text: str) -> Column:
+def _masked(text: Column) -> Column:
     """Text without its numbers and email addresses, which belong to somebody else's booking."""
     return F.regexp_replace(text, r"(?<!\S)[^\s@]*+@\S+|\d(?:[.,:-]?\d)*+", "#")

@@ -42,8 +42,8 @@ class Themes(NamedTuple):
 def discover_themes(records: DataFrame, count: int = 20, seed: int = 1) -> Themes:
     """Sort the chats whose visitor wrote any ASCII letter into at most ``count`` themes.
 
-    This is k-means on unit-length TF-IDF vectors. Only the vocabulary and the centres, both of fixed
-    size, leave the executors.
+    This is k-means on unit-length TF-IDF vectors. Only the vocabulary and the centres, both of
+    fixed size, leave the executors.
     """
     text = F.col("text")
     tokens = F.when(text.rlike("[A-Za-z]"), F.array_distinct(words(text))).alias("tokens")
@@ -58,10 +58,10 @@ def discover_themes(records: DataFrame, count: int = 20, seed: int = 1) -> Theme
     vectors = _vectoriser(vocabulary, total).transform(chats)
     model = KMeans(k=count, seed=seed, maxIter=10, predictionCol="theme").fit(vectors)
 
-    terms = list(vocabulary)
+    terms, sizes = list(vocabulary), model.summary.clusterSizes
     themes = [
         Theme(number, size, [terms[i] for i in (-centre).argsort()[:_TYPICAL_WORDS] if centre[i]])
-        for number, (centre, size) in enumerate(zip(model.clusterCenters(), model.summary.clusterSizes))
+        for number, (centre, size) in enumerate(zip(model.clusterCenters(), sizes, strict=False))
     ]
     for theme in themes:
         log.info("theme %d, %d chats: %s", theme.number, theme.chats, " ".join(theme.typical_words))

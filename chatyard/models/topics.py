@@ -37,11 +37,13 @@ def classify_topics(
     ``predicted_topic`` is always a topic seen in training, and null only if there was none.
     """
     chats = current_chats(records, START, F.array_distinct(words(visitor_text())).alias("tokens"))
-    chats = materialize(with_split(with_label(chats, reviews, "topic"), test_from), "topic-features")
+    labelled = with_label(chats, reviews, "topic")
+    chats = materialize(with_split(labelled, test_from), "topic-features")
     shown = ["id", "split", "label"]
     training = chats.where(in_split(TRAIN))
     if training.isEmpty():
-        return ModelRun(chats.select(*shown, F.lit(None).cast("string").alias("predicted_topic")), _METRIC)
+        nothing = F.lit(None).cast("string").alias("predicted_topic")
+        return ModelRun(chats.select(*shown, nothing), _METRIC)
 
     topics = StringIndexer(inputCol="label", outputCol="topic_index").fit(training)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES)
@@ -53,4 +55,5 @@ def classify_topics(
     predictions = model.transform(chats).select(*shown, "predicted_topic")
     guesses = (F.col("predicted_topic"), F.lit(topics.labels[0]))
     accuracies = (F.avg((guess == F.col("label")).cast("int")) for guess in guesses)
-    return ModelRun(predictions, _METRIC, *predictions.where(in_split(TEST)).agg(*accuracies).first())
+    held_out = predictions.where(in_split(TEST))
+    return ModelRun(predictions, _METRIC, *held_out.agg(*accuracies).first())

@@ -42,23 +42,28 @@ def normalize(chats: DataFrame, loaded_at: datetime | Column | None = None) -> D
 
 
 def current_chats(records: DataFrame, *columns: Column | str) -> DataFrame:
-    """The ``id`` and the given columns of each chat's newest version. Rows without an id are left out.
+    """The ``id`` and the given columns of each chat's newest version; none for rows without an id.
 
     ``records`` are deliveries, or rows of the chat table, whose newest version is the one loaded
-    last. ``columns`` may use the derived columns. They are computed before the shuffle, so a report
-    that needs one number from the messages moves that number and not the messages. Each task
-    reduces its own rows first, so an id with very many deliveries is no burden.
+    last. Rows that tie are ordered by the given columns, so a retried task picks the same one.
+
+    ``columns`` may use the derived columns. They are computed before the shuffle, so a report that
+    needs one number from the messages moves that number and not the messages. Each task reduces
+    its own rows first, so an id with very many deliveries is no burden.
     """
     order = DELIVERY_ORDER if "fetched_at" in records.columns else ("ingestion_timestamp",)
-    versions = with_derived_columns(records.where(F.col("id").isNotNull())).select(
-        "id", F.struct(*order).alias("version"), F.struct(*columns).alias("chat")
+    version = F.struct(*(F.col(name).alias(f"_{name}") for name in order), *columns)
+    newest = (
+        with_derived_columns(records.where(F.col("id").isNotNull()))
+        .select("id", version.alias("version"))
+        .groupBy("id")
+        .agg(F.max("version").alias("version"))
     )
-    newest = versions.groupBy("id").agg(F.max_by("chat", "version").alias("chat"))
-    return newest.select("id", "chat.*")
+    return newest.select("id", "version.*").drop(*(f"_{name}" for name in order))
 
 
 def dated_chats(records: DataFrame, *columns: Column | str) -> DataFrame:
-    """The current chats that have a start: ``id``, the start, ``chat_date`` and the given columns."""
+    """The current chats that have a start: ``id``, the start, ``chat_date`` and ``columns``."""
     chats = current_chats(records, START, *columns).where(F.col(START).isNotNull())
     return chats.withColumn("chat_date", utc_date(F.col(START)))
 
@@ -72,5 +77,5 @@ def content_digest() -> Column:
 
 
 def has_sound_duration() -> Column:
-    """Whether a chat lasted between a second and a day; the widget reports anything else in error."""
+    """Whether a chat lasted between a second and a day; anything else is the widget's error."""
     return F.col("duration").between(1, DAY_SECONDS)

@@ -3,7 +3,7 @@
 The method follows Boegeholz, Brand and Todor, "In-database connected component analysis" (2020).
 Each pass ranks the nodes by a fresh hash and merges every node into the first-ranked node near it.
 The graph shrinks by a constant factor per pass whatever its shape, so even a chain takes a number
-of passes that is logarithmic in its length, and all passes together cost little more than the first.
+of passes that is logarithmic in its length, and all together cost little more than the first.
 """
 
 from __future__ import annotations

@@ -62,6 +62,7 @@ def with_following_chat(presses: DataFrame, chats: DataFrame) -> DataFrame:
     in_time = delay <= FOLLOW_SECONDS * _MICROS
     return (
         presses.join(next_chats, ["visitorId", "second"], "left")
-        .withColumns({"chat_id": F.when(in_time, F.col("chat.id")), "delay_us": F.when(in_time, delay)})
+        .withColumn("chat_id", F.when(in_time, F.col("chat.id")))
+        .withColumn("delay_us", F.when(in_time, delay))
         .drop("second", "chat")
     )

@@ -45,10 +45,10 @@ def flatten(chats: DataFrame) -> DataFrame:
 
 
 def nest(messages: DataFrame) -> DataFrame:
-    """One ``messages`` list per ``chat_id`` from flat rows, each distinct message once.
+    """One ``messages`` list per ``chat_id`` from flat rows.
 
     Flat rows have lost their order, so the list ascends by time, then by type, nickname and body,
-    with nulls last.
+    with nulls last. A list is one value of one row, so it is as large as its conversation.
     """
     sort_keys = [
         key
@@ -59,5 +59,4 @@ def nest(messages: DataFrame) -> DataFrame:
         F.sort_array(F.collect_list(F.struct(*sort_keys))),
         lambda keyed: F.struct(*(keyed[field].alias(field) for field in schemas.MESSAGE_FIELDS)),
     )
-    distinct = messages.select("chat_id", *FLAT_NAMES.values()).distinct()
-    return distinct.groupBy("chat_id").agg(in_order.alias("messages"))
+    return messages.groupBy("chat_id").agg(in_order.alias("messages"))

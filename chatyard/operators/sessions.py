@@ -12,7 +12,7 @@ SESSION_GAP_SECONDS = 30 * 60
 
 
 def session_pieces(presses: DataFrame) -> DataFrame:
-    """Condense presses to ``session_start``, ``last_press`` and ``attempts`` per visitor and half hour.
+    """The ``session_start``, ``last_press`` and ``attempts`` of each visitor and half hour.
 
     Presses within one half hour always share a session. However busy a visitor is, at most 48 rows
     a day remain for :func:`with_session` to sort.

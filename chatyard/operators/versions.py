@@ -75,7 +75,7 @@ def _seams(deliveries: DataFrame) -> DataFrame:
     )
     across = Window.partitionBy("id").orderBy("block")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    later = Window.partitionBy("id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    later = across.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     opens = F.col("opens_version")
     first_version_at = F.when(opens, F.col("first_at")).otherwise(F.col("first_change_at"))
     return blocks.withColumn(

@@ -31,7 +31,11 @@ def has_expected_sql(job: Callable) -> bool:
 
 def expected_sql(job: Callable) -> str:
     """One self-contained statement of the job's result with its default parameters."""
-    statement = _statement_file(job).read_text()
+    return with_definitions(_statement_file(job).read_text())
+
+
+def with_definitions(statement: str) -> str:
+    """A statement together with the definitions that it uses."""
     used: list[str] = []
     for name in reversed(_DEFINITIONS):
         if re.search(rf"\b{name}\b", " ".join([statement, *used])):

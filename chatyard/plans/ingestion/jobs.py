@@ -6,13 +6,14 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatyard.dates import run_date
+from chatyard.dates import Mode, pull_window, run_date
 from chatyard.operators.chats import OVERVIEW, START, normalize, with_derived_columns
 from chatyard.plans import snapshot
-from chatyard.plans.snapshot import TAKEN_AT
+from chatyard.plans.snapshot import DERIVED, TAKEN_AT
 from chatyard.reports import pulls
 from chatyard.sources import landing
 from chatyard.sources.request import ChatRequest
+from chatyard.sources.responses import judge, rejected, salvaged_chats
 from chatyard.staging import new_folder
 from chatyard.warehouse.batch import record_verdicts
 from chatyard.warehouse.database import Warehouse
@@ -28,19 +29,20 @@ def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_json_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the responses as JSON files and read back the good pages' chats, each naming its page."""
+    """Land the responses as JSON files; read back the good pages' chats, each naming its page."""
     folder = new_folder(spark, "landing")
     landing.land(snapshot.responses(spark, data_dir), folder)
-    visitor = ("visitorId", "visitorName", "visitorPhone")
+    origin, visitor = ("response_id", "position"), ("visitorId", "visitorName", "visitorPhone")
     return landing.read_chats(spark, folder).chats.select(
-        "response_id", "position", "id", "appId", "startDate", *visitor, "duration", "visits", "messages"
+        *origin, "id", "appId", "startDate", *visitor, "duration", "visits", "messages"
     )
 
 
 def chat_normalize(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
     """Every delivery's load overview, with its start and audit stamps."""
     chats = normalize(snapshot.records(spark, data_dir), run_time)
-    return chats.select("record_id", "id", *OVERVIEW, START, "ingestion_timestamp", "processing_date")
+    stamps = ("ingestion_timestamp", "processing_date")
+    return chats.select("record_id", "id", *OVERVIEW, START, *stamps)
 
 
 def app_range_extract(
@@ -73,3 +75,16 @@ def pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields that the source sends and the declared schema drops."""
     return pulls.schema_drift(snapshot.responses(spark, data_dir))
+
+
+def rejected_chat_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sound chats that loads leave out because another chat on their page is ill-typed."""
+    chats = salvaged_chats(rejected(judge(snapshot.responses(spark, data_dir))))
+    origin = ("response_id", "position")
+    return with_derived_columns(chats).select(*origin, "id", "visitorId", *DERIVED)
+
+
+def pull_retry_plan(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
+    """The ranges of the history to ask for again, since their last pull was faulty or is absent."""
+    history = pull_window(Mode.FULL, run_date(run_time))
+    return pulls.ranges_to_retry(snapshot.responses(spark, data_dir), history)

@@ -51,9 +51,12 @@ def _load(warehouse: Warehouse, data_dir: str, mode: Mode, run_time: datetime) -
 
 
 def manual_range_pull(
-    spark: SparkSession, data_dir: str, window: DateRange = LAST_MONTH, run_time: datetime = TAKEN_AT
+    spark: SparkSession,
+    data_dir: str,
+    window: DateRange = LAST_MONTH,
+    run_time: datetime = TAKEN_AT,
 ) -> DataFrame:
-    """Append a range's pull and rebuild the messages table; count the pull and both tables by date."""
+    """Append a range's pull and rebuild the messages table; count pull and tables by date."""
     warehouse = restored_warehouse(spark, data_dir)
     loaded = loads.append_pull(warehouse, snapshot.pull(spark, data_dir, window), run_time)
     chats = warehouse.chats.read()
@@ -111,9 +114,12 @@ def pull_backlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_restart_after_stop(
-    spark: SparkSession, data_dir: str, window: DateRange = LAST_MONTH, run_time: datetime = TAKEN_AT
+    spark: SparkSession,
+    data_dir: str,
+    window: DateRange = LAST_MONTH,
+    run_time: datetime = TAKEN_AT,
 ) -> DataFrame:
-    """Stop a load between deleting and appending, restart it, and start it once more when finished."""
+    """Stop a load between deleting and appending, restart it, and start it again when finished."""
     warehouse = restored_warehouse(spark, data_dir)
     pull = snapshot.pull(spark, data_dir, window)
     ResumableLoad(warehouse, "drill", window).run(pull, run_time, until=WINDOW_REPLACED)
@@ -132,12 +138,25 @@ def range_backfill(
     return table_listing(warehouse)
 
 
+def source_day_reload(
+    spark: SparkSession, data_dir: str, window: DateRange = _BACKFILL, run_time: datetime = TAKEN_AT
+) -> DataFrame:
+    """Reload a range by the source's own local days, so that no evening is lost or doubled."""
+    warehouse = restored_warehouse(spark, data_dir)
+    loads.reload_source_days(warehouse, snapshot.pull(spark, data_dir, window), window, run_time)
+    return table_listing(warehouse)
+
+
 def daily_summary_refresh(
-    spark: SparkSession, data_dir: str, window: DateRange = LAST_MONTH, run_time: datetime = TAKEN_AT
+    spark: SparkSession,
+    data_dir: str,
+    window: DateRange = LAST_MONTH,
+    run_time: datetime = TAKEN_AT,
 ) -> DataFrame:
-    """Store the daily summary, reload a range, refresh the dates that changed; return the summary."""
+    """Store the daily summary, reload a range and refresh the changed dates; return the summary."""
     warehouse = restored_warehouse(spark, data_dir)
     refresh_daily_summary(warehouse, warehouse.chats.read(), warehouse.chats.dates())
-    loaded = loads.reload_window(warehouse, snapshot.pull(spark, data_dir, window), window, run_time)
+    pull = snapshot.pull(spark, data_dir, window)
+    loaded = loads.reload_window(warehouse, pull, window, run_time)
     refresh_daily_summary(warehouse, warehouse.chats.read(), loaded.changed_dates)
     return daily_summary(warehouse)

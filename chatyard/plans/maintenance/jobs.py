@@ -1,22 +1,23 @@
-"""Changes to the stored chat table. Unless it says otherwise, a job returns the table's rows afterwards."""
+"""Changes to the chat table. Unless it says otherwise, a job returns its rows afterwards."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatyard.dates import DateRange
+from chatyard.dates import DateRange, run_date
 from chatyard.functions.times import DAY_SECONDS, parse_start
 from chatyard.operators.chats import DELIVERY_ORDER, START, normalize
 from chatyard.operators.volume import volume_measures
 from chatyard.plans import snapshot
 from chatyard.plans.snapshot import DERIVED, TAKEN_AT, restored_warehouse, table_listing
 from chatyard.sources.datasets import read_dataset
-from chatyard.warehouse import cleanup
-from chatyard.warehouse.compaction import compact
+from chatyard.staging import materialize
+from chatyard.warehouse import cleanup, privacy
+from chatyard.warehouse.compaction import compact, file_statistics
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.erasure import erase_visitors
 from chatyard.warehouse.legacy import fold_in_messages
@@ -79,7 +80,9 @@ def compact_chat_table(
     for load in range(loads_per_day):
         due = F.floor(second_of_day * loads_per_day / DAY_SECONDS) == load
         table.append(chats.where(due).drop(*DELIVERY_ORDER))
-    before = compact(table).select(F.col("chat_date").alias("date"), "files")
+    statistics = materialize(file_statistics(table), "file-statistics")
+    compact(table, statistics)
+    before = statistics.select(F.col("chat_date").alias("date"), "files")
     after = (
         table.read()
         .groupBy("chat_date")
@@ -125,3 +128,21 @@ def visitor_erasure(spark: SparkSession, data_dir: str, run_time: datetime = TAK
     return warehouse.chats.read().select(
         "id", "visitorId", "visitorEmail", "chat_date", "ingestion_timestamp"
     )
+
+
+def card_number_masking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite the payment card numbers that were shared against the chat terms."""
+    warehouse = restored_warehouse(spark, data_dir)
+    privacy.mask_stored_card_numbers(warehouse)
+    return warehouse.chats.read().select("id", "chat_date", "ingestion_timestamp", "messages")
+
+
+def contact_detail_expiry(
+    spark: SparkSession, data_dir: str, keep_days: int = 365, run_time: datetime = TAKEN_AT
+) -> DataFrame:
+    """Clear name, email, phone and IP address from the chats that are more than a year old."""
+    warehouse = restored_warehouse(spark, data_dir)
+    privacy.clear_contact_details(warehouse, run_date(run_time) - timedelta(days=keep_days))
+    return warehouse.chats.read().select(
+        "id", "visitorId", *privacy.CONTACT_FIELDS, "chat_date", "ingestion_timestamp"
+    )

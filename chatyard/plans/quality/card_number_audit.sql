@@ -1,11 +1,4 @@
-SELECT id, position, message_type, agentId, count(*)::INTEGER AS card_numbers
-FROM (
-    SELECT *, list_reverse(regexp_extract_all(run, '[0-9]'))::INTEGER[] AS digits
-    FROM (
-        SELECT id, position, message.type AS message_type, agentId,
-               unnest(regexp_extract_all(message.body, '[0-9]([ -]?[0-9])*')) AS run
-        FROM current_messages))
-WHERE len(digits) BETWEEN 13 AND 19
-  AND list_sum([CASE WHEN place % 2 = 1 THEN digit ELSE digit * 2 % 10 + digit // 5 END
-                FOR digit, place IN digits]) % 10 = 0
-GROUP BY ALL
+SELECT id, position, message.type AS message_type, agentId,
+       len(list_filter(regexp_extract_all(message.body, '[0-9](?:[ -]?[0-9])*'),
+                       lambda run: {is_card_number run}))::INTEGER AS card_numbers
+FROM current_messages WHERE card_numbers > 0

@@ -54,9 +54,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.arrival_lags(records(spark, data_dir))
 
 
-def volume_anomalies(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
+def volume_anomalies(
+    spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT
+) -> DataFrame:
     """Each day's stored chats against that weekday's recent level."""
-    return coverage.unusual_days(stored(spark, data_dir), pull_window(Mode.FULL, run_date(run_time)))
+    history = pull_window(Mode.FULL, run_date(run_time))
+    return coverage.unusual_days(stored(spark, data_dir), history)
 
 
 def card_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:

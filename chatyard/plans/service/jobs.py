@@ -40,7 +40,9 @@ def message_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversations.timeline(records(spark, data_dir))
 
 
-def offline_reply_promise(spark: SparkSession, data_dir: str, now: datetime = TAKEN_AT) -> DataFrame:
+def offline_reply_promise(
+    spark: SparkSession, data_dir: str, now: datetime = TAKEN_AT
+) -> DataFrame:
     """Whether each message left at a closed desk got its reply within 24 hours."""
     return replies.promise_outcomes(records(spark, data_dir), now)
 
@@ -55,6 +57,11 @@ def open_hours_wait(spark: SparkSession, data_dir: str, now: datetime = TAKEN_AT
     return replies.working_time_waits(records(spark, data_dir), now)
 
 
+def agent_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agent id with its usual name, its chats and the period it was active in."""
+    return agents.directory(records(spark, data_dir))
+
+
 def agent_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each agent's volume and handling time per day, ranked within the day."""
     return agents.daily_workload(records(spark, data_dir))

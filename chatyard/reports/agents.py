@@ -16,6 +16,29 @@ def _handled_chats(records: DataFrame, *columns: str) -> DataFrame:
     return dated_chats(records, "agentId", *columns).where(non_empty(F.col("agentId")))
 
 
+def directory(records: DataFrame) -> DataFrame:
+    """One row per agent id, with the ``agent_name`` that reports should show for it.
+
+    The source spells one agent's name in several ways. The name is the spelling of the most chats,
+    outer spaces aside, and among equals the first in order. Undated chats count too.
+    """
+    name = F.nullif(F.trim("agentName"), F.lit("")).alias("name")
+    spellings = (
+        current_chats(records, "agentId", name, START)
+        .where(non_empty(F.col("agentId")))
+        .groupBy("agentId", "name")
+        .agg(F.count("*").alias("chats"), F.min(START).alias("first"), F.max(START).alias("last"))
+    )
+    commonest_first = F.when(F.isnotnull("name"), F.struct(-F.col("chats"), "name"))
+    return spellings.groupBy("agentId").agg(
+        F.min_by("name", commonest_first).alias("agent_name"),
+        F.count("name").alias("spellings"),
+        F.sum("chats").alias("chats"),
+        F.min("first").alias("first_start"),
+        F.max("last").alias("last_start"),
+    )
+
+
 def daily_workload(records: DataFrame) -> DataFrame:
     """Each agent's volume and mean handling time per date, ranked by chats; ties share a rank."""
     workload = (

@@ -22,7 +22,7 @@ from chatyard.operators.chats import current_chats
 def timeline(records: DataFrame, hours: OpeningHours = DESK) -> DataFrame:
     """Each message with its exact time, the pause since the one before it and the desk's state.
 
-    The message before is found inside the chat's own list, so no window or second shuffle is needed.
+    The message before is found inside the chat's own list, with no window or second shuffle.
     """
     chats = current_chats(
         records,
@@ -77,7 +77,7 @@ def _positions_where(values: Column, test: Callable[[Column], Column]) -> Column
 
 
 def search(records: DataFrame, words: Sequence[str]) -> DataFrame:
-    """The chats in which each of ``words`` occurs as a whole word, with their first matching message."""
+    """The chats in which each of ``words`` occurs as a whole word, with their first match."""
     if isinstance(words, str) or not words or not all(words):
         raise ValueError("give a list of one or more words, none of them empty")
     bodies = F.col("messages.body")
@@ -114,9 +114,10 @@ def shared_card_numbers(records: DataFrame) -> DataFrame:
 
 
 def frequent_questions(records: DataFrame, one_in: int = 200) -> DataFrame:
-    """The opening questions, in any case and spacing, of at least one in ``one_in`` chats that have one.
+    """The questions that open at least one in ``one_in`` of the chats that have a question.
 
-    The counts are exact: combined per task, they cost less than finding the current chats does.
+    Case and spacing do not matter. The counts are exact: combined per task, they cost less than
+    finding the current chats does.
     """
     question = fold_case_and_spacing(opening_question()).alias("question")
     asked = current_chats(records, question).where(non_empty(F.col("question")))

@@ -14,6 +14,7 @@ from chatyard.operators.chats import (
     dated_chats,
     with_derived_columns,
 )
+from chatyard.operators.runs import date_runs
 
 _BASELINE_WEEKS = 4
 
@@ -53,38 +54,26 @@ def missing_ranges(stored: DataFrame, records: DataFrame, window: DateRange) ->
     """The window's runs of dates without a stored chat, with the chats the source has for them."""
     missing = _count_per_day(with_derived_columns(stored), window).where(F.col("chat_count") == 0)
     at_source = dated_chats(records).groupBy("chat_date").count()
-    # Consecutive dates keep the same distance from their rank. The window bounds these rows.
-    run = F.date_sub("chat_date", F.row_number().over(Window.orderBy("chat_date")))
-    return (
-        missing.withColumn("run", run)
-        .join(at_source, "chat_date", "left")
-        .groupBy("run")
-        .agg(
-            F.min("chat_date").alias("date_from"),
-            F.max("chat_date").alias("date_to"),
-            F.count("*").cast("int").alias("days"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("source_chats"),
-        )
-        .drop("run")
-    )
+    source_chats = F.coalesce(F.sum("count"), F.lit(0)).alias("source_chats")
+    return date_runs(missing.join(at_source, "chat_date", "left"), source_chats)
 
 
 def unusual_days(stored: DataFrame, window: DateRange) -> DataFrame:
     """Compare each date's stored chats with the median of that weekday in the four weeks before.
 
-    The ``flag`` is ``high`` above twice that ``baseline``, ``low`` below half of it, else ``normal``.
-    The window's first four weeks only serve as baseline.
+    The ``flag`` is ``high`` above twice that ``baseline``, ``low`` below half of it, and else
+    ``normal``. The window's first four weeks only serve as baseline.
     """
     same_weekday = Window.partitionBy(F.weekday("chat_date")).orderBy("chat_date")
     earlier = [F.lag("chat_count", n).over(same_weekday) for n in range(1, _BASELINE_WEEKS + 1)]
     ranked = F.sort_array(F.array(*earlier))
     count, baseline = F.col("chat_count"), F.col("baseline")
-    flag = F.when(count > 2 * baseline, "high").when(count < baseline / 2, "low").otherwise("normal")
+    unusual = F.when(count > 2 * baseline, "high").when(count < baseline / 2, "low")
     return (
         _count_per_day(with_derived_columns(stored), window)
         .withColumn("baseline", (ranked[1] + ranked[2]) / 2)
         .where(F.col("chat_date") >= window.first + timedelta(weeks=_BASELINE_WEEKS))
-        .withColumn("flag", flag)
+        .withColumn("flag", unusual.otherwise("normal"))
     )
 
 

@@ -15,7 +15,11 @@ from chatyard.operators.volume import volume_measures
 
 # Where the support page sends a visitor, and the texts it shows, in each state of the desk.
 _LIVE_CHAT = {"route": "live_chat", "title": "Start Live Chat", "subject": "Chat Support Request"}
-_LEAVE_MESSAGE = {"route": "leave_message", "title": "Leave a Message", "subject": "Support Message"}
+_LEAVE_MESSAGE = {
+    "route": "leave_message",
+    "title": "Leave a Message",
+    "subject": "Support Message",
+}
 _ROUTING = {
     ONLINE: {**_LIVE_CHAT, "notice": "Connecting you to a live agent..."},
     AFTER_HOURS: {
@@ -55,15 +59,17 @@ def conversions(attempts: DataFrame, records: DataFrame) -> DataFrame:
 
 def daily_availability(records: DataFrame, hours: OpeningHours = DESK) -> DataFrame:
     """The volume of each local date by the desk's state, with the chats that got no agent."""
-    start = F.col(START)
+    day = local_date(F.col(START), hours.zone).alias("local_date")
     return (
         dated_chats(records, "visitorId", "agentId", "message_count")
-        .groupBy(local_date(start, hours.zone).alias("local_date"), hours.state(start).alias("state"))
+        .groupBy(day, hours.state(F.col(START)).alias("state"))
         .agg(*volume_measures(), F.count_if(~non_empty(F.col("agentId"))).alias("without_agent"))
     )
 
 
-def weekly_profile(records: DataFrame, attempts: DataFrame, hours: OpeningHours = DESK) -> DataFrame:
+def weekly_profile(
+    records: DataFrame, attempts: DataFrame, hours: OpeningHours = DESK
+) -> DataFrame:
     """Chats and button presses in each of the 168 local hours of the week."""
 
     def slots(rows: DataFrame, instant: str, kind: str) -> DataFrame:
@@ -96,7 +102,7 @@ def staffing(
     answer_seconds: float = 60,
     hours: OpeningHours = DESK,
 ) -> DataFrame:
-    """The chat slots that would have answered ``target_level`` of each open hour's chats in time."""
+    """The chat slots each open hour needed to answer ``target_level`` of its chats in time."""
     live = dated_chats(records, "duration").where(
         has_sound_duration() & hours.is_online(F.col(START))
     )

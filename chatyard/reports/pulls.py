@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatyard import schemas
-from chatyard.dates import Mode, pull_window
+from chatyard.dates import DateRange, Mode, pull_window
 from chatyard.functions.hours import DESK_ZONE
 from chatyard.functions.times import local_date
 from chatyard.operators.chats import START, dated_chats, with_derived_columns
+from chatyard.operators.pulls import date_owners, pull_of_row, with_owner
+from chatyard.operators.runs import date_runs
 from chatyard.sources.responses import is_accepted, judge
 
 _OBJECTS = "array<map<string, string>>"
@@ -49,13 +51,37 @@ def pull_health(responses: DataFrame) -> DataFrame:
     return counted.withColumn("outcome", outcome)
 
 
+def ranges_to_retry(responses: DataFrame, history: DateRange) -> DataFrame:
+    """The runs of dates that no pull covers, or whose latest pull has rejected pages.
+
+    The ``reason`` is ``never_pulled``, ``failed`` or ``partial``. A run has a single pull, whose
+    ``pulled_at`` and number of ``rejected`` pages are given.
+    """
+    pulls = (
+        judge(responses)
+        .groupBy(*schemas.PULL_KEY)
+        .agg(F.count("*").alias("responses"), F.count_if(~is_accepted()).alias("rejected"))
+    )
+    reason = (
+        F.when(F.col("owner").isNull(), "never_pulled")
+        .when(F.col("rejected") == F.col("responses"), "failed")
+        .when(F.col("rejected") > 0, "partial")
+    )
+    days = with_owner(history.calendar(responses.sparkSession, "chat_date"), date_owners(responses))
+    faulty = (
+        days.join(pulls, F.col("owner") == pull_of_row(), "left")
+        .select("chat_date", reason.alias("reason"), "pulled_at", "rejected")
+        .dropna(subset=["reason"])
+    )
+    return date_runs(faulty, alike=["reason", "pulled_at", "rejected"])
+
+
 def schema_drift(responses: DataFrame) -> DataFrame:
     """The keys of accepted chats and messages that the declared schema drops, and since when."""
 
     def undeclared(level: str, objects: Column, declared: Sequence[str]) -> Column:
-        keys = F.transform(
-            F.array_compact(objects), lambda one: F.array_except(F.map_keys(one), F.lit([*declared]))
-        )
+        known = F.lit([*declared])
+        keys = F.transform(F.array_compact(objects), lambda o: F.array_except(F.map_keys(o), known))
         return F.transform(
             F.flatten(keys), lambda key: F.struct(F.lit(level).alias("level"), key.alias("field"))
         )
@@ -84,9 +110,10 @@ def schema_drift(responses: DataFrame) -> DataFrame:
 def dry_run(records: DataFrame, stored: DataFrame, today: date, zone: str = DESK_ZONE) -> DataFrame:
     """For each load mode: its window, and how many chats it would pull, delete and lose.
 
-    The source reads the window in ``zone`` while the table is cleared by UTC date; ``outside_window``
-    counts the pulled chats on which the two disagree. An id is lost if all its stored rows would be
-    deleted and the pull would not bring it back. A mode that would pull nothing deletes nothing.
+    The source reads the window in ``zone`` while the table is cleared by UTC date, and
+    ``outside_window`` counts the pulled chats on which the two disagree. An id is lost if all its
+    stored rows would be deleted and the pull would not bring it back. A mode that would pull
+    nothing deletes nothing.
     """
     at_source = dated_chats(records).select(
         "id", "chat_date", local_date(F.col(START), zone).alias("source_date")

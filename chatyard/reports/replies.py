@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chatyard.functions.hours import DESK, ONLINE, OpeningHours
 from chatyard.functions.messages import first_exchange
 from chatyard.functions.times import DAY_MS, utc_month
-from chatyard.operators.chats import START, dated_chats
+from chatyard.operators.chats import START, current_chats
 from chatyard.operators.quantiles import exact_percentiles
 
 #: The support page promises a reply within 24 hours to a message left while the desk is closed.
@@ -21,11 +21,16 @@ REPLY_PROMISE_MS = DAY_MS
 
 
 def _questions(records: DataFrame, hours: OpeningHours, until: datetime | None = None) -> DataFrame:
-    """The current chats that have a question, with its times and the desk's state at their start."""
+    """The current chats with a question: its times, and the desk's state at their start."""
     exchange = first_exchange(F.col(START), until).alias("exchange")
-    chats = dated_chats(records, "agentId", exchange).select("id", START, "agentId", "exchange.*")
-    return chats.where(F.col("asked_ms").isNotNull()).withColumns(
-        {"state": hours.state(F.col(START)), "wait_ms": F.try_subtract("replied_ms", "asked_ms")}
+    # The start is taken from the exchange. Selected beside it, it would get a projection of its
+    # own, through which Spark does not prune the message bodies.
+    return (
+        current_chats(records, "agentId", exchange)
+        .select("id", "agentId", "exchange.*", F.timestamp_millis("exchange.start_ms").alias(START))
+        .where(F.col("asked_ms").isNotNull())
+        .withColumn("state", hours.state(F.col(START)))
+        .withColumn("wait_ms", F.try_subtract("replied_ms", "asked_ms"))
     )
 
 

@@ -30,7 +30,7 @@ def _is_usable_zone(zone: Column) -> Column:
 
 
 def app_days(records: DataFrame, apps: DataFrame, default_zone: str = DESK_ZONE) -> DataFrame:
-    """Each app's daily volume by the date at its own site, or in ``default_zone`` if that is unknown."""
+    """Each app's daily volume in its site's time zone, or in ``default_zone`` if it has none."""
     zones = apps.where(_is_usable_zone(F.col("time_zone"))).select("appId", "time_zone")
     day = local_date(F.col(START), F.col("time_zone")).alias("local_date")
     return (
@@ -86,7 +86,7 @@ def referrers(records: DataFrame) -> DataFrame:
     The ``channel`` is ``direct`` without a referrer, ``unknown`` if it has no host, ``internal`` if
     that is the host of the chat's own page, and otherwise ``external``.
     """
-    host = url_host(F.col("referrer"))
+    host = F.col("referrer_host")
     channel = (
         F.when(~non_empty(F.col("referrer")), "direct")
         .when(host.isNull(), "unknown")
@@ -94,9 +94,9 @@ def referrers(records: DataFrame) -> DataFrame:
         .otherwise("external")
     )
     chats = current_chats(
-        records,
+        records.withColumn("referrer_host", url_host(F.col("referrer"))),
         channel.alias("channel"),
-        host.alias("referrer_host"),
+        "referrer_host",
         "visitorId",
         F.col("visitorEmail").contains("@").alias("has_email"),
     )

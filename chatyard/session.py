@@ -1,7 +1,7 @@
 """Spark sessions and the few settings the library cares about.
 
 No result depends on a setting: every job gives the same rows in any session time zone and with
-ANSI mode on or off. The settings here only save time, and never override one that is already set.
+ANSI mode on or off. What the library sets only saves time, and never overrides the user's choice.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 def local_session(
     cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session on this machine, for development and tests."""
+    """A session on this machine, for development and tests. A failed task is tried once more."""
     defaults = {
         "spark.driver.memory": memory,
         "spark.ui.enabled": "false",
@@ -23,10 +23,13 @@ def local_session(
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # On small data compiling a query costs more than running it, so keep and share the code.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Without this every local file gets a checksum file, which doubles the cost of a write.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("chatyard")
+    builder = SparkSession.builder.master(f"local[{cores},2]").appName("chatyard")
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 
 
@@ -49,15 +52,7 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(name)
 
 
-def tune_for_dated_tables(spark: SparkSession) -> None:
-    """Suit a session to tables of hundreds of partitions, where files cost more than bytes."""
+def tune_partition_listing(spark: SparkSession) -> None:
+    """Have Spark list a table's files with one task per core rather than one per partition."""
     cores = str(spark.sparkContext.defaultParallelism)
-    set_defaults(
-        spark,
-        {
-            # List partitions with one task per core rather than one task per partition.
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-            # Spread even a small batch over the cores: it may still open a file for every date.
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-        },
-    )
+    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

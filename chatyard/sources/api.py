@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import logging
 import urllib.error
 import urllib.parse
@@ -10,6 +11,7 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, fields
 from datetime import date, datetime
 from http.client import HTTPException
+from pathlib import Path
 from typing import NamedTuple
 
 import pandas as pd
@@ -40,6 +42,19 @@ class PullReport(NamedTuple):
     #: ``failure``. A failed day has its verdict there and null counts, never zeros.
     days: DataFrame
     failed_dates: list[date]
+    #: The landed responses of all days, which a load can take as one pull.
+    responses: DataFrame
+
+
+@dataclass(frozen=True)
+class BasicAuth:
+    """Request headers from a file, present on every executor, that holds ``account:token``."""
+
+    path: str
+
+    def __call__(self) -> dict[str, str]:
+        secret = Path(self.path).read_bytes().strip()
+        return {"Authorization": f"Basic {base64.b64encode(secret).decode()}"}
 
 
 @dataclass(frozen=True)
@@ -106,17 +121,19 @@ def pull_by_day(
     """
     requests = daily_requests(spark, request, pulled_at)
     land(source(requests), folder)
-    landed = read_responses(spark, folder).where(F.col("pulled_at") == pulled_at)
+    asked = F.col("date_to").between(request.date_from, request.date_to)
+    landed = read_responses(spark, folder).where(asked & (F.col("pulled_at") == pulled_at))
     days = materialize(_tally(requests, judge(landed)), "pull-report")
     failed = days.where(F.col("failure").isNotNull()).select("request_date").collect()
     failed_dates = sorted(row.request_date for row in failed)
     if failed_dates:
         log.warning("requests failed for %s", ", ".join(map(str, failed_dates)))
-    return PullReport(days, failed_dates)
+    return PullReport(days, failed_dates, landed)
 
 
 def _tally(requests: DataFrame, judged: DataFrame) -> DataFrame:
-    chats = judged.select("date_from", "verdict", F.posexplode_outer("chats").alias("index", "chat"))
+    listed = F.posexplode_outer("chats").alias("index", "chat")
+    chats = judged.select("date_from", "verdict", listed)
     answered = (
         with_derived_columns(chats.select("date_from", "verdict", "index", "chat.*"))
         .groupBy("date_from")

@@ -5,7 +5,8 @@ from pyspark.sql.types import StructType
 
 from chatyard import schemas
 
-_LAYOUTS: dict[str, StructType | str | None] = {
+#: The columns of each extract.
+LAYOUTS: dict[str, StructType | str | None] = {
     "api_responses": schemas.RESPONSE,
     "chat_records": schemas.CHAT_RECORD,
     "stored_chats": StructType([*schemas.CHAT, schemas.CHAT_TABLE["ingestion_timestamp"]]),
@@ -28,6 +29,6 @@ _LAYOUTS: dict[str, StructType | str | None] = {
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one extract. Its declared layout saves the job that inference would run."""
-    layout = _LAYOUTS[name]
+    layout = LAYOUTS[name]
     reader = spark.read if layout is None else spark.read.schema(layout)
     return reader.parquet(f"{data_dir}/{name}.parquet")

@@ -2,6 +2,8 @@
 
 Each line of a file is one response with its request and its untouched body. Bodies that span
 lines, are cut off or are no JSON at all land like any other, and large files split across tasks.
+Files lie in one subfolder per ``date_to``, which moves on daily in both load modes, so a load reads
+the pulls for its own window and not the whole zone.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chatyard import schemas
 from chatyard.dates import DateRange
@@ -18,6 +21,10 @@ from chatyard.sources.responses import accepted_chats, judge, rejected
 
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
+# Spark puts the subfolders' column last. Declaring it there keeps the layout of a stream the same
+# whether or not anything had landed when it started.
+_LAYOUT = StructType(sorted(schemas.RESPONSE, key=lambda field: field.name == "date_to"))
+
 
 class LandedChats(NamedTuple):
     """What a landing folder holds: the chats of its good pages, and its bad pages."""
@@ -29,18 +36,19 @@ class LandedChats(NamedTuple):
 def land(responses: DataFrame, folder: str) -> None:
     """Add responses to a landing folder, beside those already there."""
     writer = responses.select(*schemas.RESPONSE.names).write.options(**_JSON_OPTIONS)
-    writer.mode("append").json(folder)
+    writer.mode("append").partitionBy("date_to").json(folder)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The responses of a landing folder. A damaged landing file fails the read."""
-    return spark.read.options(mode="FAILFAST", **_JSON_OPTIONS).json(folder, schemas.RESPONSE)
+    reader = spark.read.options(mode="FAILFAST", **_JSON_OPTIONS)
+    return reader.json(folder, _LAYOUT).select(*schemas.RESPONSE.names)
 
 
 def stream_responses(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The responses of a landing folder as a stream; ``options`` go to Spark's file source."""
     reader = spark.readStream.options(mode="FAILFAST", **_JSON_OPTIONS, **options)
-    return reader.json(folder, schemas.RESPONSE)
+    return reader.json(folder, _LAYOUT).select(*schemas.RESPONSE.names)
 
 
 def read_chats(spark: SparkSession, folder: str) -> LandedChats:

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 
 from chatyard import schemas
 from chatyard.dates import DateRange
+from chatyard.operators.columns import with_column_once
 
 # The API's status for a good answer, and what stands in for a missing error message.
 SUCCESS_STATUS = "Success"
@@ -33,7 +34,8 @@ _STRICT_JSON = {
 
 def latest_pull(responses: DataFrame, window: DateRange) -> DataFrame:
     """The responses of the newest pull that asked for exactly ``window``, failed or not."""
-    asked = responses.where((F.col("date_from") == window.first) & (F.col("date_to") == window.last))
+    same_window = (F.col("date_from") == window.first) & (F.col("date_to") == window.last)
+    asked = responses.where(same_window)
     return asked.where(F.col("pulled_at") == asked.agg(F.max("pulled_at")).scalar())
 
 
@@ -81,8 +83,7 @@ def _with_parsed_body(rows: DataFrame, name: str, layout: StructType, wanted: Co
 
     Spark's JSON reader stops after the first value and ignores what follows. So the body is parsed
     inside a frame that ends with the body's own hash: the reader gets there only if the body holds
-    nothing else. The result comes out of a one-row generator, which keeps the optimizer from
-    copying the parse into every later filter.
+    nothing else.
     """
     frame = StructType().add("pages", ArrayType(layout)).add("seal", "long")
     frame = frame.add("error", StringType())
@@ -93,7 +94,7 @@ def _with_parsed_body(rows: DataFrame, name: str, layout: StructType, wanted: Co
     attempt = F.when(wanted, F.from_json(framed, frame, _STRICT_JSON))
     result = F.col(name)
     whole = result["error"].isNull() & (result["seal"] == seal) & (F.size(result["pages"]) == 1)
-    return rows.withColumn(name, F.explode(F.array(attempt))).withColumn(
+    return with_column_once(rows, name, attempt).withColumn(
         name, F.when(whole, F.get(result["pages"], 0))
     )
 
@@ -113,3 +114,17 @@ def accepted_chats(judged: DataFrame) -> DataFrame:
 def rejected(judged: DataFrame) -> DataFrame:
     """The responses that give no chats, with their verdict and original body."""
     return judged.where(~is_accepted()).drop("chats", "chat_count")
+
+
+def salvaged_chats(refused: DataFrame) -> DataFrame:
+    """The well-typed chats of the :func:`rejected` responses that an ill-typed chat spoilt.
+
+    Each chat is cut out as text and parsed on its own. Columns are as in :func:`accepted_chats`.
+    """
+    page = ["response_id", *schemas.PULL_KEY]
+    texts = F.from_json("body", "chats array<string>")["chats"]
+    listed = refused.where(F.col("verdict") == BAD_TYPES).select(
+        *page, F.posexplode(texts).alias("index", "body")
+    )
+    parsed = _with_parsed_body(listed, "chat", schemas.CHAT, F.lit(True)).dropna(subset=["chat"])
+    return parsed.select(*page, (F.col("index") + 1).alias("position"), "chat.*")

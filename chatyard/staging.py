@@ -21,7 +21,7 @@ def _process_folder() -> tempfile.TemporaryDirectory:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``; on a single machine, a temporary one if unset."""
+    """The folder named by ``spark.checkpoint.dir``. Only a single machine may leave it unset."""
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:

@@ -1,7 +1,7 @@
 """Jobs that keep warehouse tables up to date from streams.
 
-Each takes a streaming DataFrame and returns a writer, which :func:`~chatyard.streaming.runner.start`
-runs. Deliveries may be repeated, out of order and late by any amount, so none uses a watermark.
+Each takes a streaming DataFrame and returns a writer for :func:`~chatyard.streaming.runner.start`.
+Deliveries may be repeated, out of order and late by any amount, so none uses a watermark.
 History stays in date-partitioned tables instead, of which a micro-batch reads and writes only the
 partitions it touches. Applying a micro-batch twice does no harm, which makes restarts exact.
 """

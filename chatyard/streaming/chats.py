@@ -26,7 +26,7 @@ from chatyard.warehouse.tables import DatedTable, one_row
 
 
 def _track_versions(records: DataFrame, date_column: str, *columns: str) -> DataFrame:
-    """For each id of a micro-batch: its ``newest`` version so far, and all ``dates`` it ever had."""
+    """Per id of a micro-batch: its ``newest`` version so far, and all ``dates`` it ever had."""
     narrow = records.select("id", date_column, *DELIVERY_ORDER, *columns)
     return narrow.groupBy("id").agg(
         F.max(F.struct(*DELIVERY_ORDER, date_column, *columns)).alias("newest"),
@@ -42,7 +42,7 @@ def upsert_deliveries(warehouse: Warehouse, records: DataFrame) -> DataStreamWri
         arrived = batch.where(F.col("newest").isNull()).select(*records.columns)
         hold_records_without_id(warehouse, arrived)
         tracked = batch.where(F.col("newest").isNotNull()).select("newest.record_id", "dates")
-        winners = arrived.distinct().join(tracked, "record_id")
+        winners = arrived.dropDuplicates(["record_id"]).join(tracked, "record_id")
         warehouse.chats.merge(
             remove=winners.select("id", F.inline("dates")),
             add=normalize(winners.drop("dates")),
@@ -90,11 +90,11 @@ def feed_messages(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
     table = message_feed_table(warehouse)
     key = ["chat_id", *FLAT_NAMES.values()]
     message = F.col("message")
-    sent_at = F.timestamp_millis(plausible_millis(message["timestamp"]))
+    week = utc_week(F.timestamp_millis(plausible_millis(message["timestamp"])))
     messages = (
         records.where(F.col("id").isNotNull())
         .select("id", F.explode(F.array_compact("messages")).alias("message"))
-        .select(F.col("id").alias("chat_id"), *flat_fields(message), utc_week(sent_at).alias("sent_week"))
+        .select(F.col("id").alias("chat_id"), *flat_fields(message), week.alias("sent_week"))
     )
     return for_each_staged_batch(messages, lambda batch: table.append_unseen(batch.distinct(), key))
 

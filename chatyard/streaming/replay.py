@@ -20,11 +20,12 @@ class _Feed:
         self._rows = rows
         self._folder = folder
         arrival = F.col(arrival_column)
-        cuts = rows.agg(F.percentile_approx(arrival, [1 / 3, 2 / 3], 100)).first()[0] or [0, 0]
-        self._wave = sum((arrival > cut).cast("int") for cut in cuts)
+        thirds = rows.agg(F.percentile_approx(arrival, [1 / 3, 2 / 3], 100)).first()[0]
+        early, late = thirds or (0, 0)
+        self._waves = [arrival <= early, (arrival > early) & (arrival <= late), arrival > late]
 
     def land(self, wave: int) -> None:
-        self._rows.where(self._wave == wave).write.mode("append").parquet(self._folder)
+        self._rows.where(self._waves[wave]).write.mode("append").parquet(self._folder)
 
     def stream(self, batches: int) -> DataFrame:
         """What has landed, as a stream that gets through it in about so many micro-batches."""
@@ -35,7 +36,7 @@ class _Feed:
 
 
 def replay(job: Callable[..., DataStreamWriter], *tables: tuple[DataFrame, str]) -> None:
-    """Run ``job`` over one stream per table, each given with the column that numbers its arrivals.
+    """Run ``job`` over one stream per table, each given with the column that numbers its rows.
 
     The first two thirds of the history arrive in two micro-batches. The job is then stopped, the
     last third lands, and the job is restarted from its checkpoint.

@@ -22,7 +22,7 @@ _ORIGIN = ("response_id", "position")
 
 
 def append_responses(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
-    """Append the chats of each accepted response exactly once, and quarantine the other responses."""
+    """Append the chats of each accepted response exactly once, and quarantine the others."""
 
     def apply(landed: DataFrame, _batch_id: int) -> None:
         with validated_batch(warehouse, landed, loaded_at=None) as batch:

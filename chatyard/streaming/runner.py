@@ -13,7 +13,9 @@ from chatyard.staging import Staging
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def for_each_staged_batch(stream: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+def for_each_staged_batch(
+    stream: DataFrame, apply: Callable[[DataFrame], object]
+) -> DataStreamWriter:
     """A writer that stages each micro-batch and passes it to ``apply``.
 
     Staged, the batch is computed once however often it is read, and what is done with it gets

@@ -11,13 +11,15 @@ from chatyard import schemas
 from chatyard.functions.times import utc_month
 from chatyard.operators.pulls import date_owners, pull_of_row, with_owner
 from chatyard.staging import Staging
-from chatyard.warehouse.batch import Batch, validated_batch
+from chatyard.warehouse.batch import validated_batch
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.journal import FINISHED, Journal
 from chatyard.warehouse.tables import Change, DatedTable
 
 log = logging.getLogger(__name__)
 
+_PULL = list(schemas.PULL_KEY)
+
 
 def pull_log(warehouse: Warehouse) -> DatedTable:
     """One row per pull dealt with: its ``chats`` and its ``outcome``, applied or skipped."""
@@ -27,38 +29,48 @@ def pull_log(warehouse: Warehouse) -> DatedTable:
 def replay_backlog(warehouse: Warehouse, responses: DataFrame) -> Change:
     """Apply all pulls that the pull log does not know yet.
 
-    The table ends as if each had been loaded in turn with
-    :func:`~chatyard.warehouse.loads.reload_window`, at its ``pulled_at``. But a chat survives such a
-    sequence just when no later pull with chats covers its date, so only the survivors are written,
-    and every date at most once.
+    The table ends as if each had been loaded in turn, at its ``pulled_at``, with
+    :func:`~chatyard.warehouse.loads.reload_window`. But a chat survives such a sequence just when
+    no later pull with chats covers its date, so only the survivors are written, and every date at
+    most once. A pull that turns up late takes no date from a later one that is already applied.
     """
     warehouse.create_chat_table()
     known = pull_log(warehouse)
-    if known.exists():
-        responses = responses.join(known.read(), list(schemas.PULL_KEY), "left_anti")
-    if responses.isEmpty():
-        return Change()
+    if not known.exists():
+        return _apply(warehouse, responses)
+    with Staging(warehouse.spark) as staging:
+        # Found from the keys alone, so that the bodies of applied pulls are never shuffled.
+        unknown = responses.select(*_PULL).distinct().join(known.read(), _PULL, "left_anti")
+        pending, tally = staging.keep_and_measure(unknown, pulls=F.count("*"))
+        if not tally["pulls"]:
+            return Change()
+        return _apply(warehouse, responses.join(pending, _PULL, "left_semi"))
+
 
-    journal = Journal(warehouse, "backlog")
+def _apply(warehouse: Warehouse, responses: DataFrame) -> Change:
+    journal, change = Journal(warehouse, "backlog"), Change()
     with validated_batch(warehouse, responses, F.col("pulled_at")) as batch:
-        change = _write_survivors(warehouse, batch, journal) if batch.chat_count else Change()
-        pulls = known.append(_outcomes(batch)).rows
+        pulls = batch.responses.groupBy(*_PULL).agg(F.sum("chat_count").alias("chats"))
+        if batch.chat_count:
+            change = _write_survivors(warehouse, batch.chats, pulls, journal)
+        outcome = F.when(F.col("chats") > 0, "applied").otherwise("skipped")
+        entries = {"outcome": outcome, "pull_month": utc_month(F.col("pulled_at"))}
+        logged = pull_log(warehouse).append(pulls.withColumns(entries)).rows
     journal.record(FINISHED)
-    log.info("replayed %d pulls, wrote %d rows to %s", pulls, change.rows, warehouse.chats.name)
+    log.info("replayed %d pulls, wrote %d rows to %s", logged, change.rows, warehouse.chats.name)
     return change
 
 
-def _write_survivors(warehouse: Warehouse, batch: Batch, journal: Journal) -> Change:
-    table = warehouse.chats
+def _write_survivors(
+    warehouse: Warehouse, chats: DataFrame, pulls: DataFrame, journal: Journal
+) -> Change:
+    table, known = warehouse.chats, pull_log(warehouse)
+    applied = known.read().select(*pulls.columns) if known.exists() else pulls.limit(0)
+    owner = F.col("owner")
     with Staging(warehouse.spark) as staging:
-        owners = staging.keep(date_owners(batch.responses.where(F.col("chat_count") > 0)))
-        owned = table.dates_of(owners)
-        survivors = with_owner(batch.chats, owners).where(pull_of_row() >= F.col("owner"))
-        replaced = table.replace_dates(owned, survivors.select(*schemas.CHAT_TABLE.names))
-    return replaced + journal.append_once(table, batch.rows.where(~table.on(owned)))
-
-
-def _outcomes(batch: Batch) -> DataFrame:
-    pulls = batch.responses.groupBy(*schemas.PULL_KEY).agg(F.sum("chat_count").alias("chats"))
-    outcome = F.when(F.col("chats") > 0, "applied").otherwise("skipped")
-    return pulls.withColumns({"outcome": outcome, "pull_month": utc_month(F.col("pulled_at"))})
+        owners = staging.keep(date_owners(pulls.union(applied).where(F.col("chats") > 0)))
+        taken = table.dates_of(owners.join(applied, owner == pull_of_row(), "left_anti"))
+        survivors = with_owner(chats, owners).where(owner.isNull() | (pull_of_row() >= owner))
+        rows = survivors.select(*schemas.CHAT_TABLE.names)
+        replaced = table.replace_dates(taken, rows.where(table.on(taken)))
+        return replaced + journal.append_once(table, rows.where(~table.on(taken)))

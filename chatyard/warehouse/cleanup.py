@@ -46,16 +46,15 @@ def remove_copies(warehouse: Warehouse) -> int:
     with Staging(warehouse.spark) as staging:
         surplus = staging.keep(_ids_with_surplus(table.read()))
         dates = table.dates_of(surplus)
-        stored = table.read_dates(dates)
-        before = stored.count()
+        before = table.read_dates(dates).count()
         marks = surplus.select("id", "chat_date", "last_loaded").toDF("of_id", "on_date", "since")
         superseded = (
             (F.col("id") == F.col("of_id"))
             & F.col("chat_date").eqNullSafe(F.col("on_date"))
             & (F.col("ingestion_timestamp") < F.col("since"))
         )
-        kept = stored.join(marks, superseded, "left_anti").distinct()
-        removed = before - table.replace_dates(dates, kept).rows
+        kept = table.rewrite(dates, lambda rows: rows.distinct().join(marks, superseded, "anti"))
+    removed = before - kept.rows
     log.info("removed %d surplus rows from %s", removed, table.name)
     return removed
 

@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatyard.staging import materialize
-from chatyard.warehouse.tables import DatedTable
+from chatyard.warehouse.tables import DatedTable, Dates
 
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+#: After a load, a date is compacted once it has gathered this many small files.
+CLUTTER_FILES = 50
+
 
 def file_statistics(table: DatedTable) -> DataFrame:
     """The ``files``, ``bytes`` and ``rows`` of each date. No data column is read."""
@@ -32,35 +35,50 @@ def file_statistics(table: DatedTable) -> DataFrame:
     )
 
 
-def compact(table: DatedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the dates that have more files than their size calls for, and leave the others.
+def compact(
+    table: DatedTable, statistics: DataFrame | None = None, target_bytes: int = TARGET_FILE_BYTES
+) -> Dates:
+    """Rewrite the dates whose files average under half the target size, and return those dates.
 
-    A date is cut into one slice per file it should have, so a large date is written by many tasks.
-    Returns the :func:`file_statistics` as they were before.
+    ``statistics`` are the :func:`file_statistics` of the dates to consider, by default of all. A
+    date is cut into one slice per file it should have, so a large one is written by many tasks.
     """
-    statistics = materialize(file_statistics(table), "file-statistics")
-    before = statistics.collect()
-    wanted = {row[0]: math.ceil(row.bytes / target_bytes) for row in before}
-    scattered = [row for row in before if row.files > wanted[row[0]]]
-    slices = {row[0]: wanted[row[0]] for row in scattered}
+    if statistics is None:
+        statistics = file_statistics(table)
+    is_scattered = (F.col("files") > 1) & (F.col("bytes") / F.col("files") < target_bytes / 2)
+    scattered = statistics.where(is_scattered).collect()
+    slices = {day[table.date_column]: math.ceil(day.bytes / target_bytes) for day in scattered}
     if scattered:
-        tasks = sum(row.bytes for row in scattered) // target_bytes
+        tasks = sum(day.bytes for day in scattered) // target_bytes
         rows = _sliced(table, slices, max(tasks, table.spark.sparkContext.defaultParallelism))
-        expected = sum(row.rows for row in scattered)
+        expected = sum(day.rows for day in scattered)
         written = table.replace_dates(slices, rows, as_partitioned=True).rows
         if written != expected:
             raise RuntimeError(f"compacting {table.name} wrote {written} rows, not {expected}")
-    log.info("compacted %d of %d dates of %s", len(slices), len(before), table.name)
-    return statistics
+    log.info("compacted %d dates of %s", len(slices), table.name)
+    return frozenset(slices)
+
+
+def compact_cluttered(
+    table: DatedTable, dates: Collection[date | None], min_files: int = CLUTTER_FILES
+) -> Dates:
+    """Compact those of some dates that have at least ``min_files`` files, as after a load.
+
+    While they have fewer than that together, listing them is all it costs.
+    """
+    if len(table.read_dates(dates).inputFiles()) < min_files:
+        return frozenset()
+    cluttered = table.on(dates) & (F.col("files") >= min_files)
+    return compact(table, file_statistics(table).where(cluttered))
 
 
 def _sliced(table: DatedTable, slices: dict[date | None, int], tasks: int) -> DataFrame:
     """The rows of some dates, each date in at most as many tasks as it has slices."""
-    slice_count = F.lit(1)
+    slice_count = F.when(F.lit(False), 1)
     for count in set(slices.values()) - {1}:
-        of_that_size = table.on([day for day in slices if slices[day] == count])
-        slice_count = F.when(of_that_size, count).otherwise(slice_count)
+        of_that_size = [day for day in slices if slices[day] == count]
+        slice_count = slice_count.when(table.on(of_that_size), count)
     # A row's place in its file is the same on every attempt, so a retried task slices alike.
     place = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    rows = table.read_dates(slices).withColumn("_slice", F.pmod(place, slice_count))
+    rows = table.read_dates(slices).withColumn("_slice", F.pmod(place, slice_count.otherwise(1)))
     return rows.repartition(tasks, table.date_column, "_slice").drop("_slice")

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import SparkSession
 
 from chatyard import schemas
-from chatyard.session import tune_for_dated_tables
+from chatyard.session import tune_partition_listing
 from chatyard.staging import new_folder
 from chatyard.warehouse.tables import DatedTable, Table
 
@@ -22,7 +22,7 @@ class Warehouse:
             raise ValueError(f"database name {database!r} may hold only letters, digits and '_'")
         self.spark = spark
         self.database = database
-        tune_for_dated_tables(spark)
+        tune_partition_listing(spark)
         create = f"CREATE DATABASE IF NOT EXISTS {database}"
         if location is None:
             spark.sql(create)
@@ -44,7 +44,7 @@ class Warehouse:
 
     @cached_property
     def chats(self) -> DatedTable:
-        """The chat table: one row per loaded chat, messages nested, partitioned by ``chat_date``."""
+        """One row per loaded chat, with its messages nested, partitioned by ``chat_date``."""
         return self.dated_table("chats", "chat_date")
 
     @cached_property

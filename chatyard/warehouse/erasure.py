@@ -5,20 +5,21 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatyard.dates import run_date
 from chatyard.functions.text import email_key, non_empty
 from chatyard.staging import Staging
 from chatyard.warehouse.database import Warehouse
+from chatyard.warehouse.quarantine import RECORDS_WITHOUT_ID, STRAY_CHATS
 from chatyard.warehouse.tables import DatedTable
 
 log = logging.getLogger(__name__)
 
 
 def erasure_log(warehouse: Warehouse) -> DatedTable:
-    """``rows_matched`` per ``request_id`` and run. It holds no personal data."""
+    """``rows_matched`` in the chat table per ``request_id`` and run. It holds no personal data."""
     return warehouse.dated_table("erasure_log", "erased_on")
 
 
@@ -27,46 +28,59 @@ def erase_visitors(warehouse: Warehouse, requests: DataFrame, run_time: datetime
 
     A request names the chats with exactly its ``visitorId``, unless that is empty, and those with
     its ``visitorEmail`` in any case and padding, unless that is a placeholder. A match does not
-    spread to other chats. Dates without a match are not rewritten.
+    spread to other chats. Dates without a match are not rewritten. Chats that wait in a quarantine
+    are erased as well; raw response bodies are not searched.
     """
-    table = warehouse.chats
-    email = email_key(F.col("visitorEmail"))
-    wanted = requests.select(
-        "request_id",
-        F.when(non_empty(F.col("visitorId")), F.col("visitorId")).alias("visitor"),
-        email.alias("email"),
-    )
+    wanted = requests.withColumns(_identifiers()).select("request_id", *_identifiers())
     with Staging(warehouse.spark) as staging:
-        matches, tally = staging.keep_and_measure(
-            _with_match(table.read(), wanted)
-            .where("matched")
-            .groupBy("chat_date", F.col("visitorId").alias("visitor"), email.alias("email"))
-            .agg(F.count("*").alias("rows")),
-            rows=F.coalesce(F.sum("rows"), F.lit(0)),
-        )
-        dates = table.dates_of(matches)
-        stored = table.read_dates(dates)
-        spared = _with_match(stored, wanted).where(~F.col("matched")).select(*stored.columns)
-        table.replace_dates(dates, spared)
+        listed = wanted.unpivot([], list(_identifiers()), "kind", "wanted")
+        named = staging.keep(listed.dropna().distinct())
+        for quarantine in (STRAY_CHATS.table(warehouse), RECORDS_WITHOUT_ID.table(warehouse)):
+            if quarantine.exists():
+                _erase_from(quarantine, named, staging)
+        matches, erased = _erase_from(warehouse.chats, named, staging)
         stamps = {"erased_at": F.lit(run_time), "erased_on": F.lit(run_date(run_time))}
         erasure_log(warehouse).append(_rows_per_request(wanted, matches).withColumns(stamps))
-    log.info("erased %d rows on %d dates of %s", tally["rows"], len(dates), table.name)
-    return tally["rows"]
-
-
-def _with_match(chats: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Add whether any request ``matched`` the chat, by two equi-joins rather than one on OR."""
-    visitors = wanted.select(F.col("visitor").alias("wanted_visitor")).dropna().distinct()
-    emails = wanted.select(F.col("email").alias("wanted_email")).dropna().distinct()
-    return (
-        chats.join(visitors, F.col("visitorId") == F.col("wanted_visitor"), "left")
-        .join(emails, email_key(F.col("visitorEmail")) == F.col("wanted_email"), "left")
-        .withColumn("matched", F.coalesce("wanted_visitor", "wanted_email").isNotNull())
+    log.info("erased %d rows from %s", erased, warehouse.chats.name)
+    return erased
+
+
+def _identifiers() -> dict[str, Column]:
+    """What a request and a chat are matched on; null where a row has nothing usable."""
+    visitor = F.when(non_empty(F.col("visitorId")), F.col("visitorId"))
+    return {"visitor": visitor, "email": email_key(F.col("visitorEmail"))}
+
+
+def _erase_from(table: DatedTable, named: DataFrame, staging: Staging) -> tuple[DataFrame, int]:
+    """Delete the named chats. Return their ``rows`` per date, visitor and email, and their number.
+
+    There is one equi-join per identifier rather than one join on OR. As ``named`` is staged, Spark
+    broadcasts it while it is small, and otherwise splits the partition of a very busy visitor.
+    """
+    identifiers = _identifiers()
+
+    def joined(chats: DataFrame, kind: str, how: str) -> DataFrame:
+        of_kind = named.where(F.col("kind") == kind)
+        return chats.join(of_kind, identifiers[kind] == F.col("wanted"), how)
+
+    by_id = joined(table.read(), "visitor", "left_semi")
+    by_email_alone = joined(joined(table.read(), "email", "left_semi"), "visitor", "left_anti")
+    matches, tally = staging.keep_and_measure(
+        by_id.union(by_email_alone)
+        .withColumns(identifiers)
+        .groupBy(table.date_column, *identifiers)
+        .agg(F.count("*").alias("rows")),
+        rows=F.coalesce(F.sum("rows"), F.lit(0)),
+    )
+    table.rewrite(
+        table.dates_of(matches),
+        lambda chats: joined(joined(chats, "visitor", "left_anti"), "email", "left_anti"),
     )
+    return matches, tally["rows"]
 
 
 def _rows_per_request(wanted: DataFrame, matches: DataFrame) -> DataFrame:
-    """Rows with the id, plus rows with the address, less rows with both: no chat meets a request."""
+    """Rows with the id, plus those with the address, less those with both: no pairs are formed."""
     keys = {"by_id": ["visitor"], "by_email": ["email"], "by_both": ["visitor", "email"]}
     for name, key in keys.items():
         wanted = wanted.join(matches.groupBy(*key).agg(F.sum("rows").alias(name)), key, "left")

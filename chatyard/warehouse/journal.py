@@ -42,7 +42,7 @@ class Journal:
         self.step = step
 
     def append_once(self, table: DatedTable, rows: DataFrame) -> Change:
-        """Append ``rows``, or, if the job stopped at this step before, those that did not arrive."""
+        """Append ``rows`` or, after a stop at this step, those of them that did not arrive."""
         if self.step == APPENDING:
             rows = rows.exceptAll(table.read_dates(table.dates_of(rows)).select(*rows.columns))
         else:

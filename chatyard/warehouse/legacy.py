@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatyard.functions.messages import message_count
-from chatyard.operators.messages import nest
+from chatyard.operators.messages import FLAT_NAMES, nest
 from chatyard.staging import Staging
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.tables import Table
@@ -21,31 +22,41 @@ def orphan_messages(warehouse: Warehouse) -> Table:
 
 
 def fold_in_messages(warehouse: Warehouse) -> None:
-    """Nest the old table's messages into the stored chats that have none, then drop that table.
+    """Nest the flat table's messages into the stored chats that have none, then drop that table.
 
-    Its layout is the one whose ``message_timestamp`` is epoch milliseconds. Chats that have
-    messages keep them. The table is dropped last, so after a failure the job can simply run again.
+    Chats that have messages keep them. The table is dropped last, so after a failure the job can
+    simply run again.
     """
     table, retired = warehouse.chats, warehouse.messages
     if not retired.exists():
         return
-    stored = table.read().select(F.col("id").alias("chat_id"), "chat_date", "message_count")
     flat = retired.read()
-    orphans = orphan_messages(warehouse).rebuild(flat.join(stored, "chat_id", "left_anti"))
-
     lacks_messages = F.coalesce("message_count", F.lit(0)) == 0
-    bare = stored.where(lacks_messages)
-    flat = flat.withColumnRenamed("message_timestamp", "message_timestamp_ms")
     with Staging(warehouse.spark) as staging:
-        lists = staging.keep(nest(flat.join(bare, "chat_id", "left_semi")))
+        chats = table.read().select("id", "chat_date", lacks_messages).distinct()
+        stored = staging.keep(chats.toDF("chat_id", "chat_date", "is_bare"))
+        orphans = orphan_messages(warehouse).rebuild(flat.join(stored, "chat_id", "left_anti"))
+
+        bare = stored.where("is_bare")
+        lists = staging.keep(nest(_distinct_messages(flat).join(bare, "chat_id", "left_semi")))
+
+        def completed(chats: DataFrame) -> DataFrame:
+            recovered = F.when(lacks_messages, F.col("recovered"))
+            return (
+                chats.join(lists.toDF("id", "recovered"), "id", "left")
+                .withColumn("messages", F.coalesce(recovered, "messages"))
+                .withColumn("message_count", message_count())
+                .drop("recovered")
+            )
+
         dates = table.dates_of(bare.join(lists, "chat_id", "left_semi"))
-        recovered = F.when(lacks_messages, F.col("recovered"))
-        completed = (
-            table.read_dates(dates)
-            .join(lists.toDF("id", "recovered"), "id", "left")
-            .withColumn("messages", F.coalesce(recovered, "messages"))
-            .withColumn("message_count", message_count())
-        )
-        table.replace_dates(dates, completed.drop("recovered"))
+        table.rewrite(dates, completed)
     retired.drop()
     log.info("completed chats on %d dates; quarantined %d orphan messages", len(dates), orphans)
+
+
+def _distinct_messages(flat: DataFrame) -> DataFrame:
+    """Each message once. In the table's old layout ``message_timestamp`` holds the milliseconds."""
+    if FLAT_NAMES["timestamp"] not in flat.columns:
+        flat = flat.withColumnRenamed("message_timestamp", FLAT_NAMES["timestamp"])
+    return flat.select("chat_id", *FLAT_NAMES.values()).distinct()

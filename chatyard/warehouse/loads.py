@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatyard.dates import DateRange
-from chatyard.operators.chats import OVERVIEW
+from chatyard.functions.hours import DESK_ZONE
+from chatyard.functions.times import local_date
+from chatyard.operators.chats import OVERVIEW, START
 from chatyard.operators.messages import flatten
 from chatyard.warehouse.batch import Batch, validated_batch
 from chatyard.warehouse.database import Warehouse
@@ -53,6 +55,7 @@ def reload_window(
         change = Change()
         if batch.chat_count:
             change += replace_window(table, window, batch.rows)
+        if change.rows < batch.chat_count:
             change += table.append(strays(batch.rows, window))
     return _result(table, batch, change, run_time)
 
@@ -75,6 +78,35 @@ def backfill_window(
     return _result(table, batch, change, run_time)
 
 
+def reload_source_days(
+    warehouse: Warehouse,
+    pull: DataFrame,
+    window: DateRange,
+    run_time: datetime,
+    zone: str = DESK_ZONE,
+) -> LoadResult:
+    """Replace just the chats that were asked for: those that start in the window in ``zone``.
+
+    Clearing UTC dates also deletes the evening before the window, which the pull does not bring
+    back. This load keeps that evening and stores the window's last one, so consecutive windows fit
+    together and a rerun changes nothing. Chats that were not asked for are quarantined.
+    """
+    table = warehouse.create_chat_table()
+    asked_for = window.covers(local_date(F.col(START), zone))
+    touched = window.in_utc(zone)
+    with validated_batch(warehouse, pull, run_time) as batch:
+        change = Change()
+        hold_stray_chats(warehouse, batch.chats.where(~asked_for))
+        rows = batch.rows.where(asked_for)
+        if not rows.isEmpty():
+            neighbours = table.read_dates([touched.first, touched.last]).where(~asked_for)
+            change = table.replace_dates(
+                [day for day in table.dates() if day in touched],
+                neighbours.unionByName(rows, allowMissingColumns=True),
+            )
+    return _result(table, batch, change, run_time)
+
+
 def append_pull(warehouse: Warehouse, pull: DataFrame, run_time: datetime) -> LoadResult:
     """Append all of a manual pull, deleting nothing, and rebuild the messages table from it."""
     table = warehouse.create_chat_table()

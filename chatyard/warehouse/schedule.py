@@ -8,9 +8,10 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-from chatyard.dates import Mode, pull_window, run_date
+from chatyard.dates import DateRange, Mode, pull_window, run_date
 from chatyard.operators.volume import recent_volume
 from chatyard.sources.responses import latest_pull
+from chatyard.warehouse.compaction import compact_cluttered
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.loads import LoadResult, reload_window
 
@@ -26,7 +27,7 @@ class QualityReport:
     #: Chats, messages and visitors of each recent date, newest first.
     recent_days: DataFrame
 
-    def as_text(self) -> str:
+    def __str__(self) -> str:
         """The report for a log or a terminal: the total, and a line for each recent date."""
         days = (
             f"{day.chat_date}: {day.chat_count} chats, {day.total_messages or 0} messages,"
@@ -51,9 +52,16 @@ def scheduled_run(
 
     A missing, failed or empty pull leaves the table as it is. A failed write raises.
     """
-    today = run_date(run_time)
-    window = pull_window(mode, today)
-    loaded = reload_window(warehouse, latest_pull(responses, window), window, run_time)
-    report = check_quality(warehouse, today)
-    log.info("after the %s load of %s:\n%s", mode, window, report.as_text())
+    window = pull_window(mode, run_date(run_time))
+    return load_and_check(warehouse, latest_pull(responses, window), window, run_time)
+
+
+def load_and_check(
+    warehouse: Warehouse, pull: DataFrame, window: DateRange, run_time: datetime
+) -> tuple[LoadResult, QualityReport]:
+    """Reload a window from a pull, compact the dates that its strays clutter, and report."""
+    loaded = reload_window(warehouse, pull, window, run_time)
+    compact_cluttered(warehouse.chats, [day for day in loaded.changed_dates if day not in window])
+    report = check_quality(warehouse, run_date(run_time))
+    log.info("after the load of %s:\n%s", window, report)
     return loaded, report

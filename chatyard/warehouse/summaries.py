@@ -30,7 +30,8 @@ def refresh_daily_summary(warehouse: Warehouse, chats: DataFrame, dates: Set[dat
     """
     dates = dates - {None}
     refreshed = on_dates("chat_date", dates)
-    fresh = daily_volume(chats.where(refreshed)).withColumn("chat_year", F.trunc("chat_date", "year"))
+    year = F.trunc("chat_date", "year")
+    fresh = daily_volume(chats.where(refreshed)).withColumn("chat_year", year)
     summary = _summary_table(warehouse)
     summary.create(fresh.schema)
     years = {day.replace(month=1, day=1) for day in dates}

@@ -2,15 +2,15 @@
 
 A change to a partitioned table is therefore made by date: the affected partitions are written
 anew and all others stay untouched. Spark writes the new files aside and swaps them in only after
-every task has succeeded, so a lost executor or a failed write leaves the table as it was. Each
-table must have one writer at a time.
+every task has succeeded, so a lost executor or a failed task leaves the table as it was. The swap
+itself goes partition by partition, and each table must have one writer at a time.
 
 Only sets of dates are ever collected here, and the calendar bounds those.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -19,11 +19,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from chatyard.session import temporary_defaults
+
 #: Dates of partitions. ``None`` names the partition of the undated rows.
 Dates = frozenset[date | None]
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Spread even a small batch over the cores: it may still open a file for every date.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+
 
 @dataclass(frozen=True)
 class Change:
@@ -117,14 +122,16 @@ class DatedTable(Table):
     def unseen(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key is not stored yet; nulls equal nulls.
 
-        The key must determine the date, since only the rows' own dates are searched. Finding those
-        dates reads ``rows`` once more.
+        The key must determine the date, since only the rows' own dates are searched, and there only
+        the range that their first key column spans. If that column grows over time, Parquet's
+        statistics skip all older files. Finding dates and range reads ``rows`` once more.
         """
-        stored_dates = self.dates()
-        shared = stored_dates & self.dates_of(rows) if stored_dates else frozenset()
-        if not shared:
+        if not self.exists():
             return rows
-        stored = self.read_dates(shared)
+        leading = F.col(key[0])
+        dates, least, greatest = rows.agg(self._date_set(), F.min(leading), F.max(leading)).first()
+        in_range = leading.isNull() | leading.between(F.lit(least), F.lit(greatest))
+        stored = self.read_dates([row[0] for row in dates]).where(in_range)
         return rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> Change:
@@ -144,6 +151,12 @@ class DatedTable(Table):
         written = self._insert(rows if as_partitioned else self._by_date(rows), overwrite=True)
         return written + self.drop_dates(frozenset(dates) - written.dates)
 
+    def rewrite(
+        self, dates: Collection[date | None], edit: Callable[[DataFrame], DataFrame]
+    ) -> Change:
+        """Replace the rows of some dates with what ``edit`` makes of them, on the same dates."""
+        return self.replace_dates(dates, edit(self.read_dates(dates))) if dates else Change()
+
     def overwrite(self, rows: DataFrame) -> Change:
         """Replace all rows, keeping the columns of both the old and the new layout."""
         return self.replace_dates(self.dates(), rows)
@@ -168,26 +181,29 @@ class DatedTable(Table):
             add.select(self.date_column, F.lit(False))
         )
         loses = dict(touched.groupBy(self.date_column).agg(F.max("loses")).collect())
-        rewritten = [day for day in loses if loses[day]]
-        change = Change()
-        if rewritten:
-            kept = self.read_dates(rewritten).join(remove.select(*key), list(key), "left_anti")
-            merged = kept.unionByName(add.where(self.on(rewritten)), allowMissingColumns=True)
-            change += self.replace_dates(rewritten, merged)
-        if len(rewritten) < len(loses):
-            change += self.append(add.where(~self.on(rewritten)))
-        return change
+        appended = {day for day in self.dates().intersection(loses) if not loses[day]}
+        replaced = loses.keys() - appended
+
+        def merged(stored: DataFrame) -> DataFrame:
+            kept = stored.join(remove.select(*key), list(key), "left_anti")
+            return kept.unionByName(add.where(~self.on(appended)), allowMissingColumns=True)
+
+        change = self.rewrite(replaced, merged)
+        return change + self.append(add.where(self.on(appended))) if appended else change
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
-        """Gather each date in one task, and so one file; Spark splits the dates that are too big."""
+        """Gather each date in one task, and so one file; Spark splits a date that is too big."""
         return rows.hint("rebalance", self.date_column)
 
+    def _date_set(self) -> Column:
+        """The distinct dates as an aggregate, each in a struct so that the null date is kept."""
+        return F.collect_set(F.struct(self.date_column)).alias("dates")
+
     def _insert(self, rows: DataFrame, overwrite: bool) -> Change:
         written = Observation()
-        # The struct lets the set hold the null date.
-        dates = F.collect_set(F.struct(self.date_column)).alias("dates")
-        observed = self._conform(rows).observe(written, F.count("*").alias("rows"), dates)
-        observed.write.insertInto(self.name, overwrite=overwrite)
+        rows = self._conform(rows).observe(written, F.count("*").alias("rows"), self._date_set())
+        with temporary_defaults(self.spark, _WRITE_SETTINGS):
+            rows.write.insertInto(self.name, overwrite=overwrite)
         measured = written.get
         return Change(measured["rows"], frozenset(row[0] for row in measured["dates"]))
 
@@ -206,11 +222,11 @@ class DatedTable(Table):
         return {row.col_name: row.data_type for row in described}
 
     def _require_replaceable(self) -> None:
-        """Refuse a table made elsewhere, which an overwrite would empty or a drop leave files of."""
+        """Refuse a foreign table, which an overwrite would empty or a drop leave files of."""
         options = self._details.get("Storage Properties", "").lower()
         if self._details["Type"] != "MANAGED" or "partitionoverwritemode=dynamic" not in options:
             raise ValueError(
-                f"{self.name} must be a managed table with OPTIONS (partitionOverwriteMode 'dynamic')"
+                f"{self.name} must be managed and have OPTIONS (partitionOverwriteMode 'dynamic')"
             )
 
 

@@ -37,8 +37,8 @@ def upsert_chats(warehouse: Warehouse, records: DataFrame, run_time: datetime) -
     newest = current_chats(records, *(field for field in schemas.CHAT_FIELDS if field != "id"))
     with Staging(warehouse.spark) as staging:
         chats, merged = staging.keep_and_measure(normalize(newest, run_time), ids=F.count("*"))
-        stored = table.read().select("id", "chat_date")
-        outdated = staging.keep(stored.join(chats.select("id"), "id", "left_semi").distinct())
+        stored = table.read().select("id", "chat_date").distinct()
+        outdated = staging.keep(stored.join(chats.select("id"), "id", "left_semi"))
         replaced = outdated.select("id").distinct().count()
         table.merge(remove=outdated, add=chats, key=["id"])
     counts = UpsertCounts(merged["ids"] - replaced, replaced)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chatyard.functions.text import non_empty
 from chatyard.operators.chats import START, with_derived_columns
+from chatyard.operators.columns import with_column_once
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.tables import Table
 
@@ -41,7 +42,7 @@ def _faults() -> dict[str, Column]:
 def with_broken_rules(records: DataFrame) -> DataFrame:
     """Add the names of the rules that each record breaks; an empty list for a sound one."""
     names = F.array(*(F.when(broken, name) for name, broken in _faults().items()))
-    return with_derived_columns(records).withColumn("broken_rules", F.array_compact(names))
+    return with_column_once(with_derived_columns(records), "broken_rules", F.array_compact(names))
 
 
 def sort_records(warehouse: Warehouse, records: DataFrame) -> SortedRecords:
