@@ -8,7 +8,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 
 def duck_rows(data_dir: str | Path, statement: str) -> pa.Table:
@@ -19,10 +18,10 @@ def duck_rows(data_dir: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same columns and the same rows, repeats included, in any order."""
-    assert actual.columns == expected.column_names
-    got, wanted = _sorted_rows(actual.toArrow()), _sorted_rows(expected)
+    assert actual.column_names == expected.column_names
+    got, wanted = _sorted_rows(actual), _sorted_rows(expected)
     differing = next((pair for pair in zip(got, wanted) if not _same(*pair)), None)
     assert differing is None, "got {}, expected {}".format(*differing)
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"

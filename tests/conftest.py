@@ -1,9 +1,10 @@
-"""The session, the sample extracts and an empty warehouse, for every test."""
+"""The session, the extracts and an empty warehouse, for every test."""
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,23 +12,73 @@ from pyspark.sql import SparkSession
 
 from chatyard.session import local_session
 from chatyard.warehouse.database import Warehouse
+from tests.awkward import write_extracts
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    catalog_folder = tmp_path_factory.mktemp("catalog")
-    session = local_session(settings={"spark.sql.warehouse.dir": str(catalog_folder)})
-    session.sparkContext.setLogLevel("ERROR")
+    settings = {
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Short queries are over before the JVM's optimising compiler has paid for itself.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = local_session(settings=settings)
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session", params=["default", "lenient and far east"])
+def any_session(request: pytest.FixtureRequest, spark: SparkSession) -> SparkSession:
+    """The usual session, and one with other settings, on which no result may depend."""
+    if request.param == "default":
+        return spark
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", "false")
+    session.conf.set("spark.sql.legacy.timeParserPolicy", "LEGACY")
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    return session
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample extracts at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def extracts(
+    spark: SparkSession, samples: Path, tmp_path_factory: pytest.TempPathFactory
+) -> dict[str, str]:
+    """Folders of extracts: the ``sample``, an ``awkward`` one and an ``empty`` one."""
+    return {
+        "sample": str(samples / "sf0.01"),
+        "awkward": write_extracts(tmp_path_factory.mktemp("awkward")),
+        "empty": write_extracts(tmp_path_factory.mktemp("empty"), empty=True),
+    }
+
+
 @pytest.fixture
 def warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse.scratch(spark)
+
+
+@pytest.fixture(scope="module")
+def run_ahead(request: pytest.FixtureRequest) -> Iterator[Callable]:
+    """Start ``work(**parameters)`` for all selected cases of a module, several at a time.
+
+    Small jobs mostly wait, so this shortens the run severalfold. A test picks up its own outcome
+    by calling what is returned with the same parameters.
+    """
+    pool = ThreadPoolExecutor(6)
+    cases = [test.callspec.params for test in request.session.items if test.path == request.path]
+
+    def start(work: Callable) -> Callable:
+        begun: dict[frozenset, Future] = {
+            frozenset(case.items()): pool.submit(work, **case) for case in cases
+        }
+        return lambda **case: begun[frozenset(case.items())].result()
+
+    yield start
+    pool.shutdown(cancel_futures=True)

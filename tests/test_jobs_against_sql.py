@@ -9,7 +9,22 @@ from tests.comparing import assert_same_rows, duck_rows
 STATED = {name: job for name, job in all_jobs().items() if has_expected_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, extracts, run_ahead):
+    def run(name, kind):
+        session = spark.newSession()
+        if kind == "awkward":
+            # Plan the joins as for large tables, in a zone where a slip from UTC would show.
+            session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+            session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+        return STATED[name](session, extracts[kind]).toArrow()
+
+    return run_ahead(run)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_sql_states(spark, samples, name):
-    job, data_dir = STATED[name], str(samples / "sf0.01")
-    assert_same_rows(job(spark, data_dir), duck_rows(data_dir, expected_sql(job)))
+@pytest.mark.parametrize("kind", ["sample", "awkward", "empty"])
+def test_job_returns_what_its_sql_states(result_of, extracts, name, kind):
+    expected = duck_rows(extracts[kind], expected_sql(STATED[name]))
+    assert_same_rows(result_of(name=name, kind=kind), expected)
+    assert kind == "empty" or expected.num_rows, "the extracts do not exercise this job"
