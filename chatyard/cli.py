@@ -1,6 +1,6 @@
 """Load and maintain a chat warehouse, or run a ready-made job over Parquet extracts.
 
-Cluster, catalog and shared folder are those of the Spark session, so pass them to spark-submit.
+Cluster, catalog and shared folder are those of the Spark session, so give them to spark-submit.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatyard.dates import DateRange, Mode, pull_window, run_date
 from chatyard.plans.catalogue import all_jobs
+from chatyard.session import local_session
 from chatyard.sources import landing
 from chatyard.sources.api import BasicAuth, HttpSource, pull_by_day
 from chatyard.sources.request import ChatRequest
@@ -23,14 +24,14 @@ from chatyard.streaming.responses import append_responses
 from chatyard.streaming.runner import start
 from chatyard.warehouse import cleanup, loads, privacy
 from chatyard.warehouse.backlog import replay_backlog
-from chatyard.warehouse.compaction import compact
+from chatyard.warehouse.compaction import compact_warehouse
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.erasure import erase_visitors
 from chatyard.warehouse.legacy import fold_in_messages
 from chatyard.warehouse.schedule import check_quality, load_and_check
 
 _UPKEEP: dict[str, Callable[[Warehouse], object]] = {
-    "compact": lambda warehouse: compact(warehouse.chats),
+    "compact": compact_warehouse,
     "dedupe": cleanup.remove_copies,
     "repair-undated": cleanup.repair_undated,
     "fold-in-messages": fold_in_messages,
@@ -44,6 +45,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("chatyard").setLevel(logging.INFO)
+    if options.local:
+        local_session(cores=options.local)
     options.command(options)
 
 
@@ -51,8 +54,8 @@ def run(options: Namespace) -> None:
     """The daily run: reload the mode's window, then report on the table."""
     window = pull_window(options.mode, run_date(options.run_time))
     pull = _pull(options, window)
-    loaded, _ = load_and_check(_warehouse(options), pull, window, options.run_time)
-    loaded.overview.show()
+    load_and_check(_warehouse(options), pull, window, options.run_time)
+    loads.overview(pull).show()
 
 
 def append(options: Namespace) -> None:
@@ -86,7 +89,7 @@ def report(options: Namespace) -> None:
 
 
 def upkeep(options: Namespace) -> None:
-    """Do housekeeping tasks on the chat table, in the order given."""
+    """Do housekeeping tasks, in the order given."""
     for task in options.tasks:
         _UPKEEP[task](_warehouse(options))
 
@@ -164,6 +167,7 @@ def _parser() -> ArgumentParser:
     dates.add_argument("last", type=date.fromisoformat, help="the last date, included")
 
     parser = ArgumentParser(prog="chatyard", description=__doc__)
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[[Namespace], None], *groups: ArgumentParser) -> ArgumentParser:

@@ -6,9 +6,10 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatyard.functions.hours import DESK
@@ -31,6 +32,8 @@ from chatyard.staging import materialize
 
 _METRIC = "test area under the ROC curve of the satisfaction model"
 _FEATURES = 2**14
+
+# Further decimals would only show the order in which the tasks' sums were added up.
 _SCORE_DECIMALS = 5
 
 
@@ -45,8 +48,8 @@ def score_satisfaction(
     chats = with_label(current_chats(timed, START, _tokens().alias("tokens")), reviews, "satisfied")
     chats = materialize(with_split(chats, test_from), "satisfaction-features")
     shown = ["id", "split", "label"]
-    training = chats.where(in_split(TRAIN)).withColumn("target", F.col("label").cast("double"))
-    if training.select("label").distinct().count() < 2:
+    labels_in = dict(chats.groupBy("split").agg(F.size(F.collect_set("label"))).collect())
+    if labels_in.get(TRAIN) != 2:
         return ModelRun(chats.select(*shown, F.lit(None).cast("double").alias("score")), _METRIC)
 
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
@@ -54,11 +57,16 @@ def score_satisfaction(
     regression = LogisticRegression(
         labelCol="target", regParam=0.03, elasticNetParam=0.5, maxIter=15
     )
-    model = save_and_reload(Pipeline(stages=[hashing, regression]).fit(training), model_folder)
+    chats = chats.withColumn("target", F.col("label").cast("double"))
+    trained = Pipeline(stages=[hashing, regression]).fit(chats.where(in_split(TRAIN)))
+    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
+    scored = save_and_reload(trained, model_folder).transform(chats).withColumn("score", score)
 
-    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS).alias("score")
-    predictions = model.transform(chats).select(*shown, score)
-    return ModelRun(predictions, _METRIC, area_under_roc(predictions.where(in_split(TEST))), 0.5)
+    predictions = scored.select(*shown, "score")
+    if labels_in.get(TEST) != 2:
+        return ModelRun(predictions, _METRIC)
+    area = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="target", numBins=0)
+    return ModelRun(predictions, _METRIC, area.evaluate(scored.where(in_split(TEST))), 0.5)
 
 
 def _tokens() -> Column:
@@ -71,17 +79,3 @@ def _tokens() -> Column:
     )
     parting_words = tagged("last", words(F.try_element_at(sent_by(VISITOR, "body"), F.lit(-1))))
     return F.array_distinct(F.concat(service, words(visitor_text()), parting_words))
-
-
-def area_under_roc(scored: DataFrame) -> float | None:
-    """The chance that a true ``label`` outscores a false one, ties counting half.
-
-    Chats are first counted per ``score``, of which five decimals allow only so many.
-    """
-    true, false = F.col("true_labels"), F.col("false_labels")
-    per_score = scored.groupBy("score").agg(
-        F.count_if("label").alias("true_labels"), F.count_if(~F.col("label")).alias("false_labels")
-    )
-    ranked = per_score.withColumn("beaten", F.sum(false).over(Window.orderBy("score")) - false / 2)
-    pairs = F.sum(true).cast("double") * F.sum(false)
-    return ranked.agg(F.try_divide(F.sum(true * F.col("beaten")), pairs)).first()[0]

@@ -31,7 +31,7 @@ def initial_load(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_
 def full_reload(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
     """Replace everything from the start of the history through yesterday, and show the batch."""
     warehouse = restored_warehouse(spark, data_dir)
-    _load(warehouse, data_dir, Mode.FULL, run_time).overview.show()
+    loads.overview(_load(warehouse, data_dir, Mode.FULL, run_time)).show()
     return table_listing(warehouse)
 
 
@@ -40,14 +40,16 @@ def daily_incremental_load(
 ) -> DataFrame:
     """Replace yesterday without rewriting any other day, and show the batch."""
     warehouse = restored_warehouse(spark, data_dir)
-    _load(warehouse, data_dir, Mode.INCREMENTAL, run_time).overview.show()
+    loads.overview(_load(warehouse, data_dir, Mode.INCREMENTAL, run_time)).show()
     return table_listing(warehouse)
 
 
-def _load(warehouse: Warehouse, data_dir: str, mode: Mode, run_time: datetime) -> loads.LoadResult:
+def _load(warehouse: Warehouse, data_dir: str, mode: Mode, run_time: datetime) -> DataFrame:
+    """Load the latest pull for the mode's window, and return that pull."""
     window = pull_window(mode, run_date(run_time))
     pull = snapshot.pull(warehouse.spark, data_dir, window)
-    return loads.reload_window(warehouse, pull, window, run_time)
+    loads.reload_window(warehouse, pull, window, run_time)
+    return pull
 
 
 def manual_range_pull(
@@ -58,10 +60,11 @@ def manual_range_pull(
 ) -> DataFrame:
     """Append a range's pull and rebuild the messages table; count pull and tables by date."""
     warehouse = restored_warehouse(spark, data_dir)
-    loaded = loads.append_pull(warehouse, snapshot.pull(spark, data_dir, window), run_time)
+    pull = snapshot.pull(spark, data_dir, window)
+    loaded = loads.append_pull(warehouse, pull, run_time)
     chats = warehouse.chats.read()
     counted = {
-        "pulled_chats": loaded.overview,
+        "pulled_chats": loads.overview(pull),
         "table_chats": chats,
         "message_rows": warehouse.messages.read() if loaded.chats_pulled else chats.limit(0),
     }

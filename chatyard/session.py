@@ -11,6 +11,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+#: Split a join's hot partition even if a later step must then shuffle again. By default Spark
+#: would rather leave the whole key to one task.
+SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 def local_session(
     cores: int = 8, memory: str = "8g", settings: Mapping[str, str] | None = None

@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 
 from chatyard import schemas
 from chatyard.dates import DateRange
-from chatyard.sources.responses import accepted_chats, judge, rejected
+from chatyard.sources.responses import ANY_LENGTH, accepted_chats, judge, rejected
 
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_READ_OPTIONS = {"mode": "FAILFAST", **_JSON_OPTIONS, **ANY_LENGTH}
 
 # Spark puts the subfolders' column last. Declaring it there keeps the layout of a stream the same
 # whether or not anything had landed when it started.
@@ -41,13 +42,13 @@ def land(responses: DataFrame, folder: str) -> None:
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The responses of a landing folder. A damaged landing file fails the read."""
-    reader = spark.read.options(mode="FAILFAST", **_JSON_OPTIONS)
+    reader = spark.read.options(**_READ_OPTIONS)
     return reader.json(folder, _LAYOUT).select(*schemas.RESPONSE.names)
 
 
 def stream_responses(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The responses of a landing folder as a stream; ``options`` go to Spark's file source."""
-    reader = spark.readStream.options(mode="FAILFAST", **_JSON_OPTIONS, **options)
+    reader = spark.readStream.options(**_READ_OPTIONS, **options)
     return reader.json(folder, _LAYOUT).select(*schemas.RESPONSE.names)
 
 

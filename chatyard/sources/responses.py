@@ -24,7 +24,11 @@ BAD_JSON = "bad_json"
 API_ERROR = "api_error"
 BAD_TYPES = "bad_types"
 
+#: By default Spark's JSON reader refuses any text of more than 20 million characters.
+ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+
 _STRICT_JSON = {
+    **ANY_LENGTH,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "error",
     "allowSingleQuotes": "false",

@@ -14,6 +14,8 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from chatyard.session import SPLIT_HOT_KEYS, temporary_defaults
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -42,7 +44,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
+    with temporary_defaults(rows.sparkSession, SPLIT_HOT_KEYS):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

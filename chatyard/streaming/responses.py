@@ -14,6 +14,7 @@ from chatyard import schemas
 from chatyard.operators.pulls import date_owners, pull_of_row, with_owner
 from chatyard.staging import Staging
 from chatyard.warehouse.batch import validated_batch
+from chatyard.warehouse.compaction import compact_cluttered
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.quarantine import hold_stray_chats
 from chatyard.warehouse.tables import DatedTable
@@ -27,7 +28,8 @@ def append_responses(warehouse: Warehouse, responses: DataFrame) -> DataStreamWr
     def apply(landed: DataFrame, _batch_id: int) -> None:
         with validated_batch(warehouse, landed, loaded_at=None) as batch:
             rows = batch.chats.select(*schemas.CHAT_TABLE.names, *_ORIGIN)
-            warehouse.chats.append_unseen(rows, _ORIGIN)
+            appended = warehouse.chats.append_unseen(rows, _ORIGIN)
+        compact_cluttered(warehouse.chats, appended.dates)
 
     return responses.writeStream.foreachBatch(apply)
 

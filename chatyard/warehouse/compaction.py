@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import logging
 import math
+from collections import Counter
 from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.tables import DatedTable, Dates
 
 log = logging.getLogger(__name__)
@@ -59,14 +61,21 @@ def compact(
     return frozenset(slices)
 
 
+def compact_warehouse(warehouse: Warehouse) -> None:
+    """Compact the chat table, and the quarantines, logs and stream tables beside it."""
+    for table in warehouse.dated_tables():
+        compact(table)
+
+
 def compact_cluttered(
     table: DatedTable, dates: Collection[date | None], min_files: int = CLUTTER_FILES
 ) -> Dates:
     """Compact those of some dates that have at least ``min_files`` files, as after a load.
 
-    While they have fewer than that together, listing them is all it costs.
+    While none has that many, listing their files is all it costs.
     """
-    if len(table.read_dates(dates).inputFiles()) < min_files:
+    folders = Counter(path.rpartition("/")[0] for path in table.read_dates(dates).inputFiles())
+    if max(folders.values(), default=0) < min_files:
         return frozenset()
     cluttered = table.on(dates) & (F.col("files") >= min_files)
     return compact(table, file_statistics(table).where(cluttered))

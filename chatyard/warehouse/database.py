@@ -42,6 +42,17 @@ class Warehouse:
         """A table of this database that is partitioned by ``date_column``."""
         return DatedTable(self.spark, f"{self.database}.{name}", date_column)
 
+    def dated_tables(self) -> list[DatedTable]:
+        """All partitioned tables of this database."""
+        catalog = self.spark.catalog
+        return [
+            self.dated_table(table.name, column.name)
+            for table in catalog.listTables(self.database)
+            if not table.isTemporary
+            for column in catalog.listColumns(f"{self.database}.{table.name}")
+            if column.isPartition
+        ]
+
     @cached_property
     def chats(self) -> DatedTable:
         """One row per loaded chat, with its messages nested, partitioned by ``chat_date``."""

@@ -40,7 +40,8 @@ def erase_visitors(warehouse: Warehouse, requests: DataFrame, run_time: datetime
                 _erase_from(quarantine, named, staging)
         matches, erased = _erase_from(warehouse.chats, named, staging)
         stamps = {"erased_at": F.lit(run_time), "erased_on": F.lit(run_date(run_time))}
-        erasure_log(warehouse).append(_rows_per_request(wanted, matches).withColumns(stamps))
+        per_request = _rows_per_request(wanted, matches, staging)
+        erasure_log(warehouse).append(per_request.withColumns(stamps))
     log.info("erased %d rows from %s", erased, warehouse.chats.name)
     return erased
 
@@ -79,10 +80,23 @@ def _erase_from(table: DatedTable, named: DataFrame, staging: Staging) -> tuple[
     return matches, tally["rows"]
 
 
-def _rows_per_request(wanted: DataFrame, matches: DataFrame) -> DataFrame:
-    """Rows with the id, plus those with the address, less those with both: no pairs are formed."""
-    keys = {"by_id": ["visitor"], "by_email": ["email"], "by_both": ["visitor", "email"]}
-    for name, key in keys.items():
-        wanted = wanted.join(matches.groupBy(*key).agg(F.sum("rows").alias(name)), key, "left")
-    rows = F.col("by_id") + F.col("by_email") - F.col("by_both")
-    return wanted.fillna(0, list(keys)).select("request_id", rows.alias("rows_matched"))
+def _rows_per_request(wanted: DataFrame, matches: DataFrame, staging: Staging) -> DataFrame:
+    """Rows with the id, plus those with the address, less those with both.
+
+    Counted this way, a visitor's many requests are never paired with their many chats.
+    """
+    terms = F.array(
+        F.struct("visitor", F.lit("").alias("email"), F.lit(1).alias("sign")),
+        F.struct(F.lit("").alias("visitor"), "email", F.lit(1).alias("sign")),
+        F.struct("visitor", "email", F.lit(-1).alias("sign")),
+    )
+    key = ["visitor", "email"]
+    signed_rows = F.sum(F.col("rows") * F.col("sign")).alias("rows")
+    counts = matches.select("rows", F.inline(terms)).dropna().groupBy(*key).agg(signed_rows)
+    found = wanted.select("request_id", F.inline(terms)).join(staging.keep(counts), key)
+    return (
+        found.select("request_id", "rows")
+        .union(wanted.select("request_id", F.lit(0)))
+        .groupBy("request_id")
+        .agg(F.sum("rows").alias("rows_matched"))
+    )

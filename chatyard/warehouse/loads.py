@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from chatyard.dates import DateRange
 from chatyard.functions.hours import DESK_ZONE
 from chatyard.functions.times import local_date
-from chatyard.operators.chats import OVERVIEW, START
+from chatyard.operators.chats import OVERVIEW, START, with_derived_columns
 from chatyard.operators.messages import flatten
+from chatyard.sources.responses import accepted_chats, judge
 from chatyard.warehouse.batch import Batch, validated_batch
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.quarantine import hold_stray_chats
@@ -39,8 +40,6 @@ class LoadResult:
     rows_written: int
     #: The dates that gained or lost rows, inside the window or not.
     changed_dates: Dates
-    #: Date, names, duration and message count of the rows written, read from the table.
-    overview: DataFrame
 
 
 def reload_window(
@@ -57,7 +56,7 @@ def reload_window(
             change += replace_window(table, window, batch.rows)
         if change.rows < batch.chat_count:
             change += table.append(strays(batch.rows, window))
-    return _result(table, batch, change, run_time)
+    return _result(table, batch, change)
 
 
 def backfill_window(
@@ -75,7 +74,7 @@ def backfill_window(
             hold_stray_chats(warehouse, strays(batch.chats, window))
         if any(day in window for day in dates):
             change = replace_window(table, window, batch.rows)
-    return _result(table, batch, change, run_time)
+    return _result(table, batch, change)
 
 
 def reload_source_days(
@@ -104,7 +103,7 @@ def reload_source_days(
                 [day for day in table.dates() if day in touched],
                 neighbours.unionByName(rows, allowMissingColumns=True),
             )
-    return _result(table, batch, change, run_time)
+    return _result(table, batch, change)
 
 
 def append_pull(warehouse: Warehouse, pull: DataFrame, run_time: datetime) -> LoadResult:
@@ -115,7 +114,12 @@ def append_pull(warehouse: Warehouse, pull: DataFrame, run_time: datetime) -> Lo
         if batch.chat_count:
             change = table.append(batch.rows)
             rebuild_messages(warehouse, batch.rows)
-    return _result(table, batch, change, run_time)
+    return _result(table, batch, change)
+
+
+def overview(pull: DataFrame) -> DataFrame:
+    """The date, names, duration and message count of a pull's chats, to show after a load."""
+    return with_derived_columns(accepted_chats(judge(pull))).select(*OVERVIEW)
 
 
 def rebuild_messages(warehouse: Warehouse, chats: DataFrame) -> int:
@@ -136,8 +140,6 @@ def strays(rows: DataFrame, window: DateRange) -> DataFrame:
     return rows.where(~window.covers(F.col("chat_date")))
 
 
-def _result(table: DatedTable, batch: Batch, change: Change, run_time: datetime) -> LoadResult:
+def _result(table: DatedTable, batch: Batch, change: Change) -> LoadResult:
     log.info("pulled %d chats, wrote %d rows to %s", batch.chat_count, change.rows, table.name)
-    written = table.read_dates(change.dates).where(F.col("ingestion_timestamp") == run_time)
-    overview = written.select(*OVERVIEW)
-    return LoadResult(batch.chat_count, batch.rejected_count, change.rows, change.dates, overview)
+    return LoadResult(batch.chat_count, batch.rejected_count, change.rows, change.dates)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from chatyard.session import temporary_defaults
+from chatyard.session import SPLIT_HOT_KEYS, temporary_defaults
 
 #: Dates of partitions. ``None`` names the partition of the undated rows.
 Dates = frozenset[date | None]
@@ -27,7 +27,7 @@ Dates = frozenset[date | None]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Spread even a small batch over the cores: it may still open a file for every date.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+_SPREAD_OUT = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
 
 
 @dataclass(frozen=True)
@@ -202,7 +202,7 @@ class DatedTable(Table):
     def _insert(self, rows: DataFrame, overwrite: bool) -> Change:
         written = Observation()
         rows = self._conform(rows).observe(written, F.count("*").alias("rows"), self._date_set())
-        with temporary_defaults(self.spark, _WRITE_SETTINGS):
+        with temporary_defaults(self.spark, _SPREAD_OUT | SPLIT_HOT_KEYS):
             rows.write.insertInto(self.name, overwrite=overwrite)
         measured = written.get
         return Change(measured["rows"], frozenset(row[0] for row in measured["dates"]))

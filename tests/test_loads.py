@@ -55,7 +55,7 @@ def test_reload_replaces_the_window_and_appends_the_strays(stocked, pull):
     assert _ids(stocked) == ["b2", "n", "n2", "z", "z2"]
     assert (loaded.chats_pulled, loaded.rows_written, loaded.responses_rejected) == (3, 3, 1)
     assert loaded.changed_dates == {*map(january, (1, 2, 3, 9)), None}
-    assert values(loaded.overview, "chat_date") == [january(2), january(9), None]
+    assert values(loads.overview(pull), "chat_date") == [january(2), january(9), None]
     refused = REJECTED_RESPONSES.table(stocked).read()
     assert values(refused, "verdict", "body") == [("bad_json", "<html>")]
 

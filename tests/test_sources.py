@@ -107,6 +107,14 @@ def test_landing_keeps_every_response_exactly(any_session, tmp_path):
     assert landed.rejected.count() == 2 + sum(v != "accepted" for v in VERDICTS.values())
 
 
+def test_a_body_of_tens_of_megabytes_lands_and_is_read_whole(spark, tmp_path):
+    before, after = _page('[{"messages": [{"body": "PASTE"}]}]').split("PASTE")
+    body = F.concat(F.lit(before), F.repeat("body", 25_000_000), F.lit(after))
+    landing.land(responses(spark, response("x")).withColumn("body", body), str(tmp_path))
+    chats = landing.read_chats(spark, str(tmp_path)).chats
+    assert values(chats, F.length(F.col("messages.body")[0])) == [25_000_000]
+
+
 def test_bodies_saved_by_another_tool_are_read_as_one_pull(spark, tmp_path):
     (tmp_path / "1.json").write_text(_page(json.dumps([chat("a")], indent=2)))
     (tmp_path / "2.json").write_text("Gateway Timeout")
