@@ -12,6 +12,7 @@ import uuid
 from itertools import count
 from typing import Any, Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chatyard.session import SPLIT_HOT_KEYS, temporary_defaults
@@ -61,8 +62,7 @@ class Staging:
         return self
 
     def __exit__(self, *error: object) -> None:
-        path = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        self._file_system().delete(self._path(self._folder), True)
 
     def new_path(self) -> str:
         """An unused path inside the folder."""
@@ -79,3 +79,15 @@ class Staging:
         measured = Observation()
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         return self.keep(rows.observe(measured, *named)), measured.get
+
+    def move(self, source: str, target: str) -> None:
+        """Make what lies at one path inside the folder, if anything, appear at another."""
+        files, old, new = self._file_system(), self._path(source), self._path(target)
+        if files.exists(old) and not (files.mkdirs(new.getParent()) and files.rename(old, new)):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def _path(self, path: str) -> JavaObject:
+        return self._spark._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _file_system(self) -> JavaObject:
+        return self._path(self._folder).getFileSystem(self._spark._jsc.hadoopConfiguration())

@@ -7,7 +7,7 @@ remembers it instead, in a small entry per chat that holds no message.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -15,44 +15,47 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from chatyard.functions.messages import first_exchange
 from chatyard.functions.times import plausible_millis, utc_week
-from chatyard.operators.chats import DELIVERY_ORDER, START, normalize, with_derived_columns
+from chatyard.operators.chats import (
+    DELIVERY_ORDER,
+    START,
+    current_chats,
+    normalize,
+    with_derived_columns,
+)
 from chatyard.operators.messages import FLAT_NAMES, flat_fields
 from chatyard.reports.replies import REPLY_PROMISE_MS
 from chatyard.streaming.runner import for_each_staged_batch
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.quarantine import hold_records_without_id
 from chatyard.warehouse.summaries import refresh_daily_summary
-from chatyard.warehouse.tables import DatedTable, one_row
-
-
-def _track_versions(records: DataFrame, date_column: str, *columns: str) -> DataFrame:
-    """Per id of a micro-batch: its ``newest`` version so far, and all ``dates`` it ever had."""
-    narrow = records.select("id", date_column, *DELIVERY_ORDER, *columns)
-    return narrow.groupBy("id").agg(
-        F.max(F.struct(*DELIVERY_ORDER, date_column, *columns)).alias("newest"),
-        # The struct lets the set hold the null date.
-        F.collect_set(F.struct(date_column)).alias("dates"),
-    )
+from chatyard.warehouse.tables import DatedTable, date_set, dates_in, one_row
 
 
 def upsert_deliveries(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
-    """Keep the newest version of every chat in the chat table; quarantine records without an id."""
+    """Keep the newest version of every chat in the chat table; quarantine records without an id.
 
-    def apply(batch: DataFrame) -> None:
-        arrived = batch.where(F.col("newest").isNull()).select(*records.columns)
+    A micro-batch is pooled with the stored rows of every date that its chats ever had, and the
+    newest version of each chat is written back. Late and repeated deliveries thus change nothing.
+    """
+
+    def apply(batch: DataFrame, dates: list[Row]) -> None:
+        arrived = batch.dropna(subset=["record_id"]).select(*records.columns)
         hold_records_without_id(warehouse, arrived)
-        tracked = batch.where(F.col("newest").isNotNull()).select("newest.record_id", "dates")
-        winners = arrived.dropDuplicates(["record_id"]).join(tracked, "record_id")
-        warehouse.chats.merge(
-            remove=winners.select("id", F.inline("dates")),
-            add=normalize(winners.drop("dates")),
-            key=["id"],
-        )
-
-    identified = with_derived_columns(records.where(F.col("id").isNotNull()))
+        delivered = normalize(arrived)
+
+        def newest(stored: DataFrame) -> DataFrame:
+            versions = stored.unionByName(delivered, allowMissingColumns=True)
+            chats = current_chats(versions, *versions.drop("id").columns)
+            return chats.unionByName(stored.where(F.isnull("id")), allowMissingColumns=True)
+
+        warehouse.chats.create(delivered.schema)
+        warehouse.chats.rewrite(dates_in(dates), newest)
+
+    held = _identified(records).groupBy("id").agg(date_set("chat_date").alias("dates"))
     # The deliveries travel beside the state's answers, so that the state need not hold them.
-    both = records.unionByName(_track_versions(identified, "chat_date"), allowMissingColumns=True)
-    return for_each_staged_batch(both, apply)
+    both = records.unionByName(held.select(F.inline("dates")), allowMissingColumns=True)
+    dates = date_set("chat_date", only=F.isnull("record_id"))
+    return for_each_staged_batch(both, apply, dates=dates)
 
 
 def summarise_days(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
@@ -64,16 +67,16 @@ def summarise_days(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter
     facts = warehouse.dated_table("chat_facts", "chat_week")
     week = F.trunc("chat_date", "week")
 
-    def apply(tracked: DataFrame) -> None:
-        old = tracked.select("id", F.inline("dates")).withColumn("chat_week", week)
-        new = tracked.select("id", "newest.*").withColumn("chat_week", week)
-        change = facts.merge(remove=old, add=new.dropna(subset=["chat_date"]), key=["id"])
-        days = {monday + timedelta(days=n) for monday in change.dates if monday for n in range(7)}
-        refresh_daily_summary(warehouse, facts.read_dates(change.dates), days)
+    def apply(tracked: DataFrame, days: list[date], weeks: list[date]) -> None:
+        current = tracked.select("id", "newest.*").dropna(subset=["chat_date"])
+        current = current.withColumn("chat_week", week)
+        facts.create(current.schema)
+        facts.rewrite(weeks, lambda stored: stored.join(tracked, "id", "anti").unionByName(current))
+        refresh_daily_summary(warehouse, facts.read_dates(weeks), set(days))
 
-    identified = with_derived_columns(records.where(F.col("id").isNotNull()))
-    tracked = _track_versions(identified, "chat_date", "visitorId", "message_count")
-    return for_each_staged_batch(tracked, apply)
+    tracked = _track_versions(_identified(records), "chat_date", "visitorId", "message_count")
+    touched = {"days": F.collect_set("chat_date"), "weeks": F.collect_set(week)}
+    return for_each_staged_batch(tracked, apply, **touched)
 
 
 def message_feed_table(warehouse: Warehouse) -> DatedTable:
@@ -88,7 +91,10 @@ def feed_messages(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
     Messages with a null or absurd time share the undated one.
     """
     table = message_feed_table(warehouse)
-    key = ["chat_id", *FLAT_NAMES.values()]
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        table.append_unseen(batch.distinct(), ["chat_id", *FLAT_NAMES.values()])
+
     message = F.col("message")
     week = utc_week(F.timestamp_millis(plausible_millis(message["timestamp"])))
     messages = (
@@ -96,7 +102,7 @@ def feed_messages(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
         .select("id", F.explode(F.array_compact("messages")).alias("message"))
         .select(F.col("id").alias("chat_id"), *flat_fields(message), week.alias("sent_week"))
     )
-    return for_each_staged_batch(messages, lambda batch: table.append_unseen(batch.distinct(), key))
+    return messages.writeStream.foreachBatch(apply)
 
 
 def overdue_replies(warehouse: Warehouse) -> DataFrame:
@@ -109,37 +115,60 @@ def watch_replies(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
     """Keep a table of the unanswered chats, each marked once it is ``overdue``.
 
     The clock is the latest ``fetched_at`` seen, so a chat becomes overdue without a delivery of its
-    own. A version with a reply takes it off the table.
+    own. A version with a reply takes it off the table. A micro-batch rewrites the weeks of its own
+    chats and those that the deadline has moved through.
     """
     waiting = _waiting_table(warehouse)
     deadlines = warehouse.dated_table("reply_deadline", "asked_week")
 
-    def apply(tracked: DataFrame) -> None:
-        chats = tracked.where(F.col("id").isNotNull())
-        unanswered = chats.select("id", "newest.*").dropna(subset=["asked_at"])
+    def apply(tracked: DataFrame, weeks: list[date]) -> None:
+        unanswered = tracked.select("id", "newest.*").dropna(subset=["id", "asked_at"])
         deadline_us, deadline_week = _deadline(tracked, deadlines)
         overdue = F.unix_micros("asked_at") < F.lit(deadline_us)
         waiting.create(unanswered.withColumn("overdue", overdue).schema)
         if deadline_us is None:
             return
+
+        def updated(stored: DataFrame) -> DataFrame:
+            others = stored.drop("overdue").join(tracked, "id", "left_anti")
+            return others.unionByName(unanswered).withColumn("overdue", overdue)
+
         previous_week = min(deadlines.dates(), default=date.min)
-        weeks = {week for week in waiting.dates() if previous_week <= week <= deadline_week}
-        weeks |= waiting.dates_of(chats.select(F.inline("dates"))) - {None}
-        others = waiting.read_dates(weeks).drop("overdue").join(chats, "id", "left_anti")
-        waiting.replace_dates(weeks, others.unionByName(unanswered).withColumn("overdue", overdue))
+        passed = {week for week in waiting.dates() if previous_week <= week <= deadline_week}
+        waiting.rewrite(passed.union(weeks), updated)
         deadlines.overwrite(one_row(warehouse.spark, micros=deadline_us, asked_week=deadline_week))
 
     exchange = F.col("exchange")
-    open_question = F.when(exchange["replied_ms"].isNull(), plausible_millis(exchange["asked_ms"]))
+    is_open = F.col("id").isNotNull() & exchange["replied_ms"].isNull()
+    asked_at = F.when(is_open, F.timestamp_millis(plausible_millis(exchange["asked_ms"])))
     # Records without an id are tracked too, as one group, because they move the clock.
     questions = (
         with_derived_columns(records)
         .withColumn("exchange", first_exchange(F.col(START)))
-        .withColumn("asked_at", F.timestamp_millis(open_question))
+        .withColumn("asked_at", asked_at)
         .withColumn("asked_week", utc_week(F.col("asked_at")))
     )
     tracked = _track_versions(questions, "asked_week", "appId", "visitorId", "asked_at")
-    return for_each_staged_batch(tracked, apply)
+    return for_each_staged_batch(tracked, apply, weeks=F.collect_set("asked_week"))
+
+
+def _identified(records: DataFrame) -> DataFrame:
+    return with_derived_columns(records.where(F.col("id").isNotNull()))
+
+
+def _track_versions(records: DataFrame, date_column: str, *columns: str) -> DataFrame:
+    """One row for each id of a micro-batch and each date that any of its versions had.
+
+    On the date of the ``newest`` version so far, the row has that version's ``columns``.
+    """
+    narrow = records.select("id", date_column, *DELIVERY_ORDER, *columns)
+    state = narrow.groupBy("id").agg(
+        F.max(F.struct(*DELIVERY_ORDER, date_column, *columns)).alias("newest"),
+        date_set(date_column).alias("dates"),
+    )
+    lies_here = F.col("newest")[date_column].eqNullSafe(F.col(date_column))
+    per_date = state.select("id", "newest", F.inline("dates"))
+    return per_date.withColumn("newest", F.when(lies_here, F.col("newest")))
 
 
 def _deadline(tracked: DataFrame, deadlines: DatedTable) -> Row:

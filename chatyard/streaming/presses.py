@@ -6,7 +6,8 @@ These narrow tables are therefore partitioned by week, which keeps their files l
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,12 +70,8 @@ def track_sessions(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWrite
     counted = warehouse.dated_table("session_presses", "week")
     planned = warehouse.table("session_changes")
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, fingerprint: Decimal | None, first_week: date | None) -> None:
         presses = batch.distinct()
-        fingerprint, first_week = presses.agg(
-            F.bit_xor(F.xxhash64("attempt_id")),
-            _week_before(F.min("pressed_at"), SESSION_GAP_SECONDS),
-        ).first()
         journal, step = Journal(warehouse, "visitor_sessions"), f"planned {fingerprint}"
         if journal.step != step:
             fresh = session_pieces(counted.unseen(presses, ["attempt_id"]))
@@ -87,7 +84,12 @@ def track_sessions(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWrite
         sessions.merge(remove=changes, add=grown, key=["visitorId", "session_start"])
         counted.append(presses.select("attempt_id", "week"))
 
-    return for_each_staged_batch(_identified_presses(attempts), apply)
+    return for_each_staged_batch(
+        _identified_presses(attempts),
+        apply,
+        fingerprint=F.sum(F.xxhash64("attempt_id").cast("decimal(38, 0)")),
+        first_week=F.min(_week_before(F.col("pressed_at"), SESSION_GAP_SECONDS)),
+    )
 
 
 def _session_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
@@ -122,20 +124,25 @@ def track_abandoned(
     chats = with_derived_columns(records).where(non_empty(F.col("visitorId")))
     chats = chats.select("id", "visitorId", START, utc_week(F.col(START)).alias("week"))
 
-    def apply(batch: DataFrame) -> None:
-        new_chats = batch.dropna(subset=[START]).select(*chats.columns)
-        new_presses = batch.dropna(subset=["attempt_id"]).select(*presses.columns)
-        weeks = starts.append(new_chats).dates
-        reached = new_chats.select(_week_before(F.col(START), FOLLOW_SECONDS))
-        weeks |= abandoned.dates_of(new_presses.select("week").union(reached))
+    def apply(batch: DataFrame, own_weeks: list[date], reached_weeks: list[date]) -> None:
+        starts.append(batch.dropna(subset=[START]).select(*chats.columns))
+        weeks = {*own_weeks, *reached_weeks}
+        near = starts.read_dates(weeks | {week + timedelta(weeks=1) for week in weeks})
+
+        def unmatched(stored: DataFrame) -> DataFrame:
+            new_presses = batch.dropna(subset=["attempt_id"]).select(*presses.columns)
+            followed = with_following_chat(stored.unionByName(new_presses).distinct(), near)
+            return followed.where(F.col("delay_us").isNull()).select(*presses.columns)
 
         abandoned.create(presses.schema)
-        open_presses = abandoned.read_dates(weeks).unionByName(new_presses).distinct()
-        near = starts.read_dates(weeks | {week + timedelta(weeks=1) for week in weeks})
-        unmatched = with_following_chat(open_presses, near).where(F.col("delay_us").isNull())
-        abandoned.replace_dates(weeks, unmatched.select(*presses.columns))
+        abandoned.rewrite(weeks, unmatched)
 
-    return for_each_staged_batch(presses.unionByName(chats, allowMissingColumns=True), apply)
+    return for_each_staged_batch(
+        presses.unionByName(chats, allowMissingColumns=True),
+        apply,
+        own_weeks=F.collect_set("week"),
+        reached_weeks=F.collect_set(_week_before(F.col(START), FOLLOW_SECONDS)),
+    )
 
 
 def _identified_presses(attempts: DataFrame) -> DataFrame:

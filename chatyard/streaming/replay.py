@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,28 +13,6 @@ from chatyard.staging import Staging
 from chatyard.streaming.runner import start
 
 
-class _Feed:
-    """A table that lands in a folder, unchanged, in three waves in order of arrival."""
-
-    def __init__(self, rows: DataFrame, arrival_column: str, folder: str) -> None:
-        self._rows = rows
-        self._folder = folder
-        arrival = F.col(arrival_column)
-        thirds = rows.agg(F.percentile_approx(arrival, [1 / 3, 2 / 3], 100)).first()[0]
-        early, late = thirds or (0, 0)
-        self._waves = [arrival <= early, (arrival > early) & (arrival <= late), arrival > late]
-
-    def land(self, wave: int) -> None:
-        self._rows.where(self._waves[wave]).write.mode("append").parquet(self._folder)
-
-    def stream(self, batches: int) -> DataFrame:
-        """What has landed, as a stream that gets through it in about so many micro-batches."""
-        spark, schema = self._rows.sparkSession, self._rows.schema
-        files = len(spark.read.schema(schema).parquet(self._folder).inputFiles())
-        reader = spark.readStream.option("maxFilesPerTrigger", math.ceil(files / batches))
-        return reader.schema(schema).parquet(self._folder)
-
-
 def replay(job: Callable[..., DataStreamWriter], *tables: tuple[DataFrame, str]) -> None:
     """Run ``job`` over one stream per table, each given with the column that numbers its rows.
 
@@ -43,11 +21,33 @@ def replay(job: Callable[..., DataStreamWriter], *tables: tuple[DataFrame, str])
     """
     spark = tables[0][0].sparkSession
     with Staging(spark) as staging:
-        feeds = [_Feed(rows, arrival, staging.new_path()) for rows, arrival in tables]
+        feeds = [_Feed(rows, arrival, staging) for rows, arrival in tables]
         checkpoint = staging.new_path()
         for waves in ([0, 1], [2]):
-            for wave in waves:
-                for feed in feeds:
-                    feed.land(wave)
-            streams = [feed.stream(batches=len(waves)) for feed in feeds]
+            streams = [feed.land(waves) for feed in feeds]
             start(spark, job(*streams), checkpoint).awaitTermination()
+
+
+class _Feed:
+    """A table that lands in a folder, unchanged, in three waves in order of arrival."""
+
+    def __init__(self, rows: DataFrame, arrival_column: str, staging: Staging) -> None:
+        self._rows, self._staging = rows, staging
+        self._waiting, self._landed = staging.new_path(), staging.new_path()
+        arrival = F.col(arrival_column)
+        thirds = rows.agg(F.percentile_approx(arrival, [1 / 3, 2 / 3], 100)).first()[0]
+        if thirds is None:
+            rows.write.parquet(self._landed)
+        else:
+            wave = sum((arrival > cut).cast("int") for cut in thirds)
+            rows.withColumn("wave", wave).write.partitionBy("wave").parquet(self._waiting)
+
+    def land(self, waves: Sequence[int]) -> DataFrame:
+        """Let some waves land; return a stream that takes about one micro-batch for each."""
+        for wave in waves:
+            self._staging.move(f"{self._waiting}/wave={wave}", f"{self._landed}/{wave}")
+        spark, schema = self._rows.sparkSession, self._rows.schema
+        files = spark.read.schema(schema).parquet(self._landed, recursiveFileLookup=True)
+        per_batch = math.ceil(len(files.inputFiles()) / len(waves))
+        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+        return reader.parquet(self._landed, recursiveFileLookup=True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chatyard.session import temporary_defaults
@@ -14,9 +14,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 
 
 def for_each_staged_batch(
-    stream: DataFrame, apply: Callable[[DataFrame], object]
+    stream: DataFrame, apply: Callable[..., None], **aggregates: Column
 ) -> DataStreamWriter:
-    """A writer that stages each micro-batch and passes it to ``apply``.
+    """A writer that stages each micro-batch and passes it to ``apply`` with some aggregates.
 
     Staged, the batch is computed once however often it is read, and what is done with it gets
     adaptive execution, which Spark withholds from stateful streams.
@@ -24,7 +24,8 @@ def for_each_staged_batch(
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
         with Staging(stream.sparkSession) as staging:
-            apply(staging.keep(batch))
+            staged, measured = staging.keep_and_measure(batch, **aggregates)
+            apply(staged, **measured)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)
 
@@ -41,6 +42,7 @@ def start(
     state_settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -129,9 +129,10 @@ class DatedTable(Table):
         if not self.exists():
             return rows
         leading = F.col(key[0])
-        dates, least, greatest = rows.agg(self._date_set(), F.min(leading), F.max(leading)).first()
+        extent = rows.agg(date_set(self.date_column), F.min(leading), F.max(leading))
+        dates, least, greatest = extent.first()
         in_range = leading.isNull() | leading.between(F.lit(least), F.lit(greatest))
-        stored = self.read_dates([row[0] for row in dates]).where(in_range)
+        stored = self.read_dates(dates_in(dates)).where(in_range)
         return rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> Change:
@@ -195,17 +196,14 @@ class DatedTable(Table):
         """Gather each date in one task, and so one file; Spark splits a date that is too big."""
         return rows.hint("rebalance", self.date_column)
 
-    def _date_set(self) -> Column:
-        """The distinct dates as an aggregate, each in a struct so that the null date is kept."""
-        return F.collect_set(F.struct(self.date_column)).alias("dates")
-
     def _insert(self, rows: DataFrame, overwrite: bool) -> Change:
         written = Observation()
-        rows = self._conform(rows).observe(written, F.count("*").alias("rows"), self._date_set())
+        measures = F.count("*").alias("rows"), date_set(self.date_column).alias("dates")
+        observed = self._conform(rows).observe(written, *measures)
         with temporary_defaults(self.spark, _SPREAD_OUT | SPLIT_HOT_KEYS):
-            rows.write.insertInto(self.name, overwrite=overwrite)
+            observed.write.insertInto(self.name, overwrite=overwrite)
         measured = written.get
-        return Change(measured["rows"], frozenset(row[0] for row in measured["dates"]))
+        return Change(measured["rows"], dates_in(measured["dates"]))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Widen the table to the rows' columns, and put the rows into the table's layout."""
@@ -230,6 +228,16 @@ class DatedTable(Table):
             )
 
 
+def date_set(column: str, only: Column | None = None) -> Column:
+    """An aggregate of a column's distinct dates, each in a struct so that the null date is kept."""
+    return F.collect_set(F.struct(column) if only is None else F.when(only, F.struct(column)))
+
+
+def dates_in(collected: Collection[Row]) -> Dates:
+    """The dates that a :func:`date_set` found."""
+    return frozenset(row[0] for row in collected)
+
+
 def on_dates(column: str, dates: Collection[date | None]) -> Column:
     """Whether a date column has one of ``dates``. Never null, so it can be negated."""
     listed = ", ".join(_literal(day) for day in sorted(day for day in dates if day))
