@@ -15,58 +15,91 @@ from chatyard.warehouse.summaries import estimate_visitors, store_visitor_sketch
 
 
 def app_local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app's daily volume in its own site's time zone."""
+    """Each app's daily volume in its own site's time zone.
+
+    A site's staff think in their own days, which UTC dates cut in two.
+    """
     return traffic.app_days(records(spark, data_dir), read_dataset(spark, data_dir, "chat_apps"))
 
 
 def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The volume by account, app and month, with subtotals and a grand total."""
+    """The volume by account, app and month, with subtotals and a grand total.
+
+    Distinct visitors cannot be added up afterwards, so every level counts its own.
+    """
     return traffic.rollup(records(spark, data_dir))
 
 
 def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app's ten pages on which the most chats begin."""
+    """Each app's ten pages on which the most chats begin.
+
+    These are the pages that leave visitors with the most questions.
+    """
     return traffic.busiest_pages(records(spark, data_dir))
 
 
 def referrer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sites that send visitors to the chat."""
+    """The sites that send visitors to the chat.
+
+    The chats that leave an email address show which of them bring visitors who can be followed up.
+    """
     return traffic.referrers(records(spark, data_dir))
 
 
 def duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail durations of each app's chats."""
+    """Estimated median and tail durations of each app's chats.
+
+    The estimate needs only a small summary per app, however many chats it has.
+    """
     return traffic.duration_quantiles(records(spark, data_dir))
 
 
 def rolling_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality report's look-back for every day of the history."""
+    """The quality report's look-back for every day of the history.
+
+    Eight days smooth out the weekly rhythm, and a visitor seen on several of them counts once.
+    """
     return visitors.rolling_volume(records(spark, data_dir))
 
 
 def unique_visitors_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of each day's visitors, and estimate days, months and the total from those."""
+    """Store a sketch of each day's visitors, and estimate days, months and the total from those.
+
+    Any longer period can then be answered without reading a chat again.
+    """
     sketches = store_visitor_sketches(Warehouse.scratch(spark), records(spark, data_dir))
     return estimate_visitors(sketches.read())
 
 
 def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visitor's totals and latest contact details."""
+    """Each visitor's totals and latest contact details.
+
+    An agent sees at once whether someone is new, and how to reach them.
+    """
     return visitors.profiles(records(spark, data_dir))
 
 
 def visitor_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each month's new visitors chat again in later months."""
+    """How many of each month's new visitors chat again in later months.
+
+    It separates growth from new visitors from that of returning ones.
+    """
     return visitors.cohorts(records(spark, data_dir))
 
 
 def visitor_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visitor ids that shared contact details tie to one person."""
+    """The visitor ids that shared contact details tie to one person.
+
+    An id is a browser, so one person's history is spread over several.
+    """
     return visitors.identity_groups(records(spark, data_dir))
 
 
 def transcript_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export every chat as text, to a new folder or within the shared one, and read it back."""
+    """Export every chat as text, to a new folder or within the shared one, and read it back.
+
+    Supervisors can read it without Spark. Bodies are whole and unchanged.
+    """
     folder = folder or new_folder(spark, "transcripts")
     return conversations.export_transcripts(records(spark, data_dir), folder)
 
@@ -74,10 +107,17 @@ def transcript_export(spark: SparkSession, data_dir: str, folder: str | None = N
 def transcript_search(
     spark: SparkSession, data_dir: str, words: Sequence[str] = ("refund", "deposit")
 ) -> DataFrame:
-    """The chats in which all of some words occur."""
+    """The chats in which all of some words occur.
+
+    Supervisors use it to find the conversations about one matter. The words may be in different
+    messages.
+    """
     return conversations.search(records(spark, data_dir), words)
 
 
 def frequent_questions_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The opening questions that visitors ask most."""
+    """The opening questions that visitors ask most.
+
+    They are the candidates for help pages and canned replies.
+    """
     return conversations.frequent_questions(records(spark, data_dir))

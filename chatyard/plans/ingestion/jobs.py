@@ -23,13 +23,19 @@ _VISITOR_REQUEST = ChatRequest(app_id="", visitor_id="7d00c0de51a7e001")
 
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every response its verdict, and quarantine the rejected ones with their body."""
+    """Give every response its verdict, and quarantine the rejected ones with their body.
+
+    Without a verdict, a failed page would look just like a day without chats.
+    """
     verdicts = record_verdicts(Warehouse.scratch(spark), snapshot.responses(spark, data_dir))
     return verdicts.read().select("response_id", "verdict", "chat_count", "api_message")
 
 
 def landed_json_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the responses as JSON files; read back the good pages' chats, each naming its page."""
+    """Land the responses as JSON files; read back the good pages' chats, each naming its page.
+
+    Keeping the raw bodies allows a load to be repeated, and any chat to be traced to its source.
+    """
     folder = new_folder(spark, "landing")
     landing.land(snapshot.responses(spark, data_dir), folder)
     origin, visitor = ("response_id", "position"), ("visitorId", "visitorName", "visitorPhone")
@@ -39,7 +45,11 @@ def landed_json_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chat_normalize(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
-    """Every delivery's load overview, with its start and audit stamps."""
+    """Every delivery's load overview, with its start and audit stamps.
+
+    These are the columns that every load derives. A start that cannot be read leaves the chat
+    undated and never fails the job.
+    """
     chats = normalize(snapshot.records(spark, data_dir), run_time)
     stamps = ("ingestion_timestamp", "processing_date")
     return chats.select("record_id", "id", *OVERVIEW, START, *stamps)
@@ -48,7 +58,11 @@ def chat_normalize(spark: SparkSession, data_dir: str, run_time: datetime = TAKE
 def app_range_extract(
     spark: SparkSession, data_dir: str, request: ChatRequest = _APP_REQUEST
 ) -> DataFrame:
-    """One app's deliveries for a date range read in the request's time zone."""
+    """One app's deliveries for a date range read in the request's time zone.
+
+    It selects as the source's own request parameters do, so it tells what a pull should have
+    brought.
+    """
     chats = request.select(with_derived_columns(snapshot.records(spark, data_dir)))
     return chats.select("record_id", "id", "visitorId", START, "chat_date", "local_date")
 
@@ -56,35 +70,55 @@ def app_range_extract(
 def visitor_history_extract(
     spark: SparkSession, data_dir: str, request: ChatRequest = _VISITOR_REQUEST
 ) -> DataFrame:
-    """All deliveries of one visitor, with their messages."""
+    """All deliveries of one visitor, with their messages.
+
+    It answers a visitor who asks what is held about them, or an agent who needs the whole story.
+    """
     chats = request.select(with_derived_columns(snapshot.records(spark, data_dir)))
     return chats.select("record_id", "id", "appId", "agentName", START, "messages")
 
 
 def load_dry_run(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
-    """What each load mode would pull, delete and lose, without changing anything."""
+    """What each load mode would pull, delete and lose, without changing anything.
+
+    Run it before a reload: an id that is lost exists only in the warehouse and would be gone for
+    good.
+    """
     records, stored = snapshot.records(spark, data_dir), snapshot.stored(spark, data_dir)
     return pulls.dry_run(records, stored, run_date(run_time))
 
 
 def pull_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pull's pages, chats, strays and outcome."""
+    """Each pull's pages, chats, strays and outcome.
+
+    It tells a quiet day from a broken pull, and how many rows loading a pull again would double.
+    """
     return pulls.pull_health(snapshot.responses(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that the source sends and the declared schema drops."""
+    """The fields that the source sends and the declared schema drops.
+
+    Loads ignore unknown keys, so this is how a new field gets noticed, and from when on it can be
+    backfilled.
+    """
     return pulls.schema_drift(snapshot.responses(spark, data_dir))
 
 
 def rejected_chat_salvage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sound chats that loads leave out because another chat on their page is ill-typed."""
+    """The sound chats that loads leave out because another chat on their page is ill-typed.
+
+    They can be looked at or loaded without waiting for the source to mend the page.
+    """
     chats = salvaged_chats(rejected(judge(snapshot.responses(spark, data_dir))))
     origin = ("response_id", "position")
     return with_derived_columns(chats).select(*origin, "id", "visitorId", *DERIVED)
 
 
 def pull_retry_plan(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
-    """The ranges of the history to ask for again, since their last pull was faulty or is absent."""
+    """The ranges of the history to ask for again, since their last pull was faulty or is absent.
+
+    Each row can be passed straight to a backfill.
+    """
     history = pull_window(Mode.FULL, run_date(run_time))
     return pulls.ranges_to_retry(snapshot.responses(spark, data_dir), history)

@@ -24,7 +24,10 @@ _FORECAST_FROM = datetime(2024, 1, 24, tzinfo=UTC)
 def chat_topic_classifier(
     spark: SparkSession, data_dir: str, test_from: datetime = _TEST_FROM
 ) -> DataFrame:
-    """Every chat's predicted topic, beside the supervisors' label if it has one."""
+    """Every chat's predicted topic, beside the supervisors' label if it has one.
+
+    Supervisors label under half of the chats, and the model extends their labels to all.
+    """
     reviews, folder = read_dataset(spark, data_dir, "chat_reviews"), new_folder(spark, "model")
     return classify_topics(records(spark, data_dir), reviews, test_from, folder).predictions
 
@@ -32,7 +35,10 @@ def chat_topic_classifier(
 def chat_satisfaction_model(
     spark: SparkSession, data_dir: str, test_from: datetime = _TEST_FROM
 ) -> DataFrame:
-    """Every chat's chance of a satisfied visitor, so that supervisors can read the worst first."""
+    """Every chat's chance of a satisfied visitor, so that supervisors can read the worst first.
+
+    It learns from reviewed chats what the visitor's words and the wait say about the outcome.
+    """
     reviews, folder = read_dataset(spark, data_dir, "chat_reviews"), new_folder(spark, "model")
     return score_satisfaction(records(spark, data_dir), reviews, test_from, folder).predictions
 
@@ -40,24 +46,38 @@ def chat_satisfaction_model(
 def chat_duration_model(
     spark: SparkSession, data_dir: str, test_from: datetime = _TEST_FROM
 ) -> DataFrame:
-    """The predicted and the true duration of each chat from the cut-off on."""
+    """The predicted and the true duration of each chat from the cut-off on.
+
+    It uses only what is known when a chat opens, so it can serve routing and waiting-time
+    estimates.
+    """
     return predict_durations(records(spark, data_dir), test_from).predictions
 
 
 def chat_volume_forecast(
     spark: SparkSession, data_dir: str, origin: datetime = _FORECAST_FROM
 ) -> DataFrame:
-    """A week's forecast and actual chats per account and hour."""
+    """A week's forecast and actual chats per account and hour.
+
+    Shifts are planned from it. The actual chats are there to judge it by.
+    """
     return forecast_week(records(spark, data_dir), origin).predictions
 
 
 def chat_theme_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chat's theme, beside the supervisors' topic, which is there only for comparison."""
+    """Each chat's theme, beside the supervisors' topic, which is there only for comparison.
+
+    Themes need no labels, so they can reveal reasons for contact that the list of topics lacks.
+    """
     chats = discover_themes(records(spark, data_dir)).assignments
     reviews = read_dataset(spark, data_dir, "chat_reviews")
     return with_label(chats, reviews, "topic").select("id", "label", "theme")
 
 
 def reply_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to three replies for each unanswered chat."""
+    """Up to three replies for each unanswered chat.
+
+    They are what agents most often answered to similar questions, and shorten the work on the
+    backlog.
+    """
     return suggest_replies(records(spark, data_dir))

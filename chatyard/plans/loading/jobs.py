@@ -22,14 +22,22 @@ _BACKFILL = DateRange(date(2024, 1, 8), date(2024, 1, 12))
 
 
 def initial_load(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
-    """Create the database and the chat table and load the whole history; return all its columns."""
+    """Create the database and the chat table and load the whole history; return all its columns.
+
+    This is the first run of a new warehouse. Rejected pages go to quarantine, and each date gets as
+    few files as its size allows.
+    """
     warehouse = Warehouse.scratch(spark)
     _load(warehouse, data_dir, Mode.FULL, run_time)
     return warehouse.chats.read()
 
 
 def full_reload(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
-    """Replace everything from the start of the history through yesterday, and show the batch."""
+    """Replace everything from the start of the history through yesterday, and show the batch.
+
+    It picks up every correction at the source. Dates that the source no longer has are emptied;
+    undated chats and dates outside the window stay.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     loads.overview(_load(warehouse, data_dir, Mode.FULL, run_time)).show()
     return table_listing(warehouse)
@@ -38,7 +46,11 @@ def full_reload(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_A
 def daily_incremental_load(
     spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT
 ) -> DataFrame:
-    """Replace yesterday without rewriting any other day, and show the batch."""
+    """Replace yesterday without rewriting any other day, and show the batch.
+
+    This is the cheap everyday run. If yesterday's pull failed or was empty, the table stays as it
+    was.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     loads.overview(_load(warehouse, data_dir, Mode.INCREMENTAL, run_time)).show()
     return table_listing(warehouse)
@@ -58,7 +70,11 @@ def manual_range_pull(
     window: DateRange = LAST_MONTH,
     run_time: datetime = TAKEN_AT,
 ) -> DataFrame:
-    """Append a range's pull and rebuild the messages table; count pull and tables by date."""
+    """Append a range's pull and rebuild the messages table; count pull and tables by date.
+
+    It fills a gap by hand and deletes nothing, so a range that is already stored ends up there
+    twice.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     pull = snapshot.pull(spark, data_dir, window)
     loaded = loads.append_pull(warehouse, pull, run_time)
@@ -76,7 +92,10 @@ def manual_range_pull(
 
 
 def quality_report(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
-    """Retire the old messages table; return the recent days' volume with the table's row count."""
+    """Retire the old messages table; return the recent days' volume with the table's row count.
+
+    Read after a load, it shows at a glance a day that is missing, doubled or dated in the future.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     snapshot.restore_old_messages(warehouse, data_dir)
     report = check_quality(warehouse, run_date(run_time))
@@ -87,7 +106,11 @@ def quality_report(spark: SparkSession, data_dir: str, run_time: datetime = TAKE
 def scheduled_runs_with_report(
     spark: SparkSession, data_dir: str, runs: int = 12, last_run_time: datetime = TAKEN_AT
 ) -> DataFrame:
-    """Make the incremental run of each of several days in turn; return the last run's report."""
+    """Make the incremental run of each of several days in turn; return the last run's report.
+
+    This is what a scheduler does, and it carries on through days whose pull is missing, failed or
+    empty.
+    """
     if runs < 1:
         raise ValueError("runs must be at least 1")
     warehouse = restored_warehouse(spark, data_dir)
@@ -101,7 +124,11 @@ def scheduled_runs_with_report(
 def messages_table_rebuild(
     spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT
 ) -> DataFrame:
-    """Overwrite the old messages table, layout and all, with every delivered message; return it."""
+    """Overwrite the old messages table, layout and all, with every delivered message; return it.
+
+    The flat table serves tools that cannot read nested lists. It is derived, so it is rebuilt and
+    never migrated.
+    """
     warehouse = Warehouse.scratch(spark)
     snapshot.restore_old_messages(warehouse, data_dir)
     loads.rebuild_messages(warehouse, normalize(snapshot.records(spark, data_dir), run_time))
@@ -109,7 +136,11 @@ def messages_table_rebuild(
 
 
 def pull_backlog_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all landed pulls, then try again, which the pull log turns into nothing."""
+    """Apply all landed pulls, then try again, which the pull log turns into nothing.
+
+    After an outage this gives the table that loading the pulls one by one would, while writing each
+    date only once.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     for _ in range(2):
         replay_backlog(warehouse, snapshot.responses(spark, data_dir))
@@ -122,7 +153,10 @@ def load_restart_after_stop(
     window: DateRange = LAST_MONTH,
     run_time: datetime = TAKEN_AT,
 ) -> DataFrame:
-    """Stop a load between deleting and appending, restart it, and start it again when finished."""
+    """Stop a load between deleting and appending, restart it, and start it again when finished.
+
+    The drill shows that a crash in the middle of a load loses no day and doubles no chat.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     pull = snapshot.pull(spark, data_dir, window)
     ResumableLoad(warehouse, "drill", window).run(pull, run_time, until=WINDOW_REPLACED)
@@ -134,7 +168,11 @@ def load_restart_after_stop(
 def range_backfill(
     spark: SparkSession, data_dir: str, window: DateRange = _BACKFILL, run_time: datetime = TAKEN_AT
 ) -> DataFrame:
-    """Backfill a range twice, which leaves the table and the quarantine as once does."""
+    """Backfill a range twice, which leaves the table and the quarantine as once does.
+
+    Undated and out-of-window chats are quarantined, since appending them is what would make a rerun
+    double rows.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     for _ in range(2):
         loads.backfill_window(warehouse, snapshot.pull(spark, data_dir, window), window, run_time)
@@ -144,7 +182,11 @@ def range_backfill(
 def source_day_reload(
     spark: SparkSession, data_dir: str, window: DateRange = _BACKFILL, run_time: datetime = TAKEN_AT
 ) -> DataFrame:
-    """Reload a range by the source's own local days, so that no evening is lost or doubled."""
+    """Reload a range by the source's own local days, so that no evening is lost or doubled.
+
+    A New York evening has the next UTC date, so clearing UTC dates deletes chats that the pull does
+    not bring back.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     loads.reload_source_days(warehouse, snapshot.pull(spark, data_dir, window), window, run_time)
     return table_listing(warehouse)
@@ -156,7 +198,11 @@ def daily_summary_refresh(
     window: DateRange = LAST_MONTH,
     run_time: datetime = TAKEN_AT,
 ) -> DataFrame:
-    """Store the daily summary, reload a range and refresh the changed dates; return the summary."""
+    """Store the daily summary, reload a range and refresh the changed dates; return the summary.
+
+    Dashboards read the small summary, and keeping it in step costs only as much as the load
+    touched.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     refresh_daily_summary(warehouse, warehouse.chats.read(), warehouse.chats.dates())
     pull = snapshot.pull(spark, data_dir, window)

@@ -30,7 +30,11 @@ _BADLY_LOADED = DateRange(date(2024, 1, 30), date(2024, 1, 30))
 def append_new_columns(
     spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT
 ) -> DataFrame:
-    """Append a batch with added, missing and reordered columns, widening the table."""
+    """Append a batch with added, missing and reordered columns, widening the table.
+
+    Columns are matched by name, so a change of layout at the source needs no rewrite of stored
+    rows.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     warehouse.chats.append(normalize(read_dataset(spark, data_dir, "drifted_chats"), run_time))
     return _columns_of_both_layouts(warehouse)
@@ -39,7 +43,10 @@ def append_new_columns(
 def overwrite_keeping_columns(
     spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT
 ) -> DataFrame:
-    """Create the table by its first write, then replace all rows with a batch in another layout."""
+    """Create the table by its first write, then replace all rows with a batch in another layout.
+
+    The table keeps the columns of both layouts, so queries written for either still run.
+    """
     warehouse = Warehouse.scratch(spark)
     warehouse.chats.append(snapshot.stored(spark, data_dir))
     warehouse.chats.overwrite(normalize(read_dataset(spark, data_dir, "drifted_chats"), run_time))
@@ -54,14 +61,21 @@ def _columns_of_both_layouts(warehouse: Warehouse) -> DataFrame:
 
 
 def chat_upsert(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
-    """Merge the newest version of each delivered chat into the table by id."""
+    """Merge the newest version of each delivered chat into the table by id.
+
+    Unlike a load by date, this also removes the old row of a chat whose corrected start lies on
+    another day.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     upsert_chats(warehouse, snapshot.records(spark, data_dir), run_time)
     return table_listing(warehouse)
 
 
 def dedupe_chat_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove the copies and superseded rows that manual pulls and undated chats have piled up."""
+    """Remove the copies and superseded rows that manual pulls and undated chats have piled up.
+
+    Such rows inflate every count. Only the dates that hold any are rewritten.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     cleanup.remove_copies(warehouse)
     return table_listing(warehouse)
@@ -72,7 +86,8 @@ def compact_chat_table(
 ) -> DataFrame:
     """Store the deliveries as several loads a day would, then compact the table.
 
-    Returns each date's volume and its number of files before and after.
+    Many small files slow down every reader. Returns each date's volume and its number of files
+    before and after.
     """
     table = Warehouse.scratch(spark).create_chat_table()
     chats = normalize(snapshot.records(spark, data_dir), run_time)
@@ -96,7 +111,10 @@ def compact_chat_table(
 def delete_date_range(
     spark: SparkSession, data_dir: str, ranges: Sequence[DateRange] = (_EXPIRED, _BADLY_LOADED)
 ) -> DataFrame:
-    """Delete date ranges and single days, for retention or to undo a load."""
+    """Delete date ranges and single days, for retention or to undo a load.
+
+    Whole partitions are dropped, so no other row is read or written. Undated chats never match.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     for dates in ranges:
         cleanup.delete_range(warehouse, dates)
@@ -104,7 +122,10 @@ def delete_date_range(
 
 
 def undated_chat_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Move chats timed on a 12-hour clock to their real date, and mark them as ``repaired``."""
+    """Move chats timed on a 12-hour clock to their real date, and mark them as ``repaired``.
+
+    While they are undated, no daily report sees them and no reload replaces them.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     cleanup.repair_undated(warehouse)
     repaired = F.col(START).isNotNull() & parse_start(F.col("startDate")).isNull()
@@ -114,7 +135,11 @@ def undated_chat_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def legacy_messages_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nest the retired flat messages into the chats that lack them, then drop their table."""
+    """Nest the retired flat messages into the chats that lack them, then drop their table.
+
+    Early loads kept messages in that table alone. Those that belong to no stored chat are
+    quarantined.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     snapshot.restore_old_messages(warehouse, data_dir)
     fold_in_messages(warehouse)
@@ -122,7 +147,11 @@ def legacy_messages_fold_in(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitor_erasure(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT) -> DataFrame:
-    """Delete the chats of the visitors who asked for it."""
+    """Delete the chats of the visitors who asked for it.
+
+    The rows leave the table's files, and a log without personal data shows what each request
+    matched.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     erase_visitors(warehouse, read_dataset(spark, data_dir, "erasure_requests"), run_time)
     return warehouse.chats.read().select(
@@ -131,7 +160,10 @@ def visitor_erasure(spark: SparkSession, data_dir: str, run_time: datetime = TAK
 
 
 def card_number_masking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overwrite the payment card numbers that were shared against the chat terms."""
+    """Overwrite the payment card numbers that were shared against the chat terms.
+
+    The rest of each message stays as it was, so transcripts remain readable.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     privacy.mask_stored_card_numbers(warehouse)
     return warehouse.chats.read().select("id", "chat_date", "ingestion_timestamp", "messages")
@@ -140,7 +172,10 @@ def card_number_masking(spark: SparkSession, data_dir: str) -> DataFrame:
 def contact_detail_expiry(
     spark: SparkSession, data_dir: str, keep_days: int = 365, run_time: datetime = TAKEN_AT
 ) -> DataFrame:
-    """Clear name, email, phone and IP address from the chats that are more than a year old."""
+    """Clear name, email, phone and IP address from the chats that are more than a year old.
+
+    Old chats keep counting in every report, but no longer say how to reach the visitor.
+    """
     warehouse = restored_warehouse(spark, data_dir)
     privacy.clear_contact_details(warehouse, run_date(run_time) - timedelta(days=keep_days))
     return warehouse.chats.read().select(

@@ -16,52 +16,80 @@ from chatyard.warehouse.validation import sort_records
 
 
 def chat_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate sound records from faulty ones; return each faulty record's broken rules."""
+    """Separate sound records from faulty ones; return each faulty record's broken rules.
+
+    Whatever reads the sound table can then rely on an id, a start and messages in order of time.
+    """
     faulty = sort_records(Warehouse.scratch(spark), records(spark, data_dir)).faulty
     return faulty.read().select("record_id", F.explode("broken_rules").alias("rule"), "id")
 
 
 def duplicate_chat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chats that came more than once, telling plain repeats from changes."""
+    """The chats that came more than once, telling plain repeats from changes.
+
+    Plain repeats only need removing, whereas a changed date means that a load by date leaves a
+    stale row behind.
+    """
     return deliveries.repeated_chats(records(spark, data_dir))
 
 
 def chat_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each chat's versions with their periods of validity."""
+    """Each chat's versions with their periods of validity.
+
+    It answers what the source said about a chat at any earlier moment.
+    """
     return version_history(records(spark, data_dir))
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chats that the warehouse lacks, has in excess, has stale or has twice."""
+    """The chats that the warehouse lacks, has in excess, has stale or has twice.
+
+    Counts can agree while contents do not, so this compares every field, id by id.
+    """
     return coverage.reconcile(records(spark, data_dir), stored(spark, data_dir))
 
 
 def missing_day_ranges(
     spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT
 ) -> DataFrame:
-    """The date ranges of the history that need a backfill."""
+    """The date ranges of the history that need a backfill.
+
+    The source's chats for each range tell a failed load from days on which nobody wrote.
+    """
     history = pull_window(Mode.FULL, run_date(run_time))
     return coverage.missing_ranges(stored(spark, data_dir), records(spark, data_dir), history)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, distinct values and lengths of each scalar field."""
+    """Nulls, blanks, distinct values and lengths of each scalar field.
+
+    It shows which fields are fit to be used as keys or in reports.
+    """
     return deliveries.field_profile(records(spark, data_dir))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many days after their start chats first and last arrive."""
+    """How many days after their start chats first and last arrive.
+
+    It tells how much a load of yesterday alone misses, and how far back a load should reach.
+    """
     return deliveries.arrival_lags(records(spark, data_dir))
 
 
 def volume_anomalies(
     spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT
 ) -> DataFrame:
-    """Each day's stored chats against that weekday's recent level."""
+    """Each day's stored chats against that weekday's recent level.
+
+    A low day suggests a failed load, and a high one a doubled load or a real surge.
+    """
     history = pull_window(Mode.FULL, run_date(run_time))
     return coverage.unusual_days(stored(spark, data_dir), history)
 
 
 def card_number_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that break the chat terms by sharing a payment card number."""
+    """The messages that break the chat terms by sharing a payment card number.
+
+    The result says where they are and never shows a number.
+    """
     return conversations.shared_card_numbers(records(spark, data_dir))

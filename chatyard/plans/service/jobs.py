@@ -11,77 +11,124 @@ from chatyard.reports import agents, conversations, demand, replies
 
 
 def contact_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The desk's state, the route and the notice for every press of the chat button."""
+    """The desk's state, the route and the notice for every press of the chat button.
+
+    Visitors get a live chat while the desk is open, and are otherwise asked to leave a message.
+    """
     return demand.route_contacts(attempts(spark, data_dir))
 
 
 def attempt_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each press with the chat that followed it, if any."""
+    """Each press with the chat that followed it, if any.
+
+    A press without a chat within 30 minutes is a visitor who gave up.
+    """
     return demand.conversions(attempts(spark, data_dir), records(spark, data_dir))
 
 
 def availability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each local day's chats in open hours, after hours and at the weekend."""
+    """Each local day's chats in open hours, after hours and at the weekend.
+
+    With the chats that got no agent, it shows what the opening hours leave unserved.
+    """
     return demand.daily_availability(records(spark, data_dir))
 
 
 def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chats and presses by local weekday and hour."""
+    """Chats and presses by local weekday and hour.
+
+    Set against the opening hours, it shows when opening longer would pay.
+    """
     return demand.weekly_profile(records(spark, data_dir), attempts(spark, data_dir))
 
 
 def staffing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chat slots each open hour needed to answer 80% of its chats within a minute."""
+    """The chat slots each open hour needed to answer 80% of its chats within a minute.
+
+    Slots come from the Erlang C formula, applied to the hour's actual chats and durations.
+    """
     return demand.staffing(records(spark, data_dir))
 
 
 def message_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message with its time, the pause before it and the desk's state."""
+    """Every message with its time, the pause before it and the desk's state.
+
+    It is the basis for any study of pace and silences within a conversation.
+    """
     return conversations.timeline(records(spark, data_dir))
 
 
 def offline_reply_promise(
     spark: SparkSession, data_dir: str, now: datetime = TAKEN_AT
 ) -> DataFrame:
-    """Whether each message left at a closed desk got its reply within 24 hours."""
+    """Whether each message left at a closed desk got its reply within 24 hours.
+
+    The support page promises that, and this shows where the promise was broken.
+    """
     return replies.promise_outcomes(records(spark, data_dir), now)
 
 
 def first_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wait for a first reply by month and state of the desk."""
+    """The wait for a first reply by month and state of the desk.
+
+    A few very long waits dominate the mean, so the exact median and 90th percentile are given too.
+    """
     return replies.monthly_waits(records(spark, data_dir))
 
 
 def open_hours_wait(spark: SparkSession, data_dir: str, now: datetime = TAKEN_AT) -> DataFrame:
-    """Each chat's wait for a first reply, in elapsed and in working time."""
+    """Each chat's wait for a first reply, in elapsed and in working time.
+
+    Working time does not blame an agent for the night or weekend in between.
+    """
     return replies.working_time_waits(records(spark, data_dir), now)
 
 
 def agent_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent id with its usual name, its chats and the period it was active in."""
+    """Each agent id with its usual name, its chats and the period it was active in.
+
+    The source spells one agent's name in several ways, so reports should group by id and take the
+    name from here.
+    """
     return agents.directory(records(spark, data_dir))
 
 
 def agent_daily_workload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each agent's volume and handling time per day, ranked within the day."""
+    """Each agent's volume and handling time per day, ranked within the day.
+
+    It shows how evenly the work is shared. Faulty durations are left out of the handling time.
+    """
     return agents.daily_workload(records(spark, data_dir))
 
 
 def agent_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The most chats each agent had open at once, and their busy time."""
+    """The most chats each agent had open at once, and their busy time.
+
+    Summed durations count overlapping chats twice, and so hide both overload and idle time.
+    """
     return agents.peak_concurrency(records(spark, data_dir))
 
 
 def agent_handovers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Who passes chats to whom."""
+    """Who passes chats to whom.
+
+    A frequent pair suggests that those chats should be routed to the second agent at once.
+    """
     return agents.handovers(records(spark, data_dir))
 
 
 def repeat_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each agent's visitors came back within 24 hours."""
+    """How often each agent's visitors came back within 24 hours.
+
+    A quick return is a sign that the chat did not settle the matter.
+    """
     return agents.repeat_contacts(records(spark, data_dir))
 
 
 def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of five chats per agent and month for supervisors."""
+    """A repeatable sample of five chats per agent and month for supervisors.
+
+    Nobody can choose which chats are drawn, and the weights turn findings into estimates for all
+    chats.
+    """
     return agents.sample_for_review(records(spark, data_dir))

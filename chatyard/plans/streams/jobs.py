@@ -15,21 +15,30 @@ from chatyard.warehouse.summaries import daily_summary
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chats of every accepted response, each appended exactly once."""
+    """The chats of every accepted response, each appended exactly once.
+
+    Chats are in the table minutes after they land, and a bad page never stops the stream.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(partial(append_responses, warehouse), (responses(spark, data_dir), "response_id"))
     return warehouse.chats.read().select("response_id", "position", "id", "visitorId", *DERIVED)
 
 
 def stream_window_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each date's chats according to the latest pull that covers it."""
+    """Each date's chats according to the latest pull that covers it.
+
+    The table converges on the same rows in whatever order the pages of overlapping pulls arrive.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(partial(mirror_latest_pulls, warehouse), (responses(spark, data_dir), "response_id"))
     return warehouse.chats.read().select("id", "visitorId", *DERIVED, "pulled_at")
 
 
 def stream_chat_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest version of every chat."""
+    """The newest version of every chat.
+
+    Corrections take effect as they arrive, and an old version that comes late never undoes one.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(partial(chats.upsert_deliveries, warehouse), (records(spark, data_dir), "record_id"))
     return warehouse.chats.read().select(
@@ -38,42 +47,60 @@ def stream_chat_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current chats' daily volume."""
+    """The current chats' daily volume.
+
+    A live dashboard stays exact, because a correction withdraws what the older version contributed.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(partial(chats.summarise_days, warehouse), (records(spark, data_dir), "record_id"))
     return daily_summary(warehouse)
 
 
 def stream_message_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct message of every version of every chat."""
+    """Every distinct message of every version of every chat.
+
+    A growing chat is delivered whole each time, but readers of the feed see each message once.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(partial(chats.feed_messages, warehouse), (records(spark, data_dir), "record_id"))
     return chats.message_feed_table(warehouse).read().drop("sent_week")
 
 
 def stream_overdue_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visitors who have waited more than 24 hours for a first reply."""
+    """The visitors who have waited more than 24 hours for a first reply.
+
+    It is the desk's list of broken promises to attend to; a reply takes a chat off it.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(partial(chats.watch_replies, warehouse), (records(spark, data_dir), "record_id"))
     return chats.overdue_replies(warehouse)
 
 
 def stream_contact_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Presses of the chat button per app and hour."""
+    """Presses of the chat button per app and hour.
+
+    It shows a surge while it lasts. A late press still counts in its own hour.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(partial(presses.count_demand, warehouse), (attempts(spark, data_dir), "attempt_id"))
     return presses.demand_table(warehouse).read().drop("week")
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visitor's sessions of presses."""
+    """Each visitor's sessions of presses.
+
+    A session of many presses is someone who keeps trying to get through.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(partial(presses.track_sessions, warehouse), (attempts(spark, data_dir), "attempt_id"))
     return presses.sessions_table(warehouse).read().drop("week")
 
 
 def stream_abandoned_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The presses that no chat followed."""
+    """The presses that no chat followed.
+
+    These are the visitors who gave up. A chat that arrives late takes its press off the list.
+    """
     warehouse = Warehouse.scratch(spark)
     replay(
         partial(presses.track_abandoned, warehouse),

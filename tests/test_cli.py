@@ -1,6 +1,8 @@
 """The commands, from a landing folder to a maintained table."""
 
+import re
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -92,3 +94,8 @@ def test_ready_made_jobs_are_listed_and_run(spark, extracts, tmp_path, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
     cli.main(["job", "load_dry_run", extracts["awkward"], "--output", f"{tmp_path}/result"])
     assert values(spark.read.parquet(f"{tmp_path}/result"), "mode") == ["full", "incremental"]
+
+
+def test_every_job_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"\*\*`(\w+)`\*\*", page)) == set(all_jobs())
