@@ -138,7 +138,7 @@ def _pull(options: Namespace, window: DateRange) -> DataFrame:
         return latest_pull(landing.read_responses(_spark(), options.landing), window)
     headers = BasicAuth(options.credentials) if options.credentials else dict
     source, request = HttpSource(options.url, headers), ChatRequest(window.first, window.last)
-    pulled = pull_by_day(_spark(), source, request, options.run_time, options.landing)
+    pulled = pull_by_day(_spark(), source, request, datetime.now(UTC), options.landing)
     if pulled.failed_dates:
         raise SystemExit(f"{len(pulled.failed_dates)} days could not be pulled; nothing was loaded")
     return pulled.responses

@@ -22,6 +22,7 @@ def local_session(
     """A session on this machine, for development and tests. A failed task is tried once more."""
     defaults = {
         "spark.driver.memory": memory,
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.session.timeZone": "UTC",

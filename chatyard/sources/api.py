@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import base64
 import logging
+import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
 from datetime import date, datetime
+from http import HTTPStatus
 from http.client import HTTPException
 from pathlib import Path
 from typing import NamedTuple
@@ -62,13 +64,15 @@ class HttpSource:
     """The API itself, as a :data:`ChatSource`.
 
     ``headers`` is called on the executors, so credentials need not be part of any plan or log. At
-    most ``connections`` requests run at once. A failed request becomes a response too.
+    most ``connections`` requests run at once. A request that times out or finds the server busy is
+    made again after each of ``retry_pauses``. One that still fails becomes a response too.
     """
 
     url: str
     headers: Callable[[], Mapping[str, str]] = dict
     connections: int = 8
     timeout_seconds: float = 60
+    retry_pauses: Sequence[float] = (2, 10)
     open_url: Callable = urllib.request.urlopen
 
     def __call__(self, requests: DataFrame) -> DataFrame:
@@ -86,6 +90,14 @@ class HttpSource:
     def _get(self, parameters: Mapping[str, object]) -> tuple[int | None, str | None]:
         url = f"{self.url}?{urllib.parse.urlencode(parameters)}"
         request = urllib.request.Request(url, headers=dict(self.headers()))
+        for seconds in self.retry_pauses:
+            status, body = self._send(request)
+            if status and status < 500 and status != HTTPStatus.TOO_MANY_REQUESTS:
+                return status, body
+            time.sleep(seconds)
+        return self._send(request)
+
+    def _send(self, request: urllib.request.Request) -> tuple[int | None, str | None]:
         try:
             with self.open_url(request, timeout=self.timeout_seconds) as answer:
                 return answer.status, answer.read().decode(errors="replace")

@@ -38,7 +38,7 @@ def upsert_deliveries(warehouse: Warehouse, records: DataFrame) -> DataStreamWri
     newest version of each chat is written back. Late and repeated deliveries thus change nothing.
     """
 
-    def apply(batch: DataFrame, dates: list[Row]) -> None:
+    def apply(batch: DataFrame, dates: list[str]) -> None:
         arrived = batch.dropna(subset=["record_id"]).select(*records.columns)
         hold_records_without_id(warehouse, arrived)
         delivered = normalize(arrived)
@@ -53,9 +53,9 @@ def upsert_deliveries(warehouse: Warehouse, records: DataFrame) -> DataStreamWri
 
     held = _identified(records).groupBy("id").agg(date_set("chat_date").alias("dates"))
     # The deliveries travel beside the state's answers, so that the state need not hold them.
-    both = records.unionByName(held.select(F.inline("dates")), allowMissingColumns=True)
-    dates = date_set("chat_date", only=F.isnull("record_id"))
-    return for_each_staged_batch(both, apply, dates=dates)
+    answers = held.select(F.explode("dates").alias("held_on"))
+    both = records.unionByName(answers, allowMissingColumns=True)
+    return for_each_staged_batch(both, apply, dates=F.collect_set("held_on"))
 
 
 def summarise_days(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
@@ -67,16 +67,17 @@ def summarise_days(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter
     facts = warehouse.dated_table("chat_facts", "chat_week")
     week = F.trunc("chat_date", "week")
 
-    def apply(tracked: DataFrame, days: list[date], weeks: list[date]) -> None:
+    def apply(tracked: DataFrame, days: list[str], weeks: list[str]) -> None:
         current = tracked.select("id", "newest.*").dropna(subset=["chat_date"])
         current = current.withColumn("chat_week", week)
         facts.create(current.schema)
-        facts.rewrite(weeks, lambda stored: stored.join(tracked, "id", "anti").unionByName(current))
-        refresh_daily_summary(warehouse, facts.read_dates(weeks), set(days))
+        changed = facts.rewrite(
+            dates_in(weeks), lambda stored: stored.join(tracked, "id", "anti").unionByName(current)
+        )
+        refresh_daily_summary(warehouse, facts.read_dates(changed.dates), dates_in(days))
 
     tracked = _track_versions(_identified(records), "chat_date", "visitorId", "message_count")
-    touched = {"days": F.collect_set("chat_date"), "weeks": F.collect_set(week)}
-    return for_each_staged_batch(tracked, apply, **touched)
+    return for_each_staged_batch(tracked, apply, days=date_set("chat_date"), weeks=date_set(week))
 
 
 def message_feed_table(warehouse: Warehouse) -> DatedTable:
@@ -121,7 +122,7 @@ def watch_replies(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
     waiting = _waiting_table(warehouse)
     deadlines = warehouse.dated_table("reply_deadline", "asked_week")
 
-    def apply(tracked: DataFrame, weeks: list[date]) -> None:
+    def apply(tracked: DataFrame, weeks: list[str]) -> None:
         unanswered = tracked.select("id", "newest.*").dropna(subset=["id", "asked_at"])
         deadline_us, deadline_week = _deadline(tracked, deadlines)
         overdue = F.unix_micros("asked_at") < F.lit(deadline_us)
@@ -135,7 +136,7 @@ def watch_replies(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
 
         previous_week = min(deadlines.dates(), default=date.min)
         passed = {week for week in waiting.dates() if previous_week <= week <= deadline_week}
-        waiting.rewrite(passed.union(weeks), updated)
+        waiting.rewrite(passed | dates_in(weeks), updated)
         deadlines.overwrite(one_row(warehouse.spark, micros=deadline_us, asked_week=deadline_week))
 
     exchange = F.col("exchange")
@@ -149,7 +150,7 @@ def watch_replies(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
         .withColumn("asked_week", utc_week(F.col("asked_at")))
     )
     tracked = _track_versions(questions, "asked_week", "appId", "visitorId", "asked_at")
-    return for_each_staged_batch(tracked, apply, weeks=F.collect_set("asked_week"))
+    return for_each_staged_batch(tracked, apply, weeks=date_set("asked_week"))
 
 
 def _identified(records: DataFrame) -> DataFrame:
@@ -164,7 +165,8 @@ def _track_versions(records: DataFrame, date_column: str, *columns: str) -> Data
     narrow = records.select("id", date_column, *DELIVERY_ORDER, *columns)
     state = narrow.groupBy("id").agg(
         F.max(F.struct(*DELIVERY_ORDER, date_column, *columns)).alias("newest"),
-        date_set(date_column).alias("dates"),
+        # The struct lets the set hold the null date.
+        F.collect_set(F.struct(date_column)).alias("dates"),
     )
     lies_here = F.col("newest")[date_column].eqNullSafe(F.col(date_column))
     per_date = state.select("id", "newest", F.inline("dates"))

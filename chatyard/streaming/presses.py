@@ -6,10 +6,9 @@ These narrow tables are therefore partitioned by week, which keeps their files l
 
 from __future__ import annotations
 
-from datetime import date, timedelta
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,12 +16,12 @@ from chatyard.functions.hours import DESK, OpeningHours
 from chatyard.functions.text import non_empty
 from chatyard.functions.times import utc_hour, utc_week
 from chatyard.operators.chats import START, with_derived_columns
-from chatyard.operators.following import FOLLOW_SECONDS, with_following_chat
+from chatyard.operators.following import with_following_chat
 from chatyard.operators.sessions import SESSION_GAP_SECONDS, session_pieces, with_session
 from chatyard.streaming.runner import for_each_staged_batch
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.journal import Journal
-from chatyard.warehouse.tables import DatedTable
+from chatyard.warehouse.tables import DatedTable, Dates, date_set, dates_in
 
 
 def demand_table(warehouse: Warehouse) -> DatedTable:
@@ -70,13 +69,14 @@ def track_sessions(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWrite
     counted = warehouse.dated_table("session_presses", "week")
     planned = warehouse.table("session_changes")
 
-    def apply(batch: DataFrame, fingerprint: Decimal | None, first_week: date | None) -> None:
+    def apply(batch: DataFrame, fingerprint: Decimal | None, first_second: int | None) -> None:
         presses = batch.distinct()
         journal, step = Journal(warehouse, "visitor_sessions"), f"planned {fingerprint}"
         if journal.step != step:
             fresh = session_pieces(counted.unseen(presses, ["attempt_id"]))
             sessions.create(fresh.withColumn("week", utc_week(F.col("last_press"))).schema)
-            within_reach = sessions.read().where(F.col("week") >= F.lit(first_week))
+            reach = F.timestamp_seconds(F.lit(first_second).cast("long") - SESSION_GAP_SECONDS)
+            within_reach = sessions.read().where(F.col("week") >= utc_week(reach))
             planned.rebuild(_session_changes(within_reach, fresh))
             journal.record(step)
         changes = planned.read()
@@ -88,7 +88,7 @@ def track_sessions(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWrite
         _identified_presses(attempts),
         apply,
         fingerprint=F.sum(F.xxhash64("attempt_id").cast("decimal(38, 0)")),
-        first_week=F.min(_week_before(F.col("pressed_at"), SESSION_GAP_SECONDS)),
+        first_second=F.min(F.unix_seconds("pressed_at")),
     )
 
 
@@ -121,13 +121,17 @@ def track_abandoned(
     """
     abandoned, starts = abandoned_table(warehouse), warehouse.dated_table("chat_starts", "week")
     presses = _identified_presses(attempts).withColumn("state", hours.state(F.col("pressed_at")))
-    chats = with_derived_columns(records).where(non_empty(F.col("visitorId")))
-    chats = chats.select("id", "visitorId", START, utc_week(F.col(START)).alias("week"))
+    chats = (
+        with_derived_columns(records)
+        .where(F.col(START).isNotNull() & non_empty(F.col("visitorId")))
+        .select("id", "visitorId", START, utc_week(F.col(START)).alias("week"))
+    )
 
-    def apply(batch: DataFrame, own_weeks: list[date], reached_weeks: list[date]) -> None:
+    def apply(batch: DataFrame, own_weeks: list[str]) -> None:
         starts.append(batch.dropna(subset=[START]).select(*chats.columns))
-        weeks = {*own_weeks, *reached_weeks}
-        near = starts.read_dates(weeks | {week + timedelta(weeks=1) for week in weeks})
+        # A chat just after midnight on Monday may follow a press of the week before.
+        weeks = _with_neighbours(dates_in(own_weeks), -1, among=abandoned.dates())
+        near = starts.read_dates(_with_neighbours(weeks, +1, among=starts.dates()))
 
         def unmatched(stored: DataFrame) -> DataFrame:
             new_presses = batch.dropna(subset=["attempt_id"]).select(*presses.columns)
@@ -137,12 +141,8 @@ def track_abandoned(
         abandoned.create(presses.schema)
         abandoned.rewrite(weeks, unmatched)
 
-    return for_each_staged_batch(
-        presses.unionByName(chats, allowMissingColumns=True),
-        apply,
-        own_weeks=F.collect_set("week"),
-        reached_weeks=F.collect_set(_week_before(F.col(START), FOLLOW_SECONDS)),
-    )
+    both = presses.unionByName(chats, allowMissingColumns=True)
+    return for_each_staged_batch(both, apply, own_weeks=date_set("week"))
 
 
 def _identified_presses(attempts: DataFrame) -> DataFrame:
@@ -152,6 +152,7 @@ def _identified_presses(attempts: DataFrame) -> DataFrame:
     return usable.select("attempt_id", "visitorId", pressed_at, utc_week(pressed_at).alias("week"))
 
 
-def _week_before(instant: Column, seconds: int) -> Column:
-    """The week of the moment some seconds before an instant."""
-    return utc_week(F.timestamp_seconds(F.unix_seconds(instant) - seconds))
+def _with_neighbours(weeks: Dates, step: int, among: Dates) -> Dates:
+    """Some weeks, and those of ``among`` that lie ``step`` weeks after one of them."""
+    wanted = {week.toordinal() + 7 * step for week in weeks}
+    return weeks | {week for week in among if week.toordinal() in wanted}

@@ -50,12 +50,14 @@ def reload_window(
     No pulled chat is lost, but every rerun appends the strays again.
     """
     table = warehouse.create_chat_table()
+    stored = table.dates()
+    spared = {day for day in stored if day not in window}
     with validated_batch(warehouse, pull, run_time) as batch:
         change = Change()
         if batch.chat_count:
-            change += replace_window(table, window, batch.rows)
+            change += table.replace_dates(stored - spared, batch.rows.where(~table.on(spared)))
         if change.rows < batch.chat_count:
-            change += table.append(strays(batch.rows, window))
+            change += table.append(batch.rows.where(table.on(spared)))
     return _result(table, batch, change)
 
 

@@ -10,12 +10,12 @@ Only sets of dates are ever collected here, and the calendar bounds those.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -100,8 +100,7 @@ class DatedTable(Table):
         if not self.exists():
             return frozenset()
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        values = (row.partition.partition("=")[2] for row in listed)
-        return frozenset(None if v == _NULL_PARTITION else date.fromisoformat(v) for v in values)
+        return dates_in(row.partition.partition("=")[2] for row in listed)
 
     def dates_of(self, rows: DataFrame) -> Dates:
         """The dates that ``rows`` belong to."""
@@ -190,7 +189,9 @@ class DatedTable(Table):
             return kept.unionByName(add.where(~self.on(appended)), allowMissingColumns=True)
 
         change = self.rewrite(replaced, merged)
-        return change + self.append(add.where(self.on(appended))) if appended else change
+        if appended:
+            change += self.append(add.where(self.on(appended)))
+        return change
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
         """Gather each date in one task, and so one file; Spark splits a date that is too big."""
@@ -228,14 +229,23 @@ class DatedTable(Table):
             )
 
 
-def date_set(column: str, only: Column | None = None) -> Column:
-    """An aggregate of a column's distinct dates, each in a struct so that the null date is kept."""
-    return F.collect_set(F.struct(column) if only is None else F.when(only, F.struct(column)))
+def date_set(day: Column | str) -> Column:
+    """An aggregate of a column's distinct dates, the null date included, for :func:`dates_in`."""
+    return F.collect_set(partition_name(day))
 
 
-def dates_in(collected: Collection[Row]) -> Dates:
-    """The dates that a :func:`date_set` found."""
-    return frozenset(row[0] for row in collected)
+def partition_name(day: Column | str) -> Column:
+    """A date as the text that names its partition.
+
+    Text is never null, and does not pass through Java's old calendar, which lacks some dates.
+    """
+    day = F.col(day) if isinstance(day, str) else day
+    return F.coalesce(day.cast("string"), F.lit(_NULL_PARTITION))
+
+
+def dates_in(names: Iterable[str]) -> Dates:
+    """The dates that some partition names stand for."""
+    return frozenset(None if n == _NULL_PARTITION else date.fromisoformat(n) for n in names)
 
 
 def on_dates(column: str, dates: Collection[date | None]) -> Column:

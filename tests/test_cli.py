@@ -84,9 +84,9 @@ def test_a_fresh_pull_is_loaded_only_if_every_day_arrived(
     source = f"--url https://chat.test --landing {tmp_path}"
 
     with pytest.raises(SystemExit, match="nothing was loaded"):
-        command(f"backfill 2024-01-01 2024-01-03 {source}/first")
+        command(f"backfill 2024-01-01 2024-01-03 {source}")
     assert values(warehouse.chats.read(), "id") == ["kept", "stale"]
-    assert command(f"backfill 2024-01-01 2024-01-02 {source}/second") == ["fresh", "kept"]
+    assert command(f"backfill 2024-01-01 2024-01-02 {source}") == ["fresh", "kept"]
 
 
 def test_ready_made_jobs_are_listed_and_run(spark, extracts, tmp_path, capsys):

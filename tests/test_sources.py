@@ -148,13 +148,16 @@ def test_no_chats_still_have_all_columns(spark):
     assert set(schemas.CHAT_TABLE.names) < set(normalize(records(spark)).columns)
 
 
-def test_day_by_day_pull_tells_a_failed_day_from_an_empty_one(any_session, tmp_path):
+def test_day_by_day_pull_retries_and_tells_a_failed_day_from_an_empty_one(any_session, tmp_path):
+    tried = set()
+
     def open_url(request, timeout):
         asked = dict(parse_qsl(urlsplit(request.full_url).query))
         day = asked["date_from"]
         assert asked == {"date_from": day, "date_to": day, "app_id": "w 1", "timezone": "UTC"}
         assert (request.get_header("Authorization"), timeout) == ("Basic ZGVtbzpub25l", 60)
-        if day == "2024-01-03":
+        if day == "2024-01-03" or day not in tried:
+            tried.add(day)
             raise TimeoutError
         if day == "2024-01-04":
             raise HTTPError(request.full_url, 503, "busy", {}, io.BytesIO(b"busy"))
@@ -164,7 +167,8 @@ def test_day_by_day_pull_tells_a_failed_day_from_an_empty_one(any_session, tmp_p
         return answer
 
     (tmp_path / "secret").write_text("demo:none\n")
-    source = HttpSource("https://chat.test", BasicAuth(f"{tmp_path}/secret"), 2, open_url=open_url)
+    headers = BasicAuth(f"{tmp_path}/secret")
+    source = HttpSource("https://chat.test", headers, 2, retry_pauses=[0], open_url=open_url)
     request = ChatRequest(january(1), january(4), app_id="w 1", visitor_id="", timezone="UTC")
     report = pull_by_day(any_session, source, request, NOW, f"{tmp_path}/landing")
 

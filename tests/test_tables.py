@@ -1,5 +1,6 @@
 """Writing partitioned tables and staging, also when tasks fail."""
 
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -42,6 +43,14 @@ def test_a_dropped_date_leaves_no_file_that_a_later_append_could_revive(table, r
     assert values(table.read(), "key") == ["a2", "b", "n2"]
 
 
+def test_placeholder_dates_survive_being_rewritten(warehouse, rows):
+    table = warehouse.dated_table("things", "day")
+    dates = [date.min, date(1582, 10, 10), date.max]
+    table.append(rows(*(("a", day) for day in dates)))
+    assert table.rewrite(table.dates(), lambda stored: stored).dates == set(dates)
+    assert values(table.read(), "day") == dates
+
+
 def test_append_matches_columns_by_name_and_widens_the_table(spark, table):
     with keeping_files(table, ONE, TWO, None):
         table.append(frame(spark, "day date, tags array<string>", [(ONE, [])]))
