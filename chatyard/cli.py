@@ -85,7 +85,7 @@ def stream(options: Namespace) -> None:
 
 def report(options: Namespace) -> None:
     """Print the number of stored chats and the volume of the recent days."""
-    print(check_quality(_warehouse(options), run_date(options.run_time)))
+    print(check_quality(_warehouse(options), run_date(options.run_time)).as_text())
 
 
 def upkeep(options: Namespace) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
@@ -44,8 +44,7 @@ def score_satisfaction(
 
     ``score`` is null only if the training chats lack one of the two labels.
     """
-    timed = with_derived_columns(records).withColumn("exchange", first_exchange(F.col(START)))
-    chats = with_label(current_chats(timed, START, _tokens().alias("tokens")), reviews, "satisfied")
+    chats = with_label(_features(records), reviews, "satisfied")
     chats = materialize(with_split(chats, test_from), "satisfaction-features")
     shown = ["id", "split", "label"]
     labels_in = dict(chats.groupBy("split").agg(F.size(F.collect_set("label"))).collect())
@@ -59,8 +58,7 @@ def score_satisfaction(
     )
     chats = chats.withColumn("target", F.col("label").cast("double"))
     trained = Pipeline(stages=[hashing, regression]).fit(chats.where(in_split(TRAIN)))
-    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
-    scored = save_and_reload(trained, model_folder).transform(chats).withColumn("score", score)
+    scored = _with_score(chats, save_and_reload(trained, model_folder))
 
     predictions = scored.select(*shown, "score")
     if labels_in.get(TEST) != 2:
@@ -69,6 +67,21 @@ def score_satisfaction(
     return ModelRun(predictions, _METRIC, area.evaluate(scored.where(in_split(TEST))), 0.5)
 
 
+def apply_satisfaction_model(records: DataFrame, model_folder: str) -> DataFrame:
+    """Each chat's ``score`` by a model that :func:`score_satisfaction` saved earlier."""
+    return _with_score(_features(records), PipelineModel.load(model_folder)).select("id", "score")
+
+
+def _with_score(chats: DataFrame, model: PipelineModel) -> DataFrame:
+    score = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DECIMALS)
+    return model.transform(chats).withColumn("score", score)
+
+
+def _features(records: DataFrame) -> DataFrame:
+    timed = with_derived_columns(records).withColumn("exchange", first_exchange(F.col(START)))
+    return current_chats(timed, START, _tokens().alias("tokens"))
+
+
 def _tokens() -> Column:
     service = facts(
         state=DESK.state(F.col(START)),

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatyard.functions.messages import visitor_text
@@ -36,7 +36,7 @@ def classify_topics(
     The model is naive Bayes over hashed words: one pass over the training chats, and of fixed size.
     ``predicted_topic`` is always a topic seen in training, and null only if there was none.
     """
-    chats = current_chats(records, START, F.array_distinct(words(visitor_text())).alias("tokens"))
+    chats = current_chats(records, START, _tokens())
     labelled = with_label(chats, reviews, "topic")
     chats = materialize(with_split(labelled, test_from), "topic-features")
     shown = ["id", "split", "label"]
@@ -57,3 +57,13 @@ def classify_topics(
     accuracies = (F.avg((guess == F.col("label")).cast("int")) for guess in guesses)
     held_out = predictions.where(in_split(TEST))
     return ModelRun(predictions, _METRIC, *held_out.agg(*accuracies).first())
+
+
+def apply_topic_model(records: DataFrame, model_folder: str) -> DataFrame:
+    """Each chat's ``predicted_topic`` by a model that :func:`classify_topics` saved earlier."""
+    chats = current_chats(records, _tokens())
+    return PipelineModel.load(model_folder).transform(chats).select("id", "predicted_topic")
+
+
+def _tokens() -> Column:
+    return F.array_distinct(words(visitor_text())).alias("tokens")

@@ -14,6 +14,9 @@ from chatyard.functions.times import local_date, utc_month
 from chatyard.operators.chats import START, current_chats, dated_chats
 from chatyard.operators.volume import chat_count, unique_visitors, volume_measures
 
+# Up to this many apps are sent to every executor, rather than a busy app's chats to one of them.
+_MAX_BROADCAST_APPS = 1_000_000
+
 # The rank of an estimated quantile is off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 2_000
 
@@ -32,6 +35,8 @@ def _is_usable_zone(zone: Column) -> Column:
 def app_days(records: DataFrame, apps: DataFrame, default_zone: str = DESK_ZONE) -> DataFrame:
     """Each app's daily volume in its site's time zone, or in ``default_zone`` if it has none."""
     zones = apps.where(_is_usable_zone(F.col("time_zone"))).select("appId", "time_zone")
+    if apps.count() <= _MAX_BROADCAST_APPS:
+        zones = F.broadcast(zones)
     day = local_date(F.col(START), F.col("time_zone")).alias("local_date")
     return (
         dated_chats(records, "appId", "visitorId", "message_count")

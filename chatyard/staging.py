@@ -82,6 +82,8 @@ class Staging:
 
     def move(self, source: str, target: str) -> None:
         """Make what lies at one path inside the folder, if anything, appear at another."""
+        if not all(path.startswith(f"{self._folder}/") for path in (source, target)):
+            raise ValueError(f"only paths inside {self._folder} can be moved")
         files, old, new = self._file_system(), self._path(source), self._path(target)
         if files.exists(old) and not (files.mkdirs(new.getParent()) and files.rename(old, new)):
             raise OSError(f"cannot move {source} to {target}")

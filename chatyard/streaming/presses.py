@@ -20,7 +20,6 @@ from chatyard.operators.following import with_following_chat
 from chatyard.operators.sessions import SESSION_GAP_SECONDS, session_pieces, with_session
 from chatyard.streaming.runner import for_each_staged_batch
 from chatyard.warehouse.database import Warehouse
-from chatyard.warehouse.journal import Journal
 from chatyard.warehouse.tables import DatedTable, Dates, date_set, dates_in
 
 
@@ -71,15 +70,14 @@ def track_sessions(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWrite
 
     def apply(batch: DataFrame, fingerprint: Decimal | None, first_second: int | None) -> None:
         presses = batch.distinct()
-        journal, step = Journal(warehouse, "visitor_sessions"), f"planned {fingerprint}"
-        if journal.step != step:
+        this_batch = F.lit(str(fingerprint))
+        if not planned.exists() or planned.read().where(F.col("batch") == this_batch).isEmpty():
             fresh = session_pieces(counted.unseen(presses, ["attempt_id"]))
             sessions.create(fresh.withColumn("week", utc_week(F.col("last_press"))).schema)
             reach = F.timestamp_seconds(F.lit(first_second).cast("long") - SESSION_GAP_SECONDS)
             within_reach = sessions.read().where(F.col("week") >= utc_week(reach))
-            planned.rebuild(_session_changes(within_reach, fresh))
-            journal.record(step)
-        changes = planned.read()
+            planned.rebuild(_session_changes(within_reach, fresh).withColumn("batch", this_batch))
+        changes = planned.read().drop("batch")
         grown = changes.where("is_new").drop("is_new")
         sessions.merge(remove=changes, add=grown, key=["visitorId", "session_start"])
         counted.append(presses.select("attempt_id", "week"))

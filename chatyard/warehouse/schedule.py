@@ -27,7 +27,7 @@ class QualityReport:
     #: Chats, messages and visitors of each recent date, newest first.
     recent_days: DataFrame
 
-    def __str__(self) -> str:
+    def as_text(self) -> str:
         """The report for a log or a terminal: the total, and a line for each recent date."""
         days = (
             f"{day.chat_date}: {day.chat_count} chats, {day.total_messages or 0} messages,"
@@ -63,5 +63,5 @@ def load_and_check(
     loaded = reload_window(warehouse, pull, window, run_time)
     compact_cluttered(warehouse.chats, [day for day in loaded.changed_dates if day not in window])
     report = check_quality(warehouse, run_date(run_time))
-    log.info("after the load of %s:\n%s", window, report)
+    log.info("after the load of %s:\n%s", window, report.as_text())
     return loaded, report

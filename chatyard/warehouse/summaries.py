@@ -43,18 +43,26 @@ def _summary_table(warehouse: Warehouse) -> DatedTable:
 
 
 def store_visitor_sketches(warehouse: Warehouse, chats: DataFrame) -> Table:
-    """Store one HyperLogLog sketch of the visitor ids per date.
+    """Add the visitors of some chats to the stored HyperLogLog sketches, one per date.
 
-    Unlike distinct counts, sketches can be combined, so any longer period needs only this table.
+    Unlike distinct counts, sketches can be combined. So it is enough to pass each day's new chats,
+    passing some again does no harm, and any longer period needs only this table.
     """
     counted = with_derived_columns(chats).dropna(subset=["chat_date", "visitorId"])
     # Hashed first because the sketch would skip the empty id.
     sketch = F.hll_sketch_agg(F.xxhash64("visitorId"), _SKETCH_BITS).alias("visitors")
+    sketches = counted.groupBy("chat_date").agg(sketch)
     table = warehouse.table("daily_visitor_sketches")
-    table.rebuild(counted.groupBy("chat_date").agg(sketch))
+    if table.exists():
+        sketches = sketches.union(table.read()).groupBy("chat_date").agg(_merged_sketch())
+    table.rebuild(sketches)
     return table
 
 
+def _merged_sketch() -> Column:
+    return F.hll_union_agg("visitors").alias("visitors")
+
+
 def estimate_visitors(sketches: DataFrame) -> DataFrame:
     """Distinct visitors per ``day``, per ``month`` and over ``all`` time, from daily sketches."""
 
@@ -65,7 +73,7 @@ def estimate_visitors(sketches: DataFrame) -> DataFrame:
             F.hll_sketch_estimate("visitors").alias("visitors_estimate"),
         )
 
-    merged = F.hll_union_agg("visitors").alias("visitors")
+    merged = _merged_sketch()
     months = sketches.groupBy(F.trunc("chat_date", "month").alias("month")).agg(merged)
     overall = sketches.agg(F.min("chat_date").alias("first_date"), merged)
     return (

@@ -108,7 +108,7 @@ def test_the_first_run_creates_the_table_even_without_a_pull(spark, warehouse):
     assert warehouse.chats.read().schema == schemas.CHAT_TABLE
     columns = spark.catalog.listColumns(warehouse.chats.name)
     assert [column.name for column in columns if column.isPartition] == ["chat_date"]
-    assert str(report) == "0 chats stored"
+    assert report.as_text() == "0 chats stored"
 
 
 def test_the_mode_decides_which_pull_a_run_loads(spark, warehouse):
@@ -121,7 +121,7 @@ def test_the_mode_decides_which_pull_a_run_loads(spark, warehouse):
     assert _ids(warehouse) == ["full", "old"]
     _, report = scheduled_run(warehouse, landed, NOW, Mode.INCREMENTAL)
     assert _ids(warehouse) == ["daily", "old"]
-    assert str(report) == "2 chats stored\n2024-01-30: 1 chats, 0 messages, 1 visitors"
+    assert report.as_text() == "2 chats stored\n2024-01-30: 1 chats, 0 messages, 1 visitors"
 
 
 def test_the_report_looks_back_seven_days_and_lists_the_newest_first(warehouse):

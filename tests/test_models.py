@@ -5,17 +5,16 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from chatyard.functions.times import parse_start
 from chatyard.models.common import with_label
 from chatyard.models.duration import predict_durations
 from chatyard.models.forecast import forecast_week
-from chatyard.models.satisfaction import score_satisfaction
+from chatyard.models.satisfaction import apply_satisfaction_model, score_satisfaction
 from chatyard.models.suggestions import opening_exchanges, suggest_replies
 from chatyard.models.themes import discover_themes
-from chatyard.models.topics import classify_topics
+from chatyard.models.topics import apply_topic_model, classify_topics
 from chatyard.sources.datasets import LAYOUTS, read_dataset
 from tests.rows import NOW, at, chat, frame, message, records, values
 
@@ -48,12 +47,12 @@ def test_topics(deliveries, reviews, tmp_path):
     assert run.baseline == pytest.approx((test.label == train.label.mode()[0]).mean())
     assert run.score > run.baseline + 0.3
     assert set(chats.predicted_topic) <= set(train.label)
-    assert PipelineModel.load(f"{tmp_path}/model").stages
 
     relabelled = _with_other_test_labels(reviews, run, "topic", "unheard of")
     again = classify_topics(deliveries, relabelled, CUT_OFF, f"{tmp_path}/again")
-    shown = ("id", "predicted_topic")
-    assert values(again.predictions, *shown) == values(run.predictions, *shown)
+    predicted = values(run.predictions, "id", "predicted_topic")
+    assert values(again.predictions, "id", "predicted_topic") == predicted
+    assert values(apply_topic_model(deliveries, f"{tmp_path}/model")) == predicted
 
 
 def test_satisfaction(deliveries, reviews, tmp_path):
@@ -66,7 +65,9 @@ def test_satisfaction(deliveries, reviews, tmp_path):
 
     relabelled = _with_other_test_labels(reviews, run, "satisfied", ~F.col("satisfied"))
     again = score_satisfaction(deliveries, relabelled, CUT_OFF, f"{tmp_path}/again")
-    assert values(again.predictions, "id", "score") == values(run.predictions, "id", "score")
+    scores = values(run.predictions, "id", "score")
+    assert values(again.predictions, "id", "score") == scores
+    assert values(apply_satisfaction_model(deliveries, f"{tmp_path}/model")) == scores
 
 
 def test_one_label_gives_a_topic_but_no_satisfaction_score(spark, tmp_path):

@@ -39,6 +39,7 @@ NEED_NO_BODIES = [
     "weekly_demand_profile",
 ]
 READ_BODIES = ["card_number_audit", "frequent_questions_approx", "transcript_search"]
+BROADCAST_AFTER_COUNTING = ["app_local_day_summary"]
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +62,8 @@ def plan_of(session, extracts, capsys):
 @pytest.mark.parametrize("name", NEED_NO_BODIES + READ_BODIES)
 def test_report_stays_in_the_jvm_and_reads_bodies_only_if_it_must(plan_of, name):
     plan = plan_of(name)
-    assert not re.search("Python|Pandas|Cartesian|Broadcast", plan)
+    assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
+    assert ("Broadcast" in plan) == (name in BROADCAST_AFTER_COUNTING)
     assert bool(re.search("ReadSchema: .*body", plan)) == (name in READ_BODIES)
 
 
@@ -70,6 +72,11 @@ def test_groups_are_cut_to_their_top_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+def test_too_many_apps_are_not_broadcast(plan_of, monkeypatch):
+    monkeypatch.setattr("chatyard.reports.traffic._MAX_BROADCAST_APPS", 3)
+    assert "Broadcast" not in plan_of("app_local_day_summary")
+
+
 def test_request_parameters_reach_the_scan(plan_of):
     assert "EqualTo(appId,w-101)" in plan_of("app_range_extract")
     assert "EqualTo(visitorId," in plan_of("visitor_history_extract")
