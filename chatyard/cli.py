@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatyard.dates import DateRange, Mode, pull_window, run_date
 from chatyard.plans.catalogue import all_jobs
+from chatyard.plans.parameters import defaults, read_instant, read_parameters
 from chatyard.session import local_session
 from chatyard.sources import landing
 from chatyard.sources.api import BasicAuth, HttpSource, pull_by_day
@@ -106,14 +107,16 @@ def erase(options: Namespace) -> None:
 
 
 def jobs(_options: Namespace) -> None:
-    """List the ready-made jobs."""
+    """List the ready-made jobs with their parameters."""
     for name, function in all_jobs().items():
-        print(f"{name:28}{_summary(function)}")
+        print(f"{name:28}{_summary(function)}", *(f"[{key}=]" for key in defaults(function)))
 
 
 def job(options: Namespace) -> None:
     """Run a ready-made job over a folder of Parquet extracts."""
-    result = all_jobs()[options.name](_spark(), options.data_dir)
+    function = all_jobs()[options.name]
+    arguments = read_parameters(function, options.parameters)
+    result = function(_spark(), options.data_dir, **arguments)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -148,17 +151,12 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0]
 
 
-def _instant(text: str) -> datetime:
-    moment = datetime.fromisoformat(text)
-    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
-
-
 def _parser() -> ArgumentParser:
     table, landed, api, dates = (ArgumentParser(add_help=False) for _ in range(4))
     table.add_argument("--database", required=True, help="the database; created if absent")
     table.add_argument("--location", help="the folder of a new database")
     table.add_argument(
-        "--run-time", type=_instant, default=datetime.now(UTC), help="ISO time; default: now, UTC"
+        "--run-time", type=read_instant, default=datetime.now(UTC), help="ISO time; default: now"
     )
     landed.add_argument("--landing", required=True, help="the folder of landed responses")
     api.add_argument("--url", help="pull from this chat-history endpoint first, day by day")
@@ -195,5 +193,6 @@ def _parser() -> ArgumentParser:
     one_job = add(job)
     one_job.add_argument("name", choices=all_jobs(), metavar="name", help="see the jobs command")
     one_job.add_argument("data_dir", help="the folder of the extracts")
+    one_job.add_argument("parameters", nargs="*", metavar="key=value", help="to replace a default")
     one_job.add_argument("--output", help="a new folder for the result; default: show its top")
     return parser

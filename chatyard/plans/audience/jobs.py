@@ -30,12 +30,12 @@ def traffic_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.rollup(records(spark, data_dir))
 
 
-def top_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_pages(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """Each app's ten pages on which the most chats begin.
 
     These are the pages that leave visitors with the most questions.
     """
-    return traffic.busiest_pages(records(spark, data_dir))
+    return traffic.busiest_pages(records(spark, data_dir), count)
 
 
 def referrer_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatyard.dates import Mode, pull_window, run_date
+from chatyard.dates import DateRange, Mode, pull_window, run_date
+from chatyard.functions.hours import DESK_ZONE
 from chatyard.operators.chats import OVERVIEW, START, normalize, with_derived_columns
 from chatyard.plans import snapshot
 from chatyard.plans.snapshot import DERIVED, TAKEN_AT
@@ -18,8 +19,7 @@ from chatyard.staging import new_folder
 from chatyard.warehouse.batch import record_verdicts
 from chatyard.warehouse.database import Warehouse
 
-_APP_REQUEST = ChatRequest(date(2023, 3, 1), date(2024, 1, 30), app_id="w-101")
-_VISITOR_REQUEST = ChatRequest(app_id="", visitor_id="7d00c0de51a7e001")
+_SINCE_MARCH = DateRange(date(2023, 3, 1), date(2024, 1, 30))
 
 
 def response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,24 +56,30 @@ def chat_normalize(spark: SparkSession, data_dir: str, run_time: datetime = TAKE
 
 
 def app_range_extract(
-    spark: SparkSession, data_dir: str, request: ChatRequest = _APP_REQUEST
+    spark: SparkSession,
+    data_dir: str,
+    app_id: str = "w-101",
+    window: DateRange = _SINCE_MARCH,
+    zone: str = DESK_ZONE,
 ) -> DataFrame:
-    """One app's deliveries for a date range read in the request's time zone.
+    """One app's deliveries for a date range read in a chosen time zone.
 
     It selects as the source's own request parameters do, so it tells what a pull should have
     brought.
     """
+    request = ChatRequest(window.first, window.last, app_id=app_id, timezone=zone)
     chats = request.select(with_derived_columns(snapshot.records(spark, data_dir)))
     return chats.select("record_id", "id", "visitorId", START, "chat_date", "local_date")
 
 
 def visitor_history_extract(
-    spark: SparkSession, data_dir: str, request: ChatRequest = _VISITOR_REQUEST
+    spark: SparkSession, data_dir: str, visitor_id: str = "7d00c0de51a7e001", app_id: str = ""
 ) -> DataFrame:
     """All deliveries of one visitor, with their messages.
 
     It answers a visitor who asks what is held about them, or an agent who needs the whole story.
     """
+    request = ChatRequest(app_id=app_id, visitor_id=visitor_id)
     chats = request.select(with_derived_columns(snapshot.records(spark, data_dir)))
     return chats.select("record_id", "id", "appId", "agentName", START, "messages")
 

@@ -42,12 +42,14 @@ def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.weekly_profile(records(spark, data_dir), attempts(spark, data_dir))
 
 
-def staffing_needs(spark: SparkSession, data_dir: str) -> DataFrame:
+def staffing_needs(
+    spark: SparkSession, data_dir: str, target_level: float = 0.8, answer_seconds: int = 60
+) -> DataFrame:
     """The chat slots each open hour needed to answer 80% of its chats within a minute.
 
     Slots come from the Erlang C formula, applied to the hour's actual chats and durations.
     """
-    return demand.staffing(records(spark, data_dir))
+    return demand.staffing(records(spark, data_dir), target_level, answer_seconds)
 
 
 def message_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +127,10 @@ def repeat_contact_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return agents.repeat_contacts(records(spark, data_dir))
 
 
-def review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def review_sample(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """A repeatable sample of five chats per agent and month for supervisors.
 
     Nobody can choose which chats are drawn, and the weights turn findings into estimates for all
     chats.
     """
-    return agents.sample_for_review(records(spark, data_dir))
+    return agents.sample_for_review(records(spark, data_dir), size)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatyard import cli
 from chatyard.dates import HISTORY_START, DateRange
 from chatyard.plans.catalogue import all_jobs
+from chatyard.plans.parameters import read_parameters
 from chatyard.sources.datasets import LAYOUTS
 from chatyard.sources.landing import land
 from chatyard.warehouse.database import Warehouse
@@ -92,8 +93,24 @@ def test_a_fresh_pull_is_loaded_only_if_every_day_arrived(
 def test_ready_made_jobs_are_listed_and_run(spark, extracts, tmp_path, capsys):
     cli.main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())
-    cli.main(["job", "load_dry_run", extracts["awkward"], "--output", f"{tmp_path}/result"])
-    assert values(spark.read.parquet(f"{tmp_path}/result"), "mode") == ["full", "incremental"]
+    result = f"{tmp_path}/result"
+    cli.main(["job", "top_pages", extracts["awkward"], "count=2", "--output", result])
+    assert set(values(spark.read.parquet(result), "page_rank")) == {1, 2}
+
+
+def test_parameters_are_read_like_their_defaults():
+    jobs = all_jobs()
+    ranges = "ranges=2024-01-01..2024-01-03,2024-01-09"
+    assert read_parameters(jobs["delete_date_range"], [ranges]) == {
+        "ranges": (days(1, 3), days(9, 9))
+    }
+    expiry = ["keep_days=30", "run_time=2024-01-31T13:00-05:00"]
+    assert read_parameters(jobs["contact_detail_expiry"], expiry) == {
+        "keep_days": 30,
+        "run_time": NOW,
+    }
+    with pytest.raises(ValueError, match="its parameters are"):
+        read_parameters(jobs["top_pages"], ["limit=3"])
 
 
 def test_every_job_is_documented():
