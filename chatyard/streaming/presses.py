@@ -35,7 +35,7 @@ def count_demand(
     presses, demand = warehouse.dated_table("demand_presses", "week"), demand_table(warehouse)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        weeks = presses.append(batch).dates
+        weeks = presses.append(batch.distinct()).dates
         counts = presses.read_dates(weeks).groupBy("appId", "hour_start", "week").agg(
             hours.state(F.col("hour_start")).alias("state"),
             F.count_distinct("attempt_id").alias("attempts"),
@@ -126,7 +126,7 @@ def track_abandoned(
     )
 
     def apply(batch: DataFrame, own_weeks: list[str]) -> None:
-        starts.append(batch.dropna(subset=[START]).select(*chats.columns))
+        starts.append(batch.dropna(subset=[START]).select(*chats.columns).distinct())
         # A chat just after midnight on Monday may follow a press of the week before.
         weeks = _with_neighbours(dates_in(own_weeks), -1, among=abandoned.dates())
         near = starts.read_dates(_with_neighbours(weeks, +1, among=starts.dates()))

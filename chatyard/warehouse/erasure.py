@@ -13,7 +13,7 @@ from chatyard.functions.text import email_key, non_empty
 from chatyard.staging import Staging
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.quarantine import RECORDS_WITHOUT_ID, STRAY_CHATS
-from chatyard.warehouse.tables import DatedTable
+from chatyard.warehouse.tables import FILE_SALT, DatedTable, with_file_salt
 
 log = logging.getLogger(__name__)
 
@@ -53,30 +53,30 @@ def _identifiers() -> dict[str, Column]:
 
 
 def _erase_from(table: DatedTable, named: DataFrame, staging: Staging) -> tuple[DataFrame, int]:
-    """Delete the named chats. Return their ``rows`` per date, visitor and email, and their number.
+    """Delete the named chats. Return their ``rows`` by visitor and email, and their number.
 
-    There is one equi-join per identifier rather than one join on OR. As ``named`` is staged, Spark
-    broadcasts it while it is small, and otherwise splits the partition of a very busy visitor.
+    They are found from the identifiers alone, by one equi-join for each rather than one on OR.
     """
-    identifiers = _identifiers()
+    key = [FILE_SALT, *_identifiers()]
 
-    def joined(chats: DataFrame, kind: str, how: str) -> DataFrame:
+    def keyed(chats: DataFrame) -> DataFrame:
+        return with_file_salt(chats).withColumns(_identifiers())
+
+    def named_by(kind: str) -> DataFrame:
+        holders = keyed(table.read()).dropna(subset=[kind])
+        counted = holders.groupBy(table.date_column, *key).agg(F.count("*").alias("rows"))
         of_kind = named.where(F.col("kind") == kind)
-        return chats.join(of_kind, identifiers[kind] == F.col("wanted"), how)
-
-    by_id = joined(table.read(), "visitor", "left_semi")
-    by_email_alone = joined(joined(table.read(), "email", "left_semi"), "visitor", "left_anti")
-    matches, tally = staging.keep_and_measure(
-        by_id.union(by_email_alone)
-        .withColumns(identifiers)
-        .groupBy(table.date_column, *identifiers)
-        .agg(F.count("*").alias("rows")),
-        rows=F.coalesce(F.sum("rows"), F.lit(0)),
-    )
-    table.rewrite(
-        table.dates_of(matches),
-        lambda chats: joined(joined(chats, "visitor", "left_anti"), "email", "left_anti"),
-    )
+        return counted.join(of_kind, F.col(kind) == F.col("wanted"), "left_semi")
+
+    either = named_by("visitor").union(named_by("email")).distinct()
+    matches, tally = staging.keep_and_measure(either, rows=F.coalesce(F.sum("rows"), F.lit(0)))
+
+    def spared(chats: DataFrame) -> DataFrame:
+        rows = keyed(chats)
+        same = [rows[name].eqNullSafe(matches[name]) for name in key]
+        return rows.join(matches, same, "left_anti").select(*chats.columns)
+
+    table.rewrite(table.dates_of(matches), spared)
     return matches, tally["rows"]
 
 

@@ -11,13 +11,13 @@ from chatyard.functions.messages import message_count
 from chatyard.operators.messages import FLAT_NAMES, nest
 from chatyard.staging import Staging
 from chatyard.warehouse.database import Warehouse
-from chatyard.warehouse.tables import Table
+from chatyard.warehouse.tables import FILE_SALT, Table, with_file_salt
 
 log = logging.getLogger(__name__)
 
 
 def orphan_messages(warehouse: Warehouse) -> Table:
-    """The quarantine of old messages that belong to no stored chat."""
+    """The quarantine of old messages that belong to no stored chat, each of them once."""
     return warehouse.table("orphan_messages")
 
 
@@ -30,26 +30,28 @@ def fold_in_messages(warehouse: Warehouse) -> None:
     table, retired = warehouse.chats, warehouse.messages
     if not retired.exists():
         return
-    flat = retired.read()
+    flat = _distinct_messages(retired.read())
     lacks_messages = F.coalesce("message_count", F.lit(0)) == 0
     with Staging(warehouse.spark) as staging:
-        chats = table.read().select("id", "chat_date", lacks_messages).distinct()
-        stored = staging.keep(chats.toDF("chat_id", "chat_date", "is_bare"))
+        keys = with_file_salt(table.read()).select("id", "chat_date", FILE_SALT, lacks_messages)
+        stored = staging.keep(keys.toDF("chat_id", "chat_date", FILE_SALT, "is_bare").distinct())
         orphans = orphan_messages(warehouse).rebuild(flat.join(stored, "chat_id", "left_anti"))
 
         bare = stored.where("is_bare")
-        lists = staging.keep(nest(_distinct_messages(flat).join(bare, "chat_id", "left_semi")))
+        lists = staging.keep(bare.join(nest(flat.join(bare, "chat_id", "left_semi")), "chat_id"))
+        found = lists.select("chat_id", FILE_SALT, "messages").toDF("id", FILE_SALT, "recovered")
 
         def completed(chats: DataFrame) -> DataFrame:
             recovered = F.when(lacks_messages, F.col("recovered"))
             return (
-                chats.join(lists.toDF("id", "recovered"), "id", "left")
+                with_file_salt(chats)
+                .join(found, ["id", FILE_SALT], "left")
                 .withColumn("messages", F.coalesce(recovered, "messages"))
                 .withColumn("message_count", message_count())
-                .drop("recovered")
+                .select(*chats.columns)
             )
 
-        dates = table.dates_of(bare.join(lists, "chat_id", "left_semi"))
+        dates = table.dates_of(lists)
         table.rewrite(dates, completed)
     retired.drop()
     log.info("completed chats on %d dates; quarantined %d orphan messages", len(dates), orphans)

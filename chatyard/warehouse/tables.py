@@ -24,6 +24,9 @@ from chatyard.session import SPLIT_HOT_KEYS, temporary_defaults
 #: Dates of partitions. ``None`` names the partition of the undated rows.
 Dates = frozenset[date | None]
 
+#: The column that :func:`with_file_salt` adds.
+FILE_SALT = "file_salt"
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 # Spread even a small batch over the cores: it may still open a file for every date.
@@ -174,7 +177,7 @@ class DatedTable(Table):
         """Delete the stored rows that ``remove`` names by key and date, and insert ``add``.
 
         The dates in ``remove`` are rewritten; a date that only gains rows is appended to. Both
-        frames are read more than once.
+        frames are read more than once. A key that may be very common should include the file salt.
         """
         self.create(add.schema)
         touched = remove.select(self.date_column, F.lit(True).alias("loses")).union(
@@ -185,8 +188,9 @@ class DatedTable(Table):
         replaced = loses.keys() - appended
 
         def merged(stored: DataFrame) -> DataFrame:
-            kept = stored.join(remove.select(*key), list(key), "left_anti")
-            return kept.unionByName(add.where(~self.on(appended)), allowMissingColumns=True)
+            kept = with_file_salt(stored).join(remove.select(*key), list(key), "left_anti")
+            added = add.where(~self.on(appended))
+            return kept.drop(FILE_SALT).unionByName(added, allowMissingColumns=True)
 
         change = self.rewrite(replaced, merged)
         if appended:
@@ -229,6 +233,15 @@ class DatedTable(Table):
             )
 
 
+def with_file_salt(stored: DataFrame) -> DataFrame:
+    """Add to rows read from a table a number for the file that each lies in.
+
+    A change first finds its rows by their distinct keys and salts, and then joins the whole rows on
+    both. However many rows share a key, no task then gets more of them than one file holds.
+    """
+    return stored.withColumn(FILE_SALT, F.xxhash64("_metadata.file_path"))
+
+
 def date_set(day: Column | str) -> Column:
     """An aggregate of a column's distinct dates, the null date included, for :func:`dates_in`."""
     return F.collect_set(partition_name(day))

@@ -14,6 +14,7 @@ from chatyard.operators.chats import current_chats, normalize
 from chatyard.staging import Staging
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.quarantine import hold_records_without_id
+from chatyard.warehouse.tables import FILE_SALT, with_file_salt
 
 log = logging.getLogger(__name__)
 
@@ -37,10 +38,10 @@ def upsert_chats(warehouse: Warehouse, records: DataFrame, run_time: datetime) -
     newest = current_chats(records, *(field for field in schemas.CHAT_FIELDS if field != "id"))
     with Staging(warehouse.spark) as staging:
         chats, merged = staging.keep_and_measure(normalize(newest, run_time), ids=F.count("*"))
-        stored = table.read().select("id", "chat_date").distinct()
+        stored = with_file_salt(table.read()).select("id", "chat_date", FILE_SALT).distinct()
         outdated = staging.keep(stored.join(chats.select("id"), "id", "left_semi"))
         replaced = outdated.select("id").distinct().count()
-        table.merge(remove=outdated, add=chats, key=["id"])
+        table.merge(remove=outdated, add=chats, key=["id", FILE_SALT])
     counts = UpsertCounts(merged["ids"] - replaced, replaced)
     log.info("inserted %d and replaced %d chats in %s", *counts, table.name)
     return counts

@@ -1,5 +1,6 @@
 """What upkeep reports, logs and leaves alone. Contacts and card numbers here are made up."""
 
+from chatyard.schemas import CHAT_TABLE
 from chatyard.sources.datasets import LAYOUTS
 from chatyard.warehouse import cleanup, loads, privacy
 from chatyard.warehouse.erasure import erase_visitors, erasure_log
@@ -98,6 +99,21 @@ def test_fold_in_also_takes_the_current_flat_layout(warehouse):
     assert values(warehouse.chats.read(), "messages") == [[message(sent=1_999)]] * 2
 
 
+def test_copies_that_lie_in_many_files_are_all_completed_erased_and_replaced(spark, warehouse):
+    for _ in range(3):
+        store(warehouse, *[chat("a", 1), chat("a", None), chat("b", 1, visitorId="v")] * 2)
+    old = [("a", "visitor", None, 0, "old")]
+    warehouse.messages.rebuild(frame(spark, LAYOUTS["legacy_messages"], old))
+
+    fold_in_messages(warehouse)
+    assert values(warehouse.chats.read(), "message_count") == [1] * 12 + [None] * 6
+    asked = frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, "v")])
+    assert erase_visitors(warehouse, asked, NOW) == 6
+    assert upsert_chats(warehouse, records(spark, chat("a", 2)), NOW) == (0, 1)
+    assert values(warehouse.chats.read(), "id", "chat_date") == [("a", january(2))]
+    assert warehouse.chats.read().schema == CHAT_TABLE
+
+
 def test_masking_cards_rewrites_only_their_dates(warehouse):
     said = [None, message(body=None), message(body="use 4111-1111-1111-1111")]
     store(warehouse, chat("card", 1, messages=said), chat("clean", 2, messages=[message()]))
