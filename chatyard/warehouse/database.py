@@ -35,8 +35,10 @@ class Warehouse:
         return cls(spark, f"chatyard_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
 
     def table(self, name: str) -> Table:
-        """An unpartitioned table of this database."""
-        return Table(self.spark, f"{self.database}.{name}")
+        """An unpartitioned table of this database, after finishing any rebuild that was cut off."""
+        table = Table(self.spark, f"{self.database}.{name}")
+        table.finish_rebuild()
+        return table
 
     def dated_table(self, name: str, date_column: str) -> DatedTable:
         """A table of this database that is partitioned by ``date_column``."""

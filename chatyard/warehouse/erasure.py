@@ -17,6 +17,8 @@ from chatyard.warehouse.tables import FILE_SALT, DatedTable, with_file_salt
 
 log = logging.getLogger(__name__)
 
+_KEY = (FILE_SALT, "visitor", "email")
+
 
 def erasure_log(warehouse: Warehouse) -> DatedTable:
     """``rows_matched`` in the chat table per ``request_id`` and run. It holds no personal data."""
@@ -28,8 +30,8 @@ def erase_visitors(warehouse: Warehouse, requests: DataFrame, run_time: datetime
 
     A request names the chats with exactly its ``visitorId``, unless that is empty, and those with
     its ``visitorEmail`` in any case and padding, unless that is a placeholder. A match does not
-    spread to other chats. Dates without a match are not rewritten. Chats that wait in a quarantine
-    are erased as well; raw response bodies are not searched.
+    spread to other chats. Dates without a match are not rewritten. Quarantined chats and the flat
+    messages table are cleared as well; raw response bodies are not searched.
     """
     wanted = requests.withColumns(_identifiers()).select("request_id", *_identifiers())
     with Staging(warehouse.spark) as staging:
@@ -37,13 +39,23 @@ def erase_visitors(warehouse: Warehouse, requests: DataFrame, run_time: datetime
         named = staging.keep(listed.dropna().distinct())
         for quarantine in (STRAY_CHATS.table(warehouse), RECORDS_WITHOUT_ID.table(warehouse)):
             if quarantine.exists():
-                _erase_from(quarantine, named, staging)
-        matches, erased = _erase_from(warehouse.chats, named, staging)
+                _delete(quarantine, staging.keep(_matches(quarantine, named)))
+
+        matches, tally = staging.keep_and_measure(
+            _matches(warehouse.chats, named), rows=F.coalesce(F.sum("rows"), F.lit(0))
+        )
+        # The messages go first, because only the chats say which they are.
+        if tally["rows"] and warehouse.messages.exists():
+            doomed = _join(warehouse.chats.read(), matches, "left_semi")
+            ids = doomed.select(F.col("id").alias("chat_id")).distinct()
+            warehouse.messages.rebuild(warehouse.messages.read().join(ids, "chat_id", "left_anti"))
+        _delete(warehouse.chats, matches)
+
         stamps = {"erased_at": F.lit(run_time), "erased_on": F.lit(run_date(run_time))}
         per_request = _rows_per_request(wanted, matches, staging)
         erasure_log(warehouse).append(per_request.withColumns(stamps))
-    log.info("erased %d rows from %s", erased, warehouse.chats.name)
-    return erased
+    log.info("erased %d rows from %s", tally["rows"], warehouse.chats.name)
+    return tally["rows"]
 
 
 def _identifiers() -> dict[str, Column]:
@@ -52,32 +64,33 @@ def _identifiers() -> dict[str, Column]:
     return {"visitor": visitor, "email": email_key(F.col("visitorEmail"))}
 
 
-def _erase_from(table: DatedTable, named: DataFrame, staging: Staging) -> tuple[DataFrame, int]:
-    """Delete the named chats. Return their ``rows`` by visitor and email, and their number.
+def _keyed(stored: DataFrame) -> DataFrame:
+    return with_file_salt(stored).withColumns(_identifiers())
+
+
+def _matches(table: DatedTable, named: DataFrame) -> DataFrame:
+    """The number of named ``rows`` per date, file, visitor and email.
 
     They are found from the identifiers alone, by one equi-join for each rather than one on OR.
     """
-    key = [FILE_SALT, *_identifiers()]
-
-    def keyed(chats: DataFrame) -> DataFrame:
-        return with_file_salt(chats).withColumns(_identifiers())
 
     def named_by(kind: str) -> DataFrame:
-        holders = keyed(table.read()).dropna(subset=[kind])
-        counted = holders.groupBy(table.date_column, *key).agg(F.count("*").alias("rows"))
+        holders = _keyed(table.read()).dropna(subset=[kind])
+        counted = holders.groupBy(table.date_column, *_KEY).agg(F.count("*").alias("rows"))
         of_kind = named.where(F.col("kind") == kind)
         return counted.join(of_kind, F.col(kind) == F.col("wanted"), "left_semi")
 
-    either = named_by("visitor").union(named_by("email")).distinct()
-    matches, tally = staging.keep_and_measure(either, rows=F.coalesce(F.sum("rows"), F.lit(0)))
+    return named_by("visitor").union(named_by("email")).distinct()
+
+
+def _join(stored: DataFrame, matches: DataFrame, how: str) -> DataFrame:
+    rows = _keyed(stored)
+    same = [rows[name].eqNullSafe(matches[name]) for name in _KEY]
+    return rows.join(matches, same, how).select(*stored.columns)
 
-    def spared(chats: DataFrame) -> DataFrame:
-        rows = keyed(chats)
-        same = [rows[name].eqNullSafe(matches[name]) for name in key]
-        return rows.join(matches, same, "left_anti").select(*chats.columns)
 
-    table.rewrite(table.dates_of(matches), spared)
-    return matches, tally["rows"]
+def _delete(table: DatedTable, matches: DataFrame) -> None:
+    table.rewrite(table.dates_of(matches), lambda stored: _join(stored, matches, "left_anti"))
 
 
 def _rows_per_request(wanted: DataFrame, matches: DataFrame, staging: Staging) -> DataFrame:

@@ -50,6 +50,7 @@ class Table:
     def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
         self.name = name
+        self._successor = f"{name}_next"
 
     def exists(self) -> bool:
         """Whether the catalog knows the table."""
@@ -69,14 +70,19 @@ class Table:
         The old table goes only once the new one is complete.
         """
         written = Observation()
-        successor = f"{self.name}_next"
         counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.format("parquet").mode("overwrite").saveAsTable(successor)
-        if self.exists():
-            self.drop()
-        self.spark.sql(f"ALTER TABLE {successor} RENAME TO {self.name}")
+        with temporary_defaults(self.spark, SPLIT_HOT_KEYS):
+            counted.write.format("parquet").mode("overwrite").saveAsTable(self._successor)
+        self.finish_rebuild()
         return written.get["rows"]
 
+    def finish_rebuild(self) -> None:
+        """Put a rebuilt table in place, if one is waiting. Spark lists it only when it is whole."""
+        if self.spark.catalog.tableExists(self._successor):
+            if self.exists():
+                self.drop()
+            self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.name}")
+
 
 class DatedTable(Table):
     """A table partitioned by one date column.

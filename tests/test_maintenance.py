@@ -73,6 +73,15 @@ def test_erasure_logs_each_request_without_personal_data(spark, warehouse):
     assert values(logged) == [(1, 3), (2, 2), (3, 0)]
 
 
+def test_erasure_takes_the_visitors_flat_messages_along(spark, warehouse):
+    said = [message()]
+    store(warehouse, chat("a", visitorEmail="ana@x", messages=said), chat("b", messages=said))
+    loads.rebuild_messages(warehouse, warehouse.chats.read())
+    asked = frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, None, "ana@x")])
+    erase_visitors(warehouse, asked, NOW)
+    assert values(warehouse.messages.read(), "chat_id") == ["b"]
+
+
 def test_fold_in_fills_bare_chats_keeps_orphans_and_drops_the_old_table(spark, warehouse):
     own = [message(body="own")]
     store(warehouse, chat("bare", 1, messages=[]), chat("whole", 2, messages=own), chat(None, 2))

@@ -82,6 +82,21 @@ def test_a_failed_write_raises_and_changes_nothing(warehouse, table):
     assert values(table.read()) == values(whole.read()) == before
 
 
+def test_a_rebuild_that_stops_after_dropping_the_old_table_is_finished_later(spark, warehouse):
+    table = warehouse.table("whole")
+    table.rebuild(spark.range(1))
+    drop = table.drop
+
+    def drop_and_stop():
+        drop()
+        raise InterruptedError
+
+    table.drop = drop_and_stop
+    with pytest.raises(InterruptedError):
+        table.rebuild(spark.range(2))
+    assert values(warehouse.table("whole").read()) == [0, 1]
+
+
 def test_a_retried_task_neither_doubles_nor_miscounts_rows(spark, table):
     def fail_at_first(batches):
         yield from batches
