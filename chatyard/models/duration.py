@@ -44,7 +44,8 @@ def predict_durations(records: DataFrame, test_from: datetime) -> ModelRun:
     model = Pipeline(stages=[hashing, regression]).fit(training)
 
     in_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(DAY_SECONDS)))
-    predicted = F.exp(in_range).alias("predicted_duration")
+    # Further decimals would only show the order in which the tasks' sums were added up.
+    predicted = F.round(F.exp(in_range), 3).alias("predicted_duration")
     predictions = model.transform(later).select("id", "duration", predicted)
     guesses = (F.col("predicted_duration"), F.lit(median))
     errors = (F.avg(F.abs(F.ln(guess / F.col("duration")))) for guess in guesses)
