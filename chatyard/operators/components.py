@@ -33,9 +33,9 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
         if not size["edges"]:
             break
         merges.append(_leaders(edges, seed=len(merges), staging=staging))
-        for end in ("node", "neighbour"):
-            renamed = edges.join(merges[-1].toDF(end, "leader"), end)
-            edges = renamed.withColumn(end, F.col("leader")).drop("leader")
+        # Renaming one end turns a star's edges into copies, which must not all meet in one task.
+        half_renamed = _renamed(edges, "node", merges[-1]).distinct()
+        edges = _renamed(half_renamed, "neighbour", merges[-1])
 
     components = edges.toDF("node", "component")
     for leaders in reversed(merges):
@@ -45,6 +45,12 @@ def connected_components(links: DataFrame, staging: Staging) -> DataFrame:
     return components
 
 
+def _renamed(edges: DataFrame, end: str, leaders: DataFrame) -> DataFrame:
+    """The edges with one of their ends replaced by its leader."""
+    led = edges.join(leaders.toDF(end, "leader"), end)
+    return led.withColumn(end, F.col("leader")).drop("leader")
+
+
 def _leaders(edges: DataFrame, seed: int, staging: Staging) -> DataFrame:
     """Each ``node`` with its ``leader``, the first-ranked node within two links of it.
 
