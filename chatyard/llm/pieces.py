@@ -128,6 +128,7 @@ def _encoded(vocabulary: Vocabulary, chunk: pa.Array) -> list[pa.Array]:
     texts = Texts(pc.if_else(pc.equal(chunk, ""), chunk, marked), after=b"")
     joined = np.zeros(len(texts.data) + 1, bool)
     joined[1:-1] = vocabulary.joins[texts.data[:-1].astype(np.uint16) << 8 | texts.data[1:]]
+    joined[texts.bounds] = False
     cuts = np.flatnonzero(~joined)
     segments = texts.spans(cuts[:-1], cuts[1:])
     numbers, distinct = segments.numbered()
