@@ -95,6 +95,7 @@ def tokenize(page: str) -> list[Token]:
     tokens, elements = _parse(page)
     words_before = [0, *accumulate(token.words for token in tokens)]
     titles_before = _running_count(tokens, (e for e in elements if e.tag == "h1"))
+    paragraphs_before = _running_count(tokens, (e for e in elements if e.tag == "p"))
     mains_before = _running_count(tokens, (e for e in elements if e.tag == "main"))
 
     kept: list[Token] = []
@@ -115,6 +116,9 @@ def tokenize(page: str) -> list[Token]:
         elif not words and tokens[first].kind == "box":
             stand_in = "empty"
         else:
+            # A cell that holds paragraphs lays out the page, and is no part of a table of data.
+            if element.tag == "td" and paragraphs_before[last] > paragraphs_before[first] + 1:
+                tokens[first].kind = tokens[last - 1].kind = "box"
             if _declared_zone(element):
                 candidates.append(element)
                 article_end = max(article_end, last)
@@ -165,18 +169,23 @@ def _mark_zones(tokens: list[Token], candidates: list[_Element], titles_before:
 
 
 def _parse(page: str) -> tuple[list[Token], list[_Element]]:
-    """All tokens, and the elements in the order they open. Any left open end with their parent."""
+    """All tokens, end tags that are only implied included, and the elements as they open."""
     tokens: list[Token] = []
     elements: list[_Element] = []
     stack, open_tags = [_Element("", frozenset(), "loose_word", 0)], Counter()
 
-    def close(tag: str) -> _Element:
+    def add_tag(tag: str, offset: int) -> None:
+        group = _GROUP_OF.get(tag, "inline")
+        tokens.append(Token(group, offset, ends_block=group not in _WITHIN_BLOCK))
+
+    def close(tag: str, offset: int) -> None:
         while True:
             element = stack.pop()
+            add_tag(element.tag, offset)
             element.last = len(tokens)
             open_tags[element.tag] -= 1
             if element.tag == tag:
-                return element
+                return
 
     def add_text(start: int, end: int) -> None:
         if start < end:
@@ -189,28 +198,26 @@ def _parse(page: str) -> tuple[list[Token], list[_Element]]:
         position = markup.end()
         if not markup["tag"]:
             continue
-        tag = markup["tag"].lower()
-        group = _GROUP_OF.get(tag, "inline")
-        token = Token(group, markup.start(), ends_block=group not in _WITHIN_BLOCK)
+        tag, offset = markup["tag"].lower(), markup.start()
         if markup["end"]:
-            if open_tags[tag]:
-                close(tag).last += 1
-        else:
-            if open_tags["head"] and tag not in _HEAD_TAGS:
-                close("head")
-            if open_tags["p"] and token.ends_block:
-                close("p")
-            if stack[-1].tag == tag and tag in _SELF_ENDING_TAGS:
-                close(tag)
-            closes_itself = group == "inline" and markup["attributes"].endswith("/")
-            if tag not in _VOID_TAGS and not closes_itself:
-                word_kind = _word_kind(group, stack[-1].word_kind)
-                stack.append(_Element(tag, _names(markup["attributes"]), word_kind, len(tokens)))
-                elements.append(stack[-1])
-                open_tags[tag] += 1
-        tokens.append(token)
+            (close if open_tags[tag] else add_tag)(tag, offset)
+            continue
+        group = _GROUP_OF.get(tag, "inline")
+        if open_tags["head"] and tag not in _HEAD_TAGS:
+            close("head", offset)
+        if open_tags["p"] and group not in _WITHIN_BLOCK:
+            close("p", offset)
+        if stack[-1].tag == tag and tag in _SELF_ENDING_TAGS:
+            close(tag, offset)
+        closes_itself = group == "inline" and markup["attributes"].endswith("/")
+        if tag not in _VOID_TAGS and not closes_itself:
+            word_kind = _word_kind(group, stack[-1].word_kind)
+            stack.append(_Element(tag, _names(markup["attributes"]), word_kind, len(tokens)))
+            elements.append(stack[-1])
+            open_tags[tag] += 1
+        add_tag(tag, offset)
     add_text(position, len(page))
-    close("")
+    close("", len(page))
     return tokens, elements
 
 
