@@ -39,7 +39,7 @@ class Tagger:
     field: LinearChainCrf
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
-        """The spans in each text."""
+        """The spans in each text. A span that is continued but was never begun is none."""
         tokens = ShapedTokens(texts)
         states = self.field.decode(tokens.features(self.lexicon), tokens.lines)
         kinds = (states - 1) // 2
@@ -51,7 +51,7 @@ class Tagger:
 
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
         found = np.column_stack([kinds[first], *tokens.code_points(first, last)])
-        for kind, text, start, end in found.tolist():
+        for kind, text, start, end in found[states[first] % 2 == 1].tolist():
             spans[text].append(Span(self.kinds[kind], start, end))
         return spans
 

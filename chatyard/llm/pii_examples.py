@@ -163,9 +163,13 @@ class _Example:
         words = pick([self._words] * 9 + [_FILLER])
         first = self._chance.randrange(max(1, len(words) - PHRASE_WORDS))
         phrase = words[first : first + PHRASE_WORDS]
+        forms = pick([PERSONAL, PERSONAL, HARMLESS, ["{word}"]])
+        if forms is not PERSONAL:
+            # Headings and shouting are no names.
+            phrase = list(map(pick([str, str, str, str.title, str.upper]), phrase))
         cut = self._chance.randint(0, len(phrase))
         self._text = "".join(f"{word} " for word in phrase[:cut])
-        self._write(pick(pick([PERSONAL, PERSONAL, HARMLESS, ["{word}"]])))
+        self._write(pick(forms))
         return " ".join([self._text + pick(["", "", "", ".", ","]), *phrase[cut:]]), self._spans
 
     def _write(self, form: str) -> None:
