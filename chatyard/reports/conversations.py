@@ -17,7 +17,7 @@ from chatyard.functions.text import (
 )
 from chatyard.functions.times import millis_as_text, plausible_millis
 from chatyard.operators.chats import current_chats
-from chatyard.sources.responses import ANY_LENGTH
+from chatyard.sources.responses import ANY_SIZE
 
 
 def timeline(records: DataFrame, hours: OpeningHours = DESK) -> DataFrame:
@@ -69,7 +69,7 @@ def export_transcripts(records: DataFrame, folder: str) -> DataFrame:
     """Write the transcripts as JSON lines to a new folder, and return a frame that reads them."""
     rows = transcripts(records)
     rows.write.json(folder)
-    return rows.sparkSession.read.options(**ANY_LENGTH).json(folder, rows.schema, mode="FAILFAST")
+    return rows.sparkSession.read.options(**ANY_SIZE).json(folder, rows.schema, mode="FAILFAST")
 
 
 def _positions_where(values: Column, test: Callable[[Column], Column]) -> Column:

@@ -15,7 +15,7 @@ from chatyard.functions.times import local_date
 from chatyard.operators.chats import START, dated_chats, with_derived_columns
 from chatyard.operators.pulls import date_owners, pull_of_row, with_owner
 from chatyard.operators.runs import date_runs
-from chatyard.sources.responses import is_accepted, judge
+from chatyard.sources.responses import ANY_SIZE, is_accepted, judge
 
 _OBJECTS = "array<map<string, string>>"
 
@@ -87,10 +87,10 @@ def schema_drift(responses: DataFrame) -> DataFrame:
         )
 
     # Read as maps of text, objects keep all their keys, and nested values stay JSON.
-    chats = F.from_json("body", f"chats {_OBJECTS}")["chats"]
+    chats = F.from_json("body", f"chats {_OBJECTS}", ANY_SIZE)["chats"]
     pages = judge(responses).where(is_accepted())
     pages = pages.select("response_id", "pulled_at", F.explode(chats).alias("chat"))
-    messages = F.coalesce(F.from_json(F.col("chat")["messages"], _OBJECTS), F.array())
+    messages = F.coalesce(F.from_json(F.col("chat")["messages"], _OBJECTS, ANY_SIZE), F.array())
     found = F.concat(
         undeclared("chat", F.array("chat"), schemas.CHAT_FIELDS),
         undeclared("message", messages, schemas.MESSAGE_FIELDS),

@@ -17,10 +17,10 @@ from pyspark.sql.types import StructType
 
 from chatyard import schemas
 from chatyard.dates import DateRange
-from chatyard.sources.responses import ANY_LENGTH, accepted_chats, judge, rejected
+from chatyard.sources.responses import ANY_SIZE, accepted_chats, judge, rejected
 
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-_READ_OPTIONS = {"mode": "FAILFAST", **_JSON_OPTIONS, **ANY_LENGTH}
+_READ_OPTIONS = {"mode": "FAILFAST", **_JSON_OPTIONS, **ANY_SIZE}
 
 # Spark puts the subfolders' column last. Declaring it there keeps the layout of a stream the same
 # whether or not anything had landed when it started.

@@ -24,11 +24,11 @@ BAD_JSON = "bad_json"
 API_ERROR = "api_error"
 BAD_TYPES = "bad_types"
 
-#: By default Spark's JSON reader refuses any text of more than 20 million characters.
-ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
+#: By default Spark's JSON reader refuses very long texts and numbers, and deep nesting.
+ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
 
 _STRICT_JSON = {
-    **ANY_LENGTH,
+    **ANY_SIZE,
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "error",
     "allowSingleQuotes": "false",
@@ -126,7 +126,7 @@ def salvaged_chats(refused: DataFrame) -> DataFrame:
     Each chat is cut out as text and parsed on its own. Columns are as in :func:`accepted_chats`.
     """
     page = ["response_id", *schemas.PULL_KEY]
-    texts = F.from_json("body", "chats array<string>")["chats"]
+    texts = F.from_json("body", "chats array<string>", ANY_SIZE)["chats"]
     listed = refused.where(F.col("verdict") == BAD_TYPES).select(
         *page, F.posexplode(texts).alias("index", "body")
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chatyard import schemas
 from chatyard.operators.chats import normalize, with_derived_columns
+from chatyard.reports.pulls import schema_drift
 from chatyard.sources import landing
 from chatyard.sources.api import BasicAuth, HttpSource, pull_by_day
 from chatyard.sources.request import ChatRequest
@@ -27,6 +28,7 @@ VERDICTS = {
     '\n {"apiStatus":\n"Success"} \n': "accepted",
     _page('[{"id": 5, "visitorName": {"a": [1]}, "new": 1.5, "messages": [null, {}]}]'): "accepted",
     _page('[{"duration": -2147483648, "messages": [{"timestamp": 4294967296}]}]'): "accepted",
+    _page(f'[{{"id": {"7" * 1_100}, "new": {"[" * 1_100}{"]" * 1_100}}}]'): "accepted",
     None: "bad_json",
     "": "bad_json",
     "null": "bad_json",
@@ -103,7 +105,7 @@ def test_landing_keeps_every_response_exactly(any_session, tmp_path):
 
     assert values(landing.read_responses(any_session, str(tmp_path))) == values(pages.union(more))
     landed = landing.read_chats(any_session, str(tmp_path))
-    assert landed.chats.count() == 2
+    assert landed.chats.count() == 3
     assert landed.rejected.count() == 2 + sum(v != "accepted" for v in VERDICTS.values())
 
 
@@ -115,6 +117,14 @@ def test_a_body_of_tens_of_megabytes_lands_and_is_read_whole(spark, tmp_path):
     assert values(chats, F.length(F.col("messages.body")[0])) == [25_000_000]
 
 
+def test_a_long_message_hides_neither_new_fields_nor_salvageable_chats(spark):
+    pasted = chat("a", new=1, messages=[{"body": "PASTE", "seen": True}])
+    pages = responses(spark, response([pasted]), response([pasted, chat("b", visits="x"), chat("c")]))
+    pages = pages.withColumn("body", F.replace("body", F.lit("PASTE"), F.repeat(F.lit("x"), 25_000_000)))
+    assert values(schema_drift(pages), "level", "field") == [("chat", "new"), ("message", "seen")]
+    assert values(salvaged_chats(rejected(judge(pages))), "id") == ["a", "c"]
+
+
 def test_bodies_saved_by_another_tool_are_read_as_one_pull(spark, tmp_path):
     (tmp_path / "1.json").write_text(_page(json.dumps([chat("a")], indent=2)))
     (tmp_path / "2.json").write_text("Gateway Timeout")
