@@ -18,6 +18,9 @@ TRAIN = "train"
 TEST = "test"
 OTHER = "other"
 
+#: As ``maxIter``, this leaves it to the tolerance to end a fit.
+UNTIL_CONVERGED = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class ModelRun:

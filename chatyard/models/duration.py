@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from datetime import datetime
 
@@ -15,10 +16,12 @@ from chatyard.functions.hours import DESK
 from chatyard.functions.messages import opening_question
 from chatyard.functions.text import url_host, words
 from chatyard.functions.times import DAY_SECONDS
-from chatyard.models.common import ModelRun, facts, magnitude
+from chatyard.models.common import UNTIL_CONVERGED, ModelRun, facts, magnitude
 from chatyard.operators.chats import START, dated_chats, has_sound_duration
 from chatyard.staging import materialize
 
+log = logging.getLogger(__name__)
+
 _METRIC = "mean absolute log error of the duration model"
 _FEATURES = 2**14
 
@@ -40,8 +43,11 @@ def predict_durations(records: DataFrame, test_from: datetime) -> ModelRun:
         return ModelRun(later.select("id", "duration", nothing), _METRIC)
 
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
-    regression = LinearRegression(labelCol="target", regParam=0.02, elasticNetParam=0.5, maxIter=15)
+    regression = LinearRegression(
+        labelCol="target", regParam=0.02, elasticNetParam=0.5, maxIter=UNTIL_CONVERGED, tol=1e-4
+    )
     model = Pipeline(stages=[hashing, regression]).fit(training)
+    log.info("duration model fitted in %d iterations", model.stages[1].summary.totalIterations)
 
     in_range = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(math.log(DAY_SECONDS)))
     # Further decimals would only show the order in which the tasks' sums were added up.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -18,6 +19,7 @@ from chatyard.functions.text import words
 from chatyard.models.common import (
     TEST,
     TRAIN,
+    UNTIL_CONVERGED,
     ModelRun,
     facts,
     in_split,
@@ -30,6 +32,8 @@ from chatyard.models.common import (
 from chatyard.operators.chats import START, current_chats, with_derived_columns
 from chatyard.staging import materialize
 
+log = logging.getLogger(__name__)
+
 _METRIC = "test area under the ROC curve of the satisfaction model"
 _FEATURES = 2**14
 
@@ -54,10 +58,11 @@ def score_satisfaction(
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
     # The L1 part zeroes the weights of typos and other words too rare to learn from.
     regression = LogisticRegression(
-        labelCol="target", regParam=0.03, elasticNetParam=0.5, maxIter=15
+        labelCol="target", regParam=0.03, elasticNetParam=0.5, maxIter=UNTIL_CONVERGED, tol=1e-4
     )
     chats = chats.withColumn("target", F.col("label").cast("double"))
     trained = Pipeline(stages=[hashing, regression]).fit(chats.where(in_split(TRAIN)))
+    log.info("satisfaction model fitted in %d iterations", trained.stages[1].summary.totalIterations)
     scored = _with_score(chats, save_and_reload(trained, model_folder))
 
     predictions = scored.select(*shown, "score")

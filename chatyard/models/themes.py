@@ -3,24 +3,25 @@
 from __future__ import annotations
 
 import logging
-import math
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatyard.functions.messages import visitor_text
 from chatyard.functions.text import words
+from chatyard.models.common import UNTIL_CONVERGED
 from chatyard.operators.chats import current_chats
 from chatyard.staging import materialize
 
 log = logging.getLogger(__name__)
 
-_VOCABULARY_SIZE = 2_048
+_FEATURES = 2**14
+#: The fit ends when no centre moves further than this. The chats lie on the unit sphere.
+_TOLERANCE = 0.01
 _TYPICAL_WORDS = 8
 
 
@@ -42,8 +43,8 @@ class Themes(NamedTuple):
 def discover_themes(records: DataFrame, count: int = 20, seed: int = 1) -> Themes:
     """Sort the chats whose visitor wrote any ASCII letter into at most ``count`` themes.
 
-    This is k-means on unit-length TF-IDF vectors. Only the vocabulary and the centres, both of
-    fixed size, leave the executors.
+    This is k-means on unit-length TF-IDF vectors. Words are hashed, so every one counts however
+    many there are, and only vectors of fixed size leave the executors.
     """
     text = F.col("text")
     tokens = F.when(text.rlike("[A-Za-z]"), F.array_distinct(words(text))).alias("tokens")
@@ -53,27 +54,29 @@ def discover_themes(records: DataFrame, count: int = 20, seed: int = 1) -> Theme
     if not total:
         return Themes(chats.select("id", F.lit(0).alias("theme")), [])
 
-    chats_with = chats.select(F.explode("tokens").alias("word")).groupBy("word").count()
-    vocabulary = dict(chats_with.orderBy(F.desc("count"), "word").take(_VOCABULARY_SIZE))
-    vectors = _vectoriser(vocabulary, total).transform(chats)
-    model = KMeans(k=count, seed=seed, maxIter=10, predictionCol="theme").fit(vectors)
-
-    terms, sizes = list(vocabulary), model.summary.clusterSizes
-    themes = [
-        Theme(number, size, [terms[i] for i in (-centre).argsort()[:_TYPICAL_WORDS] if centre[i]])
-        for number, (centre, size) in enumerate(zip(model.clusterCenters(), sizes, strict=False))
+    stages = [
+        HashingTF(inputCol="tokens", outputCol="counts", numFeatures=_FEATURES),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        KMeans(k=count, seed=seed, maxIter=UNTIL_CONVERGED, tol=_TOLERANCE, predictionCol="theme"),
     ]
+    model = Pipeline(stages=stages).fit(chats)
+    summary, sorted_chats = model.stages[-1].summary, model.transform(chats)
+    log.info("themes fitted in %d iterations", summary.numIter)
+
+    typical = _typical_words(sorted_chats, total)
+    themes = [Theme(n, size, typical.get(n, [])) for n, size in enumerate(summary.clusterSizes)]
     for theme in themes:
         log.info("theme %d, %d chats: %s", theme.number, theme.chats, " ".join(theme.typical_words))
-    return Themes(model.transform(vectors).select("id", "theme"), themes)
-
-
-def _vectoriser(chats_with_word: dict[str, int], total: int) -> PipelineModel:
-    rarity = Vectors.dense([math.log((total + 1) / chats) for chats in chats_with_word.values()])
-    return PipelineModel(
-        [
-            CountVectorizerModel.from_vocabulary(list(chats_with_word), "tokens", "counts"),
-            ElementwiseProduct(scalingVec=rarity, inputCol="counts", outputCol="weights"),
-            Normalizer(inputCol="weights", outputCol="features"),
-        ]
-    )
+    return Themes(sorted_chats.select("id", "theme"), themes)
+
+
+def _typical_words(sorted_chats: DataFrame, total: int) -> dict[int, list[str]]:
+    """For each theme the words that most of its chats have, weighted by their rarity overall."""
+    counts = sorted_chats.select("theme", F.explode("tokens").alias("word"))
+    counts = counts.groupBy("theme", "word").count()
+    rarity = F.ln((total + 1) / F.sum("count").over(Window.partitionBy("word")))
+    place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("weight"), "word"))
+    best = counts.withColumn("weight", F.col("count") * rarity).withColumn("place", place)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return dict(best.where(F.col("place") <= _TYPICAL_WORDS).groupBy("theme").agg(in_order).collect())

@@ -1,7 +1,9 @@
 """Each model beats its baseline on held-out chats, and learns nothing from them."""
 
+import re
 from collections import Counter
 from datetime import timedelta
+from itertools import product
 
 import numpy as np
 import pytest
@@ -126,6 +128,22 @@ def test_themes_line_up_with_the_supervisors_topics(deliveries, reviews):
     assert all(theme.typical_words for theme in found.themes)
 
 
+def test_rare_words_decide_themes_among_thousands_of_commoner_ones(spark):
+    common = " ".join(map("".join, product("abcdefghijklm", repeat=3)))
+    bodies = [common] * 3 + ["zebra"] * 2 + ["yak"] * 2
+    chats = (chat(f"c{n}", messages=[message(body=body)]) for n, body in enumerate(bodies))
+    themes = discover_themes(records(spark, *chats), count=3).themes
+    assert sorted(theme[1:] for theme in themes)[:2] == [(2, ["yak"]), (2, ["zebra"])]
+
+
+def test_fits_run_until_they_converge(deliveries, reviews, tmp_path, caplog):
+    caplog.set_level("INFO", "chatyard")
+    score_satisfaction(deliveries, reviews, CUT_OFF, f"{tmp_path}/model")
+    predict_durations(deliveries, CUT_OFF)
+    iterations = list(map(int, re.findall(r"fitted in (\d+) iterations", caplog.text)))
+    assert len(iterations) == 2 and all(15 < count < 200 for count in iterations)
+
+
 def test_suggestions_often_hold_the_reply_that_was_hidden(deliveries):
     is_recent = parse_start(F.col("startDate")) >= CUT_OFF
     replied_at = F.array_position("messages.type", "agent")
