@@ -6,10 +6,11 @@ own names, and may use the definitions in ``definitions/``.
 
 from __future__ import annotations
 
+import inspect
 import re
 from collections.abc import Callable
 from importlib.resources import files
-from importlib.resources.abc import Traversable
+from pathlib import Path
 
 # A definition may use those before it.
 _DEFINITIONS = (
@@ -58,5 +59,5 @@ def _definition(name: str) -> str:
     return (files(__package__) / "definitions" / f"{name}.sql").read_text()
 
 
-def _statement_file(job: Callable) -> Traversable:
-    return files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+def _statement_file(job: Callable) -> Path:
+    return Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

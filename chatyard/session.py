@@ -6,9 +6,11 @@ ANSI mode on or off. What the library sets only saves time, and never overrides
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
+from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
 #: Split a join's hot partition even if a later step must then shuffle again. By default Spark
@@ -57,7 +59,29 @@ def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.unset(name)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings that the caller has asked for during a ``with`` block, whatever was set."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def tune_partition_listing(spark: SparkSession) -> None:
     """Have Spark list a table's files with one task per core rather than one per partition."""
     cores = str(spark.sparkContext.defaultParallelism)
     set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+
+
+def send_with_tasks(*modules: str) -> None:
+    """Have tasks carry the code they run from these modules, so executors need not install it."""
+    for name in modules:
+        cloudpickle.register_pickle_by_value(sys.modules[name])

@@ -9,6 +9,9 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from itertools import count
 from typing import Any, Self
 
@@ -17,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from chatyard.session import SPLIT_HOT_KEYS, temporary_defaults
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -34,9 +39,29 @@ def shared_folder(spark: SparkSession) -> str:
     return _process_folder().name
 
 
+@contextmanager
+def temporary_results() -> Iterator[None]:
+    """When the block ends, remove the folders and scratch databases that were made inside it.
+
+    A result is often read after the job that stored it has returned, so only the caller knows when
+    it may go. Run the job and save or show its result inside this block.
+    """
+    with ExitStack() as made:
+        made.callback(_scope.reset, _scope.set(made))
+        yield
+
+
+def discard_with_results(discard: Callable[[], object]) -> None:
+    """Have the innermost :func:`temporary_results` block, if any, call ``discard`` when it ends."""
+    if made := _scope.get():
+        made.callback(discard)
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    discard_with_results(lambda: _file_system(spark, folder).delete(_path(spark, folder), True))
+    return folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -62,7 +87,7 @@ class Staging:
         return self
 
     def __exit__(self, *error: object) -> None:
-        self._file_system().delete(self._path(self._folder), True)
+        _file_system(self._spark, self._folder).delete(_path(self._spark, self._folder), True)
 
     def new_path(self) -> str:
         """An unused path inside the folder."""
@@ -84,12 +109,15 @@ class Staging:
         """Make what lies at one path inside the folder, if anything, appear at another."""
         if not all(path.startswith(f"{self._folder}/") for path in (source, target)):
             raise ValueError(f"only paths inside {self._folder} can be moved")
-        files, old, new = self._file_system(), self._path(source), self._path(target)
+        files = _file_system(self._spark, self._folder)
+        old, new = _path(self._spark, source), _path(self._spark, target)
         if files.exists(old) and not (files.mkdirs(new.getParent()) and files.rename(old, new)):
             raise OSError(f"cannot move {source} to {target}")
 
-    def _path(self, path: str) -> JavaObject:
-        return self._spark._jvm.org.apache.hadoop.fs.Path(path)
 
-    def _file_system(self) -> JavaObject:
-        return self._path(self._folder).getFileSystem(self._spark._jsc.hadoopConfiguration())
+def _path(spark: SparkSession, path: str) -> JavaObject:
+    return spark._jvm.org.apache.hadoop.fs.Path(path)
+
+
+def _file_system(spark: SparkSession, path: str) -> JavaObject:
+    return _path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

@@ -53,10 +53,11 @@ def compact(
     if scattered:
         tasks = sum(day.bytes for day in scattered) // target_bytes
         rows = _sliced(table, slices, max(tasks, table.spark.sparkContext.defaultParallelism))
-        expected = sum(day.rows for day in scattered)
-        written = table.replace_dates(slices, rows, as_partitioned=True).rows
-        if written != expected:
-            raise RuntimeError(f"compacting {table.name} wrote {written} rows, not {expected}")
+        # Counted from the files' footers, while the old files are still there.
+        found, expected = rows.count(), sum(day.rows for day in scattered)
+        if found != expected:
+            raise RuntimeError(f"compacting {table.name} would write {found} rows, not {expected}")
+        table.replace_dates(slices, rows, as_partitioned=True)
     log.info("compacted %d dates of %s", len(slices), table.name)
     return frozenset(slices)
 

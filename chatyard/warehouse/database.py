@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from chatyard import schemas
 from chatyard.session import tune_partition_listing
-from chatyard.staging import new_folder
+from chatyard.staging import discard_with_results, new_folder
 from chatyard.warehouse.tables import DatedTable, Table
 
 
@@ -32,11 +32,13 @@ class Warehouse:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """A new, empty database in the shared folder, for a run that must touch no live table."""
-        return cls(spark, f"chatyard_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
+        made = cls(spark, f"chatyard_{uuid.uuid4().hex}", new_folder(spark, "warehouse"))
+        discard_with_results(lambda: spark.sql(f"DROP DATABASE {made.database} CASCADE"))
+        return made
 
-    def table(self, name: str) -> Table:
-        """An unpartitioned table of this database, after finishing any rebuild that was cut off."""
-        table = Table(self.spark, f"{self.database}.{name}")
+    def table(self, name: str, split_by: str | None = None) -> Table:
+        """A table that is written whole, after finishing any rebuild that was cut off."""
+        table = Table(self.spark, f"{self.database}.{name}", split_by)
         table.finish_rebuild()
         return table
 
@@ -44,16 +46,20 @@ class Warehouse:
         """A table of this database that is partitioned by ``date_column``."""
         return DatedTable(self.spark, f"{self.database}.{name}", date_column)
 
+    def tables(self) -> list[Table]:
+        """All tables of this database, but not its views."""
+        catalog, found = self.spark.catalog, []
+        for table in catalog.listTables(self.database):
+            if not table.isTemporary and table.tableType != "VIEW":
+                name = f"{self.database}.{table.name}"
+                split = next((c for c in catalog.listColumns(name) if c.isPartition), None)
+                kind = DatedTable if split and split.dataType == "date" else Table
+                found.append(kind(self.spark, name, split and split.name))
+        return found
+
     def dated_tables(self) -> list[DatedTable]:
-        """All partitioned tables of this database."""
-        catalog = self.spark.catalog
-        return [
-            self.dated_table(table.name, column.name)
-            for table in catalog.listTables(self.database)
-            if not table.isTemporary
-            for column in catalog.listColumns(f"{self.database}.{table.name}")
-            if column.isPartition
-        ]
+        """Those of the tables that are partitioned by date."""
+        return [table for table in self.tables() if isinstance(table, DatedTable)]
 
     @cached_property
     def chats(self) -> DatedTable:

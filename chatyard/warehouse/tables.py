@@ -17,7 +17,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from chatyard.session import SPLIT_HOT_KEYS, temporary_defaults
 
@@ -45,11 +45,12 @@ class Change:
 
 
 class Table:
-    """A table that is only ever written whole."""
+    """A table that is only ever written whole, with a folder per value of ``split_by`` if given."""
 
-    def __init__(self, spark: SparkSession, name: str) -> None:
+    def __init__(self, spark: SparkSession, name: str, split_by: str | None = None) -> None:
         self.spark = spark
         self.name = name
+        self._split_by = split_by
         self._successor = f"{name}_next"
 
     def exists(self) -> bool:
@@ -72,7 +73,7 @@ class Table:
         written = Observation()
         counted = rows.observe(written, F.count("*").alias("rows"))
         with temporary_defaults(self.spark, SPLIT_HOT_KEYS):
-            counted.write.format("parquet").mode("overwrite").saveAsTable(self._successor)
+            counted.write.saveAsTable(self._successor, "parquet", "overwrite", self._split_by)
         self.finish_rebuild()
         return written.get["rows"]
 
@@ -82,13 +83,16 @@ class Table:
             if self.exists():
                 self.drop()
             self.spark.sql(f"ALTER TABLE {self._successor} RENAME TO {self.name}")
+        if self._split_by and self.exists():
+            # Some catalogs leave a renamed table's partitions pointing at its old folder.
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
 
 
 class DatedTable(Table):
     """A table partitioned by one date column.
 
     The first write creates it. Every write matches columns by name, fills missing ones with null
-    and adds new ones to the table's schema.
+    and adds new ones to the table's schema. The same goes for the fields of nested columns.
     """
 
     def __init__(self, spark: SparkSession, name: str, date_column: str) -> None:
@@ -104,6 +108,13 @@ class DatedTable(Table):
                 f" PARTITIONED BY ({self.date_column})"
             )
 
+    def widen(self, layout: StructType) -> None:
+        """Create the table, or give it the columns and nested fields of ``layout`` that it lacks."""
+        self.create(layout)
+        stored = self.read().schema
+        if (wider := _widened(stored, layout.toNullable())) != stored:
+            self._set_layout(wider)
+
     def dates(self) -> Dates:
         """The dates that have a partition, from the catalog alone; none if there is no table."""
         if not self.exists():
@@ -141,7 +152,7 @@ class DatedTable(Table):
         dates, least, greatest = extent.first()
         in_range = leading.isNull() | leading.between(F.lit(least), F.lit(greatest))
         stored = self.read_dates(dates_in(dates)).where(in_range)
-        return rows.join(stored, [rows[name].eqNullSafe(stored[name]) for name in key], "left_anti")
+        return matching(rows, stored, key, "anti")
 
     def append_unseen(self, rows: DataFrame, key: Sequence[str]) -> Change:
         """Add the :meth:`unseen` rows, so that repeating the call adds nothing."""
@@ -194,7 +205,7 @@ class DatedTable(Table):
         replaced = loses.keys() - appended
 
         def merged(stored: DataFrame) -> DataFrame:
-            kept = with_file_salt(stored).join(remove.select(*key), list(key), "left_anti")
+            kept = matching(with_file_salt(stored), remove, key, "anti")
             added = add.where(~self.on(appended))
             return kept.drop(FILE_SALT).unionByName(added, allowMissingColumns=True)
 
@@ -218,13 +229,20 @@ class DatedTable(Table):
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """Widen the table to the rows' columns, and put the rows into the table's layout."""
-        self.create(rows.schema)
-        known = {name.lower() for name in self.read().columns}
-        added = StructType([field for field in rows.schema if field.name.lower() not in known])
-        if added.fields:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toNullable().toDDL()})")
+        self.widen(rows.schema)
         return self.read().limit(0).unionByName(rows, allowMissingColumns=True)
 
+    def _set_layout(self, layout: StructType) -> None:
+        """Tell the catalog itself, since ALTER TABLE cannot add nested fields to a Parquet table."""
+        session = self.spark._jsparkSession
+        stored = StructType([field for field in layout if field.name != self.date_column])
+        table = session.sessionState().sqlParser().parseTableIdentifier(self.name)
+        table = session.sessionState().catalog().qualifyIdentifier(table)
+        session.sharedState().externalCatalog().alterTableDataSchema(
+            table.database().get(), table.table(), session.parseDataType(stored.json())
+        )
+        self.spark.catalog.refreshTable(self.name)
+
     @cached_property
     def _details(self) -> dict[str, str]:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
@@ -239,6 +257,26 @@ class DatedTable(Table):
             )
 
 
+def _widened(stored: DataType, arriving: DataType) -> DataType:
+    """A stored type with the fields that only an arriving one has, at any depth, put last."""
+    if isinstance(stored, ArrayType) and isinstance(arriving, ArrayType):
+        return ArrayType(_widened(stored.elementType, arriving.elementType))
+    if not (isinstance(stored, StructType) and isinstance(arriving, StructType)):
+        return stored
+    new = {field.name.lower(): field for field in arriving}
+    kept = [
+        StructField(f.name, _widened(f.dataType, new.pop(f.name.lower(), f).dataType), True, f.metadata)
+        for f in stored
+    ]
+    return StructType([*kept, *new.values()])
+
+
+def matching(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """The ``semi`` or ``anti`` join of two frames on a key in which nulls equal nulls."""
+    keys = others.select(*(F.col(name).alias(f"other_{name}") for name in key))
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"other_{name}")) for name in key], how)
+
+
 def with_file_salt(stored: DataFrame) -> DataFrame:
     """Add to rows read from a table a number for the file that each lies in.
 

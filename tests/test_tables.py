@@ -1,6 +1,7 @@
 """Writing partitioned tables and staging, also when tasks fail."""
 
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from chatyard.staging import Staging, shared_folder
+from chatyard.staging import Staging, materialize, shared_folder, temporary_results
 from chatyard.warehouse.compaction import compact, compact_cluttered, file_statistics
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.tables import Change
@@ -58,6 +59,17 @@ def test_append_matches_columns_by_name_and_widens_the_table(spark, table):
     assert values(table.read_dates([ONE]), "key", "tags") == [("a", None), (None, [])]
 
 
+def test_append_adds_nested_fields_and_goes_on_taking_the_old_layout(spark, warehouse):
+    table = warehouse.dated_table("nested", "day")
+    old = frame(spark, "items array<struct<a int>>, day date", [([{"a": 1}, None], ONE)])
+    table.append(old)
+    with keeping_files(table, ONE):
+        table.append(frame(spark, "items array<struct<b int, a int>>, day date", [([(3, 2)], ONE)]))
+        table.append(old)
+    assert values(table.read(), "items") == [*[[{"a": 1, "b": None}, None]] * 2, [{"a": 2, "b": 3}]]
+    assert table.overwrite(old) == Change(1, frozenset({ONE}))
+
+
 def test_merge_moves_a_row_and_only_appends_to_a_date_that_loses_none(table, rows):
     with keeping_files(table, TWO, None):
         table.merge(rows(("a", ONE)), rows(("a", TWO), ("c", THREE)), key=["key"])
@@ -150,6 +162,24 @@ def test_compaction_cuts_a_large_date_into_files_of_the_target_size(spark, wareh
     assert values(table.read(), "key") == values(keys)
 
 
+def test_compaction_refuses_before_it_replaces_a_file_if_the_rows_do_not_add_up(table, rows):
+    table.append(rows(("a", ONE)))
+    with keeping_files(table, ONE), pytest.raises(RuntimeError, match="2 rows, not 3"):
+        compact(table, file_statistics(table).withColumn("rows", F.col("rows") + 1))
+
+
+def test_temporary_results_leave_no_folder_or_database_behind(spark, warehouse):
+    def existing():
+        return set(Path(shared_folder(spark)).iterdir()), values(spark.sql("SHOW DATABASES"))
+
+    before = existing()
+    with temporary_results():
+        Warehouse.scratch(spark).table("made").rebuild(materialize(spark.range(3), "result"))
+        warehouse.table("kept").rebuild(spark.range(1))
+    assert existing() == before
+    assert values(warehouse.table("kept").read()) == [0]
+
+
 def test_only_cluttered_dates_are_compacted_after_a_load(table, rows):
     table.append(rows(("a", ONE), ("b", TWO), ("n", None)))
     table.append(rows(("b", TWO), ("n", None)))
