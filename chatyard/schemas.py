@@ -41,7 +41,6 @@ CHAT = _struct(
     messages=ArrayType(MESSAGE),
 )
 ENVELOPE_HEADER = _struct(apiStatus=_TEXT, apiStatusMessage=_TEXT)
-ENVELOPE = StructType([*ENVELOPE_HEADER, StructField("chats", ArrayType(CHAT))])
 
 CHAT_FIELDS = tuple(CHAT.names)
 MESSAGE_FIELDS = tuple(MESSAGE.names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import codecs
 import logging
 import time
 import urllib.error
@@ -11,6 +12,7 @@ import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, fields
 from datetime import date, datetime
+from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException
 from pathlib import Path
@@ -23,18 +25,24 @@ from pyspark.sql import functions as F
 from chatyard import schemas
 from chatyard.dates import DateRange
 from chatyard.operators.chats import START, with_derived_columns
-from chatyard.sources.landing import land, read_responses
+from chatyard.sources.json_text import BEFORE, CHAT, cut_at_chats
+from chatyard.sources.landing import land, read_landed
 from chatyard.sources.request import ChatRequest
-from chatyard.sources.responses import is_accepted, judge
-from chatyard.staging import materialize
+from chatyard.sources.responses import SUCCESS_STATUS, is_accepted, judge
+from chatyard.staging import Staging, materialize
 
 log = logging.getLogger(__name__)
 
 #: Answers a frame of requests (see :func:`daily_requests`) with a frame of responses. A request may
-#: be answered in several pages.
+#: be answered in several pages. A page may name in ``part_of`` the response that it was cut from,
+#: and then counts only if that is accepted.
 ChatSource = Callable[[DataFrame], DataFrame]
 
 _PARAMETERS = [field.name for field in fields(ChatRequest)]
+_PAGE = (
+    "request_id long, pulled_at timestamp, date_from date, date_to date,"
+    " attempt int, page int, http_status int, body string"
+)
 
 
 class PullReport(NamedTuple):
@@ -66,6 +74,9 @@ class HttpSource:
     ``headers`` is called on the executors, so credentials need not be part of any plan or log. At
     most ``connections`` requests run at once. A request that times out or finds the server busy is
     made again after each of ``retry_pauses``. One that still fails becomes a response too.
+
+    An answer is read as it comes. Whenever its chats add up to ``page_chars``, they become a page
+    of their own, so no task holds a busy day at once.
     """
 
     url: str
@@ -74,37 +85,65 @@ class HttpSource:
     timeout_seconds: float = 60
     retry_pauses: Sequence[float] = (2, 10)
     open_url: Callable = urllib.request.urlopen
+    page_chars: int = 8 << 20
 
     def __call__(self, requests: DataFrame) -> DataFrame:
         spread = requests.repartition(self.connections, "date_from")
-        numbered = spread.withColumn("response_id", F.xxhash64(*requests.columns))
-        return numbered.mapInPandas(self._answer, schemas.RESPONSE)
+        numbered = spread.withColumn("request_id", F.xxhash64(F.to_json(F.struct("*"))))
+        closing_id = F.xxhash64("request_id", "attempt", F.lit(0))
+        return numbered.mapInPandas(self._answer, _PAGE).withColumns(
+            {
+                "response_id": F.xxhash64("request_id", "attempt", "page"),
+                "part_of": F.when(F.col("page") > 0, closing_id),
+            }
+        )
 
     def _answer(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for index, parameters in enumerate(batch[_PARAMETERS].to_dict("records")):
-                status, body = self._get({name: v for name, v in parameters.items() if v})
-                answered = batch.iloc[[index]].assign(http_status=status, body=body)
-                yield answered[schemas.RESPONSE.names]
+                asked = batch.iloc[[index]][["request_id", *schemas.PULL_KEY]]
+                for page in self._get({name: v for name, v in parameters.items() if v}):
+                    yield asked.assign(**dict(zip(("attempt", "page", "http_status", "body"), page)))
 
-    def _get(self, parameters: Mapping[str, object]) -> tuple[int | None, str | None]:
+    def _get(self, parameters: Mapping[str, object]) -> Iterator[tuple]:
         url = f"{self.url}?{urllib.parse.urlencode(parameters)}"
         request = urllib.request.Request(url, headers=dict(self.headers()))
-        for seconds in self.retry_pauses:
-            status, body = self._send(request)
-            if status and status < 500 and status != HTTPStatus.TOO_MANY_REQUESTS:
-                return status, body
-            time.sleep(seconds)
-        return self._send(request)
-
-    def _send(self, request: urllib.request.Request) -> tuple[int | None, str | None]:
+        for attempt, pause in enumerate([*self.retry_pauses, None]):
+            for page, status, body in self._send(request):
+                busy = not status or status >= 500 or status == HTTPStatus.TOO_MANY_REQUESTS
+                if not busy or pause is None:
+                    yield attempt, page, status, body
+                    if page == 0:
+                        return
+            time.sleep(pause)
+
+    def _send(self, request: urllib.request.Request) -> Iterator[tuple[int, int | None, str | None]]:
+        """The number, status and body of each page. The last has the number zero."""
         try:
             with self.open_url(request, timeout=self.timeout_seconds) as answer:
-                return answer.status, answer.read().decode(errors="replace")
+                data = iter(partial(answer.read, self.page_chars), b"")
+                for page, body in self._pages(codecs.iterdecode(data, "utf-8", "replace")):
+                    yield page, answer.status, body
         except urllib.error.HTTPError as refusal:
-            return refusal.code, refusal.read().decode(errors="replace")
+            yield 0, refusal.code, refusal.read().decode(errors="replace")
         except (OSError, HTTPException):
-            return None, None
+            yield 0, None, None
+
+    def _pages(self, chunks: Iterator[str]) -> Iterator[tuple[int, str]]:
+        """Full pages in envelopes of their own, then the answer itself with the chats that remain."""
+        before, chats, size, pages = "", [], 0, 0
+        for kind, text in cut_at_chats(chunks):
+            if kind == BEFORE:
+                before = text
+            elif kind == CHAT:
+                if size >= self.page_chars and text.strip():
+                    pages += 1
+                    yield pages, f'{{"apiStatus":"{SUCCESS_STATUS}","chats":[{",".join(chats)}]}}'
+                    chats, size = [], 0
+                chats.append(text)
+                size += len(text)
+            else:
+                yield 0, before + ",".join(chats) + text
 
 
 def daily_requests(spark: SparkSession, request: ChatRequest, pulled_at: datetime) -> DataFrame:
@@ -123,6 +162,31 @@ def daily_requests(spark: SparkSession, request: ChatRequest, pulled_at: datetim
     )
 
 
+def land_answers(source: ChatSource, requests: DataFrame, pull: ChatRequest, folder: str) -> None:
+    """Ask ``source`` and land the answers as pages of one ``pull``, under its whole window.
+
+    Under their own days they would read back as many pulls, each of which would delete the evening
+    that the one before had brought.
+    """
+    with Staging(requests.sparkSession) as staging:
+        answers = source(requests)
+        if "part_of" in answers.columns:
+            answers = _confirmed(staging.keep(answers))
+        notes = {"request_date": F.col("date_from"), "selective": F.lit(pull.is_selective)}
+        window = {"date_from": F.lit(pull.date_from), "date_to": F.lit(pull.date_to)}
+        land(answers.withColumns(notes | window), folder)
+
+
+def _confirmed(pages: DataFrame) -> DataFrame:
+    """Fail the parts of an answer that ended badly, and drop those of one that was asked again."""
+    closing = pages.where(F.isnull("part_of"))
+    outcomes = judge(closing).select(F.col("response_id").alias("part_of"), "verdict")
+    # One row per day, so the calendar bounds the broadcast.
+    parts = pages.join(F.broadcast(outcomes), "part_of")
+    parts = parts.withColumn("http_status", F.when(is_accepted(), F.col("http_status")))
+    return closing.unionByName(parts.drop("verdict"))
+
+
 def pull_by_day(
     spark: SparkSession, source: ChatSource, request: ChatRequest, pulled_at: datetime, folder: str
 ) -> PullReport:
@@ -132,20 +196,21 @@ def pull_by_day(
     every day. The report is made from the landed files.
     """
     requests = daily_requests(spark, request, pulled_at)
-    land(source(requests), folder)
-    asked = F.col("date_to").between(request.date_from, request.date_to)
-    landed = read_responses(spark, folder).where(asked & (F.col("pulled_at") == pulled_at))
+    land_answers(source, requests, request, folder)
+    window = (F.col("date_from") == request.date_from) & (F.col("date_to") == request.date_to)
+    this_pull = (F.col("pulled_at") == pulled_at) & (F.col("selective") == request.is_selective)
+    landed = read_landed(spark, folder).where(window & this_pull)
     days = materialize(_tally(requests, judge(landed)), "pull-report")
     failed = days.where(F.col("failure").isNotNull()).select("request_date").collect()
     failed_dates = sorted(row.request_date for row in failed)
     if failed_dates:
         log.warning("requests failed for %s", ", ".join(map(str, failed_dates)))
-    return PullReport(days, failed_dates, landed)
+    return PullReport(days, failed_dates, landed.select(*schemas.RESPONSE.names))
 
 
 def _tally(requests: DataFrame, judged: DataFrame) -> DataFrame:
     listed = F.posexplode_outer("chats").alias("index", "chat")
-    chats = judged.select("date_from", "verdict", listed)
+    chats = judged.select(F.col("request_date").alias("date_from"), "verdict", listed)
     answered = (
         with_derived_columns(chats.select("date_from", "verdict", "index", "chat.*"))
         .groupBy("date_from")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,9 +22,13 @@ from chatyard.sources.responses import ANY_SIZE, accepted_chats, judge, rejected
 _JSON_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _READ_OPTIONS = {"mode": "FAILFAST", **_JSON_OPTIONS, **ANY_SIZE}
 
+#: What a day-by-day pull notes beside a response: the one day that it answers, and whether the pull
+#: was ``selective``, so that it does not say what its whole window holds.
+_NOTES = StructType().add("request_date", "date").add("selective", "boolean")
+
 # Spark puts the subfolders' column last. Declaring it there keeps the layout of a stream the same
 # whether or not anything had landed when it started.
-_LAYOUT = StructType(sorted(schemas.RESPONSE, key=lambda field: field.name == "date_to"))
+_LAYOUT = StructType(sorted([*schemas.RESPONSE, *_NOTES], key=lambda f: f.name == "date_to"))
 
 
 class LandedChats(NamedTuple):
@@ -36,20 +40,38 @@ class LandedChats(NamedTuple):
 
 def land(responses: DataFrame, folder: str) -> None:
     """Add responses to a landing folder, beside those already there."""
-    writer = responses.select(*schemas.RESPONSE.names).write.options(**_JSON_OPTIONS)
-    writer.mode("append").partitionBy("date_to").json(folder)
+    _writer(responses).mode("append").json(folder)
+
+
+def replace_landed(responses: DataFrame, folder: str) -> None:
+    """Make some responses the whole content of their subfolders, leaving the others alone."""
+    _writer(responses).mode("overwrite").option("partitionOverwriteMode", "dynamic").json(folder)
+
+
+def _writer(responses: DataFrame) -> DataFrameWriter:
+    notes = [name for name in _NOTES.names if name in responses.columns]
+    rows = responses.select(*schemas.RESPONSE.names, *notes)
+    return rows.write.options(**_JSON_OPTIONS).partitionBy("date_to")
+
+
+def read_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Everything in a landing folder, with its notes. A damaged landing file fails the read."""
+    return spark.read.options(**_READ_OPTIONS).json(folder, _LAYOUT)
 
 
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """The responses of a landing folder. A damaged landing file fails the read."""
-    reader = spark.read.options(**_READ_OPTIONS)
-    return reader.json(folder, _LAYOUT).select(*schemas.RESPONSE.names)
+    """The responses that a load may take for whole windows: all but those of selective pulls."""
+    return _whole_windows(read_landed(spark, folder))
 
 
 def stream_responses(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The responses of a landing folder as a stream; ``options`` go to Spark's file source."""
+    """The same as a stream; ``options`` go to Spark's file source."""
     reader = spark.readStream.options(**_READ_OPTIONS, **options)
-    return reader.json(folder, _LAYOUT).select(*schemas.RESPONSE.names)
+    return _whole_windows(reader.json(folder, _LAYOUT))
+
+
+def _whole_windows(landed: DataFrame) -> DataFrame:
+    return landed.where(~F.col("selective").eqNullSafe(True)).select(*schemas.RESPONSE.names)
 
 
 def read_chats(spark: SparkSession, folder: str) -> LandedChats:

@@ -26,6 +26,11 @@ class ChatRequest:
     visitor_id: str | None = None
     timezone: str | None = DESK_ZONE
 
+    @property
+    def is_selective(self) -> bool:
+        """Whether the answer may lack chats that the usual request for these dates would bring."""
+        return bool(self.app_id or self.visitor_id) or self.timezone != DESK_ZONE
+
     def select(self, chats: DataFrame) -> DataFrame:
         """The chats that the source would answer with, each with its ``local_date``.
 

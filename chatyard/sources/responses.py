@@ -6,9 +6,11 @@ never looks like a day without chats, and one bad page never spoils the others.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from chatyard import schemas
 from chatyard.dates import DateRange
@@ -43,7 +45,7 @@ def latest_pull(responses: DataFrame, window: DateRange) -> DataFrame:
     return asked.where(F.col("pulled_at") == asked.agg(F.max("pulled_at")).scalar())
 
 
-def judge(responses: DataFrame) -> DataFrame:
+def judge(responses: DataFrame, message_fields: StructType | None = None) -> DataFrame:
     """Add ``verdict``, ``api_message``, ``chat_count`` and the typed ``chats`` to each response.
 
     The verdict is the first that applies:
@@ -56,9 +58,12 @@ def judge(responses: DataFrame) -> DataFrame:
 
     Missing keys become null and unknown keys are ignored. A good body is parsed once. Only a body
     that fails is parsed again, for its header, to tell why.
+
+    ``message_fields`` are further boolean, string or bigint keys to read from the messages. A value
+    of another JSON type becomes null there and changes no verdict.
     """
     answered, typed, header = F.col("http_status") < 400, F.col("typed"), F.col("header")
-    parsed = _with_parsed_body(responses, "typed", schemas.ENVELOPE, answered)
+    parsed = _with_parsed_body(responses, "typed", _envelope(message_fields or []), answered)
     parsed = _with_parsed_body(parsed, "header", schemas.ENVELOPE_HEADER, answered & typed.isNull())
 
     def stated(field: str) -> Column:
@@ -73,6 +78,8 @@ def judge(responses: DataFrame) -> DataFrame:
     )
     message = F.coalesce(stated("apiStatusMessage"), F.lit(UNKNOWN_ERROR))
     chats = F.when(is_accepted(), typed["chats"])
+    for field in message_fields or []:
+        chats = _with_typed_field(chats, field)
     return parsed.withColumn("verdict", verdict).select(
         *responses.columns,
         "verdict",
@@ -82,6 +89,23 @@ def judge(responses: DataFrame) -> DataFrame:
     )
 
 
+def _envelope(further: Iterable[StructField]) -> StructType:
+    """The layout of a body, in which some further fields of a message may hold any JSON value."""
+    message = StructType([*schemas.MESSAGE, *(StructField(f.name, VariantType()) for f in further)])
+    chat = StructType([field for field in schemas.CHAT if field.name != "messages"])
+    chats = ArrayType(chat.add("messages", ArrayType(message)))
+    return StructType([*schemas.ENVELOPE_HEADER, StructField("chats", chats)])
+
+
+def _with_typed_field(chats: Column, field: StructField) -> Column:
+    def typed(message: Column) -> Column:
+        value = message[field.name]
+        fits = F.schema_of_variant(value) == field.dataType.simpleString().upper()
+        return message.withField(field.name, F.when(fits, value.try_cast(field.dataType)))
+
+    return F.transform(chats, lambda c: c.withField("messages", F.transform(c["messages"], typed)))
+
+
 def _with_parsed_body(rows: DataFrame, name: str, layout: StructType, wanted: Column) -> DataFrame:
     """Add the body as a struct where ``wanted``; null unless it is exactly one fitting object.
 

@@ -6,6 +6,8 @@ from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from chatyard import schemas
@@ -13,9 +15,24 @@ from chatyard.operators.chats import normalize, with_derived_columns
 from chatyard.reports.pulls import schema_drift
 from chatyard.sources import landing
 from chatyard.sources.api import BasicAuth, HttpSource, pull_by_day
+from chatyard.sources.datasets import LAYOUTS
+from chatyard.sources.erasure import erase_landed
+from chatyard.sources.json_text import cut_at_chats
 from chatyard.sources.request import ChatRequest
 from chatyard.sources.responses import accepted_chats, judge, latest_pull, rejected, salvaged_chats
-from tests.rows import EARLIER, NOW, at, chat, days, january, records, response, responses, values
+from tests.rows import (
+    EARLIER,
+    NOW,
+    at,
+    chat,
+    days,
+    frame,
+    january,
+    records,
+    response,
+    responses,
+    values,
+)
 
 
 def _page(chats):
@@ -190,3 +207,65 @@ def test_day_by_day_pull_retries_and_tells_a_failed_day_from_an_empty_one(any_se
         (4, None, None, "request_failed"),
     ]
     assert values(report.responses, "http_status") == [200, 200, 503, None]
+
+
+@given(st.lists(st.text('"\\[]{},é ') | st.dictionaries(st.just("chats"), st.lists(st.none()))), st.data())
+def test_a_body_is_cut_at_its_chats_however_it_arrives(chats, data):
+    body = json.dumps({"x": {"chats": [1]}, "y": "chats", "chats": chats, "z": [2, 3]})
+    size = data.draw(st.integers(1, len(body)))
+    before, *cut, after = (t for _, t in cut_at_chats(body[n : n + size] for n in range(0, len(body), size)))
+    assert before + ",".join(cut) + after == body
+    assert [json.loads(text) for text in cut if text] == chats
+
+
+def test_a_busy_day_lands_in_bounded_pages_that_count_only_if_it_ends_well(spark, tmp_path):
+    ids = [f"é{n:03}" for n in range(300)]
+    whole = json.dumps({"chats": [chat(name) for name in ids], "apiStatus": "Success"}, ensure_ascii=False)
+    bodies = {"1": whole, "2": whole[:-900], "3": whole.replace("Success", "Error"), "4": whole}
+    interrupted = []
+
+    class Answer(io.BytesIO):
+        status = 200
+
+        def read(self, size):
+            if self.day == "4" and self.tell() > 5_000 and not interrupted:
+                interrupted.append(True)
+                raise TimeoutError
+            return super().read(size)
+
+    def open_url(request, timeout):
+        day = dict(parse_qsl(urlsplit(request.full_url).query))["date_from"][-1]
+        answer = Answer(bodies[day].encode())
+        answer.day = day
+        return answer
+
+    source = HttpSource("https://chat.test", retry_pauses=[0], open_url=open_url, page_chars=999)
+    report = pull_by_day(spark, source, ChatRequest(january(1), january(4)), NOW, str(tmp_path))
+    assert report.failed_dates == [january(2), january(3)]
+    assert values(accepted_chats(judge(report.responses)), "id") == sorted(ids * 2)
+    assert max(values(report.responses, F.length("body"))) < 1_200
+    assert report.responses.count() == len(set(values(report.responses, "response_id")))
+
+
+def test_erasure_edits_landed_bodies_and_leaves_no_copy_in_any_file(spark, tmp_path):
+    named = '{"visitorId": 77}, {"visitorEmail": " \\u0041na@mail.test"}'
+    others = ' {"visitorId": 77.0, "n": 1e400}, null, {"visitorId": ""}'
+    bodies = {
+        _page(f"[{named},{others}]"): _page(f"[{others}]"),
+        f'{{"chats": [{named}], "more": [1]}}': '{"chats": [], "more": [1]}',
+        _page(f"[{named}]")[:-1]: None,
+        f"[{_page(f'[{named}]')}]": None,
+        "<html>": "<html>",
+    }
+    pages = [*map(response, bodies), response([chat("a", visitorId="7")], days(2, 2))]
+    landing.land(responses(spark, *pages), str(tmp_path))
+    untouched = set(tmp_path.glob("*=2024-01-02/*"))
+    asked = frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, "77", "ana@mail.test"), (2, NOW, "")])
+
+    changes = [values(erase_landed(asked, str(tmp_path)), "action", "removed_chats") for _ in range(2)]
+    assert changes == [[("cleared", 0)] * 2 + [("edited", 2)] * 2, []]
+    assert values(landing.read_responses(spark, str(tmp_path))) == [
+        tuple({**page, "body": bodies.get(page["body"], page["body"])}.values()) for page in pages
+    ]
+    assert not any("mail.test" in path.read_text() for path in tmp_path.rglob("*.json"))
+    assert untouched and untouched == set(tmp_path.glob("*=2024-01-02/*"))
