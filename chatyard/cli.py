@@ -14,13 +14,16 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from chatyard.dates import DateRange, Mode, pull_window, run_date
+from chatyard.functions.hours import DESK_ZONE
 from chatyard.plans.catalogue import all_jobs
 from chatyard.plans.parameters import defaults, read_instant, read_parameters
 from chatyard.session import local_session
 from chatyard.sources import landing
 from chatyard.sources.api import BasicAuth, HttpSource, pull_by_day
+from chatyard.sources.erasure import erase_landed
 from chatyard.sources.request import ChatRequest
 from chatyard.sources.responses import latest_pull
+from chatyard.staging import temporary_results
 from chatyard.streaming.responses import append_responses
 from chatyard.streaming.runner import start
 from chatyard.warehouse import cleanup, loads, privacy
@@ -48,20 +51,20 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("chatyard").setLevel(logging.INFO)
     if options.local:
         local_session(cores=options.local)
-    options.command(options)
+    with temporary_results():
+        options.command(options)
 
 
 def run(options: Namespace) -> None:
     """The daily run: reload the mode's window, then report on the table."""
     window = pull_window(options.mode, run_date(options.run_time))
-    pull = _pull(options, window)
-    load_and_check(_warehouse(options), pull, window, options.run_time)
-    loads.overview(pull).show()
+    load_and_check(_warehouse(options), _pull(options, window), window, options.run_time, show=True)
 
 
 def append(options: Namespace) -> None:
     """Append a date range, deleting nothing, and rebuild the messages table from it."""
-    pull = _pull(options, _dates(options))
+    filters = {"app_id": options.app, "visitor_id": options.visitor, "timezone": options.timezone}
+    pull = _pull(options, _dates(options), **filters)
     print(loads.append_pull(_warehouse(options), pull, options.run_time).chats_pulled)
 
 
@@ -73,7 +76,7 @@ def backfill(options: Namespace) -> None:
 
 
 def catch_up(options: Namespace) -> None:
-    """Apply every landed pull that an earlier catch-up has not."""
+    """Apply every landed page that an earlier catch-up has not."""
     replay_backlog(_warehouse(options), landing.read_responses(_spark(), options.landing))
 
 
@@ -103,6 +106,8 @@ def delete(options: Namespace) -> None:
 def erase(options: Namespace) -> None:
     """Delete the chats of the visitors who asked for it."""
     requests = _spark().read.parquet(options.requests)
+    if options.landing:
+        erase_landed(requests, options.landing)
     print(erase_visitors(_warehouse(options), requests, options.run_time))
 
 
@@ -135,12 +140,14 @@ def _dates(options: Namespace) -> DateRange:
     return DateRange(options.first, options.last)
 
 
-def _pull(options: Namespace, window: DateRange) -> DataFrame:
+def _pull(options: Namespace, window: DateRange, **filters: str | None) -> DataFrame:
     """The responses to load: fresh from the API if there is a URL, else the latest landed pull."""
+    request = ChatRequest(window.first, window.last, **filters)
     if not options.url:
+        if request.is_selective:
+            raise SystemExit("--app, --visitor and --timezone need --url")
         return latest_pull(landing.read_responses(_spark(), options.landing), window)
-    headers = BasicAuth(options.credentials) if options.credentials else dict
-    source, request = HttpSource(options.url, headers), ChatRequest(window.first, window.last)
+    source = HttpSource(options.url, BasicAuth(options.credentials) if options.credentials else dict)
     pulled = pull_by_day(_spark(), source, request, datetime.now(UTC), options.landing)
     if pulled.failed_dates:
         raise SystemExit(f"{len(pulled.failed_dates)} days could not be pulled; nothing was loaded")
@@ -177,7 +184,10 @@ def _parser() -> ArgumentParser:
     add(run, table, landed, api).add_argument(
         "--mode", type=Mode, choices=list(Mode), default=Mode.FULL, help="default: full"
     )
-    add(append, dates, table, landed, api)
+    appending = add(append, dates, table, landed, api)
+    appending.add_argument("--app", help="pull only this app's chats")
+    appending.add_argument("--visitor", help="pull only this visitor's chats")
+    appending.add_argument("--timezone", default=DESK_ZONE, help="the zone of the dates")
     add(backfill, dates, table, landed, api).add_argument(
         "--source-days", action="store_true", help="replace local days instead of UTC dates"
     )
@@ -188,7 +198,9 @@ def _parser() -> ArgumentParser:
     add(report, table)
     add(upkeep, table).add_argument("tasks", nargs="+", choices=_UPKEEP)
     add(delete, dates, table)
-    add(erase, table).add_argument("requests", help="Parquet: request_id, visitorId, visitorEmail")
+    erasing = add(erase, table)
+    erasing.add_argument("requests", help="Parquet: request_id, visitorId, visitorEmail")
+    erasing.add_argument("--landing", help="also erase from the raw responses in this folder")
     add(jobs)
     one_job = add(job)
     one_job.add_argument("name", choices=all_jobs(), metavar="name", help="see the jobs command")

@@ -11,8 +11,10 @@ from chatyard.dates import DateRange, Mode, pull_window, run_date
 from chatyard.operators.chats import normalize
 from chatyard.plans import snapshot
 from chatyard.plans.snapshot import LAST_MONTH, TAKEN_AT, restored_warehouse, table_listing
+from chatyard.staging import materialize
 from chatyard.warehouse import loads
 from chatyard.warehouse.backlog import replay_backlog
+from chatyard.warehouse.batch import validated_batch
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.resumable import WINDOW_REPLACED, ResumableLoad
 from chatyard.warehouse.schedule import check_quality, scheduled_run
@@ -39,7 +41,7 @@ def full_reload(spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_A
     undated chats and dates outside the window stay.
     """
     warehouse = restored_warehouse(spark, data_dir)
-    loads.overview(_load(warehouse, data_dir, Mode.FULL, run_time)).show()
+    _load(warehouse, data_dir, Mode.FULL, run_time, show=True)
     return table_listing(warehouse)
 
 
@@ -52,16 +54,17 @@ def daily_incremental_load(
     was.
     """
     warehouse = restored_warehouse(spark, data_dir)
-    loads.overview(_load(warehouse, data_dir, Mode.INCREMENTAL, run_time)).show()
+    _load(warehouse, data_dir, Mode.INCREMENTAL, run_time, show=True)
     return table_listing(warehouse)
 
 
-def _load(warehouse: Warehouse, data_dir: str, mode: Mode, run_time: datetime) -> DataFrame:
-    """Load the latest pull for the mode's window, and return that pull."""
+def _load(
+    warehouse: Warehouse, data_dir: str, mode: Mode, run_time: datetime, show: bool = False
+) -> None:
+    """Load the latest pull for the mode's window."""
     window = pull_window(mode, run_date(run_time))
     pull = snapshot.pull(warehouse.spark, data_dir, window)
-    loads.reload_window(warehouse, pull, window, run_time)
-    return pull
+    loads.reload_window(warehouse, pull, window, run_time, show)
 
 
 def manual_range_pull(
@@ -76,11 +79,12 @@ def manual_range_pull(
     twice.
     """
     warehouse = restored_warehouse(spark, data_dir)
-    pull = snapshot.pull(spark, data_dir, window)
-    loaded = loads.append_pull(warehouse, pull, run_time)
+    with validated_batch(warehouse, snapshot.pull(spark, data_dir, window), run_time) as batch:
+        loaded = loads.append_batch(warehouse, batch)
+        pulled_dates = materialize(batch.rows.select("chat_date"), "pulled-dates")
     chats = warehouse.chats.read()
     counted = {
-        "pulled_chats": loads.overview(pull),
+        "pulled_chats": pulled_dates,
         "table_chats": chats,
         "message_rows": warehouse.messages.read() if loaded.chats_pulled else chats.limit(0),
     }

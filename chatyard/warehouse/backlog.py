@@ -19,58 +19,68 @@ from chatyard.warehouse.tables import Change, DatedTable
 log = logging.getLogger(__name__)
 
 _PULL = list(schemas.PULL_KEY)
+_PAGE = [*_PULL, "response_id"]
 
 
 def pull_log(warehouse: Warehouse) -> DatedTable:
-    """One row per pull dealt with: its ``chats`` and its ``outcome``, applied or skipped."""
+    """One row per page dealt with: its pull, ``chats`` and ``outcome``, applied or skipped."""
     return warehouse.dated_table("pull_log", "pull_month")
 
 
 def replay_backlog(warehouse: Warehouse, responses: DataFrame) -> Change:
-    """Apply all pulls that the pull log does not know yet.
+    """Apply all pages that the pull log does not know yet.
 
-    The table ends as if each had been loaded in turn, at its ``pulled_at``, with
+    The table ends as if each pull had been loaded in turn, at its ``pulled_at``, with
     :func:`~chatyard.warehouse.loads.reload_window`. But a chat survives such a sequence just when
     no later pull with chats covers its date, so only the survivors are written, and every date at
-    most once. A pull that turns up late takes no date from a later one that is already applied.
+    most once.
+
+    That holds however late something lands. A late page of an applied pull is added without the
+    window being cleared again, and a late pull takes nothing away from a later one.
     """
     warehouse.create_chat_table()
     known = pull_log(warehouse)
     if not known.exists():
         return _apply(warehouse, responses)
     with Staging(warehouse.spark) as staging:
-        # Found from the keys alone, so that the bodies of applied pulls are never shuffled.
-        unknown = responses.select(*_PULL).distinct().join(known.read(), _PULL, "left_anti")
-        pending, tally = staging.keep_and_measure(unknown, pulls=F.count("*"))
-        if not tally["pulls"]:
+        # Found from the keys alone, so that the bodies of applied pages are never shuffled.
+        unknown = responses.select(*_PAGE).join(known.read(), _PAGE, "left_anti")
+        pending, tally = staging.keep_and_measure(unknown, pages=F.count("*"))
+        if not tally["pages"]:
             return Change()
-        return _apply(warehouse, responses.join(pending, _PULL, "left_semi"))
+        return _apply(warehouse, responses.join(pending, _PAGE, "left_semi"))
 
 
 def _apply(warehouse: Warehouse, responses: DataFrame) -> Change:
     journal, change = Journal(warehouse, "backlog"), Change()
     with validated_batch(warehouse, responses, F.col("pulled_at")) as batch:
-        pulls = batch.responses.groupBy(*_PULL).agg(F.sum("chat_count").alias("chats"))
+        pages = batch.responses.select(*_PAGE, F.col("chat_count").cast("long").alias("chats"))
         if batch.chat_count:
-            change = _write_survivors(warehouse, batch.chats, pulls, journal)
+            change = _write_survivors(warehouse, batch.chats, pages, journal)
         outcome = F.when(F.col("chats") > 0, "applied").otherwise("skipped")
         entries = {"outcome": outcome, "pull_month": utc_month(F.col("pulled_at"))}
-        logged = pull_log(warehouse).append(pulls.withColumns(entries)).rows
+        logged = pull_log(warehouse).append(pages.withColumns(entries)).rows
     journal.record(FINISHED)
-    log.info("replayed %d pulls, wrote %d rows to %s", logged, change.rows, warehouse.chats.name)
+    log.info("replayed %d pages, wrote %d rows to %s", logged, change.rows, warehouse.chats.name)
     return change
 
 
 def _write_survivors(
-    warehouse: Warehouse, chats: DataFrame, pulls: DataFrame, journal: Journal
+    warehouse: Warehouse, chats: DataFrame, pages: DataFrame, journal: Journal
 ) -> Change:
     table, known = warehouse.chats, pull_log(warehouse)
-    applied = known.read().select(*pulls.columns) if known.exists() else pulls.limit(0)
+    logged = known.read() if known.exists() else pages.limit(0)
+    arrived, applied = (x.where("chats > 0").select(*_PULL).distinct() for x in (pages, logged))
     owner = F.col("owner")
     with Staging(warehouse.spark) as staging:
-        owners = staging.keep(date_owners(pulls.union(applied).where(F.col("chats") > 0)))
+        owners = staging.keep(date_owners(arrived.union(applied)))
         taken = table.dates_of(owners.join(applied, owner == pull_of_row(), "left_anti"))
         survivors = with_owner(chats, owners).where(owner.isNull() | (pull_of_row() >= owner))
         rows = survivors.select(*schemas.CHAT_TABLE.names)
-        replaced = table.replace_dates(taken, rows.where(table.on(taken)))
+
+        loaded_later = (F.col("ingestion_timestamp") == F.col("pulled_at")) & (pull_of_row() > owner)
+        strays = with_owner(table.read_dates(taken), owners).join(applied, loaded_later, "left_semi")
+        content = rows.where(table.on(taken))
+        content = content.unionByName(strays.drop("owner"), allowMissingColumns=True)
+        replaced = table.replace_dates(taken, content)
         return replaced + journal.append_once(table, rows.where(~table.on(taken)))

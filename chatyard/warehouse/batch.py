@@ -41,13 +41,26 @@ class Batch:
 
 @contextmanager
 def validated_batch(
-    warehouse: Warehouse, responses: DataFrame, loaded_at: datetime | Column | None
+    warehouse: Warehouse,
+    responses: DataFrame,
+    loaded_at: datetime | Column | None,
+    message_fields: StructType | None = None,
 ) -> Iterator[Batch]:
-    """Stage the judged responses for a ``with`` block, and quarantine the rejected ones."""
+    """Stage the judged responses for a ``with`` block, and quarantine the rejected ones.
+
+    A response that has landed twice counts once.
+    """
+    measures = {
+        "pages": F.count("*"),
+        "chats": F.sum("chat_count"),
+        "rejected": F.count_if(~is_accepted()),
+    }
     with Staging(warehouse.spark) as staging:
-        judged, tally = staging.keep_and_measure(
-            _judged(responses), chats=F.sum("chat_count"), rejected=F.count_if(~is_accepted())
-        )
+        judged, tally = staging.keep_and_measure(_judged(responses, message_fields), **measures)
+        # The ids tell whether there are copies, so that chats are shuffled only then.
+        if judged.select("response_id").distinct().count() < tally["pages"]:
+            once = judged.dropDuplicates(["response_id"])
+            judged, tally = staging.keep_and_measure(once, **measures)
         if tally["rejected"]:
             log.warning("%d responses rejected, see %s", tally["rejected"], REJECTED_RESPONSES.name)
             REJECTED_RESPONSES.add(warehouse, rejected(judged))
@@ -63,6 +76,7 @@ def record_verdicts(warehouse: Warehouse, responses: DataFrame) -> Table:
     return verdicts
 
 
-def _judged(responses: DataFrame) -> DataFrame:
+def _judged(responses: DataFrame, message_fields: StructType | None = None) -> DataFrame:
     """The judged responses, of which only the rejected ones still need their body."""
-    return judge(responses).withColumn("body", F.when(~is_accepted(), F.col("body")))
+    body = F.when(~is_accepted(), F.col("body"))
+    return judge(responses, message_fields).withColumn("body", body)

@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from chatyard.dates import DateRange
 from chatyard.functions.hours import DESK_ZONE
 from chatyard.functions.times import local_date
-from chatyard.operators.chats import OVERVIEW, START, with_derived_columns
+from chatyard.operators.chats import OVERVIEW, START
 from chatyard.operators.messages import flatten
-from chatyard.sources.responses import accepted_chats, judge
 from chatyard.warehouse.batch import Batch, validated_batch
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.quarantine import hold_stray_chats
@@ -43,11 +42,12 @@ class LoadResult:
 
 
 def reload_window(
-    warehouse: Warehouse, pull: DataFrame, window: DateRange, run_time: datetime
+    warehouse: Warehouse, pull: DataFrame, window: DateRange, run_time: datetime, show: bool = False
 ) -> LoadResult:
     """Replace the window's dates with the pull's chats, and append the strays.
 
-    No pulled chat is lost, but every rerun appends the strays again.
+    No pulled chat is lost, but every rerun appends the strays again. With ``show``, the date,
+    names, duration and message count of the first chats are printed afterwards.
     """
     table = warehouse.create_chat_table()
     stored = table.dates()
@@ -58,6 +58,8 @@ def reload_window(
             change += table.replace_dates(stored - spared, batch.rows.where(~table.on(spared)))
         if change.rows < batch.chat_count:
             change += table.append(batch.rows.where(table.on(spared)))
+        if show:
+            batch.rows.select(*OVERVIEW).show()
     return _result(table, batch, change)
 
 
@@ -110,18 +112,17 @@ def reload_source_days(
 
 def append_pull(warehouse: Warehouse, pull: DataFrame, run_time: datetime) -> LoadResult:
     """Append all of a manual pull, deleting nothing, and rebuild the messages table from it."""
-    table = warehouse.create_chat_table()
     with validated_batch(warehouse, pull, run_time) as batch:
-        change = Change()
-        if batch.chat_count:
-            change = table.append(batch.rows)
-            rebuild_messages(warehouse, batch.rows)
-    return _result(table, batch, change)
+        return append_batch(warehouse, batch)
 
 
-def overview(pull: DataFrame) -> DataFrame:
-    """The date, names, duration and message count of a pull's chats, to show after a load."""
-    return with_derived_columns(accepted_chats(judge(pull))).select(*OVERVIEW)
+def append_batch(warehouse: Warehouse, batch: Batch) -> LoadResult:
+    """Like :func:`append_pull`, for a caller that has more use for the validated batch."""
+    table, change = warehouse.create_chat_table(), Change()
+    if batch.chat_count:
+        change = table.append(batch.rows)
+        rebuild_messages(warehouse, batch.rows)
+    return _result(table, batch, change)
 
 
 def rebuild_messages(warehouse: Warehouse, chats: DataFrame) -> int:

@@ -27,7 +27,8 @@ class Quarantine:
     def add(self, warehouse: Warehouse, rows: DataFrame) -> int:
         """Store those of ``rows`` that are not there yet, and return their number."""
         filed = rows.withColumn("arrival_month", utc_month(F.col(self.arrival_column)))
-        return self.table(warehouse).append_unseen(filed, self.key).rows
+        once = filed.dropDuplicates(list(self.key))
+        return self.table(warehouse).append_unseen(once, self.key).rows
 
 
 #: Responses that gave no chats, with their ``verdict`` and original body.
@@ -48,4 +49,4 @@ def hold_stray_chats(warehouse: Warehouse, strays: DataFrame) -> int:
 
 def hold_records_without_id(warehouse: Warehouse, records: DataFrame) -> int:
     """Quarantine those of some deliveries whose ``id`` is null."""
-    return RECORDS_WITHOUT_ID.add(warehouse, records.where(F.col("id").isNull()).distinct())
+    return RECORDS_WITHOUT_ID.add(warehouse, records.where(F.col("id").isNull()))

@@ -57,10 +57,10 @@ def scheduled_run(
 
 
 def load_and_check(
-    warehouse: Warehouse, pull: DataFrame, window: DateRange, run_time: datetime
+    warehouse: Warehouse, pull: DataFrame, window: DateRange, run_time: datetime, show: bool = False
 ) -> tuple[LoadResult, QualityReport]:
     """Reload a window from a pull, compact the dates that its strays clutter, and report."""
-    loaded = reload_window(warehouse, pull, window, run_time)
+    loaded = reload_window(warehouse, pull, window, run_time, show)
     compact_cluttered(warehouse.chats, [day for day in loaded.changed_dates if day not in window])
     report = check_quality(warehouse, run_date(run_time))
     log.info("after the load of %s:\n%s", window, report.as_text())

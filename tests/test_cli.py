@@ -56,7 +56,8 @@ def test_loads_and_upkeep(spark, command, landed, tmp_path, capsys):
     assert command("delete 2024-01-01 2024-01-02") == ["c"]
     command("report")
     assert capsys.readouterr().out.endswith("stored\n2024-01-30: 1 chats, 0 messages, 1 visitors\n")
-    assert command(f"erase {tmp_path}/asked") == []
+    assert command(f"erase {tmp_path}/asked {landed}") == []
+    assert command(f"run --mode incremental {landed}") == []
 
 
 def test_catch_up(command, landed):
@@ -90,6 +91,37 @@ def test_a_fresh_pull_is_loaded_only_if_every_day_arrived(
     assert command(f"backfill 2024-01-01 2024-01-02 {source}") == ["fresh", "kept"]
 
 
+def _evening_chats(requests):
+    """Answers each day with one chat of that evening, which has the next UTC date."""
+    start = F.concat(F.date_add("date_from", 1).cast("string"), F.lit(" 02:00:00 AM"))
+    name = F.concat_ws(" ", "app_id", "visitor_id", F.day("date_from"))
+    body = F.format_string(response([chat("%s", startDate="%s")])["body"], name, start)
+    answer = {"response_id": F.xxhash64(name, "pulled_at"), "http_status": F.lit(200), "body": body}
+    return requests.withColumns(answer)
+
+
+def test_a_day_by_day_pull_is_one_pull_to_every_later_load(command, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "HttpSource", lambda url, headers: _evening_chats)
+    reload = f"backfill 2024-01-01 2024-01-03 --source-days --landing {tmp_path}"
+    for line in (f"{reload} --url https://chat.test", reload, f"catch-up --landing {tmp_path}"):
+        assert command(line) == ["1", "2", "3"]
+        assert command("delete 2024-01-01 2024-01-04") == []
+    assert command(f"catch-up --landing {tmp_path}") == []
+
+
+def test_a_filtered_pull_is_appended_and_never_replaces_a_window(
+    spark, command, database, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(cli, "HttpSource", lambda url, headers: _evening_chats)
+    store(Warehouse(spark, database), chat("stored", 2))
+    window = f"2024-01-01 2024-01-02 --landing {tmp_path}"
+    pull = f"append {window} --url https://chat.test --app w --visitor v --timezone UTC"
+    for line in (pull, f"backfill {window}", f"catch-up --landing {tmp_path}"):
+        assert command(line) == ["stored", "w v 1", "w v 2"]
+    with pytest.raises(SystemExit, match="need --url"):
+        command(f"append {window} --app w")
+
+
 def test_ready_made_jobs_are_listed_and_run(spark, extracts, tmp_path, capsys):
     cli.main(["jobs"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(all_jobs())

@@ -1,14 +1,16 @@
 """What each kind of load does to the table, its files and the quarantines."""
 
+import re
 from datetime import timedelta
 
 import pytest
+from pyspark.sql.types import StructType
 
 from chatyard import schemas
 from chatyard.dates import HISTORY_START, DateRange, Mode
 from chatyard.warehouse import loads
 from chatyard.warehouse.backlog import pull_log, replay_backlog
-from chatyard.warehouse.batch import record_verdicts
+from chatyard.warehouse.batch import record_verdicts, validated_batch
 from chatyard.warehouse.quarantine import REJECTED_RESPONSES, STRAY_CHATS
 from chatyard.warehouse.resumable import BATCH_SAVED, ResumableLoad
 from chatyard.warehouse.schedule import check_quality, scheduled_run
@@ -48,14 +50,15 @@ def _ids(warehouse):
     return values(warehouse.chats.read(), "id")
 
 
-def test_reload_replaces_the_window_and_appends_the_strays(stocked, pull):
+def test_reload_replaces_the_window_and_appends_the_strays(stocked, pull, capsys):
     with keeping_files(stocked.chats, january(9), None):
-        loaded = loads.reload_window(stocked, pull, WINDOW, NOW)
+        loaded = loads.reload_window(stocked, pull, WINDOW, NOW, show=True)
 
     assert _ids(stocked) == ["b2", "n", "n2", "z", "z2"]
     assert (loaded.chats_pulled, loaded.rows_written, loaded.responses_rejected) == (3, 3, 1)
     assert loaded.changed_dates == {*map(january, (1, 2, 3, 9)), None}
-    assert values(loads.overview(pull), "chat_date") == [january(2), january(9), None]
+    shown = ["chat_date", "2024-01-02", "2024-01-09", "NULL"]
+    assert re.findall(r"^\| *([\w-]+)", capsys.readouterr().out, re.MULTILINE) == shown
     refused = REJECTED_RESPONSES.table(stocked).read()
     assert values(refused, "verdict", "body") == [("bad_json", "<html>")]
 
@@ -160,6 +163,25 @@ def test_a_pull_that_turns_up_late_does_not_undo_a_newer_one(spark, warehouse):
     assert _ids(warehouse) == ["kept", "new"]
 
 
+def test_pages_give_the_same_table_whenever_and_however_often_they_land(spark, stocked):
+    first = response([chat("new", 2), chat("stray", 1)], days(2, 2))
+    late_page = response([chat("late", 2), chat("late", None)], days(2, 2))
+    late_pull = response([chat("older", 1), chat("outdated", 2)], days(1, 2), EARLIER)
+    empty, filled = response([], days(3, 3)), response([chat("filled", 3)], days(3, 3))
+    replay_backlog(stocked, responses(spark, first, empty))
+    landed = responses(spark, first, empty, late_page, late_page, late_pull, filled)
+    replay_backlog(stocked, landed)
+    assert replay_backlog(stocked, landed) == Change()
+    assert _ids(stocked) == ["filled", "late", "late", "n", "new", "older", "stray", "z"]
+
+
+def test_a_further_message_field_of_another_type_is_null_and_spoils_nothing(spark, warehouse):
+    said = [{"seen": True}, {"seen": "true"}, {"seen": 1}, {"seen": {}}, {"Seen": True}, None]
+    page = responses(spark, response([chat("a", messages=said)]))
+    with validated_batch(warehouse, page, NOW, StructType.fromDDL("seen boolean")) as batch:
+        assert values(batch.rows, "messages.seen") == [[True] + [None] * 5]
+
+
 def test_a_restarted_load_uses_its_saved_batch_and_then_tidies_up(spark, stocked, pull):
     ResumableLoad(stocked, "monday", WINDOW).run(pull, NOW, until=BATCH_SAVED)
     changed_since = responses(spark, response([chat("other", 2)], WINDOW))
