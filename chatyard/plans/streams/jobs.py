@@ -63,7 +63,7 @@ def stream_message_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     replay(partial(chats.feed_messages, warehouse), (records(spark, data_dir), "record_id"))
-    return chats.message_feed_table(warehouse).read().drop("sent_week")
+    return chats.message_feed_table(warehouse).read().drop("visitor_id", "digest", "week")
 
 
 def stream_overdue_replies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,7 +83,7 @@ def stream_contact_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     replay(partial(presses.count_demand, warehouse), (attempts(spark, data_dir), "attempt_id"))
-    return presses.demand_table(warehouse).read().drop("week")
+    return presses.demand_table(warehouse).read().drop("day")
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     replay(partial(presses.track_sessions, warehouse), (attempts(spark, data_dir), "attempt_id"))
-    return presses.sessions_table(warehouse).read().drop("week")
+    return presses.sessions_table(warehouse).read().drop("day")
 
 
 def stream_abandoned_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,4 +107,4 @@ def stream_abandoned_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
         (attempts(spark, data_dir), "attempt_id"),
         (records(spark, data_dir), "record_id"),
     )
-    return presses.abandoned_table(warehouse).read().drop("week")
+    return presses.abandoned_table(warehouse).read().drop("day")

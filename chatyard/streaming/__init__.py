@@ -2,6 +2,7 @@
 
 Each takes a streaming DataFrame and returns a writer for :func:`~chatyard.streaming.runner.start`.
 Deliveries may be repeated, out of order and late by any amount, so none uses a watermark.
-History stays in date-partitioned tables instead, of which a micro-batch reads and writes only the
-partitions it touches. Applying a micro-batch twice does no harm, which makes restarts exact.
+History stays in date-partitioned tables instead. A micro-batch looks up its own keys in the
+partitions it touches, appends what is new, and rewrites a partition only if a row must leave it.
+Applying a micro-batch twice does no harm, which makes restarts exact.
 """

@@ -7,9 +7,10 @@ remembers it instead, in a small entry per chat that holds no message.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -22,88 +23,167 @@ from chatyard.operators.chats import (
     normalize,
     with_derived_columns,
 )
-from chatyard.operators.messages import FLAT_NAMES, flat_fields
+from chatyard.operators.messages import flat_fields
 from chatyard.reports.replies import REPLY_PROMISE_MS
+from chatyard.staging import Staging
 from chatyard.streaming.runner import for_each_staged_batch
+from chatyard.warehouse.compaction import compact_cluttered
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.quarantine import hold_records_without_id
-from chatyard.warehouse.summaries import refresh_daily_summary
-from chatyard.warehouse.tables import DatedTable, date_set, dates_in, one_row
+from chatyard.warehouse.summaries import store_daily_summary
+from chatyard.warehouse.tables import (
+    FILE_SALT,
+    DatedTable,
+    date_set,
+    dates_in,
+    one_row,
+    partition_name,
+    with_file_salt,
+)
+
+#: Message times before 2000 are placeholders, or seconds in place of milliseconds.
+_FIRST_CREDIBLE_MS = 946_684_800_000
 
 
 def upsert_deliveries(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
     """Keep the newest version of every chat in the chat table; quarantine records without an id.
 
-    A micro-batch is pooled with the stored rows of every date that its chats ever had, and the
-    newest version of each chat is written back. Late and repeated deliveries thus change nothing.
+    New chats are appended, late and repeated deliveries change nothing, and only a date that holds
+    an outdated version is rewritten. A delivery replaces the rows that loads stored under its id.
     """
+    table, order = warehouse.chats, F.struct(*DELIVERY_ORDER)
 
-    def apply(batch: DataFrame, dates: list[str]) -> None:
+    def apply(batch: DataFrame, dates: list[str], nameless: int) -> None:
         arrived = batch.dropna(subset=["record_id"]).select(*records.columns)
-        hold_records_without_id(warehouse, arrived)
+        if nameless:
+            hold_records_without_id(warehouse, arrived)
         delivered = normalize(arrived)
-
-        def newest(stored: DataFrame) -> DataFrame:
-            versions = stored.unionByName(delivered, allowMissingColumns=True)
-            chats = current_chats(versions, *versions.drop("id").columns)
-            return chats.unionByName(stored.where(F.isnull("id")), allowMissingColumns=True)
-
-        warehouse.chats.create(delivered.schema)
-        warehouse.chats.rewrite(dates_in(dates), newest)
-
-    held = _identified(records).groupBy("id").agg(date_set("chat_date").alias("dates"))
-    # The deliveries travel beside the state's answers, so that the state need not hold them.
+        table.widen(delivered.schema)
+        with Staging(warehouse.spark) as staging:
+            newest = staging.keep(current_chats(delivered, *delivered.drop("id").columns))
+            versions = staging.keep(
+                with_file_salt(table.read_dates(dates_in(dates)))
+                .select("id", "chat_date", FILE_SALT, *DELIVERY_ORDER)
+                .join(newest.select("id", order.alias("arrived")), "id")
+            )
+            fresh = newest.join(versions.where(order >= F.col("arrived")), "id", "anti")
+            outdated = versions.where(order < F.col("arrived"))
+            table.merge(outdated, fresh, key=["id", FILE_SALT, "record_id"])
+
+    seen = _identified(records).select("id", "chat_date").unionByName(_loaded_dates(warehouse))
+    held = seen.groupBy("id").agg(date_set("chat_date").alias("dates"))
+    return _beside_answers(records, held, apply, nameless=F.count("record_id") - F.count("id"))
+
+
+def _loaded_dates(warehouse: Warehouse) -> DataFrame:
+    """A stream of the ids and dates that loads have stored, by which the state learns of them."""
+    spark, seeds = warehouse.spark, warehouse.table("loaded_chat_dates")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {seeds.name} (id string, chat_date date) USING parquet")
+    if warehouse.chats.exists():
+        stored = warehouse.chats.read().dropna(subset=["id"])
+        loaded = stored.where(F.isnull("record_id")) if "record_id" in stored.columns else stored
+        loaded.select("id", "chat_date").subtract(seeds.read()).write.insertInto(seeds.name)
+    return spark.readStream.table(seeds.name)
+
+
+def _beside_answers(
+    rows: DataFrame, held: DataFrame, apply: Callable[..., None], **aggregates: Column
+) -> DataStreamWriter:
+    """Pass each micro-batch to ``apply`` with all the ``dates`` that the state holds for its chats.
+
+    The rows travel beside the state's answers, so that the state need not hold them.
+    """
     answers = held.select(F.explode("dates").alias("held_on"))
-    both = records.unionByName(answers, allowMissingColumns=True)
-    return for_each_staged_batch(both, apply, dates=F.collect_set("held_on"))
+    both = rows.unionByName(answers, allowMissingColumns=True)
+    return for_each_staged_batch(both, apply, dates=F.collect_set("held_on"), **aggregates)
 
 
 def summarise_days(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
     """Keep the stored daily summary equal to that of the current chats.
 
-    A correction withdraws all that the older version contributed. A distinct count cannot be
-    decremented, so the dates that changed are counted again from a narrow table of current chats.
+    A micro-batch appends, with signs, what its chats now contribute less what they did so far. That
+    withdraws an older version, and is nothing when the micro-batch is repeated. A distinct count
+    cannot be decremented, so the changes of the dates it touched are then folded per visitor.
     """
-    facts = warehouse.dated_table("chat_facts", "chat_week")
+    changes = warehouse.dated_table("volume_changes", "chat_week")
+    key, measures = ["id", "day", "visitorId", "chat_week"], ["chats", "lists", "messages"]
+    totals = [F.sum(name).alias(name) for name in measures]
     week = F.trunc("chat_date", "week")
 
     def apply(tracked: DataFrame, days: list[str], weeks: list[str]) -> None:
+        def stored() -> DataFrame:
+            return changes.read_dates(dates_in(weeks)).where(F.col("day").isin(days))
+
         current = tracked.select("id", "newest.*").dropna(subset=["chat_date"])
-        current = current.withColumn("chat_week", week)
-        facts.create(current.schema)
-        changed = facts.rewrite(
-            dates_in(weeks), lambda stored: stored.join(tracked, "id", "anti").unionByName(current)
+        wanted = current.withColumns(
+            {
+                "day": partition_name("chat_date"),
+                "chat_week": week,
+                "chats": F.lit(1).cast("long"),
+                "lists": F.isnotnull("message_count").cast("long"),
+                "messages": F.zeroifnull("message_count").cast("long"),
+            }
+        ).select(*key, *measures)
+        changes.create(wanted.schema)
+        withdrawn = stored().join(tracked, "id", "semi").select(*key, *(-F.col(m) for m in measures))
+        net = wanted.union(withdrawn).groupBy(*key).agg(*totals)
+        appended = changes.append(net.where(F.greatest(*map(F.abs, measures)) > 0))
+
+        per_visitor = stored().groupBy("day", "visitorId").agg(*totals).where("chats > 0")
+        volume = per_visitor.groupBy(F.col("day").cast("date").alias("chat_date")).agg(
+            F.sum("chats").alias("chat_count"),
+            F.when(F.sum("lists") > 0, F.sum("messages")).alias("total_messages"),
+            F.count("visitorId").alias("unique_visitors"),
         )
-        refresh_daily_summary(warehouse, facts.read_dates(changed.dates), dates_in(days))
+        store_daily_summary(warehouse, volume, dates_in(days))
+        compact_cluttered(changes, appended.dates)
 
     tracked = _track_versions(_identified(records), "chat_date", "visitorId", "message_count")
     return for_each_staged_batch(tracked, apply, days=date_set("chat_date"), weeks=date_set(week))
 
 
 def message_feed_table(warehouse: Warehouse) -> DatedTable:
-    """Every distinct message ever delivered, partitioned by the week it was sent."""
-    return warehouse.dated_table("message_feed", "sent_week")
+    """Every distinct message ever delivered, with a ``digest`` of it, partitioned by ``week``."""
+    return warehouse.dated_table("message_feed", "week")
 
 
 def feed_messages(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
     """Append each message to a flat table once, however often its chat is delivered.
 
-    A message's time is part of its identity, so an earlier copy can only be in the same partition.
-    Messages with a null or absurd time share the undated one.
+    A message lies in the week it was sent, so only the digests of that week are searched for it.
+    One without a credible time lies in the week it arrived, and the state remembers those weeks for
+    each chat. No partition thus grows with the length of the history.
     """
     table = message_feed_table(warehouse)
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        table.append_unseen(batch.distinct(), ["chat_id", *FLAT_NAMES.values()])
+    def apply(batch: DataFrame, dates: list[str], sent_weeks: list[str]) -> None:
+        arrived = batch.dropna(subset=["digest"]).select(*messages.columns)
+        table.create(arrived.schema)
+        stored = table.read_dates(dates_in(dates + sent_weeks)).select("digest")
+        # In this order the small side is broadcast and the stored digests are only scanned.
+        seen = stored.join(arrived.select("digest"), "digest", "semi")
+        appended = table.append(arrived.join(seen, "digest", "anti").dropDuplicates(["digest"]))
+        compact_cluttered(table, appended.dates)
 
-    message = F.col("message")
-    week = utc_week(F.timestamp_millis(plausible_millis(message["timestamp"])))
+    def is_credible(millis: Column) -> Column:
+        return (plausible_millis(millis) >= _FIRST_CREDIBLE_MS).eqNullSafe(True)
+
+    sent = F.col("message.timestamp")
+    filed_at = F.when(is_credible(sent), F.timestamp_millis(sent)).otherwise(F.col("fetched_at"))
     messages = (
         records.where(F.col("id").isNotNull())
-        .select("id", F.explode(F.array_compact("messages")).alias("message"))
-        .select(F.col("id").alias("chat_id"), *flat_fields(message), week.alias("sent_week"))
+        .withColumn("message", F.explode(F.array_compact("messages")))
+        .select(
+            F.col("id").alias("chat_id"),
+            F.col("visitorId").alias("visitor_id"),
+            *flat_fields(F.col("message")),
+            F.unhex(F.sha2(F.to_json(F.struct("id", "message")), 256)).alias("digest"),
+            utc_week(filed_at).alias("week"),
+        )
     )
-    return messages.writeStream.foreachBatch(apply)
+    untimed = messages.where(~is_credible(F.col("message_timestamp_ms")))
+    held = untimed.groupBy("chat_id").agg(date_set("week").alias("dates"))
+    return _beside_answers(messages, held, apply, sent_weeks=date_set("week"))
 
 
 def overdue_replies(warehouse: Warehouse) -> DataFrame:

@@ -1,46 +1,59 @@
 """Tables kept from a stream of presses of the chat button.
 
-Presses land up to several days late, so a micro-batch touches about a week whatever the layout.
-These narrow tables are therefore partitioned by week, which keeps their files large.
+The results are partitioned by day, so that a row which must change takes few others along. The
+tables that only remember what has arrived are never rewritten, and are partitioned by week.
 """
 
 from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chatyard.functions.hours import DESK, OpeningHours
 from chatyard.functions.text import non_empty
-from chatyard.functions.times import utc_hour, utc_week
+from chatyard.functions.times import utc_date, utc_hour, utc_week
 from chatyard.operators.chats import START, with_derived_columns
-from chatyard.operators.following import with_following_chat
+from chatyard.operators.following import FOLLOW_SECONDS, with_following_chat
 from chatyard.operators.sessions import SESSION_GAP_SECONDS, session_pieces, with_session
+from chatyard.staging import Staging
 from chatyard.streaming.runner import for_each_staged_batch
 from chatyard.warehouse.database import Warehouse
-from chatyard.warehouse.tables import DatedTable, Dates, date_set, dates_in
+from chatyard.warehouse.tables import DatedTable, date_set, dates_in, matching
+
+#: The first and the last second of some instants; both are None if there were none.
+Extent = tuple[int | None, int | None]
 
 
 def demand_table(warehouse: Warehouse) -> DatedTable:
     """The ``attempts`` per ``appId`` and UTC ``hour_start``, with the desk's ``state``."""
-    return warehouse.dated_table("hourly_demand", "week")
+    return warehouse.dated_table("hourly_demand", "day")
 
 
 def count_demand(
     warehouse: Warehouse, attempts: DataFrame, hours: OpeningHours = DESK
 ) -> DataStreamWriter:
-    """Keep the hourly counts up to date. Each attempt counts once, in the hour it was made."""
+    """Keep the hourly counts up to date. Each attempt counts once, in the hour it was made.
+
+    Only the apps and hours that a micro-batch touches are counted again.
+    """
     presses, demand = warehouse.dated_table("demand_presses", "week"), demand_table(warehouse)
+    slot, hour = ["appId", "hour_start"], F.col("hour_start")
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, extent: Extent, days: list[str]) -> None:
         weeks = presses.append(batch.distinct()).dates
-        counts = presses.read_dates(weeks).groupBy("appId", "hour_start", "week").agg(
-            hours.state(F.col("hour_start")).alias("state"),
+        near = presses.read_dates(weeks).where(hour.between(*_instants(extent)))
+        counts = matching(near, batch, slot, "semi").groupBy(*slot).agg(
+            hours.state(hour).alias("state"),
             F.count_distinct("attempt_id").alias("attempts"),
+            utc_date(hour).alias("day"),
+        )
+        demand.create(counts.schema)
+        demand.rewrite(
+            dates_in(days), lambda stored: matching(stored, batch, slot, "anti").unionByName(counts)
         )
-        demand.replace_dates(weeks, counts)
 
     pressed_at = F.col("pressed_at")
     timed = attempts.where(pressed_at.isNotNull()).select(
@@ -49,12 +62,12 @@ def count_demand(
         utc_hour(pressed_at).alias("hour_start"),
         utc_week(pressed_at).alias("week"),
     )
-    return timed.writeStream.foreachBatch(apply)
+    return for_each_staged_batch(timed, apply, extent=_extent(hour), days=date_set(utc_date(hour)))
 
 
 def sessions_table(warehouse: Warehouse) -> DatedTable:
-    """Each visitor's sessions, open ones included, partitioned by the week of their last press."""
-    return warehouse.dated_table("visitor_sessions", "week")
+    """Each visitor's sessions, open ones included, partitioned by the day of their last press."""
+    return warehouse.dated_table("visitor_sessions", "day")
 
 
 def track_sessions(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWriter:
@@ -67,26 +80,31 @@ def track_sessions(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWrite
     sessions = sessions_table(warehouse)
     counted = warehouse.dated_table("session_presses", "week")
     planned = warehouse.table("session_changes")
+    # A session that grows may keep its start, but never its size.
+    key = ["visitorId", "session_start", "attempts"]
 
-    def apply(batch: DataFrame, fingerprint: Decimal | None, first_second: int | None) -> None:
+    def apply(batch: DataFrame, fingerprint: Decimal | None, extent: Extent) -> None:
         presses = batch.distinct()
         this_batch = F.lit(str(fingerprint))
-        if not planned.exists() or planned.read().where(F.col("batch") == this_batch).isEmpty():
+        begun = planned.exists() and not planned.read().where(F.col("batch") == this_batch).isEmpty()
+        if not begun:
             fresh = session_pieces(counted.unseen(presses, ["attempt_id"]))
-            sessions.create(fresh.withColumn("week", utc_week(F.col("last_press"))).schema)
-            reach = F.timestamp_seconds(F.lit(first_second).cast("long") - SESSION_GAP_SECONDS)
-            within_reach = sessions.read().where(F.col("week") >= utc_week(reach))
-            planned.rebuild(_session_changes(within_reach, fresh).withColumn("batch", this_batch))
-        changes = planned.read().drop("batch")
-        grown = changes.where("is_new").drop("is_new")
-        sessions.merge(remove=changes, add=grown, key=["visitorId", "session_start"])
+            sessions.create(fresh.withColumn("day", utc_date(F.col("last_press"))).schema)
+            first, last = _instants(extent, SESSION_GAP_SECONDS, SESSION_GAP_SECONDS)
+            in_reach = (F.col("day") >= utc_date(first)) & (F.col("session_start") <= last)
+            changes = _session_changes(sessions.read().where(in_reach), fresh)
+            planned.rebuild(changes.withColumn("batch", this_batch))
+        grown = planned.read().where("is_new").drop("is_new", "batch")
+        with Staging(warehouse.spark) as staging:
+            missing = staging.keep(sessions.unseen(grown, key)) if begun else grown
+            sessions.merge(remove=planned.read().where("NOT is_new"), add=missing, key=key)
         counted.append(presses.select("attempt_id", "week"))
 
     return for_each_staged_batch(
-        _identified_presses(attempts),
+        _identified_presses(attempts).withColumn("week", utc_week(F.col("pressed_at"))),
         apply,
         fingerprint=F.sum(F.xxhash64("attempt_id").cast("decimal(38, 0)")),
-        first_second=F.min(F.unix_seconds("pressed_at")),
+        extent=_extent(F.col("pressed_at")),
     )
 
 
@@ -94,20 +112,20 @@ def _session_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """The sessions that fresh pieces make or grow (``is_new``), and the stored ones they absorb."""
     stored = stored.join(fresh, "visitorId", "left_semi")
     pieces = with_session(stored.unionByName(fresh, allowMissingColumns=True))
-    is_stored = F.col("week").isNotNull()
+    is_stored = F.col("day").isNotNull()
     own = F.struct("session_start", "last_press", "attempts")
     changes = pieces.where(~is_stored | (F.col("attempts") < F.col("session.attempts"))).select(
         "visitorId",
         F.when(is_stored, own).otherwise(F.col("session")).alias("session"),
         (~is_stored).alias("is_new"),
     )
-    week = utc_week(F.col("session.last_press")).alias("week")
-    return changes.select("visitorId", "session.*", week, "is_new").distinct()
+    day = utc_date(F.col("session.last_press")).alias("day")
+    return changes.select("visitorId", "session.*", day, "is_new").distinct()
 
 
 def abandoned_table(warehouse: Warehouse) -> DatedTable:
     """The presses that no chat has followed so far, with the desk's ``state`` at the time."""
-    return warehouse.dated_table("abandoned_attempts", "week")
+    return warehouse.dated_table("abandoned_attempts", "day")
 
 
 def track_abandoned(
@@ -116,41 +134,59 @@ def track_abandoned(
     """Keep the list of presses after which the visitor started no chat within 30 minutes.
 
     Any version of any chat counts, and takes a press off the list however late either arrives.
+    New presses are matched with the stored starts and new starts with the listed presses, each only
+    for their own visitors and within the time that the micro-batch spans.
     """
     abandoned, starts = abandoned_table(warehouse), warehouse.dated_table("chat_starts", "week")
-    presses = _identified_presses(attempts).withColumn("state", hours.state(F.col("pressed_at")))
+    pressed_at, start = F.col("pressed_at"), F.col(START)
+    presses = _identified_presses(attempts).withColumns(
+        {"state": hours.state(pressed_at), "day": utc_date(pressed_at)}
+    )
     chats = (
         with_derived_columns(records)
-        .where(F.col(START).isNotNull() & non_empty(F.col("visitorId")))
-        .select("id", "visitorId", START, utc_week(F.col(START)).alias("week"))
+        .where(start.isNotNull() & non_empty(F.col("visitorId")))
+        .select("id", "visitorId", start, utc_week(start).alias("week"))
     )
 
-    def apply(batch: DataFrame, own_weeks: list[str]) -> None:
-        starts.append(batch.dropna(subset=[START]).select(*chats.columns).distinct())
-        # A chat just after midnight on Monday may follow a press of the week before.
-        weeks = _with_neighbours(dates_in(own_weeks), -1, among=abandoned.dates())
-        near = starts.read_dates(_with_neighbours(weeks, +1, among=starts.dates()))
+    def apply(batch: DataFrame, pressed: Extent, started: Extent) -> None:
+        new_presses = batch.dropna(subset=["attempt_id"]).select(*presses.columns)
+        new_starts = batch.dropna(subset=[START]).select(*chats.columns)
+        starts.append(new_starts.distinct())
+        abandoned.create(presses.schema)
 
-        def unmatched(stored: DataFrame) -> DataFrame:
-            new_presses = batch.dropna(subset=["attempt_id"]).select(*presses.columns)
-            followed = with_following_chat(stored.unionByName(new_presses).distinct(), near)
-            return followed.where(F.col("delay_us").isNull()).select(*presses.columns)
+        first, last = _instants(pressed, after=FOLLOW_SECONDS)
+        in_reach = F.col("week").between(utc_week(first), utc_week(last)) & start.between(first, last)
+        old_starts = starts.read().where(in_reach).join(new_presses, "visitorId", "semi")
+        first, last = _instants(started, before=FOLLOW_SECONDS)
+        in_reach = F.col("day").between(utc_date(first), utc_date(last))
+        listed = abandoned.read().where(in_reach).join(new_starts, "visitorId", "semi")
 
-        abandoned.create(presses.schema)
-        abandoned.rewrite(weeks, unmatched)
+        unlisted = abandoned.unseen(new_presses.distinct(), ["attempt_id"])
+        open_presses = unlisted.withColumn("is_listed", F.lit(False)).unionByName(
+            listed.withColumn("is_listed", F.lit(True))
+        )
+        followed = with_following_chat(open_presses, new_starts.unionByName(old_starts))
+        with Staging(warehouse.spark) as staging:
+            changes = staging.keep(followed.where(F.col("is_listed") == F.isnotnull("delay_us")))
+            gained = changes.where("NOT is_listed").select(*presses.columns)
+            abandoned.merge(remove=changes.where("is_listed"), add=gained, key=["attempt_id"])
 
     both = presses.unionByName(chats, allowMissingColumns=True)
-    return for_each_staged_batch(both, apply, own_weeks=date_set("week"))
+    return for_each_staged_batch(both, apply, pressed=_extent(pressed_at), started=_extent(start))
 
 
 def _identified_presses(attempts: DataFrame) -> DataFrame:
-    """The presses that have a time and a visitor, with their ``week``."""
-    pressed_at = F.col("pressed_at")
-    usable = attempts.where(pressed_at.isNotNull() & non_empty(F.col("visitorId")))
-    return usable.select("attempt_id", "visitorId", pressed_at, utc_week(pressed_at).alias("week"))
+    """The presses that have a time and a visitor."""
+    usable = attempts.where(F.isnotnull("pressed_at") & non_empty(F.col("visitorId")))
+    return usable.select("attempt_id", "visitorId", "pressed_at")
+
+
+def _extent(instant: Column) -> Column:
+    """The aggregate that gives an :data:`Extent`."""
+    return F.array(F.min(F.unix_seconds(instant)), F.max(F.unix_seconds(instant)) + 1)
 
 
-def _with_neighbours(weeks: Dates, step: int, among: Dates) -> Dates:
-    """Some weeks, and those of ``among`` that lie ``step`` weeks after one of them."""
-    wanted = {week.toordinal() + 7 * step for week in weeks}
-    return weeks | {week for week in among if week.toordinal() in wanted}
+def _instants(extent: Extent, before: int = 0, after: int = 0) -> list[Column]:
+    """The two ends of an extent, moved apart by some seconds."""
+    first, last = (F.lit(second).cast("long") for second in extent)
+    return [F.timestamp_seconds(first - before), F.timestamp_seconds(last + after)]

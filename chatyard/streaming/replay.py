@@ -20,12 +20,14 @@ def replay(job: Callable[..., DataStreamWriter], *tables: tuple[DataFrame, str])
     last third lands, and the job is restarted from its checkpoint.
     """
     spark = tables[0][0].sparkSession
+    # The state is thrown away afterwards, so it need only suit the cluster as it is now.
+    cores = spark.sparkContext.defaultParallelism
     with Staging(spark) as staging:
         feeds = [_Feed(rows, arrival, staging) for rows, arrival in tables]
         checkpoint = staging.new_path()
         for waves in ([0, 1], [2]):
             streams = [feed.land(waves) for feed in feeds]
-            start(spark, job(*streams), checkpoint).awaitTermination()
+            start(spark, job(*streams), checkpoint, state_partitions=cores).awaitTermination()
 
 
 class _Feed:

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from chatyard.session import temporary_defaults
+from chatyard.session import temporary_defaults, temporary_settings
 from chatyard.staging import Staging
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,20 +31,26 @@ def for_each_staged_batch(
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    checkpoint: str,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a job, or resume it from ``checkpoint``, a folder that all executors share.
 
     With ``every``, such as ``"5 minutes"``, it keeps running. Without, it stops once it has caught
-    up. Unless the session says otherwise, state is kept in RocksDB rather than on the heap, in one
-    partition per core.
+    up. Unless the session says otherwise, state is kept in RocksDB rather than on the heap.
+
+    The first start fixes the number of ``state_partitions`` for good, so choose it for the size
+    that the state will reach. The default is the session's number of shuffle partitions.
     """
     state_settings = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with temporary_defaults(spark, state_settings):
+    with temporary_defaults(spark, state_settings), temporary_settings(spark, partitions):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chatyard.operators.chats import with_derived_columns
 from chatyard.operators.volume import daily_volume
 from chatyard.warehouse.database import Warehouse
-from chatyard.warehouse.tables import DatedTable, Table, on_dates
+from chatyard.warehouse.tables import DatedTable, Table, partition_name
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -28,16 +28,25 @@ def refresh_daily_summary(warehouse: Warehouse, chats: DataFrame, dates: Set[dat
     Pass all dates of the chat table to build the summary, and a load's changed dates to keep it in
     step. A date left without chats loses its row. Undated chats are not summarised.
     """
+    store_daily_summary(warehouse, daily_volume(chats.where(_is_among(dates))), dates)
+
+
+def store_daily_summary(warehouse: Warehouse, volume: DataFrame, dates: Set[date | None]) -> None:
+    """Make the ``volume`` of some dates the summary's rows for those dates."""
     dates = dates - {None}
-    refreshed = on_dates("chat_date", dates)
-    year = F.trunc("chat_date", "year")
-    fresh = daily_volume(chats.where(refreshed)).withColumn("chat_year", year)
+    refreshed = _is_among(dates)
+    fresh = volume.withColumn("chat_year", F.trunc("chat_date", "year"))
     summary = _summary_table(warehouse)
     summary.create(fresh.schema)
     years = {day.replace(month=1, day=1) for day in dates}
     summary.replace_dates(years, summary.read_dates(years).where(~refreshed).unionByName(fresh))
 
 
+def _is_among(dates: Set[date | None]) -> Column:
+    """Compared as text, because Parquet's date filter misses the days that 1582 skipped."""
+    return partition_name("chat_date").isin([day.isoformat() for day in dates if day])
+
+
 def _summary_table(warehouse: Warehouse) -> DatedTable:
     return warehouse.dated_table("daily_summary", "chat_year")
 

@@ -4,12 +4,15 @@ from datetime import timedelta
 from itertools import count
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatyard import schemas
 from chatyard.streaming import chats, presses
-from chatyard.streaming.responses import mirror_latest_pulls
+from chatyard.streaming.responses import append_responses, mirror_latest_pulls
 from chatyard.streaming.runner import start
 from chatyard.warehouse.quarantine import RECORDS_WITHOUT_ID, REJECTED_RESPONSES, STRAY_CHATS
+from chatyard.warehouse.summaries import daily_summary
+from chatyard.warehouse.tables import DatedTable
 from tests.files import keeping_files
 from tests.rows import (
     EARLIER,
@@ -69,6 +72,90 @@ def test_a_correction_moves_a_chat_and_a_late_old_version_does_not(warehouse, fe
     assert RECORDS_WITHOUT_ID.table(warehouse).read().count() == 1
 
 
+def test_an_upsert_replaces_loaded_rows_on_any_date_and_changes_no_other_id(warehouse, feed):
+    store(warehouse, chat("a", 1), chat("twice", 1), chat("twice", 1), chat("n", None))
+    deliver = feed(chats.upsert_deliveries, schemas.CHAT_RECORD)
+    with keeping_files(warehouse.chats, january(1), None):
+        deliver([_record("b", 1, NOW), _record("c", None, NOW)])
+        deliver([_record("b", 1, EARLIER), _record("c", 1, EARLIER)])
+    store(warehouse, chat("a", 3))
+    deliver([_record("a", 2, NOW)])
+    stored = values(warehouse.chats.read(), "id", F.day("chat_date"))
+    assert stored == [("a", 2), ("b", 1), ("c", None), ("n", None), ("twice", 1), ("twice", 1)]
+
+
+def _chat_of(visitor):
+    said = [message(sent=millis(at("2024-01-03 15:00"))), message(sent=None)]
+    return _record(f"c{visitor}", 3, NOW, visitorId=f"chatting {visitor}", messages=said)
+
+
+def _press_of(visitor):
+    return next(_numbers), at(f"2024-01-0{1 + visitor % 7} 15:00"), NOW, f"v{visitor}", "app"
+
+
+ONE_ROW_COSTS = {
+    chats.upsert_deliveries: ([_chat_of], 1),
+    chats.summarise_days: ([_chat_of], 2),
+    chats.feed_messages: ([_chat_of], 2),
+    presses.count_demand: ([_press_of], 2),
+    presses.track_sessions: ([_press_of], 2),
+    presses.track_abandoned: ([_press_of, _chat_of], 2),
+}
+
+
+@pytest.mark.parametrize("job", ONE_ROW_COSTS, ids=lambda job: job.__name__)
+def test_one_new_row_writes_a_row_or_two_however_many_are_stored(feed, monkeypatch, job):
+    makers, expected = ONE_ROW_COSTS[job]
+    layouts = (schemas.CHAT_RECORD if make is _chat_of else schemas.CONTACT_ATTEMPT for make in makers)
+    deliver = feed(job, *layouts)
+    deliver(*([make(n) for n in range(70)] for make in makers))
+    changes, insert = [], DatedTable._insert
+
+    def counted(table, rows, overwrite):
+        changes.append(insert(table, rows, overwrite))
+        return changes[-1]
+
+    monkeypatch.setattr(DatedTable, "_insert", counted)
+    deliver(*([make(70)] for make in makers))
+    assert sum(change.rows for change in changes) == expected
+
+
+def test_the_summary_follows_a_chat_to_a_day_that_the_calendar_reform_skipped(warehouse, feed):
+    deliver = feed(chats.summarise_days, schemas.CHAT_RECORD)
+    skipped = at("1582-10-10 12:00")
+    deliver([_record("a", 1, EARLIER, visitorId="v", messages=[None]), _record("b", skipped, NOW)])
+    deliver([_record("a", skipped, NOW)])
+    assert values(daily_summary(warehouse)) == [(skipped.date(), 2, None, 0)]
+
+
+def test_an_untimed_message_lies_where_it_first_arrived_and_is_found_there(warehouse, feed):
+    deliver = feed(chats.feed_messages, schemas.CHAT_RECORD)
+    said = [message(sent=None), message(sent=0), message(sent=1_704_000_000)]
+    deliver([_record("a", 1, at("2024-01-02 12:00"), messages=said[:2])])
+    deliver([_record("a", 1, NOW, messages=said)])
+    stored = values(chats.message_feed_table(warehouse).read(), "message_timestamp_ms", "week")
+    assert stored == [(0, january(1)), (1_704_000_000, january(29)), (None, january(1))]
+
+
+@pytest.mark.parametrize("job", [append_responses, mirror_latest_pulls])
+def test_a_response_that_lands_again_counts_once_in_any_micro_batch(warehouse, feed, job):
+    deliver = feed(job, schemas.RESPONSE)
+    pages = [response([chat("a", 1)]), response("<html>")]
+    deliver(pages * 2)
+    deliver(pages)
+    assert values(warehouse.chats.read(), "id") == ["a"]
+    assert REJECTED_RESPONSES.table(warehouse).read().count() == 1
+
+
+def test_the_state_has_the_partitions_that_were_asked_for(spark, warehouse, tmp_path):
+    frame(spark, schemas.CHAT_RECORD, [_chat_of(1)]).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(schemas.CHAT_RECORD).parquet(f"{tmp_path}/in")
+    writer = chats.summarise_days(warehouse, stream)
+    start(spark, writer, f"{tmp_path}/checkpoint", state_partitions=3).awaitTermination()
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_later_pull_takes_over_its_dates_only_once_it_has_a_chat(warehouse, feed):
     deliver = feed(mirror_latest_pulls, schemas.RESPONSE)
     older = response([chat("a", 1), chat("b", 2)], days(1, 2), EARLIER)
