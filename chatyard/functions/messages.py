@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 VISITOR = "visitor"
 AGENT = "agent"
+SYSTEM = "system"
 
 
 def message_count() -> Column:

@@ -7,16 +7,20 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from chatyard.dates import DateRange, run_date
+from chatyard.dates import DateRange, Mode, pull_window, run_date
 from chatyard.functions.times import DAY_SECONDS, parse_start
 from chatyard.operators.chats import DELIVERY_ORDER, START, normalize
 from chatyard.operators.volume import volume_measures
 from chatyard.plans import snapshot
 from chatyard.plans.snapshot import DERIVED, TAKEN_AT, restored_warehouse, table_listing
+from chatyard.sources import landing
 from chatyard.sources.datasets import read_dataset
-from chatyard.staging import materialize
+from chatyard.sources.erasure import erase_landed, listed_chats
+from chatyard.staging import materialize, new_folder
 from chatyard.warehouse import cleanup, privacy
+from chatyard.warehouse.batch import validated_batch
 from chatyard.warehouse.compaction import compact, file_statistics
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.erasure import erase_visitors
@@ -40,6 +44,27 @@ def append_new_columns(
     return _columns_of_both_layouts(warehouse)
 
 
+def append_new_message_fields(
+    spark: SparkSession, data_dir: str, fields: str = "seen boolean", run_time: datetime = TAKEN_AT
+) -> DataFrame:
+    """Append the full pull with further message fields, and an hour later yesterday's without.
+
+    The table's messages gain the fields and no stored row is rewritten, so loads in the old and the
+    new layout can follow each other.
+    """
+    warehouse = restored_warehouse(spark, data_dir)
+    for mode, loaded_at, further in [
+        (Mode.FULL, run_time - timedelta(hours=1), StructType.fromDDL(fields)),
+        (Mode.INCREMENTAL, run_time, None),
+    ]:
+        pull = snapshot.pull(spark, data_dir, pull_window(mode, run_date(run_time)))
+        with validated_batch(warehouse, pull, loaded_at, further) as batch:
+            warehouse.chats.append(batch.rows)
+    return warehouse.chats.read().select(
+        "id", "visitorId", "chat_date", "ingestion_timestamp", "messages"
+    )
+
+
 def overwrite_keeping_columns(
     spark: SparkSession, data_dir: str, run_time: datetime = TAKEN_AT
 ) -> DataFrame:
@@ -159,6 +184,25 @@ def visitor_erasure(spark: SparkSession, data_dir: str, run_time: datetime = TAK
     )
 
 
+def landed_response_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the responses and erase the visitors who asked for it; return what each body became.
+
+    Otherwise their chats would linger in the raw files, and come back with the next reload.
+    """
+    folder = new_folder(spark, "landing")
+    landing.land(snapshot.responses(spark, data_dir), folder)
+    changes = erase_landed(read_dataset(spark, data_dir, "erasure_requests"), folder)
+    landed = landing.read_responses(spark, folder).join(changes, "response_id", "left")
+    return landed.fillna({"action": "kept", "removed_chats": 0}).select(
+        "response_id",
+        "http_status",
+        "action",
+        "removed_chats",
+        listed_chats(F.col("body"))["id"].alias("chat_ids"),
+        "body",
+    )
+
+
 def card_number_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overwrite the payment card numbers that were shared against the chat terms.
 
@@ -178,6 +222,7 @@ def contact_detail_expiry(
     """
     warehouse = restored_warehouse(spark, data_dir)
     privacy.clear_contact_details(warehouse, run_date(run_time) - timedelta(days=keep_days))
+    nicknames = F.array_join("messages.nickname", "|", "").alias("nicknames")
     return warehouse.chats.read().select(
-        "id", "visitorId", *privacy.CONTACT_FIELDS, "chat_date", "ingestion_timestamp"
+        "id", "visitorId", *privacy.CONTACT_FIELDS, "chat_date", "ingestion_timestamp", nicknames
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatyard.dates import DateRange
@@ -14,6 +14,7 @@ from chatyard.operators.chats import START
 from chatyard.staging import Staging
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.journal import FINISHED, Journal
+from chatyard.warehouse.tables import date_set, dates_in
 
 log = logging.getLogger(__name__)
 
@@ -40,38 +41,58 @@ def remove_copies(warehouse: Warehouse) -> int:
 
     Rows of an id that were loaded together but differ all stay. Rows without an id are not
     versions of each other, so they go only as identical copies. Only dates that hold surplus rows
-    are rewritten.
+    are rewritten. The survivors are chosen from digests and marked by their place in their file,
+    so whole rows are shuffled at most once.
     """
     table = warehouse.chats
     with Staging(warehouse.spark) as staging:
-        surplus = staging.keep(_ids_with_surplus(table.read()))
-        dates = table.dates_of(surplus)
-        before = table.read_dates(dates).count()
-        marks = surplus.select("id", "chat_date", "last_loaded").toDF("of_id", "on_date", "since")
-        superseded = (
-            (F.col("id") == F.col("of_id"))
-            & F.col("chat_date").eqNullSafe(F.col("on_date"))
-            & (F.col("ingestion_timestamp") < F.col("since"))
+        versions = staging.keep(_distinct_rows(table.read()))
+        last_loads = versions.groupBy("id").agg(F.max("loaded").alias("last_loaded"))
+        stays = ~(F.col("loaded") < F.col("last_loaded")).eqNullSafe(True)
+        blocks = staging.keep(
+            versions.join(last_loads, "id", "left")
+            .groupBy("chat_date", "place.file", "place.block")
+            .agg(
+                F.bitmap_construct_agg(F.when(stays, F.col("place.bit"))).alias("survivors"),
+                (F.sum("copies") - F.count_if(stays)).alias("surplus"),
+            )
         )
-        kept = table.rewrite(dates, lambda rows: rows.distinct().join(marks, superseded, "anti"))
-    removed = before - kept.rows
+        totals = blocks.where("surplus > 0").agg(date_set("chat_date"), F.sum("surplus"))
+        names, removed = totals.fillna(0).first()
+        if dates := dates_in(names):
+            survivors = _marked(table.read_dates(dates), blocks)
+            table.replace_dates(dates, survivors, as_partitioned=True)
     log.info("removed %d surplus rows from %s", removed, table.name)
     return removed
 
 
-def _ids_with_surplus(chats: DataFrame) -> DataFrame:
-    """Each id and date with superseded or repeated rows, and when the id was ``last_loaded``.
-
-    Rows are compared by hash here. A collision would only have a clean date rewritten as it is.
-    """
-    loaded = F.col("ingestion_timestamp")
-    copies = chats.groupBy("id", "chat_date", loaded, F.xxhash64(*chats.columns)).count()
-    per_date = copies.groupBy("id", "chat_date").agg(
-        F.min(loaded).alias("first"), F.max(loaded).alias("last"), F.max("count").alias("copies")
+def _place() -> Column:
+    """Where a stored row lies: its ``file``, and its ``bit`` in the bitmap of a ``block`` of rows."""
+    number = F.col("_metadata.row_index") + 1
+    return F.struct(
+        F.xxhash64("_metadata.file_path").alias("file"),
+        F.bitmap_bucket_number(number).alias("block"),
+        F.bitmap_bit_position(number).alias("bit"),
     )
-    per_date = per_date.withColumn("last_loaded", F.max("last").over(Window.partitionBy("id")))
-    superseded = F.col("id").isNotNull() & (F.col("first") < F.col("last_loaded"))
-    return per_date.where(superseded | (F.col("copies") > 1))
+
+
+def _distinct_rows(stored: DataFrame) -> DataFrame:
+    """Of each distinct row its id, date, load time, number of ``copies`` and first ``place``."""
+    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*stored.columns), exact_times), 256))
+    keys = "id", "chat_date", F.col("ingestion_timestamp").alias("loaded"), digest.alias("digest")
+    measures = F.count("*").alias("copies"), F.min("place").alias("place")
+    narrow = stored.select(*keys, _place().alias("place"))
+    return narrow.groupBy(*narrow.columns[:-1]).agg(*measures).drop("digest")
+
+
+def _marked(stored: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The stored rows whose bit is set among the ``survivors`` of their block."""
+    placed = stored.select(F.struct(*stored.columns).alias("row"), _place().alias("place"))
+    bit = F.col("bit").cast("int")
+    byte = F.conv(F.hex(F.substr("survivors", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10)
+    joined = placed.select("row", "place.*").join(blocks, ["file", "block"])
+    return joined.where(F.getbit(byte.cast("int"), bit % 8) == 1).select("row.*")
 
 
 def repair_undated(warehouse: Warehouse) -> RepairCounts:

@@ -3,21 +3,30 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatyard.dates import run_date
-from chatyard.functions.text import email_key, non_empty
+from chatyard.operators.chats import START
+from chatyard.operators.erasure import identifiers, named_identifiers, named_rows
+from chatyard.sources.erasure import planned_edits, with_edits
 from chatyard.staging import Staging
 from chatyard.warehouse.database import Warehouse
-from chatyard.warehouse.quarantine import RECORDS_WITHOUT_ID, STRAY_CHATS
-from chatyard.warehouse.tables import FILE_SALT, DatedTable, with_file_salt
+from chatyard.warehouse.tables import FILE_SALT, DatedTable, Table, matching, with_file_salt
 
 log = logging.getLogger(__name__)
 
-_KEY = (FILE_SALT, "visitor", "email")
+#: What tells one chat from another, with the names that tables have for it.
+_IDENTITY = {
+    "chat": ("id", "chat_id"),
+    "owner": ("visitorId", "visitor_id"),
+    "start": (START,),
+    "load": ("ingestion_timestamp",),
+}
 
 
 def erasure_log(warehouse: Warehouse) -> DatedTable:
@@ -26,71 +35,94 @@ def erasure_log(warehouse: Warehouse) -> DatedTable:
 
 
 def erase_visitors(warehouse: Warehouse, requests: DataFrame, run_time: datetime) -> int:
-    """Remove from the chat table's files every chat that a request names; return their number.
+    """Remove what the requests name from all tables; return the number of the chat table's rows.
 
     A request names the chats with exactly its ``visitorId``, unless that is empty, and those with
     its ``visitorEmail`` in any case and padding, unless that is a placeholder. A match does not
-    spread to other chats. Dates without a match are not rewritten. Quarantined chats and the flat
-    messages table are cleared as well; raw response bodies are not searched.
+    spread to other chats. Tables without a match, and dates without one, are not rewritten.
+
+    Tables of messages, presses and the like lose the rows of the named visitor ids and of the named
+    chats. Quarantined response bodies are edited like those in the landing zone.
     """
-    wanted = requests.withColumns(_identifiers()).select("request_id", *_identifiers())
+    chats, tables = warehouse.create_chat_table(), warehouse.tables()
     with Staging(warehouse.spark) as staging:
-        listed = wanted.unpivot([], list(_identifiers()), "kind", "wanted")
-        named = staging.keep(listed.dropna().distinct())
-        for quarantine in (STRAY_CHATS.table(warehouse), RECORDS_WITHOUT_ID.table(warehouse)):
-            if quarantine.exists():
-                _delete(quarantine, staging.keep(_matches(quarantine, named)))
-
-        matches, tally = staging.keep_and_measure(
-            _matches(warehouse.chats, named), rows=F.coalesce(F.sum("rows"), F.lit(0))
-        )
-        # The messages go first, because only the chats say which they are.
-        if tally["rows"] and warehouse.messages.exists():
-            doomed = _join(warehouse.chats.read(), matches, "left_semi")
-            ids = doomed.select(F.col("id").alias("chat_id")).distinct()
-            warehouse.messages.rebuild(warehouse.messages.read().join(ids, "chat_id", "left_anti"))
-        _delete(warehouse.chats, matches)
+        named = staging.keep(named_identifiers(requests))
+        found = {
+            table.name: staging.keep(named_rows(_distinct_keys(table), named))
+            for table in tables
+            if "visitorEmail" in table.read().columns
+        }
+        doomed = reduce(_pooled, found.values())
+        # The tables of whole chats go last, because only they say what else must go.
+        for table in sorted(tables, key=lambda table: table.name in found):
+            columns = set(table.read().columns)
+            if table.name in found:
+                _delete(table, found[table.name])
+            elif {"response_id", "body"} <= columns:
+                edits = staging.keep(planned_edits(table.read(), named, staging))
+                affected = table.read().join(edits, "response_id", "semi")
+                _rewrite(table, affected, partial(with_edits, edits=edits))
+            elif columns & {"chat_id", *_IDENTITY["owner"]}:
+                _delete(table, staging.keep(_derived_matches(table, named, doomed)))
 
         stamps = {"erased_at": F.lit(run_time), "erased_on": F.lit(run_date(run_time))}
-        per_request = _rows_per_request(wanted, matches, staging)
+        wanted = requests.withColumns(identifiers())
+        per_request = _rows_per_request(wanted, found[chats.name], staging)
         erasure_log(warehouse).append(per_request.withColumns(stamps))
-    log.info("erased %d rows from %s", tally["rows"], warehouse.chats.name)
-    return tally["rows"]
+        erased = found[chats.name].agg(F.sum("rows")).first()[0] or 0
+    log.info("erased %d rows from %s", erased, chats.name)
+    return erased
 
 
-def _identifiers() -> dict[str, Column]:
-    """What a request and a chat are matched on; null where a row has nothing usable."""
-    visitor = F.when(non_empty(F.col("visitorId")), F.col("visitorId"))
-    return {"visitor": visitor, "email": email_key(F.col("visitorEmail"))}
+def _pooled(rows: DataFrame, more: DataFrame) -> DataFrame:
+    return rows.unionByName(more, allowMissingColumns=True)
 
 
 def _keyed(stored: DataFrame) -> DataFrame:
-    return with_file_salt(stored).withColumns(_identifiers())
-
-
-def _matches(table: DatedTable, named: DataFrame) -> DataFrame:
-    """The number of named ``rows`` per date, file, visitor and email.
-
-    They are found from the identifiers alone, by one equi-join for each rather than one on OR.
-    """
-
-    def named_by(kind: str) -> DataFrame:
-        holders = _keyed(table.read()).dropna(subset=[kind])
-        counted = holders.groupBy(table.date_column, *_KEY).agg(F.count("*").alias("rows"))
-        of_kind = named.where(F.col("kind") == kind)
-        return counted.join(of_kind, F.col(kind) == F.col("wanted"), "left_semi")
-
-    return named_by("visitor").union(named_by("email")).distinct()
-
-
-def _join(stored: DataFrame, matches: DataFrame, how: str) -> DataFrame:
-    rows = _keyed(stored)
-    same = [rows[name].eqNullSafe(matches[name]) for name in _KEY]
-    return rows.join(matches, same, how).select(*stored.columns)
-
-
-def _delete(table: DatedTable, matches: DataFrame) -> None:
-    table.rewrite(table.dates_of(matches), lambda stored: _join(stored, matches, "left_anti"))
+    """Each stored ``row`` with its file salt and whatever the table has to identify it by."""
+    known = set(stored.columns)
+    keys = {key: F.col(name) for key, names in _IDENTITY.items() for name in known & set(names)}
+    if "load" in keys:
+        # A chat with an id is the same chat after a reload.
+        keys["load"] = F.when(keys["chat"].isNull(), keys["load"])
+    if "visitorEmail" in known:
+        keys |= identifiers()
+    named = (value.alias(key) for key, value in keys.items())
+    return with_file_salt(stored).select(F.struct(*stored.columns).alias("row"), FILE_SALT, *named)
+
+
+def _distinct_keys(table: Table) -> DataFrame:
+    """The number of ``rows`` per file and identity, with the date that the file belongs to."""
+    keyed = _keyed(table.read())
+    dated = [f"row.{table.date_column}"] if isinstance(table, DatedTable) else []
+    return keyed.groupBy(*keyed.columns[1:], *dated).agg(F.count("*").alias("rows"))
+
+
+def _derived_matches(table: Table, named: DataFrame, doomed: DataFrame) -> DataFrame:
+    """The keys of the named visitors, and those that agree with a doomed chat in all they say."""
+    keys, matches = _distinct_keys(table), []
+    if "owner" in keys.columns:
+        matches.append(keys.join(named, F.col("owner") == F.col("visitor"), "semi"))
+    if "chat" in keys.columns:
+        shared = [key for key in _IDENTITY if key in keys.columns]
+        telling = keys if "load" in shared else keys.dropna(subset="chat")
+        matches.append(matching(telling, doomed, shared, "semi"))
+    return reduce(_pooled, matches)
+
+
+def _delete(table: Table, matches: DataFrame) -> None:
+    def others(stored: DataFrame) -> DataFrame:
+        keyed = _keyed(stored)
+        return matching(keyed, matches, keyed.columns[1:], "anti").select("row.*")
+
+    _rewrite(table, matches, others)
+
+
+def _rewrite(table: Table, affected: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
+    if isinstance(table, DatedTable):
+        table.rewrite(table.dates_of(affected), edit)
+    elif not affected.isEmpty():
+        table.rebuild(edit(table.read()))
 
 
 def _rows_per_request(wanted: DataFrame, matches: DataFrame, staging: Staging) -> DataFrame:

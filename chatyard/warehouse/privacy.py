@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from chatyard.functions.messages import AGENT, SYSTEM
 from chatyard.functions.text import card_number_count, mask_card_numbers
 from chatyard.warehouse.database import Warehouse
 from chatyard.warehouse.tables import DatedTable
@@ -32,12 +33,23 @@ def mask_stored_card_numbers(warehouse: Warehouse) -> int:
 def clear_contact_details(warehouse: Warehouse, before: date) -> int:
     """Null the contact fields of chats older than a date; return the number of chats changed.
 
-    An undated chat is as old as its load. Visitor ids stay, so every volume report is unaffected.
+    The nickname goes too, from every message that is not an agent's or the system's. An undated
+    chat is as old as its load. Visitor ids stay, so every volume report is unaffected.
     """
+
+    def names_visitor(message: Column) -> Column:
+        from_desk = F.lower(message["type"]).isin(AGENT, SYSTEM).eqNullSafe(True)
+        return message["nickname"].isNotNull() & ~from_desk
+
+    def nameless(message: Column) -> Column:
+        return message.withField("nickname", F.when(~names_visitor(message), message["nickname"]))
+
     expired = F.col("chat_date") < before
     expired |= F.col("chat_date").isNull() & (F.col("processing_date") < before)
-    has_details = F.coalesce(*CONTACT_FIELDS).isNotNull()
+    senders = F.arrays_zip(F.col("messages.type"), F.col("messages.nickname"))
+    has_details = F.coalesce(*CONTACT_FIELDS).isNotNull() | F.exists(senders, names_visitor)
     cleared = dict.fromkeys(CONTACT_FIELDS, F.lit(None))
+    cleared["messages"] = F.transform("messages", nameless)
     return _update(warehouse.chats, expired & has_details, cleared)
 
 

@@ -46,12 +46,22 @@ def with_broken_rules(records: DataFrame) -> DataFrame:
 
 
 def sort_records(warehouse: Warehouse, records: DataFrame) -> SortedRecords:
-    """Write each ``record_id`` once, either to the sound records or to the faulty ones."""
+    """Write each ``record_id`` once, either to the sound records or to the faulty ones.
+
+    One pass writes both, as the two partitions of a table, and each has a view under its own name.
+    """
+    checked = warehouse.table("checked_records", split_by="verdict")
+    verdict = F.when(F.array_size("broken_rules") == 0, "sound").otherwise("faulty")
+    # Rows that share a record_id are copies, so any of them will do.
+    rows = with_broken_rules(records.dropDuplicates(["record_id"])).withColumn("verdict", verdict)
+    total = checked.rebuild(rows)
+
     tables = SortedRecords(warehouse.table("sound_records"), warehouse.table("faulty_records"))
-    checked = with_broken_rules(records)
-    is_sound = F.array_size("broken_rules") == 0
-    # Rows that share a record_id are copies, so they fall on the same side.
-    sound = tables.sound.rebuild(checked.where(is_sound).drop("broken_rules").distinct())
-    faulty = tables.faulty.rebuild(checked.where(~is_sound).distinct())
-    log.info("%d records are sound and %d faulty", sound, faulty)
+    for name, table in tables._asdict().items():
+        hidden = "verdict" if table is tables.faulty else "verdict, broken_rules"
+        warehouse.spark.sql(
+            f"CREATE OR REPLACE VIEW {table.name} AS"
+            f" SELECT * EXCEPT ({hidden}) FROM {checked.name} WHERE verdict = '{name}'"
+        )
+    log.info("%d of %d records are faulty", tables.faulty.read().count(), total)
     return tables

@@ -1,15 +1,35 @@
 """What upkeep reports, logs and leaves alone. Contacts and card numbers here are made up."""
 
+from functools import partial
+
+from pyspark.sql import functions as F
+
 from chatyard.schemas import CHAT_TABLE
 from chatyard.sources.datasets import LAYOUTS
+from chatyard.streaming.chats import feed_messages, summarise_days
+from chatyard.streaming.replay import replay
 from chatyard.warehouse import cleanup, loads, privacy
+from chatyard.warehouse.batch import record_verdicts
 from chatyard.warehouse.erasure import erase_visitors, erasure_log
 from chatyard.warehouse.legacy import fold_in_messages, orphan_messages
 from chatyard.warehouse.quarantine import RECORDS_WITHOUT_ID, hold_records_without_id
 from chatyard.warehouse.upsert import upsert_chats
 from chatyard.warehouse.validation import sort_records
 from tests.files import keeping_files
-from tests.rows import NOW, at, chat, days, frame, january, message, records, store, values
+from tests.rows import (
+    NOW,
+    at,
+    chat,
+    days,
+    frame,
+    january,
+    message,
+    records,
+    response,
+    responses,
+    store,
+    values,
+)
 
 
 def test_delete_counts_its_rows_and_never_matches_the_undated(warehouse):
@@ -82,6 +102,45 @@ def test_erasure_takes_the_visitors_flat_messages_along(spark, warehouse):
     assert values(warehouse.messages.read(), "chat_id") == ["b"]
 
 
+def test_erasure_tells_messages_apart_by_more_than_their_chat_id(spark, warehouse):
+    def said(chat_id, visitor, day=1):
+        email, messages = f"{visitor}@mail.test", [message(body=visitor)]
+        return chat(chat_id, day, visitorId=visitor, visitorEmail=email, messages=messages)
+
+    store(warehouse, *(said(chat_id, v) for chat_id in ("shared", None) for v in ("ana", "bob")))
+    store(warehouse, said("reloaded", "ana", 2), said("gone", "eve", 2))
+    loads.rebuild_messages(warehouse, warehouse.chats.read())
+    loads.reload_window(warehouse, responses(spark, response([said("reloaded", "ana", 2)])), days(2, 2), NOW)
+    asked = frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, "eve", "ana@mail.test")])
+    assert erase_visitors(warehouse, asked, NOW) == 3
+    assert values(warehouse.messages.read(), "chat_id", "message_body") == [("shared", "bob"), (None, "bob")]
+
+
+def test_after_erasure_no_table_mentions_the_visitor(spark, warehouse):
+    chats = [
+        chat(chat_id, day, visitorId=name, visitorEmail=f"{name}@x", messages=[message(body=name)])
+        for name in ("ana", "bob")
+        for chat_id, day in ((name, 1), (f"{name}2", None), (None, 1))
+    ]
+    pages = responses(spark, response(chats), response([*chats, chat("bad", visits="x")]))
+    loads.backfill_window(warehouse, pages, days(1, 1), NOW)
+    record_verdicts(warehouse, pages)
+    sort_records(warehouse, records(spark, *chats))
+    orphan_messages(warehouse).rebuild(frame(spark, "chat_id string", [("ana2",), ("bob2",), (None,)]))
+    for job in (feed_messages, summarise_days):
+        replay(partial(job, warehouse), (records(spark, *chats), "record_id"))
+
+    def mentions(name):
+        return {table.name: str(table.read().collect()).count(name) for table in warehouse.tables()}
+
+    others = {table: count for table, count in mentions("bob").items() if count}
+    erase_visitors(warehouse, frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, None, "ana@x")]), NOW)
+    assert len(others) == 8 and others.items() <= mentions("bob").items()
+    assert not any(mentions("ana").values())
+    assert values(orphan_messages(warehouse).read()) == ["bob2", None]
+    assert values(warehouse.table("sound_records").read(), "id") == ["bob"]
+
+
 def test_fold_in_fills_bare_chats_keeps_orphans_and_drops_the_old_table(spark, warehouse):
     own = [message(body="own")]
     store(warehouse, chat("bare", 1, messages=[]), chat("whole", 2, messages=own), chat(None, 2))
@@ -140,6 +199,27 @@ def test_contact_details_expire_by_date_or_else_by_load(warehouse):
     assert values(warehouse.chats.read().dropna(subset=["ip"]), "id") == ["day 2", "day None"]
 
 
+def test_an_expired_chat_keeps_only_the_desks_nicknames(warehouse):
+    said = [message(sender, nickname="Ana") for sender in ("visitor", "Visitor", None, "Agent")]
+    store(warehouse, chat("old", 1, messages=[*said, None]), chat("recent", 2, messages=said))
+    assert [privacy.clear_contact_details(warehouse, january(2)) for _ in range(2)] == [1, 0]
+    cleared = [{**one, "nickname": None} for one in said[:3]]
+    assert values(warehouse.chats.read(), "id", "messages") == [
+        ("old", [*cleared, said[3], None]),
+        ("recent", said),
+    ]
+
+
+def test_dedupe_finds_its_survivors_far_into_a_large_file(spark, warehouse):
+    numbers = spark.range(0, 100_000, numPartitions=1)
+    rows = numbers.select((F.col("id") % 70_001).cast("string").alias("id"))
+    warehouse.create_chat_table().append(
+        rows.withColumns({"ingestion_timestamp": F.lit(NOW), "chat_date": F.lit(january(1))})
+    )
+    assert cleanup.remove_copies(warehouse) == 29_999
+    assert values(warehouse.chats.read(), "id") == values(rows.distinct())
+
+
 def test_every_record_lands_in_exactly_one_table(spark, warehouse):
     sound = chat("sound", messages=[message(sent=1), message(sent=1)])
     faulty = chat("", duration=-1, messages=[message(sent=2), None, message(sent=1)])

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chatyard.operators.volume import recent_volume
 from chatyard.plans.catalogue import all_jobs
@@ -87,6 +88,46 @@ def test_a_body_has_one_parse_and_one_more_for_when_that_fails(plan_of, name):
     assert plan_of(name).count("from_json(") == 2
 
 
+@pytest.fixture
+def plans_run_by(session, extracts, monkeypatch, capsys):
+    """The plans of everything that a job writes or shows, and of its result."""
+
+    def explaining(method, frame_of):
+        def call(self, *arguments, **options):
+            frame_of(self).explain()
+            return method(self, *arguments, **options)
+
+        return call
+
+    for name in ("parquet", "insertInto", "saveAsTable"):
+        spy = explaining(getattr(DataFrameWriter, name), lambda writer: writer._df)
+        monkeypatch.setattr(DataFrameWriter, name, spy)
+    frames = type(session.range(0))
+    monkeypatch.setattr(frames, "show", explaining(frames.show, lambda rows: rows))
+
+    def run(name):
+        all_jobs()[name](session, extracts["awkward"]).explain()
+        return capsys.readouterr().out.split("== Physical Plan ==")[1:]
+
+    return run
+
+
+@pytest.mark.parametrize("name", ["full_reload", "manual_range_pull"])
+def test_a_load_parses_its_pull_in_one_pass(plans_run_by, name):
+    assert sum("from_json(" in plan for plan in plans_run_by(name)) == 1
+
+
+def test_validation_shuffles_the_records_once_and_by_their_number(plans_run_by):
+    written, _ = plans_run_by("chat_validation")
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\w+, \d+\)", written) == ["record_id"]
+    assert written.count("Exchange") == written.count("FileScan") == 1
+
+
+def test_dedupe_shuffles_whole_rows_once_at_most(plans_run_by):
+    *_, rewritten, _ = plans_run_by("dedupe_chat_table")
+    assert re.findall(r"Exchange \w+\((\w+)", rewritten) == ["file", "file"]
+
+
 def _folders_read(rows):
     return {path.split("/")[-2] for path in rows.inputFiles()}
 
