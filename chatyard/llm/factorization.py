@@ -1,8 +1,8 @@
-"""A factorization machine for two classes over features that are present or not (Rendle, 2010).
+"""A factorization machine for two classes over sparse features (Rendle, 2010).
 
-The log odds are a bias, a weight for each feature present, and for each pair of those the dot
-product of their factors. The sum over pairs takes linear time, as half of the square of the sum of
-the factors less the sum of their squares.
+The log odds are a bias, a weight for each feature, and for each pair of features the dot product of
+their factors, all times the features' values. The sum over pairs takes linear time, as half of the
+square of the sum of the factors less the sum of their squares.
 """
 
 from __future__ import annotations
@@ -10,92 +10,104 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 
-from chatyard.llm.arrays import bounds_of, owners, ranges, sums
+from chatyard.llm.arrays import bounds_of, ranges, sums
 
 log = logging.getLogger(__name__)
 
-BATCH_ROWS = 128
-#: An epoch has at least so many steps, so that a few examples are fitted as far as many.
-MIN_STEPS = 100
-#: Fitting ends with the first epoch that lowers the mean loss by less than this.
+STEPS_PER_EPOCH = 50
+#: Fitting ends with the first epoch that changes the mean loss by less than this.
 TOLERANCE = 1e-3
-WEIGHT_RATE, FACTOR_RATE = 0.5, 0.1
+WEIGHT_RATE, FACTOR_RATE = 1.0, 0.2
+
+
+class SparseRows(NamedTuple):
+    """Lists of features with their values."""
+
+    bounds: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    def take(self, rows: np.ndarray) -> SparseRows:
+        """Some of the rows."""
+        sizes = np.diff(self.bounds)[rows]
+        entries = ranges(self.bounds[rows], sizes)
+        return SparseRows(bounds_of(sizes), self.features[entries], self.values[entries])
 
 
 @dataclass(frozen=True)
 class FactorizationMachine:
-    """Row ``n`` of ``terms`` is feature ``n``'s weight followed by its factors."""
+    """Each feature has one of the ``weights`` and a column of the ``factors``."""
 
-    bias: float
-    terms: np.ndarray
+    bias: np.ndarray
+    weights: np.ndarray
+    factors: np.ndarray
 
-    def log_odds(self, bounds: np.ndarray, features: np.ndarray) -> np.ndarray:
-        """The log odds of each list of distinct features."""
-        return self._forward(bounds, features)[0]
+    def log_odds(self, rows: SparseRows) -> np.ndarray:
+        """The log odds of the positive class for each row."""
+        return self._forward(rows)[0]
 
-    def _forward(self, bounds: np.ndarray, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        present = self.terms[features]
-        present[:, 0] -= np.einsum("ij,ij->i", present[:, 1:], present[:, 1:]) / 2
-        totals = sums(present, bounds)
-        return self.bias + totals[:, 0] + (totals[:, 1:] ** 2).sum(axis=1) / 2, totals
+    def slopes(
+        self, rows: SparseRows, labels: np.ndarray, importance: np.ndarray
+    ) -> tuple[float, list[np.ndarray]]:
+        """The weighted logistic loss, and its derivatives by the bias, weights and factors."""
+        odds, factor_sums = self._forward(rows)
+        errors, sizes = importance * (probability(odds) - labels), np.diff(rows.bounds)
+        pulls = errors.repeat(sizes) * rows.values
+
+        def by_feature(entries: np.ndarray) -> np.ndarray:
+            return np.bincount(rows.features, entries, len(self.weights))
+
+        by_factors = -by_feature(pulls * rows.values) * self.factors
+        for slope, total in zip(by_factors, factor_sums):
+            slope += by_feature(pulls * total.repeat(sizes))
+        loss = importance @ (np.logaddexp(0, odds) - labels * odds)
+        return loss, [errors.sum(), by_feature(pulls), by_factors]
 
     @classmethod
     def fit(
         cls,
-        bounds: np.ndarray,
-        features: np.ndarray,
+        rows: SparseRows,
         labels: np.ndarray,
         importance: np.ndarray,
-        scales: np.ndarray,
-        rank: int,
+        shape: tuple[int, int],
         penalty: float,
     ) -> FactorizationMachine:
-        """Minimise the logistic loss, weighted by ``importance``, with AdaGrad.
-
-        A feature's value when present is its entry in ``scales``, so the smaller that is, the more
-        evidence it takes to overcome the L2 ``penalty``. The scales are folded into the result.
-        """
+        """Minimise the loss and an L2 penalty with AdaGrad. ``shape`` is that of the factors."""
         chance = np.random.default_rng(0)
         importance = importance / importance.mean()
         prior = (importance @ labels + 0.5) / (len(labels) + 1)
-        bias, bias_energy = np.log(prior / (1 - prior)), 1.0
-        terms = chance.normal(0, 0.1, (len(scales), 1 + rank)) * (np.arange(1 + rank) > 0)
-        rates = np.where(np.arange(1 + rank), FACTOR_RATE, WEIGHT_RATE)
-        energy, previous = np.full_like(terms, 0.1), np.inf
-        batches = -(-len(labels) // BATCH_ROWS)
+        tables = np.log([prior / (1 - prior)]), np.zeros(shape[1]), chance.normal(0, 0.1, shape)
+        machine, energies = cls(*tables), [np.full_like(table, 0.1) for table in tables]
+        steps, previous = min(STEPS_PER_EPOCH, len(labels)), np.inf
+        rates, decays = (WEIGHT_RATE, WEIGHT_RATE, FACTOR_RATE), (0, *[penalty / steps] * 2)
 
         for epoch in count(1):
-            orders = (chance.permutation(len(labels)) for _ in range(-(-MIN_STEPS // batches)))
-            losses = []
-            for rows in (rows for order in orders for rows in np.array_split(order, batches)):
-                sizes = np.diff(bounds)[rows]
-                batch = bounds_of(sizes), features[ranges(bounds[rows], sizes)]
-                machine = cls(bias, terms * scales[:, None])
-                loss, bias_slope, slope = machine._slopes(*batch, labels[rows], importance[rows])
-                slope = slope * scales[:, None] + penalty / batches * terms
-                energy, bias_energy = energy + slope**2, bias_energy + bias_slope**2
-                terms -= rates * slope / np.sqrt(energy)
-                bias -= WEIGHT_RATE * bias_slope / np.sqrt(bias_energy)
-                losses.append(loss / len(rows))
-            if previous - (previous := np.mean(losses)) < TOLERANCE:
+            total = 0.0
+            for batch in np.array_split(chance.permutation(len(labels)), steps):
+                loss, slopes = machine.slopes(rows.take(batch), labels[batch], importance[batch])
+                for table, slope, energy, rate, decay in zip(tables, slopes, energies, rates, decays):
+                    slope = slope + decay * table
+                    energy += slope**2
+                    table -= rate * slope / np.sqrt(energy)
+                total += loss / len(labels)
+            if abs(previous - total) < TOLERANCE:
                 break
-        log.info("factorization machine: loss %.4f after %d epochs", previous, epoch)
-        return cls(bias, terms * scales[:, None])
-
-    def _slopes(
-        self, bounds: np.ndarray, features: np.ndarray, labels: np.ndarray, importance: np.ndarray
-    ) -> tuple[float, float, np.ndarray]:
-        """The loss of some examples, and its derivatives by the bias and by the terms."""
-        odds, totals = self._forward(bounds, features)
-        errors = importance * (probability(odds) - labels)
-        totals[:, 0] = 1
-        pulls = (totals * errors[:, None]).T[:, owners(bounds)]
-        slope = np.column_stack([np.bincount(features, pull, len(self.terms)) for pull in pulls])
-        slope = slope - slope[:, :1] * self.terms * (np.arange(slope.shape[1]) > 0)
-        return importance @ (np.logaddexp(0, odds) - labels * odds), errors.sum(), slope
+            previous = total
+        log.info("factorization machine: loss %.4f after %d epochs", total, epoch)
+        return machine
+
+    def _forward(self, rows: SparseRows) -> tuple[np.ndarray, list[np.ndarray]]:
+        alone, factor_sums = self.weights[rows.features] * rows.values, []
+        for factor in self.factors:
+            entries = factor[rows.features] * rows.values
+            factor_sums.append(sums(entries, rows.bounds))
+            alone -= entries**2 / 2
+        odds = self.bias + sums(alone, rows.bounds) + sum(total**2 / 2 for total in factor_sums)
+        return odds, factor_sums
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:

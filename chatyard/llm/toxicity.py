@@ -1,9 +1,12 @@
 """Score texts for toxicity with a factorization machine over hashed terms.
 
 The terms of a text are its words and their first few letters, which lets a rare form of a word
-borrow from the others. Only their presence counts, so one insult is not drowned in a long text.
-Pairs of terms have weights of their own, so that two words which are harmless apart, such as a
-slur on things and the name of a group, can be toxic together.
+borrow from the others. Pairs of terms have weights of their own, so that two words which are
+harmless apart, such as a word for vermin and the name of a group, can be toxic together.
+
+Every term counts, by its presence. Those that are *telling* on their own get a feature each, with a
+fixed value, so that one insult is neither drowned in a long text nor confused with another word.
+All others share hashed features, whose values shrink with their number in the text.
 """
 
 from __future__ import annotations
@@ -17,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from chatyard.llm.arrays import distinct_lists, from_lists, owners, to_lists
+from chatyard.llm.arrays import distinct_lists, from_lists, owners, sums, to_lists
 from chatyard.llm.batches import computed, text_of, with_computed
-from chatyard.llm.factorization import FactorizationMachine, probability
+from chatyard.llm.factorization import FactorizationMachine, SparseRows, probability
 from chatyard.llm.sampling import at_most, balanced_sample
 from chatyard.llm.texts import ALPHANUMERIC, Texts, folded
 from chatyard.staging import Staging
@@ -27,36 +30,60 @@ from chatyard.staging import Staging
 THRESHOLD = 0.3
 STEM_LENGTHS = (4, 5, 6)
 HASH_BITS = 31
-#: The value of a term that says nothing about the label on its own. It may still do so in a pair.
-LEAST_SCALE = 0.1
+SHARED_FEATURES = 1 << 14
+#: Shared features are valued as if a text had so many more, so that no few of them decide.
+DAMPING = 50
+#: A term whose value would be less says too little on its own.
+LEAST_TELLING = 0.1
+
+
+@dataclass(frozen=True)
+class TermFeatures:
+    """The hashes of the ``telling`` terms, and their values. Their features follow the shared ones."""
+
+    telling: pa.Array
+    values: np.ndarray
+
+    def present(self, bounds: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct features of some lists of terms."""
+        own = pc.index_in(hashes, value_set=self.telling).fill_null(-1).to_numpy()
+        features = np.where(own < 0, hashes % SHARED_FEATURES, SHARED_FEATURES + own)
+        return distinct_lists(owners(bounds), features, len(bounds) - 1)
+
+    def valued(self, bounds: np.ndarray, features: np.ndarray) -> SparseRows:
+        """Lists of features with their values. The shared ones have at most unit length."""
+        is_shared = features < SHARED_FEATURES
+        shares = (sums(is_shared, bounds) + DAMPING).astype(np.float32) ** -0.5
+        values = shares.repeat(np.diff(bounds))
+        values[~is_shared] = self.values[features[~is_shared] - SHARED_FEATURES]
+        return SparseRows(bounds, features, values)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the ``terms`` that count, and the ``machine`` whose features they are."""
+    """A factorization ``machine`` and its ``features``."""
 
-    terms: pa.Array
+    features: TermFeatures
     machine: FactorizationMachine
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """The probability that each text is toxic."""
-        return [probability(self.machine.log_odds(*_features(self.terms, *_hashed_terms(texts))))]
+        rows = self.features.valued(*self.features.present(*_hashed_terms(texts)))
+        return [probability(self.machine.log_odds(rows))]
 
 
 def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
-    max_examples: int = 16_000,
+    max_examples: int = 8_000,
     telling_terms: int = 8_000,
-    common_terms: int = 300,
     rank: int = 8,
     penalty: float = 0.05,
 ) -> ToxicityModel:
     """Learn from ``labels`` (``doc_id``, and ``toxic`` as 0 or 1) on the texts of ``docs``.
 
     At most ``max_examples`` labels are used, half of them toxic if there are so many, and weighted
-    back to their true shares. The machine's features are the ``telling_terms`` most associated with
-    toxic texts, and the ``common_terms`` most frequent ones as partners for pairs.
+    back to their true shares. Up to ``telling_terms`` terms get a feature of their own.
 
     Null labels and ids, and labels without a document, are skipped. Equal texts count once, and as
     toxic if any of their labels says so. With no toxic example every text scores zero.
@@ -74,30 +101,23 @@ def fit_toxicity(
         examples, size = staging.keep_and_measure(
             examples, all=F.count("*"), toxic=F.count(F.when(F.col("toxic"), True))
         )
+        evidence = _evidence(examples, size["all"], size["toxic"])
+        telling = evidence.orderBy(F.desc("value"), "term").limit(telling_terms).toArrow()
+        features = TermFeatures(telling["term"].combine_chunks(), telling["value"].to_numpy())
+        shape = rank, SHARED_FEATURES + len(telling)
         if not size["toxic"]:
-            nothing = FactorizationMachine(-np.inf, np.zeros((0, 1 + rank)))
-            return ToxicityModel(pa.array([], pa.int32()), nothing)
-        evidence = staging.keep(_evidence(examples, size["all"], size["toxic"]))
-        telling = evidence.where("scale > 0").orderBy(F.desc("scale"), "term").limit(telling_terms)
-        common = evidence.orderBy(F.desc("texts"), "term").limit(common_terms)
-        vocabulary = telling.union(common).distinct().toArrow().sort_by("term")
-        terms = vocabulary["term"].combine_chunks()
-
-        def narrowed(lists: pa.Array) -> list[pa.Array]:
-            return [to_lists(*_features(terms, *from_lists(lists)))]
-
-        described = with_computed(examples, F.col("terms"), narrowed, "terms array<int>")
-        sample = at_most(described, max_examples).toArrow()
-
-    machine = FactorizationMachine.fit(
-        *from_lists(sample["terms"]),
-        labels=sample["toxic"].to_numpy().astype(float),
-        importance=sample["weight"].to_numpy(),
-        scales=np.maximum(vocabulary["scale"].to_numpy(), LEAST_SCALE),
-        rank=rank,
-        penalty=penalty,
-    )
-    return ToxicityModel(terms, machine)
+            never = FactorizationMachine(np.array([-np.inf]), np.zeros(shape[1]), np.zeros(shape))
+            return ToxicityModel(features, never)
+
+        def present(lists: pa.Array) -> list[pa.Array]:
+            return [to_lists(*features.present(*from_lists(lists)))]
+
+        described = with_computed(examples, F.col("terms"), present, "features array<int>")
+        sample = at_most(described.drop("terms"), max_examples).toArrow()
+
+    rows = features.valued(*from_lists(sample["features"]))
+    toxic, importance = sample["toxic"].to_numpy().astype(float), sample["weight"].to_numpy()
+    return ToxicityModel(features, FactorizationMachine.fit(rows, toxic, importance, shape, penalty))
 
 
 def score_toxicity(
@@ -121,7 +141,7 @@ def _score(model: ToxicityModel) -> Column:
 
 
 def _evidence(examples: DataFrame, size: int, toxic: int) -> DataFrame:
-    """Each ``term`` of several ``texts``, with a ``scale`` from 0 to 1 for how surely it is toxic.
+    """Each telling ``term``, with a ``value`` from 0 to 1 for how surely it is toxic.
 
     That is how far the share of toxic texts among those with the term exceeds their share among all
     texts, taking the lower end of Wilson's interval so that a rare term cannot get there by chance.
@@ -133,7 +153,8 @@ def _evidence(examples: DataFrame, size: int, toxic: int) -> DataFrame:
     n, hits, z = F.col("texts"), F.col("toxic"), 2.0
     at_least = (hits + z**2 / 2 - z * F.sqrt(hits * (n - hits) / n + z**2 / 4)) / (n + z**2)
     prior = toxic / (size + 1)
-    return counts.where(n > 1).select("term", n, ((at_least - prior) / (1 - prior)).alias("scale"))
+    value = (at_least - prior) / (1 - prior)
+    return counts.where((n > 1) & (value > LEAST_TELLING)).select("term", value.alias("value"))
 
 
 def _hashed_terms(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -155,11 +176,3 @@ def _hashes(strings: pa.Array, seed: int) -> np.ndarray:
 def _term_lists(chunk: pa.Array) -> list[pa.Array]:
     bounds, hashes = _hashed_terms(chunk)
     return [to_lists(*distinct_lists(owners(bounds), hashes, len(chunk)))]
-
-
-def _features(
-    terms: pa.Array, bounds: np.ndarray, hashes: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Of some lists of hashes, the distinct places in ``terms`` of those that are there."""
-    places = pc.index_in(hashes, value_set=terms).fill_null(-1).to_numpy()
-    return distinct_lists(owners(bounds)[places >= 0], places[places >= 0], len(bounds) - 1)

@@ -1,11 +1,12 @@
 """Held-out accuracy of the toxicity model. The insults and groups here are made up."""
 
-from itertools import combinations, product
+from itertools import product
 
 import numpy as np
 import pytest
 
-from chatyard.llm.factorization import FactorizationMachine
+from chatyard.llm.arrays import bounds_of
+from chatyard.llm.factorization import FactorizationMachine, SparseRows
 from chatyard.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, with_extras
 from tests.rows import frame, values
@@ -26,15 +27,22 @@ def model(spark):
     return _fit(spark, clean + toxic, (None, 1), (0, None), (0, 0), (10**9, 1), max_examples=500)
 
 
-def test_the_sum_over_pairs_is_that_of_every_pair():
-    terms = np.random.default_rng(0).normal(size=(6, 4))
-    lists = [[], [2], [0, 1, 3, 5]]
-    plain = [
-        0.5 + terms[x, 0].sum() + sum(terms[a, 1:] @ terms[b, 1:] for a, b in combinations(x, 2))
-        for x in lists
-    ]
-    found = FactorizationMachine(0.5, terms).log_odds(np.array([0, 0, 1, 5]), np.array(sum(lists, [])))
-    assert found == pytest.approx(plain)
+def test_the_odds_add_up_every_pair_and_the_slopes_are_those_of_the_loss():
+    chance = np.random.default_rng(0)
+    tables = bias, weights, factors = [chance.normal(size=shape) for shape in (1, 6, (3, 6))]
+    dense = chance.random((4, 6)) * (chance.random((4, 6)) < [[0], [0.3], [0.7], [1]])
+    rows = SparseRows(bounds_of((dense > 0).sum(axis=1)), dense.nonzero()[1], dense[dense > 0])
+    pairs = np.triu(factors.T @ factors, 1)
+    machine = FactorizationMachine(*tables)
+    assert machine.log_odds(rows) == pytest.approx(bias + [x @ weights + x @ pairs @ x for x in dense])
+
+    examples = rows, np.array([0, 1, 1, 0]), np.array([1, 2, 1, 3])
+    loss, slopes = machine.slopes(*examples)
+    for table, slope in zip(tables, map(np.atleast_1d, slopes)):
+        for cell in np.ndindex(table.shape):
+            table[cell] += 1e-6
+            assert (machine.slopes(*examples)[0] - loss) / 1e-6 == pytest.approx(slope[cell], abs=1e-4)
+            table[cell] -= 1e-6
 
 
 def test_an_unseen_form_of_an_insult_is_caught_even_at_the_end_of_a_very_long_text(spark, model):
