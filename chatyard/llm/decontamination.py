@@ -183,6 +183,7 @@ def _longest_matches(
     low, high = np.zeros_like(suffixes), np.full_like(suffixes, len(index.positions))
     depth = 0
     while len(suffixes):
+        before = high - low
         low, high = index.narrow(low, high, depth, words[suffixes + depth])
         depth += 1
         item, occurs = block.item_of[suffixes], low < high
@@ -196,6 +197,10 @@ def _longest_matches(
         lengths[positions], sources[positions] = depth, np.repeat(suffixes[matching], sizes)
 
         goes_on = occurs & (suffixes + depth < block.bounds[item + 1])
+        # A suffix that only occurs inside matches of the one before it can add nothing more.
+        follows = (np.diff(suffixes) == 1) & (np.diff(item) == 0)
+        inside = follows & (before[1:] == (high - low)[:-1])
+        goes_on[1:] &= ~(inside & (depth > block.windows[item[1:]]))
         suffixes, low, high = suffixes[goes_on], low[goes_on], high[goes_on]
     return lengths, sources, np.concatenate(windows)
 

@@ -73,6 +73,12 @@ def test_a_match_is_located_in_the_document_and_in_the_item(spark):
     assert [row["matches"] for row in cut] == [[], []]
 
 
+def test_a_very_long_item_that_leaked_whole_is_one_match(spark):
+    book = prose("book", 30_000)
+    found = find_contamination(documents(spark, [book]), frame(spark, ITEMS, [(1, book)]))
+    assert values(found, "n_hit", "matches.words") == [(30_000, [30_000])]
+
+
 def test_endless_repetition_on_both_sides_is_one_covered_stretch(spark):
     found = find_contamination(documents(spark, ["a " * 20_000]), frame(spark, ITEMS, [(1, "a " * 200)]))
     assert values(found, "n_hit", "longest_match", "item_ids") == [(20_000, 200, ["1"])]
