@@ -6,6 +6,7 @@ two related languages each, and so put all their weight on what tells these two
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,12 +19,12 @@ from pyspark.sql import functions as F
 
 from chatyard.llm.arrays import bounds_of, from_lists, owners, to_lists
 from chatyard.llm.batches import text_of, with_computed
-from chatyard.llm.linear_svm import OneVersusOne
+from chatyard.llm.linear_svm import OneVersusOne, SparseVector
 from chatyard.llm.sampling import at_most, balanced_sample
 from chatyard.llm.texts import Texts, byte_class, folded
 
 UNDETERMINED = "und"
-#: The ISO 639-1 codes of related languages. All that are not listed form one more family.
+#: The ISO 639-1 codes of related languages.
 FAMILIES = {
     "baltic": "lt lv",
     "celtic": "br cy ga gd",
@@ -37,6 +38,11 @@ FAMILIES = {
     "uralic": "et fi hu",
 }
 
+#: Languages that are not listed are put into families of this size, by how alike their texts are.
+FOUND_FAMILY_SIZE = 8
+#: This bounds the model, which goes to every task, to about 2,000 machines of 64 KB.
+MAX_LANGUAGES = 300
+
 GRAM_BYTES = 4
 HASH_BITS = 14
 DIMENSIONS = 1 << HASH_BITS
@@ -48,7 +54,7 @@ _GOLDEN_RATIO_HASH = np.uint32(0x9E3779B1)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageClassifier:
     """The machines that tell ``families`` apart, and those for the ``languages`` of each."""
 
     families: OneVersusOne
@@ -73,14 +79,14 @@ def fit_languages(
     max_examples: int = 4_000,
     families: Mapping[str, str] = FAMILIES,
     cost: float = 1.0,
-) -> LanguageModel:
+) -> LanguageClassifier:
     """Learn from at most ``max_examples`` rows of ``text`` and ``lang``, evenly from each language.
 
     Rows with a null language or without a letter are skipped, and repeated rows count once.
     """
     rows = labelled.select(text_of().alias("text"), F.col("lang").cast("string"))
     described = with_computed(
-        balanced_sample(rows, "lang", max_examples),
+        balanced_sample(rows, "lang", max_examples, MAX_LANGUAGES),
         F.col("text"),
         _sparse_vectors,
         "features array<short>, values array<float>",
@@ -88,26 +94,41 @@ def fit_languages(
     )
     sample = at_most(described.drop("text"), max_examples).toArrow()
     (bounds, features), (_, values) = from_lists(sample["features"]), from_lists(sample["values"])
-    family_of = {code: family for family, codes in families.items() for code in codes.split()}
-    examples = [
-        (family_of.get(lang, "other"), lang, (features[a:b], values[a:b]))
-        for lang, (a, b) in zip(sample["lang"].to_pylist(), pairwise(bounds))
-        if a < b
-    ]
-
-    def machines(labelled_vectors: list[tuple]) -> OneVersusOne:
-        labels = [label for label, _ in labelled_vectors]
-        return OneVersusOne.fit([v for _, v in labelled_vectors], labels, DIMENSIONS, cost)
-
-    top = machines([(family, vector) for family, _, vector in examples])
-    within = {
-        name: machines([(lang, vector) for family, lang, vector in examples if family == name])
-        for name in top.classes
-    }
-    return LanguageModel(top, within)
-
-
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    examples: dict[str, list[SparseVector]] = {}
+    for lang, (a, b) in zip(sample["lang"].to_pylist(), pairwise(bounds)):
+        if a < b:
+            examples.setdefault(lang, []).append((features[a:b], values[a:b]))
+
+    pooled, within = {}, {}
+    for family, members in _families(examples, families).items():
+        pooled[family] = [vector for lang in members for vector in examples[lang]]
+        own = {lang: examples[lang] for lang in members}
+        within[family] = OneVersusOne.fit(own, DIMENSIONS, cost)
+    return LanguageClassifier(OneVersusOne.fit(pooled, DIMENSIONS, cost), within)
+
+
+def _families(
+    examples: Mapping[str, list[SparseVector]], listed: Mapping[str, str]
+) -> dict[str, list[str]]:
+    """The languages of each family. A tag like ``pt-BR`` goes by its first part."""
+    family_of = {code: family for family, codes in listed.items() for code in codes.split()}
+    families: dict[str, list[str]] = {}
+    unlisted = {}
+    for lang in sorted(examples):
+        if family := family_of.get(re.split("[-_]", lang.lower())[0]):
+            families.setdefault(family, []).append(lang)
+        else:
+            total = np.bincount(*map(np.concatenate, zip(*examples[lang])), DIMENSIONS)
+            unlisted[lang] = total / np.linalg.norm(total)
+    while unlisted:
+        founder = min(unlisted)
+        nearest = sorted(unlisted, key=lambda lang: -unlisted[lang] @ unlisted[founder])
+        families[f"like {founder}"] = nearest[:FOUND_FAMILY_SIZE]
+        unlisted = {lang: unlisted[lang] for lang in nearest[FOUND_FAMILY_SIZE:]}
+    return families
+
+
+def identify_language(docs: DataFrame, model: LanguageClassifier) -> DataFrame:
     """Add ``family_pred``, ``lang_pred`` and a ``score`` from 0 to 1, judging by ``text`` alone.
 
     A text that is null or has no letter gets ``und`` with the score zero, as does every text if the

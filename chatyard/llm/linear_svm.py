@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import combinations, count
 
@@ -49,17 +49,15 @@ class OneVersusOne:
 
     @classmethod
     def fit(
-        cls, examples: Sequence[SparseVector], labels: Sequence[str], dimensions: int, cost: float
+        cls, examples: Mapping[str, list[SparseVector]], dimensions: int, cost: float
     ) -> OneVersusOne:
         """Fit each pair's machine to the examples of its two classes alone."""
-        members: dict[str, list[SparseVector]] = {label: [] for label in sorted(set(labels))}
-        for example, label in zip(examples, labels, strict=True):
-            members[label].append(example)
+        classes = sorted(examples)
         machines = [
             fit_svm(first + second, [1] * len(first) + [-1] * len(second), dimensions, cost)
-            for first, second in combinations(members.values(), 2)
+            for first, second in combinations(map(examples.get, classes), 2)
         ]
-        return cls(list(members), np.array(machines, np.float32).reshape(-1, dimensions).T)
+        return cls(classes, np.array(machines, np.float32).reshape(-1, dimensions).T)
 
     def predict(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each row the class that wins most of its duels, and a confidence from 0 to 1.

@@ -7,9 +7,6 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A label column with more values than this is taken for a mistake.
-MAX_CLASSES = 1_000
-
 
 def in_fold(fold: int, folds: int, id_column: str = "doc_id") -> Column:
     """Whether the CRC-32 of a row's id, as text, leaves the remainder ``fold``. False for null."""
@@ -17,16 +14,16 @@ def in_fold(fold: int, folds: int, id_column: str = "doc_id") -> Column:
     return remainder.eqNullSafe(fold)
 
 
-def balanced_sample(rows: DataFrame, label: str, size: int) -> DataFrame:
+def balanced_sample(rows: DataFrame, label: str, size: int, max_labels: int = 100) -> DataFrame:
     """About ``size`` distinct rows, shared as evenly among the non-null labels as they allow.
 
     Adds ``weight``, the number of rows that a row stands for, and ``draw``, a random but repeatable
-    number by which :func:`at_most` makes the bound exact.
+    number by which :func:`at_most` makes the bound exact. More than ``max_labels`` are an error.
     """
     labelled = rows.where(F.col(label).isNotNull())
-    classes = labelled.groupBy(label).count().orderBy("count", label).take(MAX_CLASSES + 1)
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values")
+    classes = labelled.groupBy(label).count().orderBy("count", label).take(max_labels + 1)
+    if len(classes) > max_labels:
+        raise ValueError(f"{label} has more than {max_labels} values")
 
     weights, left = {}, size
     for place, (name, available) in enumerate(classes):

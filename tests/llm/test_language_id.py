@@ -31,7 +31,7 @@ def test_close_relatives_are_told_apart_within_their_family(spark, model):
         "germanic": ["da", "no"],
         "romance": ["es", "pt"],
         "slavic": ["ru"],
-        "other": ["xx"],
+        "like xx": ["xx"],
     }
     unseen = [(prose(n, 25, parts).upper(), lang) for lang, parts in SYLLABLES.items() for n in range(50)]
     found = values(identify_language(frame(spark, LABELLED, unseen), model), "lang", "lang_pred", "score")
@@ -39,6 +39,17 @@ def test_close_relatives_are_told_apart_within_their_family(spark, model):
     assert all(0 < score <= 1 for *_, score in found)
 
 
+def test_unlisted_languages_find_their_relatives_by_their_texts(spark):
+    scripts = [SYLLABLES["da"], SYLLABLES["ru"]]
+    rows = [(prose(n, 50, scripts[n % 2]), f"x{n:02}") for n in range(16)] + [("oi", "PT-br")]
+    found = fit_languages(frame(spark, LABELLED, rows)).languages
+    assert {family: machines.classes for family, machines in found.items()} == {
+        "romance": ["PT-br"],
+        "like x00": [lang for _, lang in rows[0:16:2]],
+        "like x01": [lang for _, lang in rows[1:16:2]],
+    }
+
+
 def test_a_prediction_depends_on_the_whole_text_and_nothing_else(spark, model):
     mostly_russian = prose(0, 2_000, SYLLABLES["es"]) + " " + prose(0, 200_000, SYLLABLES["ru"])
     texts = [None, "", " 12 + 3 = 😀 ", "ли", "中", "ли", mostly_russian]
