@@ -165,7 +165,9 @@ class _Example:
         phrase = words[first : first + PHRASE_WORDS]
         forms = pick([PERSONAL, PERSONAL, HARMLESS, ["{word}"]])
         if forms is not PERSONAL:
-            # Headings and shouting are no names.
+            # Headings, shouting and stuttering are no names.
+            times = pick([1, 1, 1, 1, 2, 5])
+            phrase = [word for word in phrase[::times] for _ in range(times)]
             phrase = list(map(pick([str, str, str, str.title, str.upper]), phrase))
         cut = self._chance.randint(0, len(phrase))
         self._text = "".join(f"{word} " for word in phrase[:cut])

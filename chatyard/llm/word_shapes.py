@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from chatyard.llm.arrays import owners, run_bounds
+from chatyard.llm.arrays import owners, run_bounds, run_starts
 from chatyard.llm.texts import ALPHANUMERIC, CONTINUATION, Texts, byte_class
 
 #: A token's features describe those up to so many places before and after it on its line.
@@ -57,9 +57,11 @@ class ShapedTokens:
         shapes = 2 * _shapes(self.distinct)[self.numbers] + glued
         known = pc.index_in(pc.utf8_lower(self.distinct), value_set=lexicon)
         words = _SHAPES + known.fill_null(len(lexicon)).to_numpy()[self.numbers]
+        line = owners(self.lines)
+        words[~(run_starts(self.numbers) | run_starts(line))] = _SHAPES + len(lexicon) + 1
 
         per_place = feature_count(lexicon) // (2 * REACH + 1)
-        spaced = np.arange(len(shapes)) + REACH * (owners(self.lines) + 1)
+        spaced = np.arange(len(shapes)) + REACH * (line + 1)
         # Lines are set apart by a value that stands for the edge of a line.
         padded = np.full((len(shapes) + REACH * (len(self.lines) + 2), 2), per_place - 1, np.int32)
         padded[spaced, 0], padded[spaced, 1] = shapes, words
@@ -69,8 +71,8 @@ class ShapedTokens:
 
 
 def feature_count(lexicon: pa.Array) -> int:
-    """Per place there is one for each shape and known word, for other words, and for no token."""
-    return (2 * REACH + 1) * (_SHAPES + len(lexicon) + 2)
+    """Per place: each shape, each known word, any other word, a repeated token, and no token."""
+    return (2 * REACH + 1) * (_SHAPES + len(lexicon) + 3)
 
 
 def _shapes(tokens: pa.Array) -> np.ndarray:
