@@ -31,7 +31,8 @@ from chatyard.staging import Staging, materialize
 
 log = logging.getLogger(__name__)
 
-SPLIT_BYTES = 8 << 20
+#: A task holds one split at a time, and gets about so many bytes of them.
+SPLIT_BYTES, TASK_BYTES = 8 << 20, 128 << 20
 #: Records are handed to Spark whenever their blocks add up to so many bytes.
 BATCH_BYTES = 4 << 20
 
@@ -84,10 +85,8 @@ def read_records(
     spark = archives.sparkSession
     files = archives.select("path", "length").where(F.col("length") > 0).dropna().distinct()
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(split_bytes)))
-    count, longest = files.agg(
-        F.sum(F.ceil(F.col("length") / split_bytes)), F.max("length")
-    ).fillna(0).first()
-    tasks = max(count, 1)
+    total, longest = files.agg(F.sum("length"), F.max("length")).fillna(0).first()
+    tasks = max(total // TASK_BYTES, spark.sparkContext.defaultParallelism)
 
     with Staging(spark) as staging:
         spread = files.withColumn("start", starts).repartition(tasks)
