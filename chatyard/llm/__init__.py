@@ -9,9 +9,6 @@ what is left inside a task on chunks of bounded size. Unless an operator says ot
 - Other columns pass through, except that a result column replaces one of the same name.
 """
 
-import sys
+from chatyard.session import send_with_tasks
 
-from pyspark import cloudpickle
-
-# Tasks carry the code they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+send_with_tasks(__name__)

@@ -35,7 +35,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def load_vocabulary(model_file: str | None = None) -> Vocabulary:
+def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """A table of texts, dealt out to all cores if its files would leave some of them idle."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def load_vocabulary(model_file: str = "") -> Vocabulary:
     """A SentencePiece model, by default the one in the folder that ``TOKENIZER_DIR`` names."""
     return Vocabulary.load(model_file or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model")
 
@@ -44,27 +50,27 @@ def simhash_groups(
     spark: SparkSession, data_dir: str, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
     """Give each document its fingerprint and the smallest id in its group of near copies."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def context_tree_scores(spark: SparkSession, data_dir: str, depth: int = 4) -> DataFrame:
     """Score every document by models of six sevenths of them, to rank texts by how typical they are."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     split = docs.select("doc_id", in_fold(2, 7).alias("held_out"), "text")
     return score_texts(split, ~F.col("held_out"), depth)
 
 
-def piece_tokens(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
+def piece_tokens(spark: SparkSession, data_dir: str, model_file: str = "") -> DataFrame:
     """Encode every document as token ids, and check that they decode to it again."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
     return encode_and_verify(docs, load_vocabulary(model_file)).drop("text")
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages with each payload stored once, and list what the archives give back."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = read_corpus(spark, data_dir, "pages")
     archives = archive_pages(pages, new_folder(spark, "warc"), datetime.now(UTC))
     return archived_pages(read_records(archives)).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
@@ -73,7 +79,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every page, without its menus, adverts and other furniture."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = read_corpus(spark, data_dir, "pages")
     own = self_labelled_pages(pages).withColumn("origin", F.lit("corpus"))
     generated = layout_examples(spark).withColumn("origin", F.lit("generated"))
     weights = learn_weights(own.unionByName(generated))
@@ -82,21 +88,21 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaptive_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document against what is usual in its language and source."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source")
+    docs = read_corpus(spark, data_dir).select("doc_id", "text", "lang", "source")
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judge_quality(docs).select("doc_id", *counts, "base_failed", "kept", "broken_rules")
 
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning from three quarters of them."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", in_fold(2, 4))
+    docs = read_corpus(spark, data_dir).withColumn("held_out", in_fold(2, 4))
     predicted = identify_language(docs, fit_languages(docs.where(~F.col("held_out"))))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "family_pred")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
     """Find the passages of benchmark items in every document, so that tests stay unseen."""
-    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    docs, benchmark = read_corpus(spark, data_dir), read_table(spark, data_dir, "benchmark")
     found = find_contamination(docs.select("doc_id", "text"), benchmark, window)
     return found.select(
         "doc_id",
@@ -112,7 +118,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> D
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data in every document, with counts and a digest of what patterns found."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = read_corpus(spark, data_dir)
     found = find_personal_data(docs, fit_tagger(planted_examples(docs)))
     found = found.select("doc_id", "spans", F.filter("spans", lambda s: s.by_pattern).alias("sure"))
 
@@ -132,6 +138,23 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels of three quarters of them."""
-    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs, labels = read_corpus(spark, data_dir), read_table(spark, data_dir, "labels")
     scored = score_toxicity(docs, fit_toxicity(docs, labels.where(~in_fold(2, 4))))
     return scored.select("doc_id", in_fold(2, 4).alias("held_out"), "score", "predicted")
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        simhash_groups,
+        context_tree_scores,
+        piece_tokens,
+        warc_round_trip,
+        page_main_text,
+        adaptive_quality,
+        language_predictions,
+        benchmark_overlap,
+        personal_data_spans,
+        toxicity_scores,
+    )
+}

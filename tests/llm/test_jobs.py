@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chatyard.llm import jobs
+from chatyard.llm.__main__ import main
 from chatyard.llm.pieces import decode
 from chatyard.plans.expected import expected_sql
 from tests.comparing import assert_same_rows, duck_rows
@@ -137,3 +138,9 @@ def test_texts_that_were_learned_have_shorter_codes(run):
 def test_the_whole_sample_decodes_to_itself(run):
     encoded = run(jobs.piece_tokens, "documents")
     assert encoded.round_trip.all() and encoded.n_tokens.sum() < encoded.n_chars.sum() / 2
+
+
+def test_the_command_line_runs_a_job_with_other_parameters(spark, planted, tmp_path):
+    main(["simhash_groups", planted, "shingle_words=1", "--output", f"{tmp_path}/result"])
+    expected = jobs.simhash_groups(spark, planted, shingle_words=1)
+    assert values(spark.read.parquet(f"{tmp_path}/result")) == values(expected)

@@ -1,10 +1,13 @@
 """Unigram encoding against a plain search, and exact round trips."""
 
 import math
+import os
 from functools import cache
+from pathlib import Path
 
 import numpy as np
 import pytest
+import sentencepiece
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -66,6 +69,23 @@ def test_no_split_scores_better_than_the_chosen_one(spark, vocabulary):
         assert vocabulary.scores[row["token_ids"]].sum() == pytest.approx(best(f" {row['text']}".encode()))
 
 
+def test_splits_are_those_of_the_sentencepiece_library_in_unigram_mode(spark, vocabulary, tmp_path):
+    proto = pytest.importorskip("sentencepiece.sentencepiece_model_pb2").ModelProto()
+    proto.ParseFromString(Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes())
+    proto.trainer_spec.model_type = proto.trainer_spec.UNIGRAM
+    for piece, score in zip(proto.pieces[259:], vocabulary.scores[259:]):
+        piece.score = score
+    (tmp_path / "unigram.model").write_bytes(proto.SerializeToString())
+
+    texts = ["Unbelievably, 1984 was\n\ta naïve 年 🦩!", *(prose(n, 40) for n in range(50))]
+    unigram = load_vocabulary(f"{tmp_path}/unigram.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=f"{tmp_path}/unigram.model")
+    for row in by_id(pieces.encode(documents(spark, texts), unigram)):
+        # The same pieces in another order tie, and the library settles that by its rounding.
+        assert sorted(row["token_ids"]) == sorted(library.encode(row["text"]))
+        assert library.decode(row["token_ids"]) == row["text"]
+
+
 def test_merge_ranks_become_probabilities_that_favour_whole_words(spark, vocabulary):
     assert math.isclose(np.exp(vocabulary.scores[259:]).sum(), 1)
     (row,) = by_id(pieces.encode(documents(spark, ["the government said"]), vocabulary))
