@@ -11,17 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatyard.llm.decontamination import drop_contaminated
-from chatyard.llm.jobs import load_vocabulary, read_table
+from chatyard.llm.jobs import load_vocabulary, read_corpus, read_table
 from chatyard.llm.pieces import encode_and_verify
 from chatyard.llm.pii import fit_tagger, redact_personal_data
 from chatyard.llm.pii_examples import planted_examples
 from chatyard.llm.simhash import drop_near_duplicates
 from chatyard.llm.toxicity import drop_toxic, fit_toxicity
-from chatyard.staging import Staging, materialize
+from chatyard.staging import Staging, materialize, temporary_results
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels scores as toxic; none if it has none."""
+    """Drop the documents that a model of the folder's labels finds toxic.
+
+    Without any toxic label, all documents stay.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -56,10 +59,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each one's result in the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply the stages to the folder's documents, writing each result to the shared folder."""
+    docs = read_corpus(spark, sf_dir)
     *cleaning, (last_name, last_stage) = STAGES
     with Staging(spark) as staging:
         for _, stage in cleaning:
-            docs = staging.keep(stage(spark, docs, sf_dir))
+            with temporary_results():
+                docs = staging.keep(stage(spark, docs, sf_dir))
         return materialize(last_stage(spark, docs, sf_dir), last_name)
