@@ -46,14 +46,14 @@ class LinearChainCrf:
     transitions: np.ndarray
 
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The state of each token on its sequence's best path, by Viterbi. Lower states win ties."""
+        """Each token's state on its sequence's best path, by Viterbi. Lower states win ties."""
         order, steps = _in_step_order(bounds)
         best = np.ascontiguousarray(self._emissions(features[order]).T)
         moves = self.transitions[:, :, None]
         for before, step in pairwise(steps):
             best[:, step] += (best[:, None, _continuing(before, step)] + moves).max(axis=0)
 
-        # The way back is worked out again for the one chosen state, which is cheaper than noting it.
+        # The way back is worked out for the chosen state alone, which is cheaper than noting all.
         path, following = np.zeros(len(order), np.int64), np.zeros(0, np.int64)
         for step in reversed(steps):
             scores = best[:, step]
@@ -90,8 +90,8 @@ class LinearChainCrf:
         errors[tokens, states] -= 1
         used, width = features.ravel(), features.shape[1]
         by_state = [np.bincount(used, e.repeat(width), len(self.weights)) for e in errors.T]
-        loss = np.log(scale).sum() - emissions[tokens, states].sum() - (seen * self.transitions).sum()
-        return loss, np.column_stack(by_state), expected - seen
+        labelled = emissions[tokens, states].sum() + (seen * self.transitions).sum()
+        return np.log(scale).sum() - labelled, np.column_stack(by_state), expected - seen
 
     @classmethod
     def fit(
@@ -102,7 +102,7 @@ class LinearChainCrf:
         shape: tuple[int, int],
         penalty: float,
     ) -> LinearChainCrf:
-        """Maximise the likelihood with AdaGrad and an L2 penalty. ``shape`` is that of the weights."""
+        """Maximise the likelihood for weights of some ``shape``, by AdaGrad with an L2 penalty."""
         model = cls(np.zeros(shape, np.float32), np.zeros((shape[1], shape[1]), np.float32))
         tables, lengths = (model.weights, model.transitions), np.diff(bounds)
         energies, previous = [np.full_like(table, 0.1) for table in tables], np.inf
@@ -110,17 +110,18 @@ class LinearChainCrf:
             return model
         batches = -(-len(lengths) // BATCH_SEQUENCES)
         for epoch in count(1):
-            total = 0.0
-            for rows in np.array_split(np.random.default_rng(epoch).permutation(len(lengths)), batches):
-                tokens = ranges(bounds[rows], lengths[rows])
-                loss, *slopes = model.slopes(features[tokens], bounds_of(lengths[rows]), states[tokens])
+            total, shuffled = 0.0, np.random.default_rng(epoch).permutation(len(lengths))
+            for rows in np.array_split(shuffled, batches):
+                tokens, within = ranges(bounds[rows], lengths[rows]), bounds_of(lengths[rows])
+                loss, *slopes = model.slopes(features[tokens], within, states[tokens])
                 for table, slope, energy in zip(tables, slopes, energies):
                     slope += penalty / batches * table
                     energy += slope**2
                     table -= LEARNING_RATE * slope / np.sqrt(energy)
                 total += loss / len(states)
-            if previous - (previous := total) < TOLERANCE:
+            if previous - total < TOLERANCE:
                 break
+            previous = total
         log.info("conditional random field: loss %.4f after %d epochs", total, epoch)
         return model
 

@@ -27,8 +27,8 @@ SHARD_BYTES = 4 << 20
 BLOCK_BYTES = 16 << 20
 
 _FINDINGS = """
-    n_words long, item_ids array<string>,
-    matches array<struct<word long, words long, start long, end long, item_id string, item_word long>>
+    n_words long, item_ids array<string>, matches array<struct<
+        word long, words long, start long, end long, item_id string, item_word long>>
 """
 
 
@@ -45,7 +45,7 @@ def find_contamination(
     match is at least ``window`` consecutive words of an item, or the whole of a shorter item.
 
     - ``matches``: the longest ones in order, each with its first ``word`` and number of ``words``,
-      its ``start`` and ``end`` in code points, and an ``item_id`` and ``item_word`` where it is from.
+      its ``start`` and ``end`` in code points, and the ``item_id`` and ``item_word`` it is from.
     - ``item_ids``: all items with a match, as sorted strings.
     - ``n_words``, ``n_hit`` for those inside a match, ``longest_match``, and ``contaminated``.
 
@@ -162,10 +162,11 @@ def _search_shard(block: _Block, shard: pa.Array) -> list:
         "item_word": sources[starts] - block.bounds[item],
     }
     item_bounds, items = _items_by_document(windows, doc_of[index.positions], len(shard))
+    match_bounds = doc.searchsorted(np.arange(len(shard) + 1))
     return [
         np.diff(words.bounds),
         to_lists(item_bounds, block.item_ids.take(items)),
-        to_lists(doc.searchsorted(range(len(shard) + 1)), pa.record_batch(matches).to_struct_array()),
+        to_lists(match_bounds, pa.record_batch(matches).to_struct_array()),
     ]
 
 

@@ -89,7 +89,9 @@ class FactorizationMachine:
             total = 0.0
             for batch in np.array_split(chance.permutation(len(labels)), steps):
                 loss, slopes = machine.slopes(rows.take(batch), labels[batch], importance[batch])
-                for table, slope, energy, rate, decay in zip(tables, slopes, energies, rates, decays):
+                for table, slope, energy, rate, decay in zip(
+                    tables, slopes, energies, rates, decays
+                ):
                     slope = slope + decay * table
                     energy += slope**2
                     table -= rate * slope / np.sqrt(energy)

@@ -59,7 +59,8 @@ class _Layouts:
         return " ".join(["word"] * self._between(fewest, most))
 
     def _several(self, pattern: str, fewest: int, most: int) -> str:
-        return "".join(pattern.format(self._words(fewest, most)) for _ in range(self._between(2, 6)))
+        count = self._between(2, 6)
+        return "".join(pattern.format(self._words(fewest, most)) for _ in range(count))
 
     def _links(self) -> str:
         in_list = f"<ul>{self._several('<li><a>{}</a></li>', 1, 6)}</ul>"

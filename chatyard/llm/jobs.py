@@ -56,7 +56,7 @@ def simhash_groups(
 
 
 def context_tree_scores(spark: SparkSession, data_dir: str, depth: int = 4) -> DataFrame:
-    """Score every document by models of six sevenths of them, to rank texts by how typical they are."""
+    """Score how typical every document is, by models of six sevenths of them."""
     docs = read_corpus(spark, data_dir)
     split = docs.select("doc_id", in_fold(2, 7).alias("held_out"), "text")
     return score_texts(split, ~F.col("held_out"), depth)
@@ -126,7 +126,8 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("sure", lambda span: span.kind == kind)).cast("long")
 
     def listed(spans: str) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
 
     return found.select(
         "doc_id",

@@ -43,7 +43,7 @@ def learn_weights(labelled: DataFrame, max_pages: int = 1_200, epochs: int = 12)
     )
     examples = []
     for page in at_most(described.drop("html"), max_pages).toArrow().to_pylist():
-        features, sizes, offsets = (np.array(page[x], int) for x in ("features", "sizes", "offsets"))
+        features, sizes, offsets = (np.array(page[name], int) for name in described.columns[-3:])
         words = np.where(SIGNS[features] > 0, sizes, 0)
         inside = (offsets >= page["content_start"]) & (offsets < page["content_end"])
         if len(content := np.flatnonzero(inside & (words > 0))):
@@ -53,7 +53,8 @@ def learn_weights(labelled: DataFrame, max_pages: int = 1_200, epochs: int = 12)
     weights, total = SIGNS.copy(), SIGNS.copy()
     for features, sizes, wanted, errors in examples * epochs:
         rival = best_run(weights[features] * sizes + errors)
-        step = np.subtract(*(np.bincount(features[r], sizes[r], len(SIGNS)) for r in (wanted, rival)))
+        right, wrong = (np.bincount(features[r], sizes[r], len(SIGNS)) for r in (wanted, rival))
+        step = right - wrong
         shortfall = errors[rival].sum() - errors[wanted].sum() - weights @ step
         if shortfall > 0 and step.any():
             weights = weights + shortfall / (step @ step) * step

@@ -32,7 +32,7 @@ OUTSIDE = 0
 
 @dataclass(frozen=True)
 class Tagger:
-    """State ``2k + 1`` of the ``field`` begins a span of ``kinds[k]``, and the next continues it."""
+    """State ``2k + 1`` of the ``field`` begins a span of ``kinds[k]``; the next continues it."""
 
     kinds: list[str]
     lexicon: pa.Array
@@ -59,8 +59,9 @@ class Tagger:
 def fit_tagger(labelled: DataFrame, max_examples: int = 20_000, penalty: float = 0.1) -> Tagger:
     """Learn from at most ``max_examples`` distinct sentences or short texts.
 
-    Each has ``text`` and ``spans``, a list of ``kind``, ``start`` and ``end`` in code points. A null
-    list marks nothing, and a span with a null in it is skipped. With no spans nothing gets tagged.
+    Each has ``text`` and ``spans``, a list of ``kind``, ``start`` and ``end`` in code points. A
+    null list marks nothing, and a span with a null in it is skipped. Without spans, nothing is ever
+    tagged.
     """
     rows = labelled.select(text_of().alias("text"), "spans").distinct()
     sample = at_most(rows.withColumn("draw", F.xxhash64("text", "spans")), max_examples).toArrow()
@@ -90,7 +91,7 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 20_000, penalty: float =
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
-    """Add ``spans``: each with its ``kind``, ``start`` and ``end`` in code points, and ``by_pattern``.
+    """Add ``spans``: ``kind``, ``start`` and ``end`` in code points, and ``by_pattern``.
 
     All spans of the patterns stay, and the tagger's are added where they overlap none of those.
     They are ordered by start, and ties as email, ip, card, phone. No span crosses a line feed. A

@@ -48,7 +48,7 @@ FORMS = {
         "{word} [at] {word} [dot] com",
         "{word}(at){word}(dot)net",
     ],
-    "ip": ["2001:db8:~~~#:~#~~:#~~~:~~#~:~#~:~~#~", "2001:db8::~#~~:#~", "fe80::~#~~:#~~:~~#~:~~~#"],
+    "ip": ["2001:db8:~~~#:~#~~:#~~~:~~#~:~#~:~~#~", "2001:db8::~#~~:#~", "fe80::~#~~:#~~:~~#~"],
     "id": ["###-##-####", "DE## #### #### #### #### ##", "GB##^^^^##############"],
     "id:any": ["###-##-####", "^########", "^^#######", "#########"],
     "birth": ["19##-0#-1#", "0#/1#/19##", "1#.0#.19##", "{month} 1#, 19##"],

@@ -42,10 +42,12 @@ class _Rule:
     """A pattern, a check of what it finds, and a character without which it finds nothing.
 
     ``run`` is the class of the repeated character that the pattern starts with, if it does. A match
-    that fails at the start of such a run fails all through it, and trying would take quadratic time.
+    that fails at the start of such a run fails all through it, and trying takes quadratic time.
     """
 
-    def __init__(self, pattern: str, accepts: Callable[[str], bool], needs: str, run: str = "") -> None:
+    def __init__(
+        self, pattern: str, accepts: Callable[[str], bool], needs: str, run: str = ""
+    ) -> None:
         self._here = re.compile(pattern)
         self._further = re.compile(f"(?<!{run}){pattern}" if run else pattern)
         self._accepts, self._needs = accepts, needs

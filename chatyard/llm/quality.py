@@ -29,7 +29,7 @@ FENCE_RANGES = 3.0
 
 @dataclass(frozen=True)
 class Rule:
-    """Bounds the ratio of two :data:`~chatyard.llm.text_signals.COUNTS` from above, or both ways."""
+    """Bounds the ratio of two of a text's counts from above, or both ways."""
 
     name: str
     count: str
@@ -113,7 +113,7 @@ def _judged(
 
 
 def _quartiles(sketches: DataFrame, keys: int, min_group_size: int) -> DataFrame:
-    """Per ``group`` its ``size``, and by rule the ``quartiles`` of the narrowest large enough pool."""
+    """Per ``group``, its ``size`` and the ``quartiles`` of its narrowest pool of enough texts."""
     pools = F.explode(F.array(*(F.slice("group", 1, length) for length in range(keys + 1))))
     pooled = merge(sketches.withColumn("pool", pools), ["pool", "rule"])
     by_pool = quantiles(pooled, ["pool", "rule"], lower=0.25, upper=0.75)

@@ -13,7 +13,7 @@ def packed(rows: DataFrame, without: str | None = None) -> Column:
 
 
 def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:
-    """The columns that were :func:`packed`, with ``results`` added or in place of their namesakes."""
+    """The :func:`packed` columns, with ``results`` added or in place of their namesakes."""
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)

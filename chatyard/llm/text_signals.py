@@ -71,7 +71,8 @@ def _line_counts(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray]:
     lines = texts.lines()
     has_word = words.starts.searchsorted(lines.ends) > words.starts.searchsorted(lines.starts)
     text, line = owners(lines.bounds)[has_word], lines.numbered()[0][has_word]
-    return sums(has_word, lines.bounds), np.diff(distinct_lists(text, line, len(lines.bounds) - 1)[0])
+    distinct_bounds, _ = distinct_lists(text, line, len(lines.bounds) - 1)
+    return sums(has_word, lines.bounds), np.diff(distinct_bounds)
 
 
 def _in_repeated_window(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -79,7 +80,8 @@ def _in_repeated_window(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - REPEAT_WINDOW + 1, 0))
     parts = [owners(bounds)[starts], *(words[starts + n] for n in range(REPEAT_WINDOW))]
     keys = np.stack(parts, axis=1, dtype=np.int32)
-    windows = pa.Array.from_buffers(pa.binary(4 * len(parts)), len(keys), [None, pa.py_buffer(keys)])
+    as_bytes = pa.binary(keys.itemsize * len(parts))
+    windows = pa.Array.from_buffers(as_bytes, len(keys), [None, pa.py_buffer(keys)])
     window = windows.dictionary_encode().indices.to_numpy()
     repeated = starts[np.bincount(window)[window] > 1]
     return covered(repeated, repeated + REPEAT_WINDOW, len(words))

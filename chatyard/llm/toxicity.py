@@ -117,7 +117,9 @@ def fit_toxicity(
 
     rows = features.valued(*from_lists(sample["features"]))
     toxic, importance = sample["toxic"].to_numpy().astype(float), sample["weight"].to_numpy()
-    return ToxicityModel(features, FactorizationMachine.fit(rows, toxic, importance, shape, penalty))
+    return ToxicityModel(
+        features, FactorizationMachine.fit(rows, toxic, importance, shape, penalty)
+    )
 
 
 def score_toxicity(

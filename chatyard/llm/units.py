@@ -60,7 +60,8 @@ def score_units(
         parts.append(computed(F.col("text"), kernel, fields, max_size=CHUNK_BYTES).alias(name))
     rows = docs.select(packed(docs, without="text"), text_of().alias("text"))
     # The numbers are stored before anything is joined on them, so a retried task cannot shift them.
-    begun = staging.keep(rows.select("row", *parts).withColumn("n", F.monotonically_increasing_id()))
+    number = F.monotonically_increasing_id()
+    begun = staging.keep(rows.select("row", *parts).withColumn("n", number))
 
     scored = begun
     for name, model in models.items():

@@ -66,8 +66,8 @@ def archived_pages(records: DataFrame) -> DataFrame:
     """The pages in some records of :func:`~chatyard.llm.warc_reader.read_records`.
 
     Gives ``page_id``, ``url``, ``record_type``, ``payload``, its size in ``payload_bytes`` and its
-    SHA-256 in ``payload_digest``. A revisit has a null payload, the size and digest that its headers
-    state, and in ``refers_to`` the page id of its response. Other types of record are left out.
+    SHA-256 in ``payload_digest``. A revisit has a null payload, the size and digest that its
+    headers state, and in ``refers_to`` the page id of its response. Other records are left out.
     Archives from elsewhere have null page ids, and their payloads are as they were transferred.
     """
     fields, block = F.col("fields"), F.col("block")
@@ -97,7 +97,8 @@ def archived_pages(records: DataFrame) -> DataFrame:
 
 
 def _stated_digest(fields: Column) -> Column:
-    return F.regexp_substr(F.lower(fields["warc-payload-digest"]), F.lit("(?<=^sha256:)[0-9a-f]{64}$"))
+    labelled = F.lower(fields["warc-payload-digest"])
+    return F.regexp_substr(labelled, F.lit("(?<=^sha256:)[0-9a-f]{64}$"))
 
 
 def _revisits(digests: DataFrame) -> DataFrame:

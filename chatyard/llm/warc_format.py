@@ -27,11 +27,13 @@ class Record(NamedTuple):
     end: int
 
 
-def record_bytes(fields: Mapping[str, object], block: bytes, compression_level: int | None) -> bytes:
+def record_bytes(
+    fields: Mapping[str, object], block: bytes, compression_level: int | None
+) -> bytes:
     """A record with those ``fields`` that are not None. It is plain if the level is None."""
     named = {**fields, "Content-Length": len(block)}
-    lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in named.items() if value is not None)]
-    record = b"".join(["\r\n".join(lines).encode(), BLANK_LINE, block, BLANK_LINE])
+    lines = (f"{name}: {value}" for name, value in named.items() if value is not None)
+    record = b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
     if compression_level is None:
         return record
     return zlib.compress(record, compression_level, _GZIP_WINDOW)

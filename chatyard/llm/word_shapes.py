@@ -1,4 +1,4 @@
-"""Tokens with the features by which a tagger knows them: their shape, and that of their neighbours."""
+"""Tokens as a tagger knows them: by their own shape and those of their neighbours."""
 
 from __future__ import annotations
 

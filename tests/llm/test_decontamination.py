@@ -67,7 +67,9 @@ def test_a_match_is_located_in_the_document_and_in_the_item(spark):
     before = f"😀 {prose(0, 800_000)} "
     halves = [" ".join(item[:9]), " ".join(item[9:18])]
     docs = documents(spark, [f"{before}{passage}!", *halves], partitions=1)
-    leaked, *cut = by_id(find_contamination(docs, frame(spark, ITEMS, [(4, " ".join(item))])).drop("text"))
+    leaked, *cut = by_id(
+        find_contamination(docs, frame(spark, ITEMS, [(4, " ".join(item))])).drop("text")
+    )
     place = {"word": 800_001, "words": 15, "start": len(before), "end": len(before + passage)}
     assert leaked["matches"] == [{**place, "item_id": "4", "item_word": 7}]
     assert [row["matches"] for row in cut] == [[], []]
@@ -80,12 +82,16 @@ def test_a_very_long_item_that_leaked_whole_is_one_match(spark):
 
 
 def test_endless_repetition_on_both_sides_is_one_covered_stretch(spark):
-    found = find_contamination(documents(spark, ["a " * 20_000]), frame(spark, ITEMS, [(1, "a " * 200)]))
+    found = find_contamination(
+        documents(spark, ["a " * 20_000]), frame(spark, ITEMS, [(1, "a " * 200)])
+    )
     assert values(found, "n_hit", "longest_match", "item_ids") == [(20_000, 200, ["1"])]
 
 
 def test_dropping_keeps_the_other_rows_unchanged(spark):
-    docs = frame(spark, "doc_id long, text string", [(1, "a b"), (None, "b"), (None, "b"), (2, None)])
+    docs = frame(
+        spark, "doc_id long, text string", [(1, "a b"), (None, "b"), (None, "b"), (2, None)]
+    )
     docs = with_extras(docs, "found", "matches", "contaminated", "item_id")
     benchmark = with_extras(frame(spark, ITEMS, [(1, "a")]), "doc_id")
     assert values(drop_contaminated(docs, benchmark)) == values(docs)[1:]

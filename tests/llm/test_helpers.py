@@ -81,4 +81,6 @@ def test_frequent_and_rare_keys_are_looked_up_alike(spark, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEYS", 2)
     rows = frame(spark, "key long", zip([1, 1, 1, 2, 2, 3, 4, 9, None]))
     table = frame(spark, "key long, size long", [(1, 3), (2, 2), (3, 2), (4, 1), (5, 1)])
-    assert values(joins.look_up(rows, table, "key", "size")) == values(rows.join(table, "key", "left"))
+    assert values(joins.look_up(rows, table, "key", "size")) == values(
+        rows.join(table, "key", "left")
+    )

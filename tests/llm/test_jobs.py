@@ -121,7 +121,9 @@ def test_held_out_languages(run):
 
 
 def test_held_out_toxicity(run):
-    predicted = run(jobs.toxicity_scores, "labels").query("held_out").groupby("toxic").predicted.mean()
+    predicted = run(
+        jobs.toxicity_scores, "labels"
+    ).query("held_out").groupby("toxic").predicted.mean()
     assert predicted[0] < 0.03 and predicted[1] > 0.6
 
 

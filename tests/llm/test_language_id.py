@@ -21,7 +21,9 @@ LABELLED = "text string, lang string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose((lang, n), 25, parts), lang) for lang, parts in SYLLABLES.items() for n in range(80)]
+    rows = [
+        (prose((lang, n), 25, parts), lang) for lang, parts in SYLLABLES.items() for n in range(80)
+    ]
     odd = [(None, "da"), ("123", "zz"), ("no label", None), rows[0], (rows[0][0], "no")]
     return fit_languages(with_extras(frame(spark, LABELLED, rows + odd)), max_examples=400)
 
@@ -33,8 +35,12 @@ def test_close_relatives_are_told_apart_within_their_family(spark, model):
         "slavic": ["ru"],
         "like xx": ["xx"],
     }
-    unseen = [(prose(n, 25, parts).upper(), lang) for lang, parts in SYLLABLES.items() for n in range(50)]
-    found = values(identify_language(frame(spark, LABELLED, unseen), model), "lang", "lang_pred", "score")
+    unseen = [
+        (prose(n, 25, parts).upper(), lang) for lang, parts in SYLLABLES.items() for n in range(50)
+    ]
+    found = values(
+        identify_language(frame(spark, LABELLED, unseen), model), "lang", "lang_pred", "score"
+    )
     assert np.mean([lang == predicted for lang, predicted, _ in found]) > 0.98
     assert all(0 < score <= 1 for *_, score in found)
 
@@ -77,7 +83,9 @@ def test_the_machine_is_near_the_optimum_of_its_loss():
         return weights @ weights / 2 + np.sum(np.maximum(1 - signs * (points @ weights), 0) ** 2)
 
     fitted = fit_svm([(np.arange(3), point) for point in points], signs, 3, cost=1)
-    assert all(loss(fitted) < 1.001 * loss(fitted + step) for step in chance.normal(0, 0.05, (200, 3)))
+    assert all(
+        loss(fitted) < 1.001 * loss(fitted + step) for step in chance.normal(0, 0.05, (200, 3))
+    )
 
 
 def test_a_tie_goes_to_the_first_class():

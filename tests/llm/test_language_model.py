@@ -54,7 +54,9 @@ def test_scores_are_those_of_the_definitions(spark, depth, shared_units):
     scored = score_texts(documents(spark, TEXTS), F.col("doc_id") % 3 != 2, depth, shared_units)
     for text, row in zip(TEXTS, by_id(scored), strict=True):
         steps = list(decisions(text, depth))
-        score = sum(math.log10(roots[p].after(c, b, False) / roots[p].weighted) for p, c, b in steps)
+        score = sum(
+            math.log10(roots[p].after(c, b, False) / roots[p].weighted) for p, c, b in steps
+        )
         seen = [counts[token] for token in [*words_of(ascii_lower(text)), None]]
         base = sum(math.log10((n + 1) / (counts.total() + len(counts) + 1)) for n in seen)
         assert row == {
@@ -69,7 +71,9 @@ def test_scores_are_those_of_the_definitions(spark, depth, shared_units):
 
 
 def test_the_bytes_after_a_context_have_the_probability_one_together(spark):
-    grams = [(byte << 24 | context, byte % 7 * context) for byte in range(256) for context in (0, 9)]
+    grams = [
+        (byte << 24 | context, byte % 7 * context) for byte in range(256) for context in (0, 9)
+    ]
     weighed = weigh_grams(frame(spark, "unit long, trained long", grams), depth=3)
     totals = weighed.groupBy(F.col("unit") % 256).agg(F.sum(F.pow(10.0, "log10p")).alias("p"))
     assert values(totals, "p") == pytest.approx([1, 1])
@@ -95,5 +99,7 @@ def test_repeated_rows_null_ids_and_other_columns_come_through(spark):
 
 def test_without_training_a_byte_costs_eight_bits(spark):
     (row,) = by_id(score_texts(documents(spark, ["abc"]), F.lit(False)))
-    assert (row["bits_per_byte"], row["base_score"], row["train_tokens"]) == pytest.approx((8, 0, 0))
+    assert (
+        row["bits_per_byte"], row["base_score"], row["train_tokens"]
+    ) == pytest.approx((8, 0, 0))
     assert values(score_texts(documents(spark, []), F.lit(True))) == []

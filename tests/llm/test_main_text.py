@@ -19,6 +19,7 @@ STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p>{{}}<p>{SECOND}</p><p>{LAST}</p>"
 MENU = "<ul>" + "<li><a href='/x'>Some section</a></li>" * 8 + "</ul>"
 BLURB, COMMENT = prose("blurb", 14), f"<p>{prose('comment', 200)}</p>"
 
+SCRAPS = '<p>|</p>|<nav>|</nav>|<div|>|<h1>|<article>|<!--|x |&#|="|<'.split("|")
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>"
     f"{STORY.format(f'<aside>{BLURB}</aside>')}<footer>{BLURB}</footer></article>"
@@ -29,8 +30,10 @@ LAYOUTS = {
     "nameless boxes": f"<div class=a1>{MENU}</div><div class=a2>{BLURB}</div><div class=a3>"
     f"{STORY.format('<div><img src=x></div>')}</div><div class=a4><h3>More</h3>{MENU}</div>"
     f"<div class=a5><div><p>{BLURB}</p></div><div><p>{BLURB}</p></div></div>",
-    "table": f"<table><tr><td>{MENU}<td>{STORY.format('')}<td>{BLURB}</table><center>{BLURB}</center>",
-    "one big form": f"<form><nav>{MENU}</nav><div>{STORY.format('<button>Like</button>')}</div></form>",
+    "table": f"<table><tr><td>{MENU}<td>{STORY.format('')}<td>{BLURB}</table>"
+    f"<center>{BLURB}</center>",
+    "one big form": f"<form><nav>{MENU}</nav>"
+    f"<div>{STORY.format('<button>Like</button>')}</div></form>",
     "article with a header": f"<ARTICLE><HEADER><H1>{TITLE}</H1></HEADER><P>{FIRST}<P>{SECOND}"
     f"<form><label>{BLURB}</label></form><p hidden>{BLURB}<P>{LAST}</ARTICLE>{COMMENT}",
 }
@@ -58,7 +61,7 @@ def test_no_run_scores_more_than_the_best(scores):
     assert sum(scores[best_run(np.array(scores))]) == max([0, *(sum(scores[a:b]) for a, b in runs)])
 
 
-@given(st.lists(st.sampled_from("<p>|</p>|<nav>|</nav>|<div|>|<h1>|<article>|<!--|x |&#|=\"|<".split("|"))))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_gives_tokens_in_order(parts):
     offsets = [token.offset for token in tokenize("".join(parts))]
     assert offsets == sorted(offsets)
@@ -84,8 +87,10 @@ def test_most_words_of_unseen_generated_layouts_are_placed_right(spark, weights)
 
 def test_references_white_space_and_blocks(extract):
     page = (
-        "<article><h1> A &amp;amp; B&nbsp;&#x1F600; </h1><p title='a>b'>un<b>bro</b>ken\n\t1 < 2<br>"
-        f"line<br> <br>next<!-- <p>not --><style>p{{}}</style> &lt;p&gt; &#{'9' * 5_000};</p></article>"
+        "<article><h1> A &amp;amp; B&nbsp;&#x1F600; </h1>"
+        "<p title='a>b'>un<b>bro</b>ken\n\t1 < 2<br>"
+        f"line<br> <br>next<!-- <p>not --><style>p{{}}</style>"
+        f" &lt;p&gt; &#{'9' * 5_000};</p></article>"
     )
     assert extract(page) == ["A &amp; B 😀\n\nunbroken 1 < 2 line\n\nnext <p> �"]
 
@@ -103,11 +108,15 @@ def test_null_empty_repeated_and_very_long_pages(extract):
 
 
 def test_of_two_equal_regions_the_first_wins(extract):
-    assert extract(f"<div><p>one two</p></div><div>{MENU}</div><div><p>six ten</p></div>") == ["one two"]
+    assert extract(
+        f"<div><p>one two</p></div><div>{MENU}</div><div><p>six ten</p></div>"
+    ) == ["one two"]
 
 
 def test_pages_with_one_article_label_themselves_and_none_leave_plain_weights(spark):
-    pages = frame(spark, "html string", zip(["é<article>a</article>", "<article></article>" * 2, None]))
+    pages = frame(
+        spark, "html string", zip(["é<article>a</article>", "<article></article>" * 2, None])
+    )
     labelled = self_labelled_pages(pages).withColumn("origin", F.lit("own"))
     assert values(labelled, "content_start", "content_end") == [(1, 11)]
     assert (learn_weights(labelled.limit(0)) == SIGNS).all()

@@ -28,12 +28,16 @@ def vocabulary():
     return load_vocabulary()
 
 
-@given(st.sets(st.binary(min_size=1, max_size=3) | st.sampled_from([b"a", b"ab", b"abc"])), st.data())
+@given(
+    st.sets(st.binary(min_size=1, max_size=3) | st.sampled_from([b"a", b"ab", b"abc"])), st.data()
+)
 def test_the_trie_finds_every_key_that_starts_at_a_position(keys, data):
     entries = {key: number for number, key in enumerate(keys)}
     text = b"".join(data.draw(st.lists(st.sampled_from([*keys, b"\0", b"\xff"]), min_size=1)))
     starts = np.arange(len(text))
-    found = DoubleArrayTrie.build(entries).prefixes(np.frombuffer(text, "u1"), starts, len(text) - starts)
+    found = DoubleArrayTrie.build(entries).prefixes(
+        np.frombuffer(text, "u1"), starts, len(text) - starts
+    )
     spans = [(a, b) for a in starts for b in range(a, len(text)) if text[a : b + 1] in entries]
     assert {(a, a + n): found[a, n] for a, n in np.argwhere(found != NO_VALUE)} == {
         (a, b): entries[text[a : b + 1]] for a, b in spans
@@ -64,9 +68,13 @@ def test_no_split_scores_better_than_the_chosen_one(spark, vocabulary):
         heads = [n for n in range(1, len(rest) + 1) if rest[:n] in score_of]
         return max((score_of[rest[:n]] + best(rest[n:]) for n in heads), default=0)
 
-    texts = ["The unbelievably   quick fox, 1984!", *ODD_TEXTS[2:], *(prose(n, 20) for n in range(9))]
+    texts = [
+        "The unbelievably   quick fox, 1984!", *ODD_TEXTS[2:], *(prose(n, 20) for n in range(9))
+    ]
     for row in by_id(pieces.encode(documents(spark, texts), vocabulary)):
-        assert vocabulary.scores[row["token_ids"]].sum() == pytest.approx(best(f" {row['text']}".encode()))
+        assert vocabulary.scores[row["token_ids"]].sum() == pytest.approx(
+            best(f" {row['text']}".encode())
+        )
 
 
 def test_splits_are_those_of_the_sentencepiece_library_in_unigram_mode(spark, vocabulary, tmp_path):
@@ -89,7 +97,9 @@ def test_splits_are_those_of_the_sentencepiece_library_in_unigram_mode(spark, vo
 def test_merge_ranks_become_probabilities_that_favour_whole_words(spark, vocabulary):
     assert math.isclose(np.exp(vocabulary.scores[259:]).sum(), 1)
     (row,) = by_id(pieces.encode(documents(spark, ["the government said"]), vocabulary))
-    assert vocabulary.surfaces.take(row["token_ids"]).to_pylist() == [b" the", b" government", b" said"]
+    assert vocabulary.surfaces.take(row["token_ids"]).to_pylist() == [
+        b" the", b" government", b" said"
+    ]
 
 
 def test_every_text_comes_back_exactly(any_session, vocabulary):
@@ -105,7 +115,9 @@ def test_every_text_comes_back_exactly(any_session, vocabulary):
 def test_ids_that_spell_nothing_decode_to_defined_text(spark):
     a, lone_byte = PIECES.index("a"), PIECES.index("<0xC3>")
     lists = [None, [], [0, a], [a, None, -1, 9_999], [lone_byte, a]]
-    decoded = pieces.decode(frame(spark, "doc_id long, token_ids array<int>", enumerate(lists)), TINY)
+    decoded = pieces.decode(
+        frame(spark, "doc_id long, token_ids array<int>", enumerate(lists)), TINY
+    )
     assert [row["text"] for row in by_id(decoded)] == ["", "", "a", "a���", "�a"]
 
 

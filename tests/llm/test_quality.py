@@ -45,7 +45,9 @@ def test_counts_are_those_of_their_definitions(any_session):
 
 def test_merged_sketches_equal_one_sketch_and_are_close_to_the_exact_quantiles(spark):
     numbers = np.append(np.random.default_rng(0).lognormal(0, 3, 3_000), np.zeros(1_000))
-    rows = frame(spark, "part long, x double", [(0, None), *((n % 7, x) for n, x in enumerate(numbers))])
+    rows = frame(
+        spark, "part long, x double", [(0, None), *((n % 7, x) for n, x in enumerate(numbers))]
+    )
     merged = merge(sketch(rows, ["part"], "x"), [])
     assert values(merged) == values(sketch(rows, [], "x"))
     exact = np.quantile(numbers, [0.25, 0.5, 0.99], method="inverted_cdf")

@@ -42,7 +42,9 @@ def test_groups_are_those_of_all_pairs(any_session):
 
 
 @pytest.mark.parametrize(("distance", "count"), [(0, 0), (1, 0), (3, 0), (4, 0), (4, 10**10)])
-def test_links_connect_exactly_what_is_within_the_distance_for_any_cell_size(spark, distance, count):
+def test_links_connect_exactly_what_is_within_the_distance_for_any_cell_size(
+    spark, distance, count
+):
     chance, prints = random.Random(distance), set()
     for _ in range(25):
         walker = chance.getrandbits(64)
@@ -50,7 +52,9 @@ def test_links_connect_exactly_what_is_within_the_distance_for_any_cell_size(spa
             walker ^= sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, 6)))
             prints.add(walker - 2**63)
     near = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
-    links = simhash.fingerprint_links(frame(spark, "fingerprint long", zip(prints)), count, distance)
+    links = simhash.fingerprint_links(
+        frame(spark, "fingerprint long", zip(prints)), count, distance
+    )
     assert groups_of(prints, values(links)) == groups_of(prints, near)
 
 
@@ -69,8 +73,12 @@ def test_one_row_of_each_group_stays_whatever_repeats_or_is_null(spark):
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert set(values(kept, "fingerprint")) == {"extra"}
-    assert values(kept, "doc_id", F.lower("text")) == [*sorted([(5, a), (5, b)]), (8, None), (None, c)]
-    assert values(simhash.near_duplicate_groups(docs), "component_id") == [5] * 6 + [8, 8, None, None]
+    assert values(kept, "doc_id", F.lower("text")) == [
+        *sorted([(5, a), (5, b)]), (8, None), (None, c)
+    ]
+    assert values(simhash.near_duplicate_groups(docs), "component_id") == [5] * 6 + [
+        8, 8, None, None
+    ]
 
 
 def test_no_documents_give_no_groups(spark):

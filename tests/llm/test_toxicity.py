@@ -34,14 +34,18 @@ def test_the_odds_add_up_every_pair_and_the_slopes_are_those_of_the_loss():
     rows = SparseRows(bounds_of((dense > 0).sum(axis=1)), dense.nonzero()[1], dense[dense > 0])
     pairs = np.triu(factors.T @ factors, 1)
     machine = FactorizationMachine(*tables)
-    assert machine.log_odds(rows) == pytest.approx(bias + [x @ weights + x @ pairs @ x for x in dense])
+    assert machine.log_odds(rows) == pytest.approx(
+        bias + [x @ weights + x @ pairs @ x for x in dense]
+    )
 
     examples = rows, np.array([0, 1, 1, 0]), np.array([1, 2, 1, 3])
     loss, slopes = machine.slopes(*examples)
     for table, slope in zip(tables, map(np.atleast_1d, slopes)):
         for cell in np.ndindex(table.shape):
             table[cell] += 1e-6
-            assert (machine.slopes(*examples)[0] - loss) / 1e-6 == pytest.approx(slope[cell], abs=1e-4)
+            assert (machine.slopes(*examples)[0] - loss) / 1e-6 == pytest.approx(
+                slope[cell], abs=1e-4
+            )
             table[cell] -= 1e-6
 
 
@@ -58,7 +62,11 @@ def test_words_that_are_toxic_only_together_are_learned_though_each_alone_says_n
     toxic = [("zorbs", "uproot"), ("weeds", "water")]
 
     def examples(seeds):
-        return [(f"{a} {prose((n, a, b), 12)} {b}", int((a, b) in toxic)) for n in seeds for a, b in pairs]
+        return [
+            (
+                f"{a} {prose((n, a, b), 12)} {b}", int((a, b) in toxic)
+            ) for n in seeds for a, b in pairs
+        ]
 
     texts, verdicts = zip(*examples(range(-50, 0)))
 
@@ -72,7 +80,9 @@ def test_words_that_are_toxic_only_together_are_learned_though_each_alone_says_n
 
 
 def test_dropping_keeps_clean_rows_unchanged(spark, model):
-    docs = frame(spark, "doc_id long, text string", [(1, "blorga"), *[(None, prose(1))] * 2, (2, None)])
+    docs = frame(
+        spark, "doc_id long, text string", [(1, "blorga"), *[(None, prose(1))] * 2, (2, None)]
+    )
     docs = with_extras(docs, "score", "predicted")
     assert values(drop_toxic(docs, model)) == values(docs)[1:]
     assert values(score_toxicity(docs.limit(0), model)) == []

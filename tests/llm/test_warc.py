@@ -26,7 +26,9 @@ def test_pages_come_back_and_large_copies_are_revisits(spark, tmp_path, level):
     rows += [(4, "u", small), (5, "u", small), (6, "u", None), (7, "u", ""), (8, "u", nested)]
     rows += [(9, "u", prose(0, 900_000))]
     pages = with_extras(frame(spark, PAGES, rows), "payload", "page", "digest", "original")
-    archives = archive_pages(pages.repartition(2), f"file://{tmp_path}/new", NOW, compression_level=level)
+    archives = archive_pages(
+        pages.repartition(2), f"file://{tmp_path}/new", NOW, compression_level=level
+    )
     read = archived_pages(read_records(archives, split_bytes=500_000))
 
     def expected(page_id, _url, html):
@@ -35,7 +37,9 @@ def test_pages_come_back_and_large_copies_are_revisits(spark, tmp_path, level):
         return page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind
 
     shown = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
-    assert values(read, *shown) == sorted((expected(*row) for row in rows), key=lambda r: r[0] or 99)
+    assert values(read, *shown) == sorted(
+        (expected(*row) for row in rows), key=lambda r: r[0] or 99
+    )
     assert values(read.where("page_id = 2"), "url") == ["a%20b%0D%0Ac", None]
     assert values(find_archives(spark, str(tmp_path)), "length") == values(archives, "length")
 
@@ -51,7 +55,9 @@ def test_an_archive_is_ordinary_gzip_and_a_revisit_names_its_response(spark, tmp
 
 
 @pytest.mark.parametrize(("level", "split_bytes"), [(None, 37), (None, 400), (0, 61), (0, 10**6)])
-def test_records_inside_payloads_are_rejected_wherever_splits_fall(spark, tmp_path, level, split_bytes):
+def test_records_inside_payloads_are_rejected_wherever_splits_fall(
+    spark, tmp_path, level, split_bytes
+):
     # At level zero gzip stores bytes as they are, so the inner members lie open in the file.
     inner = b"".join(_record("false", b"x" * n, level) for n in range(6))
     # This one shares the closing blank line of its host, so its successor is a true record.
@@ -63,7 +69,9 @@ def test_records_inside_payloads_are_rejected_wherever_splits_fall(spark, tmp_pa
 
     archives = find_archives(spark, str(tmp_path))
     read = read_records(archives.union(archives), split_bytes)
-    assert values(read, "offset", "block") == list(zip(accumulate(map(len, records), initial=0), blocks))
+    assert values(read, "offset", "block") == list(
+        zip(accumulate(map(len, records), initial=0), blocks)
+    )
 
 
 @pytest.mark.parametrize("level", [None, 1])
@@ -79,7 +87,8 @@ def test_a_broken_chain_is_an_error_unless_damage_is_allowed(spark, tmp_path, le
 
 def test_a_record_from_elsewhere_may_fold_its_header_lines(spark, tmp_path):
     block = b"HTTP/1.0 200 OK\r\n\r\n\xff\r\n\r\n"
-    head = b"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: a\r\n\tb\r\ncontent-length: 24\r\n\r\n"
+    head = b"WARC/1.0\r\nwarc-type:response\r\nWARC-Target-URI: a\r\n\tb\r\n"
+    head += b"content-length: 24\r\n\r\n"
     (tmp_path / "a.warc").write_bytes(_record("info") + head + block + b"\r\n\r\n")
     read = archived_pages(read_records(find_archives(spark, str(tmp_path))))
     assert values(read, "page_id", "url", "payload") == [(None, "a b", b"\xff\r\n\r\n")]
