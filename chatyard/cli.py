@@ -147,7 +147,8 @@ def _pull(options: Namespace, window: DateRange, **filters: str | None) -> DataF
         if request.is_selective:
             raise SystemExit("--app, --visitor and --timezone need --url")
         return latest_pull(landing.read_responses(_spark(), options.landing), window)
-    source = HttpSource(options.url, BasicAuth(options.credentials) if options.credentials else dict)
+    headers = BasicAuth(options.credentials) if options.credentials else dict
+    source = HttpSource(options.url, headers)
     pulled = pull_by_day(_spark(), source, request, datetime.now(UTC), options.landing)
     if pulled.failed_dates:
         raise SystemExit(f"{len(pulled.failed_dates)} days could not be pulled; nothing was loaded")

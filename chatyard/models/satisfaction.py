@@ -62,7 +62,8 @@ def score_satisfaction(
     )
     chats = chats.withColumn("target", F.col("label").cast("double"))
     trained = Pipeline(stages=[hashing, regression]).fit(chats.where(in_split(TRAIN)))
-    log.info("satisfaction model fitted in %d iterations", trained.stages[1].summary.totalIterations)
+    iterations = trained.stages[1].summary.totalIterations
+    log.info("satisfaction model fitted in %d iterations", iterations)
     scored = _with_score(chats, save_and_reload(trained, model_folder))
 
     predictions = scored.select(*shown, "score")

@@ -77,6 +77,7 @@ def _typical_words(sorted_chats: DataFrame, total: int) -> dict[int, list[str]]:
     counts = counts.groupBy("theme", "word").count()
     rarity = F.ln((total + 1) / F.sum("count").over(Window.partitionBy("word")))
     place = F.row_number().over(Window.partitionBy("theme").orderBy(F.desc("weight"), "word"))
-    best = counts.withColumn("weight", F.col("count") * rarity).withColumn("place", place)
+    ranked = counts.withColumn("weight", F.col("count") * rarity).withColumn("place", place)
     in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
-    return dict(best.where(F.col("place") <= _TYPICAL_WORDS).groupBy("theme").agg(in_order).collect())
+    typical = ranked.where(F.col("place") <= _TYPICAL_WORDS)
+    return dict(typical.groupBy("theme").agg(in_order).collect())

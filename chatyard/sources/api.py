@@ -102,8 +102,9 @@ class HttpSource:
         for batch in batches:
             for index, parameters in enumerate(batch[_PARAMETERS].to_dict("records")):
                 asked = batch.iloc[[index]][["request_id", *schemas.PULL_KEY]]
-                for page in self._get({name: v for name, v in parameters.items() if v}):
-                    yield asked.assign(**dict(zip(("attempt", "page", "http_status", "body"), page)))
+                given = {name: value for name, value in parameters.items() if value}
+                for attempt, page, status, body in self._get(given):
+                    yield asked.assign(attempt=attempt, page=page, http_status=status, body=body)
 
     def _get(self, parameters: Mapping[str, object]) -> Iterator[tuple]:
         url = f"{self.url}?{urllib.parse.urlencode(parameters)}"
@@ -117,7 +118,7 @@ class HttpSource:
                         return
             time.sleep(pause)
 
-    def _send(self, request: urllib.request.Request) -> Iterator[tuple[int, int | None, str | None]]:
+    def _send(self, request: urllib.request.Request) -> Iterator[tuple]:
         """The number, status and body of each page. The last has the number zero."""
         try:
             with self.open_url(request, timeout=self.timeout_seconds) as answer:
@@ -130,7 +131,7 @@ class HttpSource:
             yield 0, None, None
 
     def _pages(self, chunks: Iterator[str]) -> Iterator[tuple[int, str]]:
-        """Full pages in envelopes of their own, then the answer itself with the chats that remain."""
+        """Full pages in envelopes of their own, then the answer with the chats that remain."""
         before, chats, size, pages = "", [], 0, 0
         for kind, text in cut_at_chats(chunks):
             if kind == BEFORE:

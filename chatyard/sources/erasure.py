@@ -67,7 +67,8 @@ def planned_edits(responses: DataFrame, named: DataFrame, staging: Staging) -> D
     )
     chats = seen.select(*page, F.posexplode("chats").alias("position", "chat"))
     keys = chats.select(*page, "position", "chat.*").withColumns(identifiers()).drop(*_FIELDS)
-    edited = named_rows(keys, named).groupBy(*page).agg(F.collect_set("position").alias("positions"))
+    positions = F.collect_set("position").alias("positions")
+    edited = named_rows(keys, named).groupBy(*page).agg(positions)
     uncheckable = seen.where(F.isnull("chats") & F.col("mentions")).select(*page).distinct()
     return edited.unionByName(uncheckable, allowMissingColumns=True)
 
@@ -97,7 +98,7 @@ def _chats_in(body: str | None) -> list[dict[str, bytes]] | None:
     if len(lists) != 1 or not isinstance(lists[0], list):
         return None
     return [
-        {key: value.encode(errors="replace") for key, value in _pairs(chat) if isinstance(value, str)}
+        {key: text.encode(errors="replace") for key, text in _pairs(chat) if isinstance(text, str)}
         for chat in lists[0]
     ]
 

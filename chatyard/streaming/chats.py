@@ -125,7 +125,8 @@ def summarise_days(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter
             }
         ).select(*key, *measures)
         changes.create(wanted.schema)
-        withdrawn = stored().join(tracked, "id", "semi").select(*key, *(-F.col(m) for m in measures))
+        so_far = stored().join(tracked, "id", "semi")
+        withdrawn = so_far.select(*key, *(-F.col(name) for name in measures))
         net = wanted.union(withdrawn).groupBy(*key).agg(*totals)
         appended = changes.append(net.where(F.greatest(*map(F.abs, measures)) > 0))
 

@@ -86,7 +86,8 @@ def track_sessions(warehouse: Warehouse, attempts: DataFrame) -> DataStreamWrite
     def apply(batch: DataFrame, fingerprint: Decimal | None, extent: Extent) -> None:
         presses = batch.distinct()
         this_batch = F.lit(str(fingerprint))
-        begun = planned.exists() and not planned.read().where(F.col("batch") == this_batch).isEmpty()
+        is_own = F.col("batch") == this_batch
+        begun = planned.exists() and not planned.read().where(is_own).isEmpty()
         if not begun:
             fresh = session_pieces(counted.unseen(presses, ["attempt_id"]))
             sessions.create(fresh.withColumn("day", utc_date(F.col("last_press"))).schema)
@@ -155,7 +156,8 @@ def track_abandoned(
         abandoned.create(presses.schema)
 
         first, last = _instants(pressed, after=FOLLOW_SECONDS)
-        in_reach = F.col("week").between(utc_week(first), utc_week(last)) & start.between(first, last)
+        in_reach = F.col("week").between(utc_week(first), utc_week(last))
+        in_reach &= start.between(first, last)
         old_starts = starts.read().where(in_reach).join(new_presses, "visitorId", "semi")
         first, last = _instants(started, before=FOLLOW_SECONDS)
         in_reach = F.col("day").between(utc_date(first), utc_date(last))

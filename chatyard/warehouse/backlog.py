@@ -78,8 +78,9 @@ def _write_survivors(
         survivors = with_owner(chats, owners).where(owner.isNull() | (pull_of_row() >= owner))
         rows = survivors.select(*schemas.CHAT_TABLE.names)
 
-        loaded_later = (F.col("ingestion_timestamp") == F.col("pulled_at")) & (pull_of_row() > owner)
-        strays = with_owner(table.read_dates(taken), owners).join(applied, loaded_later, "left_semi")
+        loaded_by = F.col("ingestion_timestamp") == F.col("pulled_at")
+        stored = with_owner(table.read_dates(taken), owners)
+        strays = stored.join(applied, loaded_by & (pull_of_row() > owner), "left_semi")
         content = rows.where(table.on(taken))
         content = content.unionByName(strays.drop("owner"), allowMissingColumns=True)
         replaced = table.replace_dates(taken, content)

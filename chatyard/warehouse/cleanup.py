@@ -67,7 +67,7 @@ def remove_copies(warehouse: Warehouse) -> int:
 
 
 def _place() -> Column:
-    """Where a stored row lies: its ``file``, and its ``bit`` in the bitmap of a ``block`` of rows."""
+    """Where a stored row lies: its ``file``, and its ``bit`` in the bitmap of a ``block``."""
     number = F.col("_metadata.row_index") + 1
     return F.struct(
         F.xxhash64("_metadata.file_path").alias("file"),

@@ -17,7 +17,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from chatyard.session import SPLIT_HOT_KEYS, temporary_defaults
 
@@ -109,7 +109,7 @@ class DatedTable(Table):
             )
 
     def widen(self, layout: StructType) -> None:
-        """Create the table, or give it the columns and nested fields of ``layout`` that it lacks."""
+        """Create the table, or add the columns and nested fields of ``layout`` that it lacks."""
         self.create(layout)
         stored = self.read().schema
         if (wider := _widened(stored, layout.toNullable())) != stored:
@@ -233,7 +233,7 @@ class DatedTable(Table):
         return self.read().limit(0).unionByName(rows, allowMissingColumns=True)
 
     def _set_layout(self, layout: StructType) -> None:
-        """Tell the catalog itself, since ALTER TABLE cannot add nested fields to a Parquet table."""
+        """Tell the catalog itself, as ALTER TABLE cannot add nested fields to a Parquet table."""
         session = self.spark._jsparkSession
         stored = StructType([field for field in layout if field.name != self.date_column])
         table = session.sessionState().sqlParser().parseTableIdentifier(self.name)
@@ -264,10 +264,10 @@ def _widened(stored: DataType, arriving: DataType) -> DataType:
     if not (isinstance(stored, StructType) and isinstance(arriving, StructType)):
         return stored
     new = {field.name.lower(): field for field in arriving}
-    kept = [
-        StructField(f.name, _widened(f.dataType, new.pop(f.name.lower(), f).dataType), True, f.metadata)
-        for f in stored
-    ]
+    kept = StructType()
+    for field in stored:
+        wider = _widened(field.dataType, new.pop(field.name.lower(), field).dataType)
+        kept.add(field.name, wider, metadata=field.metadata)
     return StructType([*kept, *new.values()])
 
 

@@ -110,10 +110,14 @@ def test_erasure_tells_messages_apart_by_more_than_their_chat_id(spark, warehous
     store(warehouse, *(said(chat_id, v) for chat_id in ("shared", None) for v in ("ana", "bob")))
     store(warehouse, said("reloaded", "ana", 2), said("gone", "eve", 2))
     loads.rebuild_messages(warehouse, warehouse.chats.read())
-    loads.reload_window(warehouse, responses(spark, response([said("reloaded", "ana", 2)])), days(2, 2), NOW)
+    loads.reload_window(
+        warehouse, responses(spark, response([said("reloaded", "ana", 2)])), days(2, 2), NOW
+    )
     asked = frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, "eve", "ana@mail.test")])
     assert erase_visitors(warehouse, asked, NOW) == 3
-    assert values(warehouse.messages.read(), "chat_id", "message_body") == [("shared", "bob"), (None, "bob")]
+    assert values(warehouse.messages.read(), "chat_id", "message_body") == [
+        ("shared", "bob"), (None, "bob")
+    ]
 
 
 def test_after_erasure_no_table_mentions_the_visitor(spark, warehouse):
@@ -126,7 +130,9 @@ def test_after_erasure_no_table_mentions_the_visitor(spark, warehouse):
     loads.backfill_window(warehouse, pages, days(1, 1), NOW)
     record_verdicts(warehouse, pages)
     sort_records(warehouse, records(spark, *chats))
-    orphan_messages(warehouse).rebuild(frame(spark, "chat_id string", [("ana2",), ("bob2",), (None,)]))
+    orphan_messages(warehouse).rebuild(
+        frame(spark, "chat_id string", [("ana2",), ("bob2",), (None,)])
+    )
     for job in (feed_messages, summarise_days):
         replay(partial(job, warehouse), (records(spark, *chats), "record_id"))
 
@@ -134,7 +140,9 @@ def test_after_erasure_no_table_mentions_the_visitor(spark, warehouse):
         return {table.name: str(table.read().collect()).count(name) for table in warehouse.tables()}
 
     others = {table: count for table, count in mentions("bob").items() if count}
-    erase_visitors(warehouse, frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, None, "ana@x")]), NOW)
+    erase_visitors(
+        warehouse, frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, None, "ana@x")]), NOW
+    )
     assert len(others) == 8 and others.items() <= mentions("bob").items()
     assert not any(mentions("ana").values())
     assert values(orphan_messages(warehouse).read()) == ["bob2", None]

@@ -136,8 +136,12 @@ def test_a_body_of_tens_of_megabytes_lands_and_is_read_whole(spark, tmp_path):
 
 def test_a_long_message_hides_neither_new_fields_nor_salvageable_chats(spark):
     pasted = chat("a", new=1, messages=[{"body": "PASTE", "seen": True}])
-    pages = responses(spark, response([pasted]), response([pasted, chat("b", visits="x"), chat("c")]))
-    pages = pages.withColumn("body", F.replace("body", F.lit("PASTE"), F.repeat(F.lit("x"), 25_000_000)))
+    pages = responses(
+        spark, response([pasted]), response([pasted, chat("b", visits="x"), chat("c")])
+    )
+    pages = pages.withColumn(
+        "body", F.replace("body", F.lit("PASTE"), F.repeat(F.lit("x"), 25_000_000))
+    )
     assert values(schema_drift(pages), "level", "field") == [("chat", "new"), ("message", "seen")]
     assert values(salvaged_chats(rejected(judge(pages))), "id") == ["a", "c"]
 
@@ -209,18 +213,26 @@ def test_day_by_day_pull_retries_and_tells_a_failed_day_from_an_empty_one(any_se
     assert values(report.responses, "http_status") == [200, 200, 503, None]
 
 
-@given(st.lists(st.text('"\\[]{},é ') | st.dictionaries(st.just("chats"), st.lists(st.none()))), st.data())
+@given(
+    st.lists(
+        st.text('"\\[]{},é ') | st.dictionaries(st.just("chats"), st.lists(st.none()))
+    ), st.data()
+)
 def test_a_body_is_cut_at_its_chats_however_it_arrives(chats, data):
     body = json.dumps({"x": {"chats": [1]}, "y": "chats", "chats": chats, "z": [2, 3]})
     size = data.draw(st.integers(1, len(body)))
-    before, *cut, after = (t for _, t in cut_at_chats(body[n : n + size] for n in range(0, len(body), size)))
+    before, *cut, after = (
+        t for _, t in cut_at_chats(body[n : n + size] for n in range(0, len(body), size))
+    )
     assert before + ",".join(cut) + after == body
     assert [json.loads(text) for text in cut if text] == chats
 
 
 def test_a_busy_day_lands_in_bounded_pages_that_count_only_if_it_ends_well(spark, tmp_path):
     ids = [f"é{n:03}" for n in range(300)]
-    whole = json.dumps({"chats": [chat(name) for name in ids], "apiStatus": "Success"}, ensure_ascii=False)
+    whole = json.dumps(
+        {"chats": [chat(name) for name in ids], "apiStatus": "Success"}, ensure_ascii=False
+    )
     bodies = {"1": whole, "2": whole[:-900], "3": whole.replace("Success", "Error"), "4": whole}
     interrupted = []
 
@@ -260,9 +272,13 @@ def test_erasure_edits_landed_bodies_and_leaves_no_copy_in_any_file(spark, tmp_p
     pages = [*map(response, bodies), response([chat("a", visitorId="7")], days(2, 2))]
     landing.land(responses(spark, *pages), str(tmp_path))
     untouched = set(tmp_path.glob("*=2024-01-02/*"))
-    asked = frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, "77", "ana@mail.test"), (2, NOW, "")])
+    asked = frame(
+        spark, LAYOUTS["erasure_requests"], [(1, NOW, "77", "ana@mail.test"), (2, NOW, "")]
+    )
 
-    changes = [values(erase_landed(asked, str(tmp_path)), "action", "removed_chats") for _ in range(2)]
+    changes = [
+        values(erase_landed(asked, str(tmp_path)), "action", "removed_chats") for _ in range(2)
+    ]
     assert changes == [[("cleared", 0)] * 2 + [("edited", 2)] * 2, []]
     assert values(landing.read_responses(spark, str(tmp_path))) == [
         tuple({**page, "body": bodies.get(page["body"], page["body"])}.values()) for page in pages

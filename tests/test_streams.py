@@ -106,7 +106,9 @@ ONE_ROW_COSTS = {
 @pytest.mark.parametrize("job", ONE_ROW_COSTS, ids=lambda job: job.__name__)
 def test_one_new_row_writes_a_row_or_two_however_many_are_stored(feed, monkeypatch, job):
     makers, expected = ONE_ROW_COSTS[job]
-    layouts = (schemas.CHAT_RECORD if make is _chat_of else schemas.CONTACT_ATTEMPT for make in makers)
+    layouts = (
+        schemas.CHAT_RECORD if make is _chat_of else schemas.CONTACT_ATTEMPT for make in makers
+    )
     deliver = feed(job, *layouts)
     deliver(*([make(n) for n in range(70)] for make in makers))
     changes, insert = [], DatedTable._insert
