@@ -12,7 +12,6 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chatyard.llm.batches import text_of, with_computed
 from chatyard.llm.html_tokens import TAG_KINDS, WORD_KINDS, ZONES, Token, tokenize

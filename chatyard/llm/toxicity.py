@@ -39,7 +39,7 @@ LEAST_TELLING = 0.1
 
 @dataclass(frozen=True)
 class TermFeatures:
-    """The hashes of the ``telling`` terms, and their values. Their features follow the shared ones."""
+    """The ``telling`` terms and their values. Their features follow the shared ones."""
 
     telling: pa.Array
     values: np.ndarray
