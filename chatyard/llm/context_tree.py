@@ -7,8 +7,11 @@ product of its children. The root thereby mixes all trees of all depths.
 
 Those probabilities depend on counts alone, not on their order, so the model follows from a table
 of n-gram counts. A *gram* is a number whose bytes are, from the top: the byte to predict, then its
-context from the nearest byte backwards. Subtrees under the two nearest bytes are weighed in
-parallel. The two levels above them have at most 255 * 257 nodes and are shared by all tasks.
+context from the nearest byte backwards. A node is likewise a decision followed by its context.
+
+The subtrees under each decision and its two nearest bytes are weighed in parallel. At depth four
+each has at most 65,536 leaves, whatever the corpus. The two levels above them have at most
+255 * 257 nodes and are shared by all tasks.
 """
 
 from __future__ import annotations
@@ -20,12 +23,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatyard.llm.arrays import run_bounds, sums
 from chatyard.llm.batches import whole_groups
 from chatyard.llm.texts import Texts
+from chatyard.staging import Staging
 
 #: Stands before a text and ends it. No UTF-8 text holds this byte.
 EDGE = b"\xff"
@@ -39,58 +43,80 @@ def byte_grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, pa.Array]:
     return bounds, pa.array(grams)
 
 
-def weigh_grams(counts: DataFrame, depth: int) -> DataFrame:
+def weigh_grams(counts: DataFrame, depth: int, staging: Staging) -> DataFrame:
     """Add ``log10p``, the probability of each gram's byte in its context after all training.
 
     ``counts`` has each gram once as ``unit``, with its count in ``trained``, which may be zero.
     """
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from {SUBTREE_DEPTH} to {MAX_DEPTH} bytes")
-    nearest = F.shiftright("unit", 8 * (depth - SUBTREE_DEPTH)) % 256**SUBTREE_DEPTH
-    subtrees = counts.withColumn("subtree", nearest).repartition("subtree")
-    subtrees = subtrees.sortWithinPartitions("subtree")
+    decisions = staging.keep(counts).select("*", F.inline(_decisions(F.col("unit"), depth)))
+    bit, trained = F.col("bit"), F.col("trained")
+    leaves = decisions.groupBy("node").agg(
+        F.sum((1 - bit) * trained).alias("zeros"), F.sum(bit * trained).alias("ones")
+    )
+    subtrees = (
+        staging.keep(leaves)
+        .withColumn("subtree", F.shiftright("node", 8 * (depth - SUBTREE_DEPTH)))
+        .repartition("subtree")
+        .sortWithinPartitions("node")
+    )
 
     roots = subtrees.mapInArrow(
-        partial(_subtree_roots, depth), "node long, zeros double, ones double, weighted double"
+        partial(_subtree_roots, depth), "node long, zeros long, ones long, weighted double"
     )
     totals = (F.sum(name).alias(name) for name in ("zeros", "ones", "weighted"))
-    parents = roots.groupBy(F.shiftright("node", 8).alias("node")).agg(*totals).toArrow()
-    nodes, zeros, ones, children = (x.to_numpy() for x in parents.sort_by("node").columns)
-    first = _Level.weighing(nodes, np.column_stack([zeros, ones]), children)
+    parents = roots.groupBy(F.shiftright("node", 8).alias("node")).agg(*totals)
+    parents = parents.toArrow().sort_by("node")
+    first = _Level.weighing(*_nodes_and_tallies(parents), parents["weighted"].to_numpy())
+
+    predicted = subtrees.mapInArrow(
+        partial(_predict, depth, [first, first.above()]), "node long, zero double, one double"
+    )
+    log10p = F.sum(F.log10(F.when(bit == 1, F.col("one")).otherwise(F.col("zero"))))
+    return decisions.join(predicted, "node").groupBy(*counts.columns).agg(log10p.alias("log10p"))
 
-    schema = counts.withColumn("log10p", F.lit(0.0)).schema
-    return subtrees.mapInArrow(partial(_predict, depth, [first, first.above()]), schema)
+
+def _decisions(gram: Column, depth: int) -> Column:
+    """A gram's eight leaves, each as its ``node`` and the ``bit`` that followed."""
+    byte, context = F.shiftright(gram, 8 * depth), gram % 256**depth
+
+    def leaf(bits_left: int) -> Column:
+        node = F.shiftleft(F.shiftright(byte + 256, bits_left), 8 * depth) + context
+        return F.struct(node.alias("node"), F.getbit(byte, F.lit(bits_left - 1)).alias("bit"))
+
+    return F.array(*map(leaf, range(8, 0, -1)))
 
 
 @dataclass(frozen=True)
 class _Level:
-    """The nodes at one depth, each a decision followed by its context, in order."""
+    """The nodes at one depth, in order."""
 
     nodes: np.ndarray
     #: How often a zero and a one followed.
     tallies: np.ndarray
     #: The natural logarithm of the weighted probability of all those bits.
     weighted: np.ndarray
-    #: The share of that probability which is the node's own estimate, and the children's share.
-    own_share: np.ndarray
-    child_share: np.ndarray
+    #: The shares that the node's own estimate and its children have in that probability.
+    shares: np.ndarray
 
     @classmethod
     def weighing(cls, nodes: np.ndarray, tallies: np.ndarray, children: np.ndarray) -> _Level:
-        own = _log_estimate(tallies)
-        both = np.logaddexp(own, children)
-        return cls(nodes, tallies, both - math.log(2), np.exp(own - both), np.exp(children - both))
+        halves = np.column_stack([_log_estimate(tallies), children]) - math.log(2)
+        weighted = np.logaddexp(*halves.T)
+        return cls(nodes, tallies, weighted, np.exp(halves - weighted[:, None]))
 
     def above(self) -> _Level:
         bounds = run_bounds(self.nodes >> 8)
         parents = self.nodes[bounds[:-1]] >> 8
         return self.weighing(parents, sums(self.tallies, bounds), sums(self.weighted, bounds))
 
-    def mix(self, nodes: np.ndarray, bits: np.ndarray, deeper: np.ndarray) -> np.ndarray:
-        """The probability of ``bits`` at ``nodes``, given what the level below says."""
+    def mix(self, nodes: np.ndarray, deeper: np.ndarray) -> np.ndarray:
+        """The probabilities of a zero and a one at ``nodes``, given those of the level below."""
         at = self.nodes.searchsorted(nodes)
-        estimates = (self.tallies + 0.5) / (self.tallies[:, :1] + self.tallies[:, 1:] + 1)
-        return self.own_share[at] * estimates[at, bits] + self.child_share[at] * deeper
+        tallies, shares = self.tallies[at], self.shares[at]
+        estimates = (tallies + 0.5) / (tallies.sum(axis=1, keepdims=True) + 1)
+        return shares[:, :1] * estimates + shares[:, 1:] * deeper
 
 
 def _log_estimate(tallies: np.ndarray) -> np.ndarray:
@@ -103,36 +129,31 @@ def _log_estimate(tallies: np.ndarray) -> np.ndarray:
     return of_zeros + of_ones - of_all - math.log(math.pi)
 
 
-def _trees(grams: pa.Table, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, list[_Level]]]:
-    """For each bit of a byte: every gram's leaf and bit, and the levels from the leaves up."""
-    byte, context = np.divmod(grams["unit"].to_numpy(), 256**depth)
-    for bits_left in range(8, 0, -1):
-        leaves = (byte + 256) >> bits_left << 8 * depth | context
-        bits = byte >> (bits_left - 1) & 1
-        nodes, at = np.unique(leaves, return_inverse=True)
-        tallies = np.bincount(2 * at + bits, grams["trained"], 2 * len(nodes)).reshape(-1, 2)
-        alone = np.ones(len(nodes))
-        levels = [_Level(nodes, tallies, _log_estimate(tallies), alone, 1 - alone)]
-        for _ in range(depth - SUBTREE_DEPTH):
-            levels.append(levels[-1].above())
-        yield leaves, bits, levels
+def _nodes_and_tallies(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return table["node"].to_numpy(), np.column_stack([table["zeros"], table["ones"]])
+
+
+def _levels(leaves: pa.Table, depth: int) -> list[_Level]:
+    """The levels of some whole subtrees, from the leaves up."""
+    nodes, tallies = _nodes_and_tallies(leaves)
+    levels = [_Level(nodes, tallies, _log_estimate(tallies), np.tile([1.0, 0.0], (len(nodes), 1)))]
+    for _ in range(depth - SUBTREE_DEPTH):
+        levels.append(levels[-1].above())
+    return levels
 
 
 def _subtree_roots(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for grams in whole_groups(batches, "subtree"):
-        for _, _, (*_, roots) in _trees(grams, depth):
-            columns = [roots.nodes, *roots.tallies.T, roots.weighted]
-            yield pa.record_batch(columns, names=["node", "zeros", "ones", "weighted"])
+    for leaves in whole_groups(batches, "subtree"):
+        roots = _levels(leaves, depth)[-1]
+        columns = [roots.nodes, *roots.tallies.T, roots.weighted]
+        yield pa.record_batch(columns, names=["node", "zeros", "ones", "weighted"])
 
 
 def _predict(
     depth: int, shared: list[_Level], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for grams in whole_groups(batches, "subtree"):
-        log10p = np.zeros(len(grams))
-        for leaves, bits, levels in _trees(grams, depth):
-            probability = np.zeros(len(grams))
-            for height, level in enumerate(levels + shared):
-                probability = level.mix(leaves >> 8 * height, bits, probability)
-            log10p += np.log10(probability)
-        yield from grams.drop_columns("subtree").append_column("log10p", [log10p]).to_batches()
+    for leaves in whole_groups(batches, "subtree"):
+        nodes, probabilities = leaves["node"].to_numpy(), np.zeros((len(leaves), 2))
+        for height, level in enumerate(_levels(leaves, depth) + shared):
+            probabilities = level.mix(nodes >> 8 * height, probabilities)
+        yield pa.record_batch([nodes, *probabilities.T], names=["node", "zero", "one"])

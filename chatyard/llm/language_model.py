@@ -35,8 +35,8 @@ def score_texts(
     """
     grams = partial(_lower_case_grams, depth=depth)
     with Staging(docs.sparkSession) as staging:
-        gram_counts = staging.keep(count_units(docs, training, grams, "long"))
-        byte_model = UnitModel(grams, staging.keep(weigh_grams(gram_counts, depth)))
+        gram_counts = count_units(docs, training, grams, "long")
+        byte_model = UnitModel(grams, staging.keep(weigh_grams(gram_counts, depth, staging)))
 
         counts, size = staging.keep_and_measure(
             count_units(docs, training, _words_and_end, "string"),

@@ -26,7 +26,7 @@ Splitter = Callable[[pa.Array], tuple[np.ndarray, pa.Array]]
 
 CHUNK_BYTES = 2 << 20
 #: A task adds up its counts before the shuffle, this many at a time.
-BUFFERED_COUNTS = 1 << 20
+BUFFERED_COUNTS = 1 << 19
 
 
 @dataclass(frozen=True)

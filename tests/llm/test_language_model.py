@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chatyard.llm.context_tree import weigh_grams
 from chatyard.llm.language_model import score_texts
+from chatyard.staging import Staging
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, by_id, documents, prose, with_extras, words_of
 from tests.rows import frame, values
 
@@ -74,9 +75,10 @@ def test_the_bytes_after_a_context_have_the_probability_one_together(spark):
     grams = [
         (byte << 24 | context, byte % 7 * context) for byte in range(256) for context in (0, 9)
     ]
-    weighed = weigh_grams(frame(spark, "unit long, trained long", grams), depth=3)
-    totals = weighed.groupBy(F.col("unit") % 256).agg(F.sum(F.pow(10.0, "log10p")).alias("p"))
-    assert values(totals, "p") == pytest.approx([1, 1])
+    with Staging(spark) as staging:
+        weighed = weigh_grams(frame(spark, "unit long, trained long", grams), 3, staging)
+        totals = weighed.groupBy(F.col("unit") % 256).agg(F.sum(F.pow(10.0, "log10p")).alias("p"))
+        assert values(totals, "p") == pytest.approx([1, 1])
 
 
 def test_foreign_text_costs_more_than_unseen_text_of_the_corpus(spark):
