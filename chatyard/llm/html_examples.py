@@ -70,10 +70,11 @@ class _Layouts:
         comment = "<div><b>word word</b><p>{}</p></div>"
         inside = [
             self._links(),
-            self._words(3, 25),
-            f"<p>{self._words(5, 30)} <a>{self._words(1, 3)}</a></p>",
+            self._words(3, 60),
+            f"<p>{self._words(5, 60)} <a>{self._words(1, 3)}</a></p>",
             f"<h3>{self._words(1, 3)}</h3>{self._links()}",
-            f"<h3>{self._words(1, 3)}</h3>{self._several(comment, 5, 35)}",
+            f"<h3>{self._words(1, 3)}</h3>{self._several(comment, 5, 60)}",
+            f"<ul>{self._several('<li>{}</li>', 1, 8)}</ul>",
         ]
         return f"<{tag}>{self._pick(inside)}</{tag}>"
 
@@ -99,4 +100,7 @@ class _Layouts:
     def _article(self) -> str:
         blocks = [self._block() for _ in range(self._between(0, 10))]
         blocks.insert(self._between(0, len(blocks)), f"<p>{self._words(50, 120)}</p>")
-        return self._pick(["", *[f"<h1>{self._words(1, 12)}</h1>"] * 3]) + "".join(blocks)
+        text, title = "".join(blocks), self._words(1, 12)
+        if not self._between(0, 4):
+            text = text.replace("p>", "div>")
+        return self._pick([text, f"<h2>{title}</h2>{text}", *[f"<h1>{title}</h1>{text}"] * 4])

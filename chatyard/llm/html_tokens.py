@@ -5,7 +5,6 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -22,8 +21,9 @@ TAG_GROUPS = {
     "frame": "html body main article",
 }
 #: Any other tag is ``inline``. A box without words is one ``empty`` tag, and an element that says
-#: it is no content is one ``furniture`` tag, whatever it holds.
-TAG_KINDS = (*TAG_GROUPS, "inline", "empty", "furniture")
+#: it is no content is one ``furniture`` tag, whatever it holds. A ``text_box`` has no block inside,
+#: and a ``title_box`` is the smallest that holds a main heading together with some text.
+TAG_KINDS = (*TAG_GROUPS, "inline", "empty", "furniture", "text_box", "title_box")
 WORD_KINDS = ("prose_word", "heading_word", "item_word", "link_word", "loose_word")
 #: Where a token lies: in the element that is declared the article, in the main part or a page that
 #: declares nothing, or beside what is declared.
@@ -43,6 +43,8 @@ _FURNITURE_NAMES = frozenset(
 # The same for the element that holds the content.
 _MAIN_NAMES = frozenset("article content entry main post story".split())
 
+#: With no more words than this around it, a main heading only has its byline or a menu.
+_TITLE_BLOCK_WORDS = 30
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEAD_TAGS = frozenset("base link meta template".split())
 #: These end where the next of their name begins.
@@ -62,6 +64,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+#: A class like "has-sidebar" or "tag-social" says something about an element, not what it is.
+_DESCRIPTIVE_NAME = re.compile(r"(?<![\w-])(?:has|with|without|no|tag|category)[-_][\w-]*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 #: Numbers of so many digits are no character, and Python refuses to read the longest of them.
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -90,53 +94,73 @@ class _Element:
     last: int = 0
 
 
+class _Contents:
+    """What the elements of a page hold, from running totals over its tokens."""
+
+    def __init__(self, tokens: list[Token], elements: list[_Element]) -> None:
+        opened = dict.fromkeys(range(len(tokens))) | {e.first: e.tag for e in elements}
+        amounts = {
+            "words": (token.words for token in tokens),
+            "block tags": (token.ends_block for token in tokens),
+            "titles": (tag == "h1" for tag in opened.values()),
+            "mains": (tag == "main" for tag in opened.values()),
+        }
+        self._before = {what: [0, *accumulate(each)] for what, each in amounts.items()}
+        self.words = self._before["words"][-1]
+
+    def count(self, what: str, element: _Element) -> int:
+        return self._before[what][element.last] - self._before[what][element.first]
+
+
 def tokenize(page: str) -> list[Token]:
     """The tokens of a page in order. Comments, scripts and styles leave none."""
     tokens, elements = _parse(page)
-    words_before = [0, *accumulate(token.words for token in tokens)]
-    titles_before = _running_count(tokens, (e for e in elements if e.tag == "h1"))
-    paragraphs_before = _running_count(tokens, (e for e in elements if e.tag == "p"))
-    mains_before = _running_count(tokens, (e for e in elements if e.tag == "main"))
-
-    kept: list[Token] = []
-    candidates: list[_Element] = []
-    done = article_end = 0
+    contents = _Contents(tokens, elements)
+    kept, elements = _collapse(tokens, elements, contents)
+    _mark_boxes(tokens, elements, contents)
+    _mark_zones(tokens, elements, contents)
+    return kept
+
+
+def _collapse(
+    tokens: list[Token], elements: list[_Element], contents: _Contents
+) -> tuple[list[Token], list[_Element]]:
+    """What remains when each piece of furniture and each empty box has become one token."""
+    kept, remaining, done, article_end = [], [], 0, 0
     for element in elements:
-        first, last = element.first, element.last
+        first, last, words = element.first, element.last, contents.count("words", element)
         if first < done:
             continue
-        words = words_before[last] - words_before[first]
-        has_title = titles_before[last] > titles_before[first]
-        # Neither a wrapper with a name like "has-sidebar" nor an article's own header is furniture.
-        holds_content = mains_before[last] > mains_before[first] or (
-            has_title and (2 * words > words_before[-1] or last <= article_end)
+        # Neither a wrapper named like "sidebar-left" nor an article's own header is furniture.
+        holds_content = contents.count("mains", element) or (
+            contents.count("titles", element) and (
+                2 * words > contents.words or last <= article_end
+            )
         )
-        if _is_furniture(element) and not holds_content:
-            stand_in = "furniture"
-        elif not words and tokens[first].kind == "box":
-            stand_in = "empty"
+        is_furniture = _is_furniture(element) and not holds_content
+        if is_furniture or (not words and tokens[first].kind == "box"):
+            kept += tokens[done : first + 1]
+            tokens[first].kind, done = "furniture" if is_furniture else "empty", last
+            for token in tokens[first:last]:
+                token.words = 0
         else:
-            # A cell that holds paragraphs lays out the page, and is no part of a table of data.
-            if element.tag == "td" and paragraphs_before[last] > paragraphs_before[first] + 1:
-                tokens[first].kind = tokens[last - 1].kind = "box"
+            remaining.append(element)
             if _declared_zone(element):
-                candidates.append(element)
                 article_end = max(article_end, last)
-            continue
-        kept += tokens[done : first + 1]
-        tokens[first].kind, done = stand_in, last
-        for token in tokens[first:last]:
-            token.words = 0
-    _mark_zones(tokens, candidates, titles_before)
-    return kept + tokens[done:]
+    return kept + tokens[done:], remaining
 
 
-def _running_count(tokens: list[Token], elements: Iterator[_Element]) -> list[int]:
-    """For each token, how many of the elements start before it."""
-    starts = [0] * (len(tokens) + 1)
-    for element in elements:
-        starts[element.first + 1] = 1
-    return list(accumulate(starts))
+def _mark_boxes(tokens: list[Token], elements: list[_Element], contents: _Contents) -> None:
+    """Tell boxes apart by what they hold. A cell with blocks inside lays out the page."""
+    title_box_start = len(tokens)
+    for element in reversed(elements):
+        is_leaf = contents.count("block tags", element) <= 2
+        if tokens[element.first].kind == "box" or (element.tag == "td" and not is_leaf):
+            kind = "text_box" if is_leaf else "box"
+            titled = contents.count("titles", element) and element.last <= title_box_start
+            if titled and contents.count("words", element) > _TITLE_BLOCK_WORDS:
+                kind, title_box_start = "title_box", element.first
+            tokens[element.first].kind = tokens[element.last - 1].kind = kind
 
 
 def _is_furniture(element: _Element) -> bool:
@@ -150,18 +174,18 @@ def _declared_zone(element: _Element) -> str | None:
     return "open" if element.tag == "main" or not _MAIN_NAMES.isdisjoint(element.names) else None
 
 
-def _mark_zones(tokens: list[Token], candidates: list[_Element], titles_before: list[int]) -> None:
+def _mark_zones(tokens: list[Token], elements: list[_Element], contents: _Contents) -> None:
     """Believe the likeliest element that claims to be the content, if any is likely at all."""
     words_before = [0, *accumulate(t.words * (t.kind != "link_word") for t in tokens)]
 
     def merits(element: _Element) -> tuple[bool, bool, bool, int]:
         words = words_before[element.last] - words_before[element.first]
-        has_title = titles_before[element.last] > titles_before[element.first]
+        has_title = contents.count("titles", element) > 0
         is_article = element.tag == "article"
         likely = (is_article and has_title) or 4 * words > words_before[-1]
         return likely, has_title, is_article, words
 
-    best = max(candidates, key=merits, default=None)
+    best = max(filter(_declared_zone, elements), key=merits, default=None)
     if best and merits(best)[0]:
         zone = _declared_zone(best)
         for number, token in enumerate(tokens):
@@ -235,7 +259,8 @@ def _names(attributes: str) -> frozenset[str]:
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role", "itemprop"):
-            names.update(part.lower() for part in _NAME_PART.findall(value) if part != "hidden")
+            parts = _NAME_PART.findall(_DESCRIPTIVE_NAME.sub("", value))
+            names.update({part.lower() for part in parts} - {"hidden"})
         elif name == "hidden" or (name == "style" and "display:none" in value.replace(" ", "")):
             names.add("hidden")
     return frozenset(names)

@@ -20,8 +20,8 @@ from chatyard.llm.sampling import at_most, balanced_sample
 #: There is one weight for each kind of token in each zone.
 FEATURES = {name: number for number, name in enumerate(product(ZONES, WORD_KINDS + TAG_KINDS))}
 SIGNS = np.array([1.0 if kind in WORD_KINDS else -1.0 for _, kind in FEATURES])
-#: No weight gets nearer to zero, so none changes its sign.
-LEAST_WEIGHT = 1e-3
+#: Weights are non-zero multiples of this, so none changes its sign and their sums are exact.
+LEAST_WEIGHT = 2.0**-10
 
 
 def learn_weights(labelled: DataFrame, max_pages: int = 1_200, epochs: int = 12) -> np.ndarray:
@@ -59,7 +59,7 @@ def learn_weights(labelled: DataFrame, max_pages: int = 1_200, epochs: int = 12)
             weights = weights + shortfall / (step @ step) * step
             weights = SIGNS * np.maximum(SIGNS * weights, LEAST_WEIGHT)
         total += weights
-    return total / (len(examples) * epochs + 1)
+    return np.round(total / (len(examples) * epochs + 1) / LEAST_WEIGHT) * LEAST_WEIGHT
 
 
 def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -24,7 +24,8 @@ LAYOUTS = {
     "semantic": f"<header><h1>Site</h1><nav>{MENU}</nav></header><main><article>"
     f"{STORY.format(f'<aside>{BLURB}</aside>')}<footer>{BLURB}</footer></article>"
     f"<section><article>{COMMENT}</article></section></main><footer>{BLURB}</footer>",
-    "named boxes": f"<div class='page has-sidebar'><div id=cookieNotice><p>{BLURB}</p></div><div>"
+    "named boxes": f"<div class='sidebar-left'><div id=cookieNotice><p>{BLURB}</p></div>"
+    "<div class='no-ads tag-social'>"
     f"{STORY.format(f'<div class=ad-slot>{BLURB}</div>')}</div></div>"
     f"<div class='comments'><p>{BLURB}</p></div>",
     "nameless boxes": f"<div class=a1>{MENU}</div><div class=a2>{BLURB}</div><div class=a3>"
