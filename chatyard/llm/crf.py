@@ -17,6 +17,7 @@ from chatyard.llm.arrays import bounds_of, owners, ranges
 
 log = logging.getLogger(__name__)
 
+TOKENS_AT_ONCE = 1 << 12
 BATCH_SEQUENCES = 128
 LEARNING_RATE = 0.5
 #: Fitting ends with the first epoch that lowers the loss per token by less than this.
@@ -48,7 +49,10 @@ class LinearChainCrf:
     def decode(self, features: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Each token's state on its sequence's best path, by Viterbi. Lower states win ties."""
         order, steps = _in_step_order(bounds)
-        best = np.ascontiguousarray(self._emissions(features[order]).T)
+        best = np.empty((len(self.transitions), len(order)), self.weights.dtype)
+        for first in range(0, len(order), TOKENS_AT_ONCE):
+            some = slice(first, first + TOKENS_AT_ONCE)
+            best[:, some] = self._emissions(features[order[some]]).T
         moves = self.transitions[:, :, None]
         for before, step in pairwise(steps):
             best[:, step] += (best[:, None, _continuing(before, step)] + moves).max(axis=0)

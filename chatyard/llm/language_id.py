@@ -147,10 +147,11 @@ def _vectors(chunk: pa.Array) -> np.ndarray:
     words = Texts(folded(chunk)).words(_LETTER)
     plain = pc.binary_join(to_lists(words.bounds, words.strings().cast(pa.string())), " ")
     bounds, windows = Texts(plain, before=b" ", after=b" " * (GRAM_BYTES - 1)).windows(GRAM_BYTES)
-    windows, row = windows.astype(np.uint32), owners(bounds) << HASH_BITS
-    grams = (windows & (256**length - 1) for length in range(1, GRAM_BYTES + 1))
-    cells = np.concatenate([row | gram * _GOLDEN_RATIO_HASH >> 32 - HASH_BITS for gram in grams])
-    counts = np.bincount(cells, minlength=len(chunk) * DIMENSIONS).reshape(-1, DIMENSIONS)
+    windows, rows = windows.astype(np.uint32), owners(bounds).astype(np.uint32) << HASH_BITS
+    counts = np.zeros((len(chunk), DIMENSIONS), np.int64)
+    for length in range(1, GRAM_BYTES + 1):
+        cells = rows | (windows & 256**length - 1) * _GOLDEN_RATIO_HASH >> 32 - HASH_BITS
+        np.add.at(counts.ravel(), cells, 1)
     return np.sqrt(np.divide(counts, GRAM_BYTES * np.diff(bounds)[:, None], dtype=np.float32))
 
 

@@ -66,8 +66,9 @@ class ShapedTokens:
         padded = np.full((len(shapes) + REACH * (len(self.lines) + 2), 2), per_place - 1, np.int32)
         padded[spaced, 0], padded[spaced, 1] = shapes, words
         around = np.lib.stride_tricks.sliding_window_view(padded.ravel(), 2 * (2 * REACH + 1))
-        offsets = np.arange(2 * REACH + 1, dtype=np.int32).repeat(2) * per_place
-        return around[2 * (spaced - REACH)] + offsets
+        features = around[2 * (spaced - REACH)]
+        features += np.arange(2 * REACH + 1, dtype=np.int32).repeat(2) * per_place
+        return features
 
 
 def feature_count(lexicon: pa.Array) -> int:
