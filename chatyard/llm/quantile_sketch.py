@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -35,14 +35,19 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], **shares: float) -> DataFrame:
     """Per sketch its ``count``, and for each share the least value that so much does not exceed."""
-    whole = Window.partitionBy(*keys)
-    ranked = sketches.withColumns(
-        {"rank": F.sum("count").over(whole.orderBy("bucket")), "of": F.sum("count").over(whole)}
-    )
-    middle = 2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1)
-    value = F.when(F.col("bucket") > _ZERO_BUCKET, middle).otherwise(0.0)
-    picks = (
-        F.min(F.when(F.col("rank") >= share * F.col("of"), value)).alias(name)
-        for name, share in shares.items()
-    )
-    return ranked.groupBy(*keys).agg(F.sum("count").alias("count"), *picks)
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
+    gathered = sketches.groupBy(*keys).agg(in_order, F.sum("count").alias("count"))
+    picks = (_value_at(share * F.col("count")).alias(name) for name, share in shares.items())
+    return gathered.select(*keys, "count", *picks)
+
+
+def _value_at(rank: Column) -> Column:
+    """The middle of the first of the ``buckets`` up to which the counts reach ``rank``."""
+
+    def step(so_far: Column, entry: Column) -> Column:
+        further = entry.withField("count", so_far["count"] + entry["count"])
+        return F.when(so_far["count"] < rank, further).otherwise(so_far)
+
+    start = F.col("buckets")[0].withField("count", F.lit(0).cast("long"))
+    bucket = F.aggregate("buckets", start, step)["bucket"]
+    return F.when(bucket > _ZERO_BUCKET, 2 * F.pow(_GROWTH, bucket) / (_GROWTH + 1)).otherwise(0.0)
