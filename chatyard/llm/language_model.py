@@ -14,8 +14,12 @@ from chatyard.llm.context_tree import byte_grams, weigh_grams
 from chatyard.llm.rows import unpacked
 from chatyard.llm.texts import Texts
 from chatyard.llm.units import UnitModel, count_units, score_units
+from chatyard.session import temporary_defaults
 from chatyard.staging import Staging, materialize
 
+# A task holds two models and its counts beside the texts, so it takes fewer of those at once.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 
 def score_texts(
     docs: DataFrame, training: Column, depth: int = 4, shared_units: int = 400_000
@@ -34,7 +38,8 @@ def score_texts(
     bounds how many words and n-grams are sent to every task, and does not change the result.
     """
     grams = partial(_lower_case_grams, depth=depth)
-    with Staging(docs.sparkSession) as staging:
+    spark = docs.sparkSession
+    with temporary_defaults(spark, _SMALL_BATCHES), Staging(spark) as staging:
         gram_counts = count_units(docs, training, grams, "long")
         byte_model = UnitModel(grams, staging.keep(weigh_grams(gram_counts, depth, staging)))
 
