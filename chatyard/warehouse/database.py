@@ -46,10 +46,10 @@ class Warehouse:
         """A table of this database that is partitioned by ``date_column``."""
         return DatedTable(self.spark, f"{self.database}.{name}", date_column)
 
-    def tables(self) -> list[Table]:
-        """All tables of this database, but not its views."""
+    def tables(self, *names: str) -> list[Table]:
+        """The existing tables with some names, in which ``*`` is any text; by default all."""
         catalog, found = self.spark.catalog, []
-        for table in catalog.listTables(self.database):
+        for table in catalog.listTables(self.database, "|".join(names) or "*"):
             if not table.isTemporary and table.tableType != "VIEW":
                 name = f"{self.database}.{table.name}"
                 split = next((c for c in catalog.listColumns(name) if c.isPartition), None)

@@ -20,6 +20,21 @@ from chatyard.warehouse.tables import FILE_SALT, DatedTable, Table, matching, wi
 
 log = logging.getLogger(__name__)
 
+# The library's tables that hold whole chats, raw bodies, or rows about a chat or a visitor.
+_CHAT_TABLES = ("chats", "stray_chats", "records_without_id", "checked_records", "load_*_*_*")
+_BODY_TABLES = ("rejected_responses", "response_verdicts")
+_DERIVED_TABLES = (
+    "chat_messages",
+    "orphan_messages",
+    "message_feed",
+    "volume_changes",
+    "waiting_chats",
+    "visitor_sessions",
+    "session_changes",
+    "abandoned_attempts",
+    "chat_starts",
+)
+
 #: What tells one chat from another, with the names that tables have for it.
 _IDENTITY = {
     "chat": ("id", "chat_id"),
@@ -35,35 +50,30 @@ def erasure_log(warehouse: Warehouse) -> DatedTable:
 
 
 def erase_visitors(warehouse: Warehouse, requests: DataFrame, run_time: datetime) -> int:
-    """Remove what the requests name from all tables; return the number of the chat table's rows.
+    """Remove what the requests name from the library's tables; return the chat table's loss.
 
     A request names the chats with exactly its ``visitorId``, unless that is empty, and those with
     its ``visitorEmail`` in any case and padding, unless that is a placeholder. A match does not
     spread to other chats. Tables without a match, and dates without one, are not rewritten.
 
     Tables of messages, presses and the like lose the rows of the named visitor ids and of the named
-    chats. Quarantined response bodies are edited like those in the landing zone.
+    chats. Quarantined response bodies are edited like those in the landing zone. Tables that others
+    keep in the same database are left alone.
     """
-    chats, tables = warehouse.create_chat_table(), warehouse.tables()
+    chats, holders = warehouse.create_chat_table(), warehouse.tables(*_CHAT_TABLES)
     with Staging(warehouse.spark) as staging:
         named = staging.keep(named_identifiers(requests))
-        found = {
-            table.name: staging.keep(named_rows(_distinct_keys(table), named))
-            for table in tables
-            if "visitorEmail" in table.read().columns
-        }
+        found = {t.name: staging.keep(named_rows(_distinct_keys(t), named)) for t in holders}
         doomed = reduce(_pooled, found.values())
-        # The tables of whole chats go last, because only they say what else must go.
-        for table in sorted(tables, key=lambda table: table.name in found):
-            columns = set(table.read().columns)
-            if table.name in found:
-                _delete(table, found[table.name])
-            elif {"response_id", "body"} <= columns:
-                edits = staging.keep(planned_edits(table.read(), named, staging))
-                affected = table.read().join(edits, "response_id", "semi")
-                _rewrite(table, affected, partial(with_edits, edits=edits))
-            elif columns & {"chat_id", *_IDENTITY["owner"]}:
-                _delete(table, staging.keep(_derived_matches(table, named, doomed)))
+        for table in warehouse.tables(*_DERIVED_TABLES):
+            _delete(table, staging.keep(_derived_matches(table, named, doomed)))
+        for table in warehouse.tables(*_BODY_TABLES):
+            edits = staging.keep(planned_edits(table.read(), named, staging))
+            affected = table.read().join(edits, "response_id", "semi")
+            _rewrite(table, affected, partial(with_edits, edits=edits))
+        # The whole chats go last, because only they say what else must go.
+        for table in holders:
+            _delete(table, found[table.name])
 
         stamps = {"erased_at": F.lit(run_time), "erased_on": F.lit(run_date(run_time))}
         wanted = requests.withColumns(identifiers())

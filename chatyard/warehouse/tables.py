@@ -112,8 +112,11 @@ class DatedTable(Table):
         """Create the table, or add the columns and nested fields of ``layout`` that it lacks."""
         self.create(layout)
         stored = self.read().schema
-        if (wider := _widened(stored, layout.toNullable())) != stored:
+        wider = _widened(stored, layout.toNullable())
+        if wider[: len(stored)] != stored:
             self._set_layout(wider)
+        elif added := wider[len(stored) :]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({added.toDDL()})")
 
     def dates(self) -> Dates:
         """The dates that have a partition, from the catalog alone; none if there is no table."""

@@ -149,6 +149,13 @@ def test_after_erasure_no_table_mentions_the_visitor(spark, warehouse):
     assert values(warehouse.table("sound_records").read(), "id") == ["bob"]
 
 
+def test_erasure_leaves_other_peoples_tables_alone(spark, warehouse):
+    foreign = warehouse.table("someone_elses")
+    foreign.rebuild(records(spark, chat("a", visitorId="v")))
+    erase_visitors(warehouse, frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, "v")]), NOW)
+    assert values(foreign.read(), "id") == ["a"]
+
+
 def test_fold_in_fills_bare_chats_keeps_orphans_and_drops_the_old_table(spark, warehouse):
     own = [message(body="own")]
     store(warehouse, chat("bare", 1, messages=[]), chat("whole", 2, messages=own), chat(None, 2))

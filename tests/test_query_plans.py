@@ -128,6 +128,11 @@ def test_dedupe_shuffles_whole_rows_once_at_most(plans_run_by):
     assert re.findall(r"Exchange \w+\((\w+)", rewritten) == ["file", "file"]
 
 
+def test_erasure_reads_messages_only_to_rewrite_their_dates(plans_run_by):
+    _, *plans = plans_run_by("visitor_erasure")
+    assert sum(bool(re.search(r"FileScan [^\]]*messages#", plan)) for plan in plans) == 1
+
+
 def _folders_read(rows):
     return {path.split("/")[-2] for path in rows.inputFiles()}
 

@@ -1,15 +1,19 @@
 """What each stream's table shows between micro-batches, as late and corrected rows arrive."""
 
 from datetime import timedelta
+from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.sql import functions as F
 
 from chatyard import schemas
+from chatyard.sources.datasets import LAYOUTS
 from chatyard.streaming import chats, presses
+from chatyard.streaming.replay import replay
 from chatyard.streaming.responses import append_responses, mirror_latest_pulls
 from chatyard.streaming.runner import start
+from chatyard.warehouse.erasure import erase_visitors
 from chatyard.warehouse.quarantine import RECORDS_WITHOUT_ID, REJECTED_RESPONSES, STRAY_CHATS
 from chatyard.warehouse.summaries import daily_summary
 from chatyard.warehouse.tables import DatedTable
@@ -149,6 +153,16 @@ def test_a_response_that_lands_again_counts_once_in_any_micro_batch(warehouse, f
     assert REJECTED_RESPONSES.table(warehouse).read().count() == 1
 
 
+def test_erasure_reaches_the_tables_of_presses(spark, warehouse):
+    attempts = frame(spark, schemas.CONTACT_ATTEMPT, map(_press_of, (1, 2))), "attempt_id"
+    deliveries = frame(spark, schemas.CHAT_RECORD, [_chat_of(1)]), "record_id"
+    replay(partial(presses.track_sessions, warehouse), attempts)
+    replay(partial(presses.track_abandoned, warehouse), attempts, deliveries)
+    erase_visitors(warehouse, frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, "v1")]), NOW)
+    for table in (presses.sessions_table, presses.abandoned_table):
+        assert values(table(warehouse).read(), "visitorId") == ["v2"]
+
+
 def test_the_state_has_the_partitions_that_were_asked_for(spark, warehouse, tmp_path):
     frame(spark, schemas.CHAT_RECORD, [_chat_of(1)]).write.parquet(f"{tmp_path}/in")
     stream = spark.readStream.schema(schemas.CHAT_RECORD).parquet(f"{tmp_path}/in")
