@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from chatyard.llm.arrays import run_bounds
+from chatyard.llm.arrays import bounds_of, run_bounds
 
 
 class SuffixArray:
@@ -15,6 +15,7 @@ class SuffixArray:
 
     def __init__(self, symbols: np.ndarray) -> None:
         self.symbols = symbols
+        self._by_first_symbol = bounds_of(np.bincount(symbols))
         #: For each slot, the position at which its suffix starts.
         self.positions = np.arange(len(symbols))
         rank, tied = np.zeros(len(symbols), np.int64), np.arange(len(symbols))
@@ -32,20 +33,30 @@ class SuffixArray:
     def narrow(
         self, low: np.ndarray, high: np.ndarray, depth: int, wanted: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Of ranges of slots that agree in ``depth`` symbols, the parts that go on as wanted."""
-        low = self._first_from(low, high, depth, wanted)
-        return low, self._first_from(low, high, depth, wanted + 1)
+        """Of ranges of slots that agree in ``depth`` symbols, the parts that go on as wanted.
+
+        The ranges must not be empty. A symbol that occurs nowhere is asked for as minus one.
+        """
+        if depth == 0:
+            return self._by_first_symbol[np.maximum(wanted, 0)], self._by_first_symbol[wanted + 1]
+        first = self._first_from(low, high, depth, wanted)
+        found = np.flatnonzero(self._symbol(np.minimum(first, high - 1), depth) == wanted)
+        end = first.copy()
+        end[found] = self._first_from(first[found], high[found], depth, wanted[found] + 1)
+        return first, end
+
+    def _symbol(self, slots: np.ndarray, depth: int) -> np.ndarray:
+        return self.symbols[depth:][self.positions[slots]]
 
     def _first_from(
         self, low: np.ndarray, high: np.ndarray, depth: int, least: np.ndarray
     ) -> np.ndarray:
         """By binary search, the first slot of each range whose next symbol is ``least`` or more."""
-        low, high = low.copy(), high.copy()
-        searching = np.flatnonzero(low < high)
+        first, searching, size = low.copy(), np.arange(len(low)), high - low
         while len(searching):
-            middle = (low[searching] + high[searching]) // 2
-            before = self.symbols[self.positions[middle] + depth] < least[searching]
-            low[searching[before]] = middle[before] + 1
-            high[searching[~before]] = middle[~before]
-            searching = searching[low[searching] < high[searching]]
-        return low
+            half = (size + 1) // 2
+            low = low + half * (self._symbol(low + half - 1, depth) < least)
+            first[searching], size = low, size - half
+            left = np.flatnonzero(size)
+            searching, low, size, least = searching[left], low[left], size[left], least[left]
+        return first
