@@ -12,7 +12,7 @@ from chatyard.llm.texts import ALPHANUMERIC, CONTINUATION, Texts, byte_class
 #: A token's features describe those up to so many places before and after it on its line.
 REACH = 3
 #: Each of these lengths in characters starts a class of its own.
-LENGTH_CLASSES = (2, 3, 4, 5, 6, 9, 12, 16, 20, 28)
+LENGTH_CLASSES = (2, 3, 4, 5, 6, 9, 12, 16, 20, 22, 28)
 
 _PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
 _DIGIT = byte_class(rb"[0-9]")
