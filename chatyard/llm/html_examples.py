@@ -48,10 +48,14 @@ class _Layouts:
         opening, closing = self._pick([wrapper, wrapper, ("", "")])
         before = [self._boilerplate(outer) for _ in range(self._between(1, 3))]
         after = [self._boilerplate(outer) for _ in range(self._between(1, 4))]
+        article = self._article()
+        if tag == "main" or (tag == "article" and "<h1>" in article):
+            # A page that says where its content is means it, however long the comments get.
+            after.insert(0, self._pick(["", self._several("<p>{}</p>", 20, 300)]))
         trailer = self._pick(["", "", "", self._links()])
         return (
             f"<html><body>{opening}{''.join(before)}<{tag}>",
-            self._article(),
+            article,
             f"{trailer}</{tag}>{''.join(after)}{closing}</body></html>",
         )
 
@@ -97,10 +101,23 @@ class _Layouts:
         ]
         return self._pick([self._paragraph(), self._pick(blocks)])
 
+    def _ending(self) -> str:
+        """Few words in many tags, which are the easiest to lose."""
+        endings = [
+            "<p><b>word<br><p>word</p>",
+            "<p>word <a>word</a></p>",
+            f"<ul>{self._several('<li>{}</li>', 1, 2)}</ul>",
+            f"<table>{self._several('<tr><td>word</td><td>{}</td></tr>', 1, 2)}</table>",
+            "<aside>word</aside><p>word</p>",
+        ]
+        return self._pick(endings)
+
     def _article(self) -> str:
         blocks = [self._block() for _ in range(self._between(0, 10))]
         blocks.insert(self._between(0, len(blocks)), f"<p>{self._words(50, 120)}</p>")
-        text, title = "".join(blocks), self._words(1, 12)
+        text, title = "".join(blocks) + self._pick(["", self._ending()]), self._words(1, 12)
+        in_sections = "".join(f"<section>{block}</section>" for block in blocks)
         if not self._between(0, 4):
             text = text.replace("p>", "div>")
-        return self._pick([text, f"<h2>{title}</h2>{text}", *[f"<h1>{title}</h1>{text}"] * 4])
+        titled = f"<h1>{title}</h1>{self._pick([text, text, f'<div>{text}</div>', in_sections])}"
+        return self._pick([text, f"<h2>{title}</h2>{text}", *[titled] * 4])

@@ -13,8 +13,9 @@ TAG_GROUPS = {
     "heading": "h1 h2 h3 h4 h5 h6",
     "link": "a",
     "break": "br",
-    "list": "ul ol dl table thead tbody tfoot figure hr",
-    "item": "li dt dd tr caption figcaption",
+    "list": "ul ol dl figure hr",
+    "item": "li dt dd caption figcaption",
+    "table": "table thead tbody tfoot tr",
     "cell": "td th",
     "box": "div section center address details summary fieldset legend hgroup header footer"
     " nav aside form menu dialog",
@@ -22,8 +23,9 @@ TAG_GROUPS = {
 }
 #: Any other tag is ``inline``. A box without words is one ``empty`` tag, and an element that says
 #: it is no content is one ``furniture`` tag, whatever it holds. A ``text_box`` has no block inside,
-#: and a ``title_box`` is the smallest that holds a main heading together with some text.
-TAG_KINDS = (*TAG_GROUPS, "inline", "empty", "furniture", "text_box", "title_box")
+#: and a ``title_box`` is the smallest that holds a main heading together with some text. A box
+#: directly inside that is a ``part``.
+TAG_KINDS = (*TAG_GROUPS, "inline", "empty", "furniture", "text_box", "title_box", "part")
 WORD_KINDS = ("prose_word", "heading_word", "item_word", "link_word", "loose_word")
 #: Where a token lies: in the element that is declared the article, in the main part or a page that
 #: declares nothing, or beside what is declared.
@@ -51,7 +53,12 @@ _HEAD_TAGS = frozenset("base link meta template".split())
 _SELF_ENDING_TAGS = frozenset("a li dt dd td th tr option".split())
 _GROUP_OF = {tag: group for group, tags in TAG_GROUPS.items() for tag in tags.split()}
 _WITHIN_BLOCK = frozenset({"link", "break", "inline"})
-_WORD_KIND_IN = {"paragraph": "prose_word", "heading": "heading_word", "item": "item_word"}
+_WORD_KIND_IN = {
+    "paragraph": "prose_word",
+    "heading": "heading_word",
+    "item": "item_word",
+    "cell": "item_word",
+}
 
 _MARKUP = re.compile(
     r"""<(?:
@@ -89,6 +96,8 @@ class _Element:
     names: frozenset[str]
     #: The kind of the words directly inside.
     word_kind: str
+    #: The first token of the element that it lies in.
+    parent: int
     #: Its tokens are ``first`` to just before ``last``.
     first: int
     last: int = 0
@@ -152,14 +161,18 @@ def _collapse(
 
 def _mark_boxes(tokens: list[Token], elements: list[_Element], contents: _Contents) -> None:
     """Tell boxes apart by what they hold. A cell with blocks inside lays out the page."""
-    title_box_start = len(tokens)
+    titled, innermost = set(), len(tokens)
     for element in reversed(elements):
+        has_title = contents.count("titles", element) and element.last <= innermost
+        if has_title and contents.count("words", element) > _TITLE_BLOCK_WORDS:
+            innermost = element.first
+            if element.tag not in ("html", "body"):
+                titled.add(element.first)
+    for element in elements:
         is_leaf = contents.count("block tags", element) <= 2
         if tokens[element.first].kind == "box" or (element.tag == "td" and not is_leaf):
-            kind = "text_box" if is_leaf else "box"
-            titled = contents.count("titles", element) and element.last <= title_box_start
-            if titled and contents.count("words", element) > _TITLE_BLOCK_WORDS:
-                kind, title_box_start = "title_box", element.first
+            kind = "text_box" if is_leaf else "part" if element.parent in titled else "box"
+            kind = "title_box" if element.first in titled else kind
             tokens[element.first].kind = tokens[element.last - 1].kind = kind
 
 
@@ -182,7 +195,8 @@ def _mark_zones(tokens: list[Token], elements: list[_Element], contents: _Conten
         words = words_before[element.last] - words_before[element.first]
         has_title = contents.count("titles", element) > 0
         is_article = element.tag == "article"
-        likely = (is_article and has_title) or 4 * words > words_before[-1]
+        is_plain_claim = element.tag == "main" or (is_article and has_title)
+        likely = (is_plain_claim and words > 0) or 4 * words > words_before[-1]
         return likely, has_title, is_article, words
 
     best = max(filter(_declared_zone, elements), key=merits, default=None)
@@ -196,7 +210,7 @@ def _parse(page: str) -> tuple[list[Token], list[_Element]]:
     """All tokens, end tags that are only implied included, and the elements as they open."""
     tokens: list[Token] = []
     elements: list[_Element] = []
-    stack, open_tags = [_Element("", frozenset(), "loose_word", 0)], Counter()
+    stack, open_tags = [_Element("", frozenset(), "loose_word", -1, -1)], Counter()
 
     def add_tag(tag: str, offset: int) -> None:
         group = _GROUP_OF.get(tag, "inline")
@@ -235,8 +249,8 @@ def _parse(page: str) -> tuple[list[Token], list[_Element]]:
             close(tag, offset)
         closes_itself = group == "inline" and markup["attributes"].endswith("/")
         if tag not in _VOID_TAGS and not closes_itself:
-            word_kind = _word_kind(group, stack[-1].word_kind)
-            stack.append(_Element(tag, _names(markup["attributes"]), word_kind, len(tokens)))
+            names, word_kind = _names(markup["attributes"]), _word_kind(group, stack[-1].word_kind)
+            stack.append(_Element(tag, names, word_kind, stack[-1].first, len(tokens)))
             elements.append(stack[-1])
             open_tags[tag] += 1
         add_tag(tag, offset)

@@ -20,7 +20,7 @@ from chatyard.llm.sampling import at_most, balanced_sample
 #: There is one weight for each kind of token in each zone.
 FEATURES = {name: number for number, name in enumerate(product(ZONES, WORD_KINDS + TAG_KINDS))}
 SIGNS = np.array([1.0 if kind in WORD_KINDS else -1.0 for _, kind in FEATURES])
-#: Weights are non-zero multiples of this, so none changes its sign and their sums are exact.
+#: Weights are non-zero multiples of this, so that their sums are exact and ties are true ties.
 LEAST_WEIGHT = 2.0**-10
 
 
@@ -30,8 +30,9 @@ def learn_weights(labelled: DataFrame, max_pages: int = 1_200, epochs: int = 12)
     At most ``max_pages`` distinct pages are used, as evenly from each origin as can be. Rows with a
     null are skipped. With none left, a word weighs one and a tag minus one.
 
-    This is an averaged passive-aggressive learner. Whenever another run of tokens comes closer to
-    the labelled one than its wrong words should allow, the weights move just enough to part them.
+    Whenever another run of tokens comes closer to the labelled one than its wrong words should
+    allow, the weights in which the two differ are scaled, as in Winnow. That keeps their signs, and
+    soon finds that some must be a hundred times others. Steps shrink as in AdaGrad.
     """
     complete = labelled.select("html", "content_start", "content_end", "origin").dropna()
     described = with_computed(
@@ -49,17 +50,15 @@ def learn_weights(labelled: DataFrame, max_pages: int = 1_200, epochs: int = 12)
             errors = np.where(inside, -1, 1) * np.sqrt(words) / 2
             examples.append((features, sizes, slice(content[0], content[-1] + 1), errors))
 
-    weights, total = SIGNS.copy(), SIGNS.copy()
+    strengths, energy = np.ones(len(SIGNS)), np.ones(len(SIGNS))
     for features, sizes, wanted, errors in examples * epochs:
-        rival = best_run(weights[features] * sizes + errors)
+        rival = best_run((SIGNS * strengths)[features] * sizes + errors)
         right, wrong = (np.bincount(features[r], sizes[r], len(SIGNS)) for r in (wanted, rival))
-        step = right - wrong
-        shortfall = errors[rival].sum() - errors[wanted].sum() - weights @ step
-        if shortfall > 0 and step.any():
-            weights = weights + shortfall / (step @ step) * step
-            weights = SIGNS * np.maximum(SIGNS * weights, LEAST_WEIGHT)
-        total += weights
-    return np.round(total / (len(examples) * epochs + 1) / LEAST_WEIGHT) * LEAST_WEIGHT
+        wish = SIGNS * (right - wrong)
+        energy += np.abs(wish)
+        strengths *= np.exp(np.sign(wish) * np.sqrt(np.abs(wish) / energy))
+        strengths = strengths.clip(LEAST_WEIGHT, 1 / LEAST_WEIGHT)
+    return SIGNS * np.round(strengths / LEAST_WEIGHT) * LEAST_WEIGHT
 
 
 def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:

@@ -31,6 +31,8 @@ LAYOUTS = {
     "nameless boxes": f"<div class=a1>{MENU}</div><div class=a2>{BLURB}</div><div class=a3>"
     f"{STORY.format('<div><img src=x></div>')}</div><div class=a4><h3>More</h3>{MENU}</div>"
     f"<div class=a5><div><p>{BLURB}</p></div><div><p>{BLURB}</p></div></div>",
+    "sections": f"<div>{BLURB}</div><div><div><h1>{TITLE}</h1></div><section><p>{FIRST}</section>"
+    f"<section><p>{SECOND}</section><section><p>{LAST}</section></div><div><p>{BLURB}</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY.format('')}<td>{BLURB}</table>"
     f"<center>{BLURB}</center>",
     "one big form": f"<form><nav>{MENU}</nav>"
@@ -78,6 +80,13 @@ def test_the_article_is_found_whole_and_alone(extract, layout):
     assert extract(head + LAYOUTS[layout]) == ["\n\n".join([TITLE, FIRST, SECOND, LAST])]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_closing_list_or_table_stays_and_a_list_of_links_goes(extract, tag):
+    ending = "<ul><li>a<li>b</ul><table><tr><td>c<td>d</table>"
+    page = f"<{tag}>{STORY.format('')}{ending}{MENU}</{tag}>"
+    assert extract(page) == ["\n\n".join([TITLE, FIRST, SECOND, LAST, *"abcd"])]
+
+
 def test_most_words_of_unseen_generated_layouts_are_placed_right(spark, weights):
     pages = extract_main_text(layout_examples(spark, count=200, seed=1), weights).collect()
     content = [tokenize(page.html[page.content_start : page.content_end]) for page in pages]
