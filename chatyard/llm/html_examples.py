@@ -106,11 +106,11 @@ class _Layouts:
         endings = [
             "<p><b>word<br><p>word</p>",
             "<p>word <a>word</a></p>",
-            f"<ul>{self._several('<li>{}</li>', 1, 2)}</ul>",
-            f"<table>{self._several('<tr><td>word</td><td>{}</td></tr>', 1, 2)}</table>",
+            "<ul><li>word</li></ul>",
+            "<table><tr><td>word</td></tr></table>",
             "<aside>word</aside><p>word</p>",
         ]
-        return self._pick(endings)
+        return self._pick(endings) + self._pick(["", *endings])
 
     def _article(self) -> str:
         blocks = [self._block() for _ in range(self._between(0, 10))]
