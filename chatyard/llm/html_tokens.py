@@ -141,11 +141,9 @@ def _collapse(
         if first < done:
             continue
         # Neither a wrapper named like "sidebar-left" nor an article's own header is furniture.
-        holds_content = contents.count("mains", element) or (
-            contents.count("titles", element) and (
-                2 * words > contents.words or last <= article_end
-            )
-        )
+        is_central = 2 * words > contents.words or last <= article_end
+        has_title = is_central and contents.count("titles", element)
+        holds_content = has_title or contents.count("mains", element)
         is_furniture = _is_furniture(element) and not holds_content
         if is_furniture or (not words and tokens[first].kind == "box"):
             kept += tokens[done : first + 1]

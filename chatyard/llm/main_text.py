@@ -43,7 +43,8 @@ def learn_weights(labelled: DataFrame, max_pages: int = 1_200, epochs: int = 12)
     )
     examples = []
     for page in at_most(described.drop("html"), max_pages).toArrow().to_pylist():
-        features, sizes, offsets = (np.array(page[name], int) for name in described.columns[-3:])
+        features, sizes = np.array(page["features"], int), np.array(page["sizes"], int)
+        offsets = np.array(page["offsets"], int)
         words = np.where(SIGNS[features] > 0, sizes, 0)
         inside = (offsets >= page["content_start"]) & (offsets < page["content_end"])
         if len(content := np.flatnonzero(inside & (words > 0))):

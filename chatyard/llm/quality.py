@@ -51,6 +51,7 @@ RULES = (
     Rule("letterless_words", "n_letterless_words", "n_words", least_range=0.08),
     Rule("duplicate_lines", "n_dup_lines", "n_lines", least_range=0.1),
     Rule("repetition", "n_repeat_words", "n_words", least_range=0.06),
+    Rule("echoes", "n_echo_words", "n_words", least_range=0.1),
 )
 
 

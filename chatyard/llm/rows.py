@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 
 def packed(rows: DataFrame, without: str | None = None) -> Column:
-    """The columns of a frame, perhaps ``without`` one, as a struct named ``row``."""
+    """The columns of a frame as a struct ``row``, ``without`` one unless that is the only one."""
     whole = F.struct(rows["*"])
-    return (whole.dropFields(without) if without else whole).alias("row")
+    return (whole.dropFields(without) if without and len(rows.columns) > 1 else whole).alias("row")
 
 
 def unpacked(rows: DataFrame, /, **results: Column) -> DataFrame:

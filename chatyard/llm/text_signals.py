@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 
-from chatyard.llm.arrays import covered, distinct_lists, owners, ranges, sums
+from chatyard.llm.arrays import covered, distinct_lists, owners, ranges, run_starts, sums
 from chatyard.llm.batches import computed
 from chatyard.llm.texts import CONTINUATION, NOT_SPACE, Spans, Texts, byte_class
 
@@ -25,6 +25,7 @@ COUNTS = (
     "n_punctuation",
     "n_upper_words",
     "n_letterless_words",
+    "n_echo_words",
 )
 
 
@@ -36,6 +37,7 @@ def text_counts(text: Column) -> Column:
     - ``n_lines``: the lines with a word. ``n_dup_lines``: those that equal an earlier line.
     - ``n_repeat_words``: the words in any run of five that the text has more than once.
     - ``n_upper_words``: the words in capitals. ``n_letterless_words``: those without a letter.
+    - ``n_echo_words``: the words that equal the one before.
     """
     return computed(text, _counts, ", ".join(f"{name} long" for name in COUNTS))
 
@@ -52,6 +54,7 @@ def _counts(chunk: pa.Array) -> list[np.ndarray]:
         return sums(which.to_numpy(zero_copy_only=False)[numbers], words.bounds)
 
     lines, distinct_lines = _line_counts(texts, words)
+    echoes = ~run_starts(numbers) & ~run_starts(owners(words.bounds))
     counts = {
         "n_words": np.diff(words.bounds),
         "word_chars": count_bytes(texts.matches(NOT_SPACE) & ~texts.matches(CONTINUATION)),
@@ -62,6 +65,7 @@ def _counts(chunk: pa.Array) -> list[np.ndarray]:
         "n_punctuation": count_bytes(texts.matches(_PUNCTUATION)),
         "n_upper_words": count_words(pc.utf8_is_upper(distinct)),
         "n_letterless_words": count_words(pc.match_substring_regex(distinct, r"^\PL*$")),
+        "n_echo_words": sums(echoes, words.bounds),
     }
     return [counts[name] for name in COUNTS]
 

@@ -73,6 +73,7 @@ def test_a_text_is_judged_by_what_is_usual_in_its_group(spark):
         (long_worded("x"), None, None),
         (prose("x"), "de", None),
         (prose("x").upper(), "en", "news"),
+        (re.sub(r"(\w+)", r"\1 \1", prose("x")), "en", "news"),
     ]
     docs = frame(spark, LAYOUT, usual + [(n, *probe) for n, probe in enumerate(probes, 1)])
     judged = by_id(judge_quality(docs))
@@ -85,6 +86,7 @@ def test_a_text_is_judged_by_what_is_usual_in_its_group(spark):
         (False, ["word_length"]),
         (False, ["word_length"]),
         (False, ["capitals"]),
+        (False, ["echoes"]),
     ]
 
 
@@ -95,5 +97,10 @@ def test_filtering_leaves_repeated_rows_and_clashing_columns_as_they_are(spark):
     assert values(judge_quality(docs), "n_words", "group") == [(n, "extra") for n in (0, 1, 60, 60)]
 
 
+def test_bare_texts_are_judged_as_one_group(spark):
+    docs = frame(spark, "text string", [(prose(0),), ("short",)])
+    assert values(judge_quality(docs, groups=[]), "n_words", "kept") == [(1, False), (60, True)]
+
+
 def test_no_documents_give_no_verdicts(spark):
     assert values(judge_quality(frame(spark, LAYOUT, []))) == []
