@@ -21,11 +21,12 @@ from chatyard.staging import Staging, materialize, temporary_results
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model of the folder's labels finds toxic.
+    """Drop the documents that a model of the folder's labelled documents finds toxic.
 
     Without any toxic label, all documents stay.
     """
-    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")))
+    labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    return drop_toxic(docs, fit_toxicity(*labelled))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
