@@ -1,7 +1,8 @@
 """Fill the chat table from a stream of landed API responses.
 
-The stored chats keep their ``response_id`` and ``position``, by which a repeated micro-batch
-recognises what it has already written.
+The stored chats keep their ``response_id`` and ``position``. A response's chats of one date lie in
+one file, so they are stored all or not at all, and a repeated micro-batch looks for just that pair.
+Positions would not do, because erasure from the landing zone shifts them.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from chatyard.warehouse.quarantine import hold_stray_chats
 from chatyard.warehouse.tables import DatedTable
 
 _ORIGIN = ("response_id", "position")
+_STORED_TOGETHER = ("response_id", "chat_date")
 
 
 def append_responses(warehouse: Warehouse, responses: DataFrame) -> DataStreamWriter:
@@ -28,7 +30,7 @@ def append_responses(warehouse: Warehouse, responses: DataFrame) -> DataStreamWr
     def apply(landed: DataFrame, _batch_id: int) -> None:
         with validated_batch(warehouse, landed, loaded_at=None) as batch:
             rows = batch.chats.select(*schemas.CHAT_TABLE.names, *_ORIGIN)
-            appended = warehouse.chats.append_unseen(rows, _ORIGIN)
+            appended = warehouse.chats.append_unseen(rows, _STORED_TOGETHER)
         compact_cluttered(warehouse.chats, appended.dates)
 
     return responses.writeStream.foreachBatch(apply)
@@ -51,7 +53,7 @@ def mirror_latest_pulls(warehouse: Warehouse, responses: DataFrame) -> DataStrea
             _hand_over_dates(warehouse.chats, owners, claims)
             owned = with_owner(batch.chats, owners.read()).where(pull_of_row() == F.col("owner"))
             rows = owned.select(*schemas.CHAT_TABLE.names, *_ORIGIN, "pulled_at")
-            warehouse.chats.append_unseen(rows, _ORIGIN)
+            warehouse.chats.append_unseen(rows, _STORED_TOGETHER)
 
     return responses.writeStream.foreachBatch(apply)
 

@@ -71,6 +71,16 @@ def test_stream_takes_up_where_it_stopped(spark, command, landed, tmp_path):
     assert command(line) == ["a", "b", "c", "d", "e"]
 
 
+def test_stream_doubles_no_chat_of_a_body_that_erasure_rewrote(spark, command, tmp_path):
+    page = response([chat("erased", visitorId="v"), chat("kept")])
+    land(responses(spark, page), f"{tmp_path}/landing")
+    frame(spark, LAYOUTS["erasure_requests"], [(1, NOW, "v")]).write.parquet(f"{tmp_path}/asked")
+    line = f"stream --landing {tmp_path}/landing --checkpoint {tmp_path}/checkpoint"
+    assert command(line) == ["erased", "kept"]
+    assert command(f"erase {tmp_path}/asked --landing {tmp_path}/landing") == ["kept"]
+    assert command(line) == ["kept"]
+
+
 def test_a_fresh_pull_is_loaded_only_if_every_day_arrived(
     spark, command, database, tmp_path, monkeypatch
 ):
