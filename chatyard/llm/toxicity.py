@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from chatyard.llm.arrays import distinct_lists, from_lists, owners, sums, to_lists
+from chatyard.llm.arrays import distinct_lists, from_lists, owners, to_lists
 from chatyard.llm.batches import computed, text_of, with_computed
 from chatyard.llm.factorization import FactorizationMachine, SparseRows, probability
 from chatyard.llm.sampling import at_most, balanced_sample
@@ -52,10 +52,10 @@ class TermFeatures:
 
     def valued(self, bounds: np.ndarray, features: np.ndarray) -> SparseRows:
         """Lists of features with their values. The shared ones have at most unit length."""
-        is_shared = features < SHARED_FEATURES
-        shares = (sums(is_shared, bounds) + DAMPING).astype(np.float32) ** -0.5
-        values = shares.repeat(np.diff(bounds))
-        values[~is_shared] = self.values[features[~is_shared] - SHARED_FEATURES]
+        own = np.flatnonzero(features >= SHARED_FEATURES)
+        shared = np.diff(bounds - own.searchsorted(bounds))
+        values = ((shared + DAMPING).astype(np.float32) ** -0.5).repeat(np.diff(bounds))
+        values[own] = self.values[features[own] - SHARED_FEATURES]
         return SparseRows(bounds, features, values)
 
 
@@ -112,7 +112,8 @@ def fit_toxicity(
         def present(lists: pa.Array) -> list[pa.Array]:
             return [to_lists(*features.present(*from_lists(lists)))]
 
-        described = with_computed(examples, F.col("terms"), present, "features array<int>")
+        narrowest = "short" if shape[1] <= 1 << 15 else "int"
+        described = with_computed(examples, F.col("terms"), present, f"features array<{narrowest}>")
         sample = at_most(described.drop("terms"), max_examples).toArrow()
 
     rows = features.valued(*from_lists(sample["features"]))
