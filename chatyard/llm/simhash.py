@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from chatyard.llm.arrays import bounds_of, ranges, run_bounds, run_starts, sums
+from chatyard.llm.arrays import bounds_of, owners, ranges, run_bounds, run_starts
 from chatyard.llm.batches import text_of, whole_groups, with_computed
 from chatyard.llm.joins import look_up
 from chatyard.llm.rows import packed
@@ -145,12 +145,16 @@ def _fingerprints(chunk: pa.Array, shingle_words: int) -> list[np.ndarray]:
     last = np.minimum(first + shingle_words, np.repeat(words.bounds[1:], shingles))
 
     raw, spans = spaced.raw, zip(spaced.bounds[first].tolist(), (spaced.bounds[last] - 1).tolist())
-    hashes = np.array([xxh64_intdigest(raw[a:b], HASH_SEED) for a, b in spans], np.uint64)
-    fingerprints, bounds = np.zeros(len(chunk), np.int64), bounds_of(shingles)
-    for bit in range(BITS):
-        votes = sums(hashes.view(np.int64) >> bit & 1, bounds)
-        fingerprints |= (2 * votes > shingles).astype(np.int64) << bit
-    return [fingerprints]
+    hashes = np.array([xxh64_intdigest(raw[a:b], HASH_SEED) for a, b in spans], "<u8")
+    # Counting the values of a byte gives the votes on eight bits in one pass.
+    bits_of = np.arange(256)[:, None] >> np.arange(8) & 1
+    rows = 256 * owners(bounds_of(shingles))
+    votes = [
+        np.bincount(rows + byte, minlength=256 * len(chunk)).reshape(-1, 256) @ bits_of
+        for byte in hashes.view(np.uint8).reshape(-1, 8).T
+    ]
+    majority = 2 * np.hstack(votes) > shingles[:, None]
+    return [np.packbits(majority, bitorder="little").view("<i8")]
 
 
 def _ball(radius: int) -> np.ndarray:
