@@ -13,7 +13,7 @@ GZIP_MAGIC = b"\x1f\x8b\x08"
 BLANK_LINE = b"\r\n\r\n"
 
 _GZIP_WINDOW = 16 + zlib.MAX_WBITS
-_READ_BYTES = 1 << 13
+_READ_BYTES, _INFLATE_BYTES = 1 << 13, 1 << 20
 _VERSION = re.compile(rb"WARC/1\.\d\r\n")
 _FIELD = re.compile(rb"([!-9;-~]+):[ \t]*(.*)\r\n")
 _FOLDED = re.compile(rb"[ \t]+(.*)\r\n")
@@ -39,25 +39,76 @@ def record_bytes(
     return zlib.compress(record, compression_level, _GZIP_WINDOW)
 
 
-def read_record(file: BinaryIO, offset: int, file_size: int, compressed: bool) -> Record | None:
-    """The record at ``offset``, or None if what lies there is not a whole, well-formed one."""
+def read_record(
+    file: BinaryIO, offset: int, file_size: int, compressed: bool, with_block: bool = True
+) -> Record | None:
+    """The record at ``offset``, or None if what lies there is not a whole, well-formed one.
+
+    Without ``with_block`` the block is checked but left empty, so a false record may claim any
+    length, or inflate to any, without being held in memory.
+    """
     file.seek(offset)
     if not compressed:
-        return _parse(file, file_size)
-    member, parts = zlib.decompressobj(_GZIP_WINDOW), []
+        return _read_plain(file, file_size, with_block)
     try:
-        while not member.eof and (data := file.read(_READ_BYTES)):
-            parts.append(member.decompress(data))
+        return _read_member(file, with_block)
     except zlib.error:
         return None
-    plain = b"".join(parts)
-    record = _parse(io.BytesIO(plain), len(plain)) if member.eof else None
-    if record is None or record.end != len(plain):
+
+
+class _Member(io.RawIOBase):
+    """The gzip member that a file is at, inflated only as far as it is read."""
+
+    def __init__(self, file: BinaryIO) -> None:
+        self._file, self._inflater = file, zlib.decompressobj(_GZIP_WINDOW)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not self._inflater.eof:
+            data = self._inflater.unconsumed_tail or self._file.read(_READ_BYTES)
+            plain = self._inflater.decompress(data, len(buffer))
+            if plain or not data:
+                buffer[: len(plain)] = plain
+                return len(plain)
+        return 0
+
+    def end(self) -> int | None:
+        """The offset after the member, once all of it has been read."""
+        return self._file.tell() - len(self._inflater.unused_data) if self._inflater.eof else None
+
+
+def _read_member(file: BinaryIO, with_block: bool) -> Record | None:
+    member = _Member(file)
+    plain = io.BufferedReader(member)
+    if not (fields := _read_header(plain)):
+        return None
+    parts, left = [], int(fields["content-length"])
+    while part := plain.read(min(left, _INFLATE_BYTES)):
+        left -= len(part)
+        if with_block:
+            parts.append(part)
+    # Asking for one byte more shows that nothing follows the record in its member.
+    if plain.read(len(BLANK_LINE) + 1) != BLANK_LINE or member.end() is None:
         return None
-    return record._replace(end=file.tell() - len(member.unused_data))
+    return Record(fields, b"".join(parts), member.end())
 
 
-def _parse(file: BinaryIO, file_size: int) -> Record | None:
+def _read_plain(file: BinaryIO, file_size: int, with_block: bool) -> Record | None:
+    if not (fields := _read_header(file)):
+        return None
+    start, length = file.tell(), int(fields["content-length"])
+    end = start + length + len(BLANK_LINE)
+    if end > file_size:
+        return None
+    block = file.read(length) if with_block else b""
+    file.seek(start + length)
+    return Record(fields, block, end) if file.read(len(BLANK_LINE)) == BLANK_LINE else None
+
+
+def _read_header(file: BinaryIO) -> dict[str, str] | None:
+    """The fields up to the blank line, if they are well-formed and state a length."""
     if not _VERSION.fullmatch(file.read(len(b"WARC/1.1\r\n"))):
         return None
     fields: dict[str, str] = {}
@@ -70,17 +121,4 @@ def _parse(file: BinaryIO, file_size: int) -> Record | None:
             fields[name] += " " + more[1].rstrip().decode(errors="replace")
         else:
             return None
-    length = fields.get("content-length", "")
-    if not re.fullmatch(r"[0-9]{1,18}", length):
-        return None
-
-    # The end is checked first, since a false record may claim any length.
-    start = file.tell()
-    end = start + int(length) + len(BLANK_LINE)
-    if end > file_size:
-        return None
-    file.seek(end - len(BLANK_LINE))
-    if file.read(len(BLANK_LINE)) != BLANK_LINE:
-        return None
-    file.seek(start)
-    return Record(fields, file.read(int(length)), end)
+    return fields if re.fullmatch(r"[0-9]{1,18}", fields.get("content-length", "")) else None

@@ -141,7 +141,8 @@ def _scan(batches: Iterator[pa.RecordBatch], split_bytes: int) -> Iterator[pa.Re
             file.seek(split["start"])
             for found in re.finditer(re.escape(magic), file.read(split_bytes + len(magic) - 1)):
                 offset = split["start"] + found.start()
-                if record := read_record(file, offset, split["length"], compressed):
+                record = read_record(file, offset, split["length"], compressed, with_block=False)
+                if record:
                     offsets.append(offset)
                     successors.append(record.end)
         split |= {"compressed": compressed, "offsets": offsets, "successors": successors}

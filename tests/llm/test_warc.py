@@ -2,12 +2,14 @@
 
 import gzip
 import hashlib
+import io
+import tracemalloc
 from itertools import accumulate
 
 import pytest
 
 from chatyard.llm.warc import archive_pages, archived_pages
-from chatyard.llm.warc_format import record_bytes
+from chatyard.llm.warc_format import read_record, record_bytes
 from chatyard.llm.warc_reader import find_archives, read_records
 from tests.llm.corpus import prose, with_extras
 from tests.rows import NOW, frame, values
@@ -97,3 +99,31 @@ def test_a_record_from_elsewhere_may_fold_its_header_lines(spark, tmp_path):
 def test_no_pages_give_no_archives_and_no_records(spark, tmp_path):
     archives = archive_pages(frame(spark, PAGES, []), str(tmp_path), NOW)
     assert values(archives) == values(archived_pages(read_records(archives))) == []
+
+
+@pytest.mark.parametrize("content", ["no record", "one record", "many records"])
+def test_a_candidate_that_inflates_enormously_is_judged_in_little_memory(content):
+    plain = {
+        "no record": lambda: bytes(32 << 20),
+        "one record": lambda: _record("large", bytes(32 << 20)),
+        "many records": lambda: _record("small", bytes(1 << 10)) * (32 << 10),
+    }
+    member = gzip.compress(plain[content](), 1)
+    tracemalloc.start()
+    record = read_record(io.BytesIO(member), 0, len(member), compressed=True, with_block=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (record and record.end) == (len(member) if content == "one record" else None)
+    assert peak < 8 << 20
+
+
+@pytest.mark.parametrize("level", [None, 0, 9])
+@pytest.mark.parametrize("size", [0, 8_100, 8_192, 3 << 20])
+def test_a_record_ends_where_the_next_begins_and_is_none_if_cut_short(level, size):
+    whole = _record("a", b"x" * size, level)
+
+    def read(data):
+        return read_record(io.BytesIO(data), 0, len(data), compressed=level is not None)
+
+    assert read(whole * 2)[1:] == (b"x" * size, len(whole))
+    assert not any(read(whole[:-missing]) for missing in range(1, 40))
