@@ -44,9 +44,18 @@ _FURNITURE_NAMES = frozenset(
 )
 # The same for the element that holds the content.
 _MAIN_NAMES = frozenset("article content entry main post story".split())
+# What English, German, French and Spanish pages call reader comments.
+_COMMENTS = "comments?|repl(?:y|ies)|kommentare?|commentaires?|comentarios?"
+#: A heading that counts or invites them. The word alone may be the subject of a section.
+_COMMENTS_HEADING = re.compile(
+    rf"(?:\d+|no|readers?'?|leave a|add a|post a) (?:{_COMMENTS}):?|(?:{_COMMENTS}) ?\(\d+\):?",
+    re.IGNORECASE,
+)
 
 #: With no more words than this around it, a main heading only has its byline or a menu.
 _TITLE_BLOCK_WORDS = 30
+#: A heading of more tags and runs of text than this says more than a number of comments.
+_HEADING_TOKENS = 16
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _HEAD_TAGS = frozenset("base link meta template".split())
 #: These end where the next of their name begins.
@@ -110,6 +119,7 @@ class _Contents:
         opened = dict.fromkeys(range(len(tokens))) | {e.first: e.tag for e in elements}
         amounts = {
             "words": (token.words for token in tokens),
+            "prose": (token.words if token.kind == "prose_word" else 0 for token in tokens),
             "block tags": (token.ends_block for token in tokens),
             "titles": (tag == "h1" for tag in opened.values()),
             "mains": (tag == "main" for tag in opened.values()),
@@ -118,19 +128,52 @@ class _Contents:
         self.words = self._before["words"][-1]
 
     def count(self, what: str, element: _Element) -> int:
-        return self._before[what][element.last] - self._before[what][element.first]
+        return self.between(what, element.first, element.last)
+
+    def between(self, what: str, first: int, last: int) -> int:
+        return self._before[what][last] - self._before[what][first]
 
 
 def tokenize(page: str) -> list[Token]:
     """The tokens of a page in order. Comments, scripts and styles leave none."""
     tokens, elements = _parse(page)
     contents = _Contents(tokens, elements)
+    _mark_comments(tokens, elements, contents)
     kept, elements = _collapse(tokens, elements, contents)
     _mark_boxes(tokens, elements, contents)
     _mark_zones(tokens, elements, contents)
     return kept
 
 
+def _mark_comments(tokens: list[Token], elements: list[_Element], contents: _Contents) -> None:
+    """Name as comments what only its place after a title and some prose gives away.
+
+    That is an article inside the one with the title, which is how the HTML standard marks a
+    comment, and a heading like "3 comments" with all that follows it in its parent.
+    """
+    ends = {element.first: element.last - 1 for element in elements}
+    title = outer = None
+    for element in elements:
+        if element.tag == "h1":
+            title = element
+        elif element.tag == "article" and not (outer and element.last <= outer.last):
+            outer = element
+        elif title and contents.between("prose", title.last, element.first) > _TITLE_BLOCK_WORDS:
+            if element.tag == "article" and outer.first < title.first:
+                element.names |= {"comments"}
+            elif _heads_comments(tokens, element):
+                end = ends.get(element.parent, len(tokens))
+                if not any(contents.between(x, element.first, end) for x in ("titles", "mains")):
+                    element.names, element.last = element.names | {"comments"}, end
+
+
+def _heads_comments(tokens: list[Token], element: _Element) -> bool:
+    if tokens[element.first].kind != "heading" or element.last - element.first > _HEADING_TOKENS:
+        return False
+    words = "".join(token.text for token in tokens[element.first : element.last]).split()
+    return bool(_COMMENTS_HEADING.fullmatch(" ".join(words)))
+
+
 def _collapse(
     tokens: list[Token], elements: list[_Element], contents: _Contents
 ) -> tuple[list[Token], list[_Element]]:

@@ -87,6 +87,30 @@ def test_a_closing_list_or_table_stays_and_a_list_of_links_goes(extract, tag):
     assert extract(page) == ["\n\n".join([TITLE, FIRST, SECOND, LAST, *"abcd"])]
 
 
+@pytest.mark.parametrize(
+    "comments",
+    [
+        f"<section><article>{COMMENT}</article><article>{COMMENT}</article></section>",
+        f"<h3><span>2</span> Comments</h3>{COMMENT}{COMMENT}",
+        f"<div><h2>Kommentare (2)</h2><div>{COMMENT}</div>{COMMENT}</div>",
+        f"<h2>Leave a reply</h2>{COMMENT}",
+    ],
+    ids=["nested articles", "counted", "counted in a box", "invited"],
+)
+def test_comments_inside_the_article_go_though_no_class_names_them(extract, comments):
+    page = f"<article>{STORY.format('')}{comments}</article>"
+    assert extract(page) == ["\n\n".join([TITLE, FIRST, SECOND, LAST])]
+
+
+def test_what_only_looks_like_comments_stays(extract):
+    about_comments = f"<article>{STORY.format('<h2>Comments</h2>')}</article>"
+    counted_in_byline = f"<article><h1>{TITLE}</h1><h4>2 comments</h4><p>{FIRST}</p></article>"
+    wrapped = f"<article><h1>{TITLE}</h1><article><p>{FIRST}</p><p>{SECOND}</p></article></article>"
+    first, second, third = extract(about_comments, counted_in_byline, wrapped)
+    assert first == "\n\n".join([TITLE, FIRST, "Comments", SECOND, LAST])
+    assert second.endswith(FIRST) and third.endswith(f"{FIRST}\n\n{SECOND}")
+
+
 def test_most_words_of_unseen_generated_layouts_are_placed_right(spark, weights):
     pages = extract_main_text(layout_examples(spark, count=200, seed=1), weights).collect()
     content = [tokenize(page.html[page.content_start : page.content_end]) for page in pages]
