@@ -5,7 +5,8 @@ what is left inside a task on chunks of bounded size. Unless an operator says ot
 
 - It returns one row per input row, so repeated rows stay repeated and no rows give no rows.
 - A null text is an empty text. Ids are only carried along and may be null or repeat.
-- Texts are read whole. One that is larger than a chunk is a chunk of its own.
+- Texts are read whole. One that is larger than a chunk is a chunk of its own, and is worked through
+  in sections where the method allows.
 - Other columns pass through, except that a result column replaces one of the same name.
 """
 

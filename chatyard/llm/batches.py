@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
@@ -17,6 +18,8 @@ from chatyard.llm.arrays import bounds_of
 #: Working arrays are some tens of times larger than the text, and are fastest while in the cache.
 CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 10_000
+#: A text that is a chunk of its own is cut at the first seam after so many bytes.
+SECTION_BYTES = 1 << 19
 
 #: Turns a chunk of a column into some columns of the same length.
 Kernel = Callable[[pa.Array], Sequence[np.ndarray | pa.Array | list]]
@@ -41,6 +44,24 @@ def chunks(
         first += size
 
 
+def sections(chunk: pa.Array, seam: bytes = rb"\s") -> Iterator[pa.Array]:
+    """A chunk of several texts as it is, or one long text in parts that overlap in a ``seam``.
+
+    Either way each section has a row for each text, so a kernel can add up its results row by row.
+    The pattern must match whole characters, or none. A text without a match stays in one piece.
+    """
+    if len(chunk) != 1 or chunk.nbytes <= SECTION_BYTES:
+        yield chunk
+        return
+    text, seams, start = chunk[0].as_buffer().to_pybytes(), re.compile(seam), 0
+    while found := seams.search(text, start + SECTION_BYTES):
+        if found.end() == len(text):
+            break
+        yield pa.array([text[start : found.end()]], chunk.type)
+        start = found.start()
+    yield pa.array([text[start:]], chunk.type)
+
+
 def computed(source: Column, kernel: Kernel, fields: str, **chunk_limits: int) -> Column:
     """A struct of ``fields``, given as DDL, that ``kernel`` computes from a column."""
     schema = StructType.fromDDL(fields)

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatyard.llm.arrays import bounds_of, from_lists, owners, to_lists
-from chatyard.llm.batches import text_of, with_computed
+from chatyard.llm.batches import sections, text_of, with_computed
 from chatyard.llm.linear_svm import OneVersusOne, SparseVector
 from chatyard.llm.sampling import at_most, balanced_sample
 from chatyard.llm.texts import Texts, byte_class, folded
@@ -144,6 +145,12 @@ def _has_letter(texts: pa.Array) -> np.ndarray:
 
 def _vectors(chunk: pa.Array) -> np.ndarray:
     """Per text the roots of the relative frequencies of its n-grams, which have unit length."""
+    counts = reduce(np.add, map(_gram_counts, sections(chunk)))
+    return np.sqrt(np.divide(counts, counts.sum(axis=1, keepdims=True), dtype=np.float32))
+
+
+def _gram_counts(chunk: pa.Array) -> np.ndarray:
+    """The hashed n-grams that start at each byte of a section. Spaces follow its last word."""
     words = Texts(folded(chunk)).words(_LETTER)
     plain = pc.binary_join(to_lists(words.bounds, words.strings().cast(pa.string())), " ")
     bounds, windows = Texts(plain, before=b" ", after=b" " * (GRAM_BYTES - 1)).windows(GRAM_BYTES)
@@ -152,7 +159,7 @@ def _vectors(chunk: pa.Array) -> np.ndarray:
     for length in range(1, GRAM_BYTES + 1):
         cells = rows | (windows & 256**length - 1) * _GOLDEN_RATIO_HASH >> 32 - HASH_BITS
         np.add.at(counts.ravel(), cells, 1)
-    return np.sqrt(np.divide(counts, GRAM_BYTES * np.diff(bounds)[:, None], dtype=np.float32))
+    return counts
 
 
 def _sparse_vectors(chunk: pa.Array) -> list[pa.Array]:

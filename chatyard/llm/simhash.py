@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from chatyard.llm.arrays import bounds_of, owners, ranges, run_bounds, run_starts
-from chatyard.llm.batches import text_of, whole_groups, with_computed
+from chatyard.llm.batches import sections, text_of, whole_groups, with_computed
 from chatyard.llm.joins import look_up
 from chatyard.llm.rows import packed
 from chatyard.llm.texts import Texts
@@ -137,6 +137,14 @@ def _with_leader(
 
 
 def _fingerprints(chunk: pa.Array, shingle_words: int) -> list[np.ndarray]:
+    # Sections share one word less than a shingle, so every shingle lies in exactly one of them.
+    seam = rb"(?<=\S)(?:\s++\S++){%d}(?=\s++\S)" % (shingle_words - 1)
+    margins = sum(_margins(section, shingle_words) for section in sections(chunk, seam))
+    return [np.packbits(margins > 0, bitorder="little").view("<i8")]
+
+
+def _margins(chunk: pa.Array, shingle_words: int) -> np.ndarray:
+    """Per text and bit, how many more of its shingles have the bit than lack it."""
     words = Texts(pc.ascii_lower(chunk)).words()
     spaced = Texts(words.strings(), after=b" ")
     lengths = np.diff(words.bounds)
@@ -153,8 +161,7 @@ def _fingerprints(chunk: pa.Array, shingle_words: int) -> list[np.ndarray]:
         np.bincount(rows + byte, minlength=256 * len(chunk)).reshape(-1, 256) @ bits_of
         for byte in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    majority = 2 * np.hstack(votes) > shingles[:, None]
-    return [np.packbits(majority, bitorder="little").view("<i8")]
+    return 2 * np.hstack(votes) - shingles[:, None]
 
 
 def _ball(radius: int) -> np.ndarray:

@@ -12,6 +12,7 @@ from chatyard.llm.batches import computed
 from chatyard.llm.texts import CONTINUATION, NOT_SPACE, Spans, Texts, byte_class
 
 REPEAT_WINDOW = 5
+WINDOWS_AT_ONCE = 1 << 18
 _SYMBOL = byte_class(rb"[#*$%&|<>]")
 _PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
 
@@ -80,12 +81,19 @@ def _line_counts(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _in_repeated_window(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Windows are compared as the numbers of their text and words, so none are confused."""
+    """Equal windows have equal sums, by which those of a long text are dealt to several passes."""
     starts = ranges(bounds[:-1], np.maximum(np.diff(bounds) - REPEAT_WINDOW + 1, 0))
-    parts = [owners(bounds)[starts], *(words[starts + n] for n in range(REPEAT_WINDOW))]
+    text, passes = owners(bounds), len(starts) // WINDOWS_AT_ONCE + 1
+    turn = sum(words[starts + n] for n in range(REPEAT_WINDOW)) % passes
+    repeated = np.concatenate([_repeated(words, text, starts[turn == n]) for n in range(passes)])
+    return covered(repeated, repeated + REPEAT_WINDOW, len(words))
+
+
+def _repeated(words: np.ndarray, text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Windows are compared as the numbers of their text and words, so none are confused."""
+    parts = [text[starts], *(words[starts + n] for n in range(REPEAT_WINDOW))]
     keys = np.stack(parts, axis=1, dtype=np.int32)
     as_bytes = pa.binary(keys.itemsize * len(parts))
     windows = pa.Array.from_buffers(as_bytes, len(keys), [None, pa.py_buffer(keys)])
     window = windows.dictionary_encode().indices.to_numpy()
-    repeated = starts[np.bincount(window)[window] > 1]
-    return covered(repeated, repeated + REPEAT_WINDOW, len(words))
+    return starts[np.bincount(window)[window] > 1]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from chatyard.llm.arrays import distinct_lists, from_lists, owners, to_lists
-from chatyard.llm.batches import computed, text_of, with_computed
+from chatyard.llm.batches import computed, sections, text_of, with_computed
 from chatyard.llm.factorization import FactorizationMachine, SparseRows, probability
 from chatyard.llm.sampling import at_most, balanced_sample
 from chatyard.llm.texts import ALPHANUMERIC, Texts, folded
@@ -162,6 +162,11 @@ def _evidence(examples: DataFrame, size: int, toxic: int) -> DataFrame:
 
 def _hashed_terms(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The terms of each text, perhaps with repeats: the bounds and the hashes."""
+    bounds, hashes = zip(*map(_section_terms, sections(chunk)))
+    return sum(bounds), np.concatenate(hashes)
+
+
+def _section_terms(chunk: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     words = Texts(folded(chunk)).words(ALPHANUMERIC)
     numbers, distinct = words.numbered()
     forms = [distinct, *(pc.utf8_slice_codeunits(distinct, 0, length) for length in STEM_LENGTHS)]
