@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatyard.llm.batches import computed, text_of, with_computed
+from chatyard.llm.batches import computed, sections, text_of, with_computed
 from chatyard.llm.crf import LinearChainCrf
 from chatyard.llm.pii_patterns import Span, pattern_spans
 from chatyard.llm.sampling import at_most
-from chatyard.llm.word_shapes import ShapedTokens, feature_count
+from chatyard.llm.word_shapes import ShapedTokens, feature_count, form_features
 
 #: A word is a feature of its own if the labelled texts have it so often.
 MIN_WORD_COUNT = 5
@@ -40,6 +40,16 @@ class Tagger:
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
         """The spans in each text. A span that is continued but was never begun is none."""
+        spans: list[list[Span]] = [[] for _ in range(len(texts))]
+        before = 0
+        for lines in sections(texts, seam=rb"(?<=\n)"):
+            for kind, text, start, end in self._decoded(lines).tolist():
+                spans[text].append(Span(self.kinds[kind], before + start, before + end))
+            before += pc.utf8_length(lines[0]).as_py()
+        return spans
+
+    def _decoded(self, texts: pa.Array) -> np.ndarray:
+        """A row for each span: the numbers of its kind and its text, its start and its end."""
         tokens = ShapedTokens(texts)
         states = self.field.decode(tokens.features(self.lexicon), tokens.lines)
         kinds = (states - 1) // 2
@@ -48,12 +58,8 @@ class Tagger:
         continues[tokens.lines] = False
         first = np.flatnonzero((states != OUTSIDE) & ~continues[:-1])
         last = np.flatnonzero((states != OUTSIDE) & ~continues[1:])
-
-        spans: list[list[Span]] = [[] for _ in range(len(texts))]
         found = np.column_stack([kinds[first], *tokens.code_points(first, last)])
-        for kind, text, start, end in found[states[first] % 2 == 1].tolist():
-            spans[text].append(Span(self.kinds[kind], start, end))
-        return spans
+        return found[states[first] % 2 == 1]
 
 
 def fit_tagger(labelled: DataFrame, max_examples: int = 20_000, penalty: float = 0.1) -> Tagger:
@@ -85,8 +91,12 @@ def fit_tagger(labelled: DataFrame, max_examples: int = 20_000, penalty: float =
     words, counts = pc.value_counts(pc.utf8_lower(tokens.distinct).take(tokens.numbers)).flatten()
     is_word = pc.invert(pc.ascii_is_decimal(words))
     lexicon = words.filter(pc.and_(is_word, pc.greater_equal(counts, MIN_WORD_COUNT)))
-    shape = feature_count(lexicon), 2 * len(kinds) + 1
-    field = LinearChainCrf.fit(tokens.features(lexicon), tokens.lines, states, shape, penalty)
+    features, shape = tokens.features(lexicon), (feature_count(lexicon), 2 * len(kinds) + 1)
+    field = LinearChainCrf.fit(features, tokens.lines, states, shape, penalty)
+    # Whatever its neighbours suggest, a word is no part of a phone number if none ever was.
+    for form in form_features(lexicon):
+        possible = np.append(states[np.isin(features, form).any(axis=1)], OUTSIDE)
+        field.weights[np.ix_(form, np.setdiff1d(np.arange(shape[1]), possible))] = -np.inf
     return Tagger(kinds, lexicon, field)
 
 

@@ -60,32 +60,44 @@ FORMS = {
     "road": ["Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "Way", "St", "Rd", "Ave"],
     "month": ["January", "March", "May", "July", "October", "December"],
     "title": ["Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Mr", "Herr", "Frau", "Mme", "Sr.", "Sra."],
-    "key": ["token", "password", "secret", "api_key", "passwd", "apikey", "TOKEN", "PASSWORD"],
+    "key": "token password secret api_key passwd apikey TOKEN PASSWORD Passwort contraseña".split(),
+    # What announces personal data in English, German, French and Spanish.
+    "called": ["my name is", "mein Name ist", "ich heiße", "je m'appelle", "me llamo"],
+    "name_field": ["Name:", "Nom :", "Nombre:"],
+    "dear": ["Dear", "Liebe", "Lieber", "Cher", "Chère", "Estimado", "Estimada"],
+    "signed": ["signed by", "unterschrieben von", "signé par", "firmado por"],
+    "lives": ["lives at", "wohnt in", "habite au", "vive en"],
+    "address_field": ["Address:", "Anschrift:", "Adresse :", "Dirección:"],
+    "call": ["call", "erreichbar unter", "appelez le", "llame al"],
+    "phone_field": ["phone number", "Telefon", "téléphone", "teléfono"],
+    "passport": ["passport number", "Passnummer", "numéro de passeport", "número de pasaporte"],
+    "born": ["born on", "geboren am", "né le", "née le", "nacido el", "nacida el"],
+    "birth_field": ["date of birth", "Geburtsdatum", "date de naissance", "fecha de nacimiento"],
 }
 PERSONAL = """\
 {name}
 contact {name} at {phone}
-my name is {name:any}
-Name: {name:any}
+{called} {name:any}
+{name_field} {name:any}
 {title} {name:any}
-Dear {name},
-signed by {name}
+{dear} {name},
+{signed} {name}
 {address}
-lives at {address}
-Address: {address}
+{lives} {address}
+{address_field} {address}
 {phone}
-call {phone:any}
+{call} {phone:any}
 Tel: {phone:any}
-phone number {phone:any}
+{phone_field} {phone:any}
 {email}
 write to {email}
 {ip}
 {id}
 SSN {id:any}
-passport number {id:any}
+{passport} {id:any}
 IBAN: {id}
-born on {birth}
-date of birth: {birth}
+{born} {birth}
+{birth_field}: {birth}
 {secret}
 {key} = "{secret:any}"
 {key}={secret:any}
@@ -127,7 +139,7 @@ _ALPHABETS = {
 }
 
 
-def planted_examples(docs: DataFrame, count: int = 6_000) -> DataFrame:
+def planted_examples(docs: DataFrame, count: int = 10_000) -> DataFrame:
     """About ``count`` rows of ``text`` and ``spans``, from phrases of at most so many documents.
 
     Words with a digit or an @ are not used, since they might be real personal data without a label.

@@ -76,6 +76,12 @@ def feature_count(lexicon: pa.Array) -> int:
     return (2 * REACH + 1) * (_SHAPES + len(lexicon) + 3)
 
 
+def form_features(lexicon: pa.Array) -> np.ndarray:
+    """A row per form, such as all digits, of the features that a token of that form can have."""
+    per_place = feature_count(lexicon) // (2 * REACH + 1)
+    return REACH * per_place + np.arange(_SHAPES).reshape(_FORMS, -1)
+
+
 def _shapes(tokens: pa.Array) -> np.ndarray:
     """Each token's form, such as all digits or capitalised, combined with its class of length."""
     letters = Texts(tokens, after=b"")

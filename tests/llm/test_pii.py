@@ -125,6 +125,19 @@ def test_the_field_adds_to_the_patterns_and_leaves_look_alikes(spark, tagger):
     assert [row["text"] for row in found] == [*redacted.values(), *clean]
 
 
+def test_german_french_and_spanish_cues_give_unknown_names_and_numbers_away(spark, tagger):
+    redacted = {
+        "also ich heiße Zorba Quill und bleibe": "also ich heiße [NAME] und bleibe",
+        "alors je m'appelle Zorba Quill et reste": "alors je m'appelle [NAME] et reste",
+        "pues me llamo Zorba Quill y sigo": "pues me llamo [NAME] y sigo",
+        "sie wurde geboren am 14.03.1971 und blieb": "sie wurde geboren am [BIRTH] und blieb",
+        "alors appelez le 01 99 00 12 34 demain": "alors appelez le [PHONE] demain",
+        "su número de pasaporte X00000001 caduca": "su número de pasaporte [ID] caduca",
+    }
+    found = by_id(redact_personal_data(documents(spark, redacted), tagger))
+    assert [row["text"] for row in found] == list(redacted.values())
+
+
 def test_overlapping_patterns_all_stay_also_at_the_end_of_a_very_long_line(spark, tagger):
     before = prose(0, 100_000) + " é "
     docs = with_extras(documents(spark, [before + "10.0.0.1@host.test"] * 2 + [None]), "spans")
