Stage each batch of stream_chat_upsert once

Symptom: stream_chat_upsert read 4.8 million rows to merge 395,353 deliveries.
Evidence: Each micro-batch was staged whole, with an extra row per chat from the state, and staged again after it was cut to the newest versions. The quarantine scanned all of it up to twice for a few hundred records, and the merge scanned the chats once more only to learn their dates.
Fix: Cut a batch to its newest versions on the way into staging and take its dates in that pass. Records without an id are staged apart from the chats, and the state answers only for chats that changed date.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1233 -> 1021 s, shuffle 4.10 -> 4.19 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 3.28 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 4030 -> 3570 s, shuffle 25.31 -> 25.29 GB, spill 0.00 -> 0.00 GB, read 28.65 -> 18.89 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 822 -> 822 MB; with hot keys, at 1 GB of input CPU 1177 -> 988 s, shuffle 4.19 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 4.84 -> 3.29 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -22,6 +22,9 @@ from chatyard.session import SPLIT_HOT_KEYS, temporary_defaults
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scope", default=None)
 
+# Spark sorts a task's rows by folder unless it may hold more files open than the two of a flag.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 @functools.cache
 def _process_folder() -> tempfile.TemporaryDirectory:
@@ -115,6 +118,21 @@ class Staging:
             raise OSError(f"cannot move {source} to {target}")
 
 
+class SplitStaging(Staging):
+    """Stores rows apart by a boolean column, so that a filter on it reads only its own side."""
+
+    def __init__(self, spark: SparkSession, flag: str) -> None:
+        super().__init__(spark)
+        self._flag = flag
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, into a folder for each value of the flag, and read them back."""
+        path = self.new_path()
+        with temporary_defaults(rows.sparkSession, SPLIT_HOT_KEYS | _WRITE_UNSORTED):
+            rows.write.partitionBy(self._flag).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+
 def _path(spark: SparkSession, path: str) -> JavaObject:
     return spark._jvm.org.apache.hadoop.fs.Path(path)
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -52,27 +53,55 @@ def upsert_deliveries(warehouse: Warehouse, records: DataFrame) -> DataStreamWri
     an outdated version is rewritten. A delivery replaces the rows that loads stored under its id.
     """
     table, order = warehouse.chats, F.struct(*DELIVERY_ORDER)
+    is_outdated = order < F.col("arrived")
+    is_nameless = ~F.col("is_chat") & F.isnotnull("record_id")
 
-    def apply(batch: DataFrame, dates: list[str], nameless: int) -> None:
-        arrived = batch.dropna(subset=["record_id"]).select(*records.columns)
+    def dates_where(condition: Column) -> Column:
+        return F.collect_set(F.when(condition, partition_name("chat_date")))
+
+    def apply(batch: DataFrame, dates: list[str], own_dates: list[str], nameless: int) -> None:
         if nameless:
-            hold_records_without_id(warehouse, arrived)
-        delivered = normalize(arrived)
-        table.widen(delivered.schema)
+            hold_records_without_id(warehouse, batch.where(is_nameless).select(*records.columns))
+        newest = batch.where("is_chat").drop("is_chat", "held_on")
+        table.widen(newest.schema)
         with Staging(warehouse.spark) as staging:
-            newest = staging.keep(current_chats(delivered, *delivered.drop("id").columns))
-            versions = staging.keep(
-                with_file_salt(table.read_dates(dates_in(dates)))
+            versions, found = staging.keep_and_measure(
+                with_file_salt(table.read_dates(dates_in(dates + own_dates)))
                 .select("id", "chat_date", FILE_SALT, *DELIVERY_ORDER)
-                .join(newest.select("id", order.alias("arrived")), "id")
+                .join(newest.select("id", order.alias("arrived")), "id"),
+                losing=dates_where(is_outdated),
             )
-            fresh = newest.join(versions.where(order >= F.col("arrived")), "id", "anti")
-            outdated = versions.where(order < F.col("arrived"))
-            table.merge(outdated, fresh, key=["id", FILE_SALT, "record_id"])
+            losing = dates_in(found["losing"])
+            loses = {day: day in losing for day in losing | dates_in(own_dates)}
+            fresh = newest.join(versions.where(~is_outdated), "id", "anti")
+            outdated = versions.where(is_outdated)
+            table.merge(outdated, fresh, key=["id", FILE_SALT, "record_id"], loses=loses)
 
     seen = _identified(records).select("id", "chat_date").unionByName(_loaded_dates(warehouse))
     held = seen.groupBy("id").agg(date_set("chat_date").alias("dates"))
-    return _beside_answers(records, held, apply, nameless=F.count("record_id") - F.count("id"))
+    # A chat that has only ever had one date is found by the date of its delivery.
+    moved = held.where(F.size("dates") > 1)
+    return _beside_answers(
+        records,
+        moved,
+        apply,
+        condense=_newest_versions,
+        split_by="is_chat",
+        own_dates=dates_where(F.col("is_chat")),
+        nameless=F.count_if(is_nameless),
+    )
+
+
+def _newest_versions(batch: DataFrame) -> DataFrame:
+    """A micro-batch with each chat cut down to its newest version, normalized, as ``is_chat``.
+
+    Records without an id and the state's answers pass through, under keys that no chat can have.
+    """
+    record_key = F.coalesce(F.concat("id", F.lit(" chat")), F.col("record_id").cast("string"))
+    key = F.when(F.isnotnull("record_id"), record_key).otherwise(F.col("held_on"))
+    keyed = batch.withColumn("own_id", F.col("id")).withColumn("id", key)
+    newest = current_chats(keyed, *keyed.drop("id").columns).withColumn("id", F.col("own_id"))
+    return normalize(newest.select(*batch.columns)).withColumn("is_chat", F.isnotnull("id"))
 
 
 def _loaded_dates(warehouse: Warehouse) -> DataFrame:
@@ -87,15 +116,16 @@ def _loaded_dates(warehouse: Warehouse) -> DataFrame:
 
 
 def _beside_answers(
-    rows: DataFrame, held: DataFrame, apply: Callable[..., None], **aggregates: Column
+    rows: DataFrame, held: DataFrame, apply: Callable[..., None], **options: Any
 ) -> DataStreamWriter:
     """Pass each micro-batch to ``apply`` with all the ``dates`` that the state holds for its chats.
 
-    The rows travel beside the state's answers, so that the state need not hold them.
+    The rows travel beside the state's answers, so that the state need not hold them. ``options``
+    go to :func:`for_each_staged_batch`.
     """
     answers = held.select(F.explode("dates").alias("held_on"))
     both = rows.unionByName(answers, allowMissingColumns=True)
-    return for_each_staged_batch(both, apply, dates=F.collect_set("held_on"), **aggregates)
+    return for_each_staged_batch(both, apply, dates=F.collect_set("held_on"), **options)
 
 
 def summarise_days(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:

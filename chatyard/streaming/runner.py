@@ -8,23 +8,39 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from chatyard.session import temporary_defaults, temporary_settings
-from chatyard.staging import Staging
+from chatyard.staging import SplitStaging, Staging
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# A running stream fixes these to suit its state. A shuffle of its rows must follow their size.
+_SHUFFLE_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")
+
 
 def for_each_staged_batch(
-    stream: DataFrame, apply: Callable[..., None], **aggregates: Column
+    stream: DataFrame,
+    apply: Callable[..., None],
+    condense: Callable[[DataFrame], DataFrame] | None = None,
+    split_by: str | None = None,
+    **aggregates: Column,
 ) -> DataStreamWriter:
     """A writer that stages each micro-batch and passes it to ``apply`` with some aggregates.
 
     Staged, the batch is computed once however often it is read, and what is done with it gets
     adaptive execution, which Spark withholds from stateful streams.
+
+    With ``condense``, only what that makes of the batch is staged and measured. ``split_by`` names
+    a boolean column whose two sides ``apply`` reads separately.
     """
+    spark = stream.sparkSession
 
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        with Staging(stream.sparkSession) as staging:
-            staged, measured = staging.keep_and_measure(batch, **aggregates)
+        settings = {}
+        if condense:
+            batch = condense(batch)
+            settings = {name: spark.conf.get(name) for name in _SHUFFLE_SETTINGS}
+        with SplitStaging(spark, split_by) if split_by else Staging(spark) as staging:
+            with temporary_settings(batch.sparkSession, settings):
+                staged, measured = staging.keep_and_measure(batch, **aggregates)
             apply(staged, **measured)
 
     return stream.writeStream.outputMode("update").foreachBatch(handle)

@@ -10,7 +10,7 @@ Only sets of dates are ever collected here, and the calendar bounds those.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
@@ -193,17 +193,27 @@ class DatedTable(Table):
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(specs)}")
         return Change(dates=dropped)
 
-    def merge(self, remove: DataFrame, add: DataFrame, key: Sequence[str]) -> Change:
+    def merge(
+        self,
+        remove: DataFrame,
+        add: DataFrame,
+        key: Sequence[str],
+        loses: Mapping[date | None, bool] | None = None,
+    ) -> Change:
         """Delete the stored rows that ``remove`` names by key and date, and insert ``add``.
 
         The dates in ``remove`` are rewritten; a date that only gains rows is appended to. Both
         frames are read more than once. A key that may be very common should include the file salt.
+
+        A caller that knows the dates saves a pass over both frames with ``loses``: for every date
+        that either may have, whether ``remove`` has it.
         """
         self.create(add.schema)
-        touched = remove.select(self.date_column, F.lit(True).alias("loses")).union(
-            add.select(self.date_column, F.lit(False))
-        )
-        loses = dict(touched.groupBy(self.date_column).agg(F.max("loses")).collect())
+        if loses is None:
+            touched = remove.select(self.date_column, F.lit(True).alias("loses")).union(
+                add.select(self.date_column, F.lit(False))
+            )
+            loses = dict(touched.groupBy(self.date_column).agg(F.max("loses")).collect())
         appended = {day for day in self.dates().intersection(loses) if not loses[day]}
         replaced = loses.keys() - appended
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatyard import schemas
+from chatyard.session import temporary_settings
 from chatyard.sources.datasets import LAYOUTS
 from chatyard.streaming import chats, presses
 from chatyard.streaming.replay import replay
@@ -17,6 +18,7 @@ from chatyard.warehouse.erasure import erase_visitors
 from chatyard.warehouse.quarantine import RECORDS_WITHOUT_ID, REJECTED_RESPONSES, STRAY_CHATS
 from chatyard.warehouse.summaries import daily_summary
 from chatyard.warehouse.tables import DatedTable
+from tests.costs import stages_run
 from tests.files import keeping_files
 from tests.rows import (
     EARLIER,
@@ -88,6 +90,47 @@ def test_an_upsert_replaces_loaded_rows_on_any_date_and_changes_no_other_id(ware
     assert stored == [("a", 2), ("b", 1), ("c", None), ("n", None), ("twice", 1), ("twice", 1)]
 
 
+def test_an_upsert_takes_copies_nulls_and_ids_that_look_like_numbers_or_dates(warehouse, feed):
+    deliver = feed(chats.upsert_deliveries, schemas.CHAT_RECORD)
+    nameless = [_record(None, 1, NOW), _record(None, None, NOW)]
+    number = str(nameless[0]["record_id"])
+    odd = [_record(name, 3, NOW) for name in ("", number, "2024-01-01", "a chat")]
+    moving = [_record("a", 1, EARLIER, visitorId="v"), _record("a", None, NOW)]
+    unnumbered = [chat("a", 4, fetched_at=NOW + timedelta(days=1)), chat(None, 4, fetched_at=NOW)]
+    deliver([])
+    deliver((nameless + odd + moving + unnumbered + [_record("a", 2, None)]) * 2)
+    with keeping_files(warehouse.chats, january(3), None):
+        deliver(nameless)
+        deliver(odd + moving)
+    expected = [(record["id"], january(3), None) for record in odd] + [("a", None, None)]
+    assert values(warehouse.chats.read(), "id", "chat_date", "visitorId") == sorted(expected)
+    assert warehouse.chats.read().columns == ["record_id", "fetched_at", *schemas.CHAT_TABLE.names]
+    held = RECORDS_WITHOUT_ID.table(warehouse).read().drop("arrival_month")
+    assert values(held) == values(frame(warehouse.spark, schemas.CHAT_RECORD, nameless))
+
+
+def test_an_upsert_stages_a_batch_once_and_quarantines_without_reading_its_chats(spark, feed):
+    deliver = feed(chats.upsert_deliveries, schemas.CHAT_RECORD)
+    deliver([_record("0", 1, EARLIER), _record(None, 1, EARLIER)])
+    with stages_run(spark) as stages:
+        deliver([_record(None, 1, NOW), *(_record(str(n), 1, NOW) for n in range(100))])
+    # The source for the rows and for the state; the staged chats for their ids and for the write.
+    assert sum(stage.rows_read for stage in stages) // 100 == 4
+    # Into the source folder, the staging and the table.
+    assert sum(stage.rows_written for stage in stages) // 100 == 3
+
+
+def test_an_upsert_spreads_its_chats_wider_than_its_state(spark, warehouse, tmp_path):
+    delivered = frame(spark, schemas.CHAT_RECORD, (_record(str(n), 1, NOW) for n in range(100)))
+    delivered.write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(schemas.CHAT_RECORD).parquet(f"{tmp_path}/in")
+    writer = chats.upsert_deliveries(warehouse, stream)
+    as_if_large = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, as_if_large), stages_run(spark) as stages:
+        start(spark, writer, f"{tmp_path}/checkpoint", state_partitions=1).awaitTermination()
+    assert [stage.tasks for stage in stages if stage.rows_written == 100] == [8, 8]
+
+
 def _chat_of(visitor):
     said = [message(sent=millis(at("2024-01-03 15:00"))), message(sent=None)]
     return _record(f"c{visitor}", 3, NOW, visitorId=f"chatting {visitor}", messages=said)
