@@ -11,7 +11,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Split a join's hot partition even if a later step must then shuffle again. By default Spark
 #: would rather leave the whole key to one task.
@@ -81,6 +81,12 @@ def tune_partition_listing(spark: SparkSession) -> None:
     set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows``, by its own estimate and the session's limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def send_with_tasks(*modules: str) -> None:
     """Have tasks carry the code they run from these modules, so executors need not install it."""
     for name in modules:

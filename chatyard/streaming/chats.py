@@ -26,6 +26,7 @@ from chatyard.operators.chats import (
 )
 from chatyard.operators.messages import flat_fields
 from chatyard.reports.replies import REPLY_PROMISE_MS
+from chatyard.session import fits_broadcast
 from chatyard.staging import Staging
 from chatyard.streaming.runner import for_each_staged_batch
 from chatyard.warehouse.compaction import compact_cluttered
@@ -190,30 +191,33 @@ def feed_messages(warehouse: Warehouse, records: DataFrame) -> DataStreamWriter:
     def apply(batch: DataFrame, dates: list[str], sent_weeks: list[str]) -> None:
         arrived = batch.dropna(subset=["digest"]).select(*messages.columns)
         table.create(arrived.schema)
-        stored = table.read_dates(dates_in(dates + sent_weeks)).select("digest")
-        # In this order the small side is broadcast and the stored digests are only scanned.
-        seen = stored.join(arrived.select("digest"), "digest", "semi")
+        seen = table.read_dates(dates_in(dates + sent_weeks)).select("digest")
+        # Broadcasting a small batch's digests spares the stored ones a shuffle. With a large batch
+        # they are shuffled either way, and this join would only read and shuffle the batch again.
+        if fits_broadcast(digests := arrived.select("digest")):
+            seen = seen.join(digests, "digest", "semi")
         appended = table.append(arrived.join(seen, "digest", "anti").dropDuplicates(["digest"]))
         compact_cluttered(table, appended.dates)
 
     def is_credible(millis: Column) -> Column:
         return (plausible_millis(millis) >= _FIRST_CREDIBLE_MS).eqNullSafe(True)
 
-    sent = F.col("message.timestamp")
-    filed_at = F.when(is_credible(sent), F.timestamp_millis(sent)).otherwise(F.col("fetched_at"))
-    messages = (
-        records.where(F.col("id").isNotNull())
-        .withColumn("message", F.explode(F.array_compact("messages")))
-        .select(
-            F.col("id").alias("chat_id"),
-            F.col("visitorId").alias("visitor_id"),
-            *flat_fields(F.col("message")),
-            F.unhex(F.sha2(F.to_json(F.struct("id", "message")), 256)).alias("digest"),
-            utc_week(filed_at).alias("week"),
-        )
+    def week_of(millis: Column) -> Column:
+        sent_at = F.when(is_credible(millis), F.timestamp_millis(millis))
+        return utc_week(sent_at.otherwise(F.col("fetched_at")))
+
+    named = records.where(F.col("id").isNotNull()).withColumn("chat_id", F.col("id"))
+    messages = named.withColumn("message", F.explode(F.array_compact("messages"))).select(
+        "chat_id",
+        F.col("visitorId").alias("visitor_id"),
+        *flat_fields(F.col("message")),
+        F.unhex(F.sha2(F.to_json(F.struct("id", "message")), 256)).alias("digest"),
+        week_of(F.col("message.timestamp")).alias("week"),
     )
-    untimed = messages.where(~is_credible(F.col("message_timestamp_ms")))
-    held = untimed.groupBy("chat_id").agg(date_set("week").alias("dates"))
+    # The state scans the source on its own. Unnesting only the times leaves the bodies unread.
+    sent = F.col("sent")
+    untimed = named.withColumn("sent", F.explode("messages.timestamp")).where(~is_credible(sent))
+    held = untimed.groupBy("chat_id").agg(date_set(week_of(sent)).alias("dates"))
     return _beside_answers(messages, held, apply, sent_weeks=date_set("week"))
 
 

@@ -1,5 +1,6 @@
 """What each stream's table shows between micro-batches, as late and corrected rows arrive."""
 
+import re
 from datetime import timedelta
 from functools import partial
 from itertools import count
@@ -186,6 +187,54 @@ def test_an_untimed_message_lies_where_it_first_arrived_and_is_found_there(wareh
     assert stored == [(0, january(1)), (1_704_000_000, january(29)), (None, january(1))]
 
 
+def _broadcast_limit(spark, limit):
+    return temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit})
+
+
+def _conversation(length):
+    return _record("a", 1, NOW, messages=[message(sent=millis(NOW) + n) for n in range(length)])
+
+
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_the_feed_holds_null_and_repeated_messages_once(spark, warehouse, feed, limit):
+    deliver = feed(chats.feed_messages, schemas.CHAT_RECORD)
+    blank, empty, timed = message(None, None, None), message(body=""), message(sent=millis(NOW))
+    silent = [_record("s", 1, NOW, messages=said) for said in (None, [], [None])]
+    early = _record("a", 1, at("2024-01-02 12:00"), messages=[blank, None, timed, timed])
+    later = [_record(name, None, NOW, messages=[empty, blank]) for name in ("a", "b", None)]
+    with _broadcast_limit(spark, limit):
+        deliver(silent)
+        deliver([early, early, _record("b", 1, None, messages=[blank])])
+        deliver(later)
+    stored = chats.message_feed_table(warehouse).read()
+    expected = [("a", ""), ("a", "hello"), ("a", None), ("b", ""), ("b", None)]
+    assert values(stored, "chat_id", "message_body") == expected
+
+
+def test_the_feed_reads_a_large_batch_once_and_shuffles_no_history_for_a_small_one(spark, feed):
+    deliver = feed(chats.feed_messages, schemas.CHAT_RECORD)
+    deliver([_conversation(1_000)])
+    with _broadcast_limit(spark, "10k"):
+        with stages_run(spark) as large:
+            deliver([_conversation(2_000)])
+        with stages_run(spark) as small:
+            deliver([_conversation(2)])
+    # The stored thousand and the arriving two thousand.
+    assert sum(stage.rows_read for stage in large) // 1_000 == 3
+    assert sum(stage.rows_shuffled for stage in small) < 10
+
+
+def test_the_feed_reads_the_bodies_from_its_source_once(spark, warehouse, tmp_path, capsys):
+    frame(spark, schemas.CHAT_RECORD, [_chat_of(1)]).write.parquet(f"{tmp_path}/in")
+    stream = spark.readStream.schema(schemas.CHAT_RECORD).parquet(f"{tmp_path}/in")
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        query = start(spark, chats.feed_messages(warehouse, stream), f"{tmp_path}/checkpoint")
+        query.awaitTermination()
+        query.explain()
+    scans = re.findall("ReadSchema: .*", capsys.readouterr().out)
+    assert sum("body" in scan for scan in scans) == 1
+
+
 @pytest.mark.parametrize("job", [append_responses, mirror_latest_pulls])
 def test_a_response_that_lands_again_counts_once_in_any_micro_batch(warehouse, feed, job):
     deliver = feed(job, schemas.RESPONSE)
