@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatyard import schemas
@@ -44,11 +45,23 @@ def replay_backlog(warehouse: Warehouse, responses: DataFrame) -> Change:
         return _apply(warehouse, responses)
     with Staging(warehouse.spark) as staging:
         # Found from the keys alone, so that the bodies of applied pages are never shuffled.
-        unknown = responses.select(*_PAGE).join(known.read(), _PAGE, "left_anti")
-        pending, tally = staging.keep_and_measure(unknown, pages=F.count("*"))
-        if not tally["pages"]:
+        file = _file_number(responses)
+        keys = responses.select(*_PAGE, file.alias("file"))
+        unknown = keys.join(known.read(), _PAGE, "left_anti")
+        pending, found = staging.keep_and_measure(unknown, files=F.collect_set("file"))
+        if not found["files"]:
             return Change()
-        return _apply(warehouse, responses.join(pending, _PAGE, "left_semi"))
+        # Spark applies this filter to its list of files, so it does not open the others again.
+        in_new_files = responses.where(file.isin(found["files"]))
+        return _apply(warehouse, in_new_files.join(pending, _PAGE, "left_semi"))
+
+
+def _file_number(responses: DataFrame) -> Column:
+    """A number for the file that each response lies in; the same for all if Spark cannot tell."""
+    try:
+        return F.xxhash64(responses.metadataColumn("_metadata")["file_path"])
+    except AnalysisException:
+        return F.lit(0)
 
 
 def _apply(warehouse: Warehouse, responses: DataFrame) -> Change:
@@ -70,7 +83,8 @@ def _write_survivors(
 ) -> Change:
     table, known = warehouse.chats, pull_log(warehouse)
     logged = known.read() if known.exists() else pages.limit(0)
-    arrived, applied = (x.where("chats > 0").select(*_PULL).distinct() for x in (pages, logged))
+    arrived = pages.where("chats > 0").select(*_PULL)
+    applied = logged.where("chats > 0").select(*_PULL).distinct()
     owner = F.col("owner")
     with Staging(warehouse.spark) as staging:
         owners = staging.keep(date_owners(arrived.union(applied)))
@@ -78,10 +92,12 @@ def _write_survivors(
         survivors = with_owner(chats, owners).where(owner.isNull() | (pull_of_row() >= owner))
         rows = survivors.select(*schemas.CHAT_TABLE.names)
 
-        loaded_by = F.col("ingestion_timestamp") == F.col("pulled_at")
-        stored = with_owner(table.read_dates(taken), owners)
-        strays = stored.join(applied, loaded_by & (pull_of_row() > owner), "left_semi")
-        content = rows.where(table.on(taken))
-        content = content.unionByName(strays.drop("owner"), allowMissingColumns=True)
-        replaced = table.replace_dates(taken, content)
+        def taken_over(stored: DataFrame) -> DataFrame:
+            loaded_by = F.col("ingestion_timestamp") == F.col("pulled_at")
+            stored = with_owner(stored, owners)
+            strays = stored.join(applied, loaded_by & (pull_of_row() > owner), "left_semi")
+            content = rows.where(table.on(taken))
+            return content.unionByName(strays.drop("owner"), allowMissingColumns=True)
+
+        replaced = table.rewrite(taken, taken_over)
         return replaced + journal.append_once(table, rows.where(~table.on(taken)))

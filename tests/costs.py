@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 class Stage(NamedTuple):
     tasks: int
+    bytes_read: int
     rows_read: int
     rows_shuffled: int
     rows_written: int
@@ -26,4 +27,4 @@ def stages_run(spark: SparkSession) -> Iterator[list[Stage]]:
     for number in range(first, context.dagScheduler().nextStageId()):
         stage = context.statusStore().lastStageAttempt(number)
         rows = stage.inputRecords(), stage.shuffleWriteRecords(), stage.outputRecords()
-        stages.append(Stage(stage.numCompleteTasks(), *rows))
+        stages.append(Stage(stage.numCompleteTasks(), stage.inputBytes(), *rows))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from chatyard import schemas
 from chatyard.dates import HISTORY_START, DateRange, Mode
+from chatyard.sources.landing import land, read_responses
 from chatyard.warehouse import loads
 from chatyard.warehouse.backlog import pull_log, replay_backlog
 from chatyard.warehouse.batch import record_verdicts, validated_batch
@@ -16,6 +17,7 @@ from chatyard.warehouse.resumable import BATCH_SAVED, ResumableLoad
 from chatyard.warehouse.schedule import check_quality, scheduled_run
 from chatyard.warehouse.summaries import daily_summary, refresh_daily_summary
 from chatyard.warehouse.tables import Change
+from tests.costs import stages_run
 from tests.files import files_by_date, keeping_files
 from tests.rows import (
     EARLIER,
@@ -175,6 +177,39 @@ def test_pages_give_the_same_table_whenever_and_however_often_they_land(spark, s
     assert _ids(stocked) == ["filled", "late", "late", "n", "new", "older", "stray", "z"]
 
 
+def test_a_late_page_costs_one_pass_over_what_landed_before(spark, warehouse, tmp_path):
+    folder, size = str(tmp_path), 2_000_000
+    land(responses(spark, response([chat("long", messages=[message(body="x" * size)])])), folder)
+    replay_backlog(warehouse, read_responses(spark, folder))
+    land(responses(spark, response([chat("late")])), folder)
+    with stages_run(spark) as stages:
+        replay_backlog(warehouse, read_responses(spark, folder))
+    assert _ids(warehouse) == ["late", "long"]
+    assert sum(stage.bytes_read for stage in stages) // size == 1
+
+
+@pytest.mark.parametrize(
+    "view",
+    [lambda landed: landed, lambda landed: landed.union(landed), lambda landed: landed.distinct()],
+    ids=["as landed", "twice", "distinct"],
+)
+def test_new_pages_are_found_beside_applied_ones_in_a_file(spark, warehouse, tmp_path, view):
+    folder = f"{tmp_path}/100% a+b é"
+    applied, late = response([chat("a", 2)]), response([chat("late", None), chat(None, 2)])
+    land(responses(spark, applied), folder)
+    replay_backlog(warehouse, view(read_responses(spark, folder)))
+    mixed = responses(spark, applied, late, response([]), response(None, status=None))
+    land(mixed.coalesce(1), folder)
+    land(responses(spark, late), folder)
+    landed = view(read_responses(spark, folder))
+    with keeping_files(warehouse.chats, january(2)):
+        replay_backlog(warehouse, landed)
+    assert replay_backlog(warehouse, landed) == Change()
+    assert _ids(warehouse) == ["a", "late", None]
+    assert values(pull_log(warehouse).read(), "chats") == [0, 0, 1, 2]
+    assert values(REJECTED_RESPONSES.table(warehouse).read(), "verdict") == ["request_failed"]
+
+
 def test_a_further_message_field_of_another_type_is_null_and_spoils_nothing(spark, warehouse):
     said = [{"seen": True}, {"seen": "true"}, {"seen": 1}, {"seen": {}}, {"Seen": True}, None]
     page = responses(spark, response([chat("a", messages=said)]))
